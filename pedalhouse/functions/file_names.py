@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The extensions of exports, in the order in which files of one period load.
 EXPORT_FORMATS = ("csv", "xlsx", "xls")
 
 
@@ -18,12 +17,9 @@ def file_period(name: Column | str) -> Column:
 
 
 def format_rank(name: Column | str) -> Column:
-    """The position of the extension in ``EXPORT_FORMATS``; other extensions come last."""
-    ranks = [
-        F.when(F.endswith(name, F.lit(f".{extension}")), rank)
-        for rank, extension in enumerate(EXPORT_FORMATS)
-    ]
-    return F.coalesce(*ranks, F.lit(len(EXPORT_FORMATS)))
+    """Within a period, CSV files load first, then xlsx workbooks, then everything else."""
+    extension = file_format(name)
+    return F.when(extension == "csv", 0).when(extension == "xlsx", 1).otherwise(2)
 
 
 def load_order(name: str) -> list[Column]:

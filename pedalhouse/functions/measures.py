@@ -1,12 +1,14 @@
-"""Ratios and small aggregates that several reports share."""
+"""Keys, ratios and small aggregates that several reports share."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def zero_if_null(name: str) -> Column:
-    """The named count under its own name, with 0 where an outer join found nothing."""
-    return F.coalesce(name, F.lit(0)).alias(name)
+def category_key(features: Sequence[Column | str]) -> Column:
+    """A 64-bit key for a combination of features, in which null is a value like any other."""
+    return F.xxhash64(*[F.xxhash64(feature) for feature in features])
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -49,6 +49,11 @@ def day_of_week(time: Column | str) -> Column:
     return F.dayofweek(time) - 1
 
 
+def is_weekend(time: Column | str) -> Column:
+    """True on Saturday and Sunday."""
+    return day_of_week(time).isin(6, 0)
+
+
 def calendar_parts(time: Column | str) -> list[Column]:
     """The four calendar columns that every mart carries."""
     return [

@@ -9,6 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalhouse.operators.joins import join_nulls_equal
+
+# The number of tasks over which a join may spread the copies of one key.
+SALTS = 4096
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
@@ -24,6 +29,28 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max_by, aggregates)
 
 
+def with_first_copy(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], facts: Column
+) -> DataFrame:
+    """Add ``first_copy``: the ``facts`` of the key's least row, or null if it has no other rows.
+
+    The join is salted. A first copy is repeated only for the salts that its key's rows drew, so
+    a heavy key is spread widely while a light one costs next to nothing.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(SALTS)))
+    firsts = (
+        salted.groupBy(*keys)
+        .agg(
+            F.min_by(facts, F.struct(*order)).alias("first_copy"),
+            F.count("*").alias("_copies"),
+            F.collect_set("_salt").alias("_salts"),
+        )
+        .where(F.col("_copies") > 1)
+        .select(*keys, "first_copy", F.explode("_salts").alias("_salt"))
+    )
+    return join_nulls_equal(salted, firsts, [*keys, "_salt"], "left").drop("_salt")
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -45,6 +45,9 @@ TRIP_KEY = ("departure", "bike", "departure_station")
 # A trip that lacks one of these values is incomplete and is not loaded.
 REQUIRED_COLUMNS = ("departure", "departure_station", "return_station")
 
+# The order in which entries of ``trip_loads`` arrived.
+ARRIVAL_ORDER = ("loaded_at", "entry_id")
+
 TRIPS = _struct(_TRIP_TYPES)
 STATIONS = _struct({"station": StringType(), "longitude": FloatType(), "latitude": FloatType()})
 EXPORT_FILES = _struct(

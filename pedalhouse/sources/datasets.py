@@ -3,8 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalhouse.schemas import SOURCE_SCHEMAS
+from pedalhouse.sources.file_copies import unpack_files
+from pedalhouse.storage import scratch_folder
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def register_datasets(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Give datasets their own names in the catalog, as global views; return that database."""
+    for name in names:
+        read_dataset(spark, data_dir, name).createOrReplaceGlobalTempView(name)
+    return spark.conf.get("spark.sql.globalTempDatabase")
+
+
+def unpack_exports(spark: SparkSession, data_dir: str) -> str:
+    """Lay the archived ``export_files`` out as files in a scratch folder, and return it."""
+    folder = scratch_folder(spark, "exports")
+    unpack_files(read_dataset(spark, data_dir, "export_files"), folder)
+    return folder

@@ -5,6 +5,9 @@ Intermediate results are written under ``spark.checkpoint.dir``, so they outlive
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pedalhouse.errors import SharedFolderError
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 class StoredFile(NamedTuple):
     """One entry of a folder listing."""
@@ -77,27 +82,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared root that is removed when this application ends."""
+    """A new folder that lasts until its ``scratch_scope`` or else the application ends."""
     folder = new_folder(spark, purpose)
     file_system, location = _resolve(spark, folder)
     file_system.deleteOnExit(location)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that were made inside it."""
+    made_here: list[str] = []
+    token = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made_here:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch folder and return a scan of the copy.
 
     This cuts the lineage and tells the planner the true size, so a later join broadcasts the
-    copy if it is under the session's threshold and shuffles it otherwise.
+    copy if it is under the session's threshold and shuffles it otherwise. The scan belongs to
+    ``spark``, by default the session of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(
-    rows: DataFrame, purpose: str, **aggregates: Column
+    rows: DataFrame, purpose: str, /, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and evaluate the named aggregates over them in the same job."""
     observation = Observation()
