@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.times import epoch_seconds, month_start, seconds_between
-from pedalhouse.operators.ranking import with_ranks
+from pedalhouse.operators.ranking import with_rank
 from pedalhouse.operators.sequences import with_previous
 
 
@@ -94,4 +94,4 @@ def bike_monthly_usage(trips: DataFrame) -> DataFrame:
         )
     )
     odometer = F.sum("ridden_m").over(Window.partitionBy("bike").orderBy("month"))
-    return with_ranks(months.withColumn("odometer_m", odometer), "trips", {"wear_rank": ["month"]})
+    return with_rank(months.withColumn("odometer_m", odometer), ["month"], "trips", "wear_rank")

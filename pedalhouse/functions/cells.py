@@ -1,10 +1,10 @@
 """Turn the text cells of an export into typed values. Junk gives null, never an error.
 
 Spark's casts accept more than an export can mean (``12d`` is a double, ``43101`` a year), so each
-cast is guarded by a pattern. The ``coerce_*`` functions expect text that is already trimmed.
+cast is guarded by a pattern. White space around a value does not matter.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,14 +41,13 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 
 # Time layouts besides ISO: a pattern, and the template that rewrites a match in ISO order.
 MONTH_FIRST_LAYOUTS = {
-    r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d(?::\d\d)?)\z": "$3-$1-$2 $4",
-    r"^(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d(?::\d\d)?)\z": "20$3-$1-$2 $4",
+    r"(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d(?::\d\d)?)": "$3-$1-$2 $4",
+    r"(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d(?::\d\d)?)": "20$3-$1-$2 $4",
 }
 
-_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?\z"
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_PLAIN_WHOLE_NUMBER = r"^[+-]?\d++(?:\.0*+)?\z"
-_NON_ZERO_DIGIT_BEFORE_EXPONENT = r"^[-+.0]*+[1-9]"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NON_ZERO_NUMBER = rf"(?=[-+.0]*+[1-9]){_NUMBER}"
 
 
 def missing_to_null(cell: Column) -> Column:
@@ -61,43 +60,79 @@ def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def coerce_timestamp(text: Column, layouts: Mapping[str, str] = MONTH_FIRST_LAYOUTS) -> Column:
-    """A wall-clock time written in ISO form or in one of ``layouts``."""
-    iso = F.when(text.rlike(_ISO_TIME), text)
-    for pattern, template in layouts.items():
-        iso = iso.when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
-    return iso.try_cast("timestamp_ntz")
+def clean_text(cell: Column) -> Column:
+    """Null for a missing token; any other cell trimmed, even if that leaves nothing."""
+    return trim_white_space(missing_to_null(cell))
 
 
-def is_whole(text: Column) -> Column:
-    """Whether a number is whole, judged on its digits so nothing rounds; null for no number."""
-    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
-    digits = F.regexp_replace(text, r"[eE].*|\D", "")
-    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double"), F.lit(0.0))
-    is_zero = trailing_zeros == F.length(digits)
-    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), True).when(
-        text.rlike(_NUMBER), is_zero | (exponent + trailing_zeros >= decimals)
-    )
+def coerce_timestamp(cell: Column, layouts: Mapping[str, str] = MONTH_FIRST_LAYOUTS) -> Column:
+    """A wall-clock time written in ISO form or in one of ``layouts``."""
+    rewritten = [
+        F.when(cell.rlike(_padded(pattern)), F.regexp_replace(cell, _padded(pattern), template))
+        for pattern, template in layouts.items()
+    ]
+    return F.coalesce(_matched(cell, _ISO_TIME), *rewritten).try_cast("timestamp_ntz")
 
 
-def coerce_integer(text: Column) -> Column:
+def coerce_integer(cell: Column) -> Column:
     """A whole number that fits 64 bits, however it is written: ``12``, ``12.0`` or ``1.2e1``."""
-    return F.when(is_whole(text), text.try_cast("decimal(19, 0)").try_cast("long"))
+    return _whole_number(cell).try_cast("decimal(19, 0)").try_cast("long")
 
 
-def coerce_float(text: Column) -> Column:
+def coerce_float(cell: Column) -> Column:
     """A number as a 4-byte float; null if it is too large for one."""
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double").cast("float")
-    return F.when(F.abs(number) < float("inf"), number)
+    return _finite_float(_matched(cell, _NUMBER))
 
 
-def coerce_whole_float(text: Column) -> Column:
+def coerce_whole_float(cell: Column) -> Column:
     """Like ``coerce_float``, but a fractional number gives null."""
-    return F.when(is_whole(text), coerce_float(text))
+    return _finite_float(_whole_number(cell))
 
 
-def coerce_boolean(text: Column) -> Column:
+def coerce_boolean(cell: Column) -> Column:
     """True for a word that means yes or a non-zero number; otherwise false, also for null."""
-    non_zero = text.rlike(_NON_ZERO_DIGIT_BEFORE_EXPONENT) & text.rlike(_NUMBER)
-    return F.coalesce(F.lower(text).isin(*TRUE_WORDS) | non_zero, F.lit(False))
+    means_yes = _padded(f"(?i:{'|'.join(TRUE_WORDS)})|{_NON_ZERO_NUMBER}")
+    return cell.rlike(means_yes).eqNullSafe(True)
+
+
+def is_whole(cell: Column) -> Column:
+    """Whether a number is whole, judged on its digits so nothing rounds; null for no number."""
+    return _once(_matched(cell, _NUMBER), _has_no_fraction)
+
+
+def _has_no_fraction(number: Column) -> Column:
+    significant = F.length(F.replace(F.regexp_extract(number, "^[^eE]*[1-9]", 0), F.lit(".")))
+    before_point = F.length(F.regexp_extract(number, "^[^.eE]*", 0))
+    exponent = F.regexp_extract(number, "[eE](.*)", 1).cast("double")
+    return (
+        F.when(number.rlike(r"^[+-]?(?:\d*+\.?0*+\z|[0.]++[eE])"), True)
+        .when(number.rlike("[eE]"), before_point + exponent >= significant)
+        .when(number.isNotNull(), False)
+    )
+
+
+def _whole_number(cell: Column) -> Column:
+    return _once(_matched(cell, _NUMBER), lambda number: F.when(_has_no_fraction(number), number))
+
+
+def _finite_float(number: Column) -> Column:
+    narrowed = number.cast("double").cast("float")
+    return _once(narrowed, lambda value: F.when(F.abs(value) < float("inf"), value))
+
+
+def _padded(pattern: str) -> str:
+    return rf"^\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+
+
+def _matched(cell: Column, pattern: str) -> Column:
+    """The trimmed cell if that matches ``pattern`` in full; otherwise null."""
+    return F.nullif(F.regexp_extract(cell, _padded(f"({pattern})"), 1), F.lit(""))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` mentions it.
+
+    The lambda also keeps the typing of a whole row from being fused into one generated method,
+    which would be too long for the JVM to compile and run several times slower.
+    """
+    return F.get(F.transform(F.array(value), use), 0)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from pedalhouse.errors import FractionalValueError
 from pedalhouse.functions.cells import (
+    clean_text,
     coerce_boolean,
     coerce_float,
     coerce_integer,
     coerce_timestamp,
     coerce_whole_float,
     is_whole,
-    missing_to_null,
-    trim_white_space,
 )
 from pedalhouse.functions.file_names import load_order
 from pedalhouse.operators.copies import first_per_key
@@ -23,12 +22,15 @@ from pedalhouse.schemas import CORE_COLUMNS, REQUIRED_COLUMNS, TRIP_KEY
 
 WHOLE_NUMBER_COLUMNS = ("bike", "duration_sec")
 
-# How each column that is not text gets its type.
+# How each core column gets its type.
 _COERCIONS = {
     "departure": coerce_timestamp,
     "return": coerce_timestamp,
     "bike": coerce_integer,
     "electric_bike": coerce_boolean,
+    "departure_station": clean_text,
+    "return_station": clean_text,
+    "membership_type": clean_text,
     "covered_distance_m": coerce_float,
     "duration_sec": coerce_whole_float,
     "departure_temperature_c": coerce_float,
@@ -40,9 +42,7 @@ _COERCIONS = {
 
 def type_rows(rows: DataFrame) -> DataFrame:
     """Give the core columns the trip table's types; junk becomes null, other columns pass."""
-    trimmed = {name: trim_white_space(missing_to_null(F.col(name))) for name in CORE_COLUMNS}
-    typed = {name: coerce(F.col(name)) for name, coerce in _COERCIONS.items()}
-    return rows.withColumns(trimmed).withColumns(typed)
+    return rows.withColumns({name: coerce(rows[name]) for name, coerce in _COERCIONS.items()})
 
 
 def row_precedence() -> list[Column]:
@@ -72,8 +72,8 @@ def missing_value_reason() -> Column:
 def fractional_cells(rows: DataFrame) -> DataFrame:
     """Every bike id or duration that is a number but not a whole one, as it was written."""
     cells = rows.unpivot(["source_file", "row_no"], WHOLE_NUMBER_COLUMNS, "column_name", "cell")
-    may_be_fractional = F.col("cell").contains(".") | F.col("cell").contains("-")
-    return cells.where(may_be_fractional & ~is_whole(trim_white_space(F.col("cell"))))
+    cell = F.col("cell")
+    return cells.where((cell.contains(".") | cell.contains("-")) & ~is_whole(cell))
 
 
 def require_whole_numbers(rows: DataFrame) -> None:

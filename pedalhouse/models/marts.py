@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pedalhouse.functions.measures import percent, weighted_mean
 from pedalhouse.functions.times import calendar_parts, day_number, day_start
-from pedalhouse.operators.ranking import with_ranks
 
 # The order in which each mart is delivered and stored; the first column is its hour.
 MART_ORDER = {
@@ -49,12 +48,21 @@ def hourly_patterns(station_hours: DataFrame, *, weighted: bool = False) -> Data
 
 
 def popular_routes(route_flows: DataFrame) -> DataFrame:
-    """Every route-hour, ranked among the route-hours of its hour and of its day."""
-    return with_ranks(
-        route_flows,
-        "trip_count",
-        {"daily_rank": ["departed_date"], "hourly_rank": ["departed_date", "departed_hour"]},
-    ).select(*route_flows.columns, "hourly_rank", "daily_rank")
+    """Every route-hour, ranked in its hour and in its day, in order of hour and hourly rank.
+
+    A day has at most 24 rows per route however many trips it had. One shuffle into ranges of days
+    serves both rankings and the final order.
+    """
+
+    def rank(*period: str) -> Column:
+        return F.rank().over(Window.partitionBy(*period).orderBy(F.desc("trip_count")))
+
+    return (
+        route_flows.repartitionByRange("departed_date")
+        .withColumn("hourly_rank", rank("departed_hour", "departed_date"))
+        .withColumn("daily_rank", rank("departed_date"))
+        .orderBy("departed_date", *MART_ORDER["popular_routes"])
+    )
 
 
 def station_hour_profile(activity: DataFrame) -> DataFrame:
@@ -91,6 +99,8 @@ def station_activity(
     The short mean looks at the same hour of day, the long one at all hours. They span the last 7
     and 30 rows or, with ``frame="days"``, calendar days; idle hours count in neither. With
     ``keep_ties`` a station's rows repeat for each tied peak before the means are taken.
+
+    ``station_hours`` is read twice, so pass it stored or materialized.
     """
     short_span, long_span = _rolling_frames(frame)
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalhouse.models import intermediate, marts, staging
 from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.storage import materialize
 
 
 def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,7 @@ def hourly_patterns_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route mart: undirected routes per hour, in order of hour and hourly rank."""
-    mart = marts.popular_routes(route_flows(spark, data_dir))
-    return mart.orderBy(*marts.MART_ORDER["popular_routes"])
+    return marts.popular_routes(route_flows(spark, data_dir))
 
 
 def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,15 @@ def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station mart: activity with peak hours and rolling means, by hour and station."""
-    mart = marts.station_activity(station_hours(spark, data_dir))
-    return mart.orderBy(*marts.MART_ORDER["station_activity"])
+    hours = materialize(station_hours(spark, data_dir), "station-hours")
+    return marts.station_activity(hours).orderBy(*marts.MART_ORDER["station_activity"])
 
 
 def station_trends_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station activity with one peak hour, and rolling means over real calendar days."""
-    mart = marts.station_activity(station_hours(spark, data_dir), keep_ties=False, frame="days")
-    return mart.select(
+    needed = ("station", "activity_hour", "hour_of_day", "total_activity")
+    hours = materialize(station_hours(spark, data_dir).select(*needed), "station-hours")
+    return marts.station_activity(hours, keep_ties=False, frame="days").select(
         "station",
         "activity_hour",
         "total_activity",

@@ -1,6 +1,6 @@
 """Rank rows by a count, greatest first. Ties share a rank and leave gaps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,20 +15,19 @@ def top_ranked(rows: DataFrame, group: Sequence[str], count: str, n: int, rank:
     return rows.withColumn(rank, F.rank().over(by_count)).where(F.col(rank) <= n)
 
 
-def with_ranks(rows: DataFrame, count: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Rank every row; ``ranks`` maps each new column to the non-null columns that group it.
+def with_rank(rows: DataFrame, group: Sequence[str], count: str, rank: str) -> DataFrame:
+    """Rank every row within its non-null ``group``, in the new column ``rank``.
 
     A window would sort a whole group in one task. Here only the distinct counts are ranked, of
     which a group that sums to N has fewer than sqrt(2N), and the ranks are joined back.
     """
-    keys = [*dict.fromkeys(name for group in ranks.values() for name in group), count]
-    tallies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    for name, group in ranks.items():
-        greater = (
-            Window.partitionBy(*group)
-            .orderBy(F.desc(count))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        rows_ahead = F.coalesce(F.sum("_rows").over(greater), F.lit(0))
-        tallies = tallies.withColumn(name, (rows_ahead + 1).cast("int"))
-    return rows.join(tallies, keys).select(*rows.columns, *ranks)
+    greater = (
+        Window.partitionBy(*group).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows_ahead = F.zeroifnull(F.sum("_rows").over(greater))
+    ranks = (
+        rows.groupBy(*group, count)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn(rank, (rows_ahead + 1).cast("int"))
+    )
+    return rows.join(ranks, [*group, count]).select(*rows.columns, rank)

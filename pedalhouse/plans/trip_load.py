@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalhouse.errors import NoExportsError
@@ -16,7 +16,7 @@ from pedalhouse.operators.joins import without_keys_in
 from pedalhouse.schemas import CORE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from pedalhouse.sinks.staging import Staging
 from pedalhouse.sinks.trip_table import TripTable
-from pedalhouse.sources.exports import read_exports
+from pedalhouse.sources.exports import Exports, read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
 from pedalhouse.sources.manifest import list_exports
 from pedalhouse.storage import scratch_folder, scratch_scope
@@ -26,13 +26,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TripLoadReport:
-    """What became of the rows read, and the nulls per column before validation."""
+    """What became of the rows read, the nulls per column before validation, and unread files."""
 
     rows_read: int
     duplicates: int
     incomplete: int
     loaded: int
     null_counts: dict[str, int]
+    skipped_files: dict[str, str] = field(default_factory=dict)
 
 
 def load_trip_exports(
@@ -59,10 +60,9 @@ def load_trip_exports(
     """
     with scratch_scope(spark):
         staging = Staging(spark, staging_dir or scratch_folder(spark, "staging"), "trips")
-        stage_rows(read_export_rows(spark, folder, rules), staging, strict=strict)
-        staged = staging.read()
-        report = _report(staged)
-        trips = _validated(staged)
+        exports = read_export_folder(spark, folder, rules)
+        report = stage_rows(exports.rows, staging, strict=strict)
+        trips = _validated(staging.read())
         if loaded_at:
             trips = trips.withColumn("loaded_at", wall_clock(loaded_at))
         if replace_files:
@@ -70,24 +70,41 @@ def load_trip_exports(
         else:
             TripTable(spark, table).append(trips)
     log.info("Loaded %s into %s: %s", folder, table, report)
-    return report
+    return replace(report, skipped_files=exports.skipped)
 
 
-def read_export_rows(
+def read_export_folder(
     spark: SparkSession, folder: str, rules: HeaderRules = DEFAULT_RULES
-) -> DataFrame:
-    """The text rows of the readable exports in ``folder``; there must be at least one."""
-    exports = read_exports(spark, list_exports(spark, folder))
+) -> Exports:
+    """The readable exports in ``folder``; together they must give at least one row."""
+    exports = read_exports(spark, list_exports(spark, folder), rules)
     if not exports.n_rows:
         raise NoExportsError(f"No export in {folder} gives any rows")
-    return exports.rows(rules)
+    return exports
 
 
-def stage_rows(rows: DataFrame, staging: Staging, *, strict: bool = False) -> None:
-    """Type export rows and stage the first copy of each trip."""
+def stage_rows(rows: DataFrame, staging: Staging, *, strict: bool = False) -> TripLoadReport:
+    """Type export rows and stage the first copy of each trip, counting them on the way."""
     if strict:
         require_whole_numbers(rows)
-    staging.write(first_copies(type_rows(rows)))
+    counts = Observation()
+    staging.write(
+        first_copies(type_rows(rows)).observe(
+            counts,
+            F.zeroifnull(F.sum("copies")).alias("read"),
+            F.count("*").alias("unique"),
+            F.count_if(is_complete()).alias("complete"),
+            *[F.count(name).alias(name) for name in CORE_COLUMNS],
+        )
+    )
+    counted = counts.get
+    return TripLoadReport(
+        rows_read=counted["read"],
+        duplicates=counted["read"] - counted["unique"],
+        incomplete=counted["unique"] - counted["complete"],
+        loaded=counted["complete"],
+        null_counts={name: counted["unique"] - counted[name] for name in CORE_COLUMNS},
+    )
 
 
 def resumable_load(
@@ -117,19 +134,3 @@ def resumable_load(
 
 def _validated(staged: DataFrame) -> DataFrame:
     return staged.where(is_complete()).select(*TRIP_COLUMNS)
-
-
-def _report(staged: DataFrame) -> TripLoadReport:
-    rows_read, unique, loaded, *nulls = staged.agg(
-        F.sum("copies"),
-        F.count("*"),
-        F.count_if(is_complete()),
-        *[F.count_if(F.col(name).isNull()) for name in CORE_COLUMNS],
-    ).first()
-    return TripLoadReport(
-        rows_read=rows_read,
-        duplicates=rows_read - unique,
-        incomplete=unique - loaded,
-        loaded=loaded,
-        null_counts=dict(zip(CORE_COLUMNS, nulls, strict=True)),
-    )

@@ -1,31 +1,28 @@
 """Cut CSV files into numbered records, in one scan for any mix of headers and encodings.
 
-Spark's CSV source needs one header and one encoding per scan, and cannot split a file whose
-quoted cells hold line breaks. So files are scanned as lines, block by block. Whether a block
-starts inside a quoted cell depends on all that precedes it; each block therefore works out both
-cases, and a pass over one summary row per block picks the true one. A large file is thus read by
-many tasks, and all of it stays in the JVM.
-
-Two-element arrays below hold such a pair of cases: element 0 applies if the line or block starts
-outside quotes, element 1 if it starts inside.
+Spark's CSV source needs one header and one encoding per scan, does not report a quote that is
+never closed, and cannot split a file whose cells hold line breaks. So the files are scanned as
+bytes and cut with built-in string functions: small ones whole, large ones block by block.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalhouse.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    decode,
+    is_blank,
+    split_cells,
+    split_records,
+)
+from pedalhouse.sources.csv_blocks import lost_byte_order_mark, records_by_block, scan_lines
 from pedalhouse.sources.manifest import listing, of_format, scan_files
-from pedalhouse.storage import StoredFile, materialize
-
-# A quote opens a cell only at its start. Inside, "" is a quote; after the closing quote, and in a
-# cell without an opening one, everything up to the next comma is plain text.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+from pedalhouse.storage import StoredFile
 
-_BOTH_CASES = (0, 1)
-_BYTE_ORDER_MARK_SIZE = 3
+# The size up to which one task takes a file as a single value.
+MAX_WHOLE_FILE_BYTES = 8 * 2**20
 
 
 def detect_encodings(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
@@ -35,161 +32,58 @@ def detect_encodings(spark: SparkSession, files: Sequence[StoredFile]) -> DataFr
     """
     files = of_format(files, "csv")
     scanned = (
-        _scan_lines(spark, files)
+        scan_lines(spark, files)
         .groupBy("source_file")
         .agg(
             F.count_if(~F.is_valid_utf8("line")).alias("invalid_lines"),
             F.sum(F.octet_length("line") + 1).alias("line_bytes"),
         )
     )
-    # The line reader swallows a byte-order mark, which then shows as bytes that belong to no
-    # line. The sum is one too high if the last line has no line feed.
-    has_bom = F.col("size_bytes") - F.col("line_bytes") >= _BYTE_ORDER_MARK_SIZE - 1
-    encoding = F.when(F.col("invalid_lines") == 0, "utf-8").otherwise("latin-1")
     return (
         listing(spark, files)
         .join(scanned, "source_file", "left")
         .fillna(0)
-        .select("source_file", encoding.alias("encoding"), has_bom.alias("has_bom"), "invalid_lines")
+        .select(
+            "source_file",
+            F.when(F.col("invalid_lines") == 0, "utf-8").otherwise("latin-1").alias("encoding"),
+            lost_byte_order_mark(F.col("size_bytes"), F.col("line_bytes")).alias("has_bom"),
+            "invalid_lines",
+        )
     )
 
 
-def csv_records(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def csv_records(
+    spark: SparkSession, files: Sequence[StoredFile], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
     """``source_file``, ``row_no`` (0 for the header), ``cells`` and ``error`` of every record.
 
-    Blank lines are no records. A file that ends inside quotes gives only rows with an ``error``.
+    Blank lines are no records. A file that ends inside quotes has a row with an ``error``.
     """
-    lines = materialize(_lines_in_blocks(_scan_lines(spark, files)), "csv-lines")
-    blocks = materialize(_resolve_blocks(lines), "csv-blocks")
-
-    starts_quoted = _case("starts_quoted", F.col("block_starts_quoted"))
-    row_no = F.col("records_before") + _case("records_so_far", F.col("block_starts_quoted")) - 1
-    raw = F.col("line")
-    text = F.when(F.col("is_utf8"), raw.cast("string")).otherwise(F.decode(raw, "ISO-8859-1"))
-    placed = lines.join(blocks.where(~F.col("unclosed")), ["source_file", "block"]).select(
+    records = _whole_file_records(spark, [file for file in files if file.size <= max_whole_bytes])
+    if large := [file for file in files if file.size > max_whole_bytes]:
+        records = records.unionByName(records_by_block(spark, large))
+    return records.select(
         "source_file",
-        "block",
-        "position",
-        "is_blank",
-        row_no.alias("row_no"),
-        (starts_quoted | _case("ends_quoted", starts_quoted)).alias("is_fragment"),
-        text.alias("text"),
+        F.col("row_no").cast("long"),
+        split_cells(F.col("text")).alias("cells"),
+        F.when(F.col("unclosed"), "a quote is never closed").alias("error"),
     )
 
-    single_lines = placed.where(~F.col("is_fragment") & ~F.col("is_blank"))
-    fragments = F.sort_array(F.collect_list(F.struct("block", "position", "text")))
-    joined_lines = (
-        placed.where("is_fragment")
-        .groupBy("source_file", "row_no")
-        .agg(F.array_join(fragments["text"], "\n").alias("text"))
-    )
-    records = (
-        single_lines.select(*joined_lines.columns)
-        .unionByName(joined_lines)
-        .withColumn("text", _without_carriage_return(F.col("text")))
-        .select("source_file", "row_no", _split_cells(F.col("text")).alias("cells"))
-    )
-    failures = blocks.where("unclosed").select(
-        "source_file", F.lit("a quote is never closed").alias("error")
-    )
-    return records.unionByName(failures, allowMissingColumns=True)
-
-
-def _scan_lines(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """Lines split at line feeds. The text source passes bytes through without decoding them."""
-    reader = spark.read.format("text").option("lineSep", "\n")
-    return scan_files(spark, reader, files).withColumnRenamed("value", "line")
 
-
-def _case(pair: str, quoted: Column) -> Column:
-    return F.col(pair)[quoted.cast("int")]
-
-
-def _with_starts_quoted(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """From each part's ``ends_quoted``, add whether it starts quoted, by how the first one does.
-
-    A part keeps the state, flips it, or ends the same however it starts. The state before a part
-    is therefore what the last part of the third kind left, flipped once for each flip since.
-    """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = (F.col("ends_quoted")[case] for case in _BOTH_CASES)
-    flipped = F.col("flipped")
-    reset_to = F.when(from_outside == from_inside, from_outside != flipped)
-    starts_quoted = [F.coalesce("last_reset", F.lit(bool(case))) != flipped for case in _BOTH_CASES]
+def _whole_file_records(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    content, text = F.col("content"), F.col("text")
+    has_mark = text.startswith(BYTE_ORDER_MARK.decode())
+    unclosed = F.octet_length(F.array_join("records", "\n")) < F.octet_length(text)
     return (
-        parts.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
-        .withColumn("last_reset", F.last(reset_to, ignorenulls=True).over(earlier))
-        .select(*parts.columns, F.array(*starts_quoted).alias("starts_quoted"))
-    )
-
-
-def _lines_in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line's quoting and running record count, for both ways in which its block may start."""
-    line = F.col("line")
-    has_quote = line.contains('"')
-    ends_quoted = F.array(
-        has_quote & line.rlike(_ENDS_INSIDE_QUOTES),
-        ~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
-    )
-    described = lines.select(
-        "source_file",
-        "block",
-        F.monotonically_increasing_id().alias("position"),
-        line.cast("binary").alias("line"),
-        F.is_valid_utf8(line).alias("is_valid"),
-        (F.ltrim(line, F.lit(" \t\r")) == "").alias("is_blank"),
-        ends_quoted.alias("ends_quoted"),
-    )
-    in_block = Window.partitionBy("source_file", "block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    records_so_far = [
-        F.count_if(~F.col("starts_quoted")[case] & ~F.col("is_blank")).over(so_far)
-        for case in _BOTH_CASES
-    ]
-    return _with_starts_quoted(described, in_block).withColumn(
-        "records_so_far", F.array(*records_so_far)
-    )
-
-
-def _resolve_blocks(lines: DataFrame) -> DataFrame:
-    """How each block really starts, the records before it, and two facts about its whole file."""
-    ends_quoted = [
-        F.max_by(_case("ends_quoted", F.col("starts_quoted")[case]), "position")
-        for case in _BOTH_CASES
-    ]
-    blocks = lines.groupBy("source_file", "block").agg(
-        F.array(*ends_quoted).alias("ends_quoted"),
-        F.array(*[F.max(F.col("records_so_far")[case]) for case in _BOTH_CASES]).alias("records"),
-        F.bool_and("is_valid").alias("is_valid"),
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts_quoted = F.col("starts_quoted")[0]
-    records_before = F.sum(_case("records", starts_quoted)).over(earlier)
-    return _with_starts_quoted(blocks, in_file).select(
-        "source_file",
-        "block",
-        starts_quoted.alias("block_starts_quoted"),
-        F.coalesce(records_before, F.lit(0)).alias("records_before"),
-        F.bool_and("is_valid").over(whole_file).alias("is_utf8"),
-        F.last(_case("ends_quoted", starts_quoted)).over(whole_file).alias("unclosed"),
-    )
-
-
-def _without_carriage_return(record: Column) -> Column:
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-
-
-def _split_cells(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
-        F.split(record, ",")
+        scan_files(spark, spark.read.format("binaryFile"), files)
+        .withColumn("text", decode(content, F.is_valid_utf8(content.cast("string"))))
+        .withColumn("text", F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text))
+        .withColumn("records", split_records(text))
+        .withColumn("unclosed", unclosed)
+        .select(
+            "source_file",
+            "unclosed",
+            F.posexplode_outer(F.filter("records", lambda r: ~is_blank(r))).alias("row_no", "text"),
+        )
+        .where(F.col("row_no").isNotNull() | F.col("unclosed"))
     )
-
-
-def _unquote(cell: Column) -> Column:
-    parts = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(cell, parts, 2))
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)

@@ -13,7 +13,6 @@ from pedalhouse.sources.headers import (
     DEFAULT_RULES,
     HeaderRules,
     conform_records,
-    header_drift,
     normalize_headers,
 )
 from pedalhouse.sources.manifest import listing, of_format
@@ -22,82 +21,94 @@ from pedalhouse.storage import StoredFile, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-_READERS = {"csv": csv_records, "xlsx": workbook_records}
-_RECORD_SCHEMA = "source_file string, row_no long, cells array<string>, error string"
-
 
 @dataclass(frozen=True)
 class Exports:
-    """The records of some exports and a verdict on each file."""
-
-    records: DataFrame
-    verdicts: DataFrame
-    n_rows: int
-
-    def rows(self, rules: HeaderRules = DEFAULT_RULES) -> DataFrame:
-        """``source_file``, ``row_no`` and the text columns of every readable file's rows."""
-        return conform_records(self.records, self._headers(), rules)
+    """What some exports hold.
 
-    def report(self) -> DataFrame:
-        """Each file's ``status`` (loaded, empty or skipped), ``n_rows`` and ``error``."""
-        return self.verdicts.drop("header")
+    Attributes:
+        rows: ``source_file``, ``row_no`` and the text columns of every readable file's rows.
+        n_rows: the number of those rows.
+        report: each file's ``status``, ``n_rows`` and ``error``.
+        skipped: the error of each file that could not be read.
+    """
 
-    def drift(self, rules: HeaderRules = DEFAULT_RULES) -> DataFrame:
-        """How the header of each readable file departs from the expected columns."""
-        return header_drift(self._headers(), rules)
+    rows: DataFrame
+    n_rows: int
+    report: DataFrame
+    skipped: dict[str, str]
 
-    def _headers(self) -> DataFrame:
-        return self.verdicts.where(F.col("error").isNull()).select("source_file", "header")
 
+def read_exports(
+    spark: SparkSession, files: Sequence[StoredFile], rules: HeaderRules = DEFAULT_RULES
+) -> Exports:
+    """Parse ``files`` once and judge each on its own; every skipped file is logged.
 
-def read_exports(spark: SparkSession, files: Sequence[StoredFile]) -> Exports:
-    """Parse ``files`` once and judge each on its own; every skipped file is logged."""
-    records = spark.createDataFrame([], _RECORD_SCHEMA).limit(0)
-    for extension, read in _READERS.items():
-        if readable := of_format(files, extension):
-            records = records.unionByName(read(spark, readable))
-    records = materialize(records, "records")
+    The records are materialized, since a file's last record can still rule out its first.
+    """
+    records = materialize(_records(spark, files), "records")
+    failure = F.when(F.col("error").isNotNull(), F.struct("source_file", "error"))
     verdicts, totals = materialize_and_measure(
         _judge_files(listing(spark, files), records),
         "verdicts",
-        rows=F.sum("n_rows"),
-        skipped=F.count("error"),
+        rows=F.zeroifnull(F.sum("n_rows")),
+        skipped=F.collect_list(failure),
     )
-    if totals["skipped"]:
-        for name, error in verdicts.select("source_file", "error").dropna().toLocalIterator():
-            log.warning("Skipped %s: %s", name, error)
-    return Exports(records, verdicts, totals["rows"] or 0)
+    skipped = dict(sorted(map(tuple, totals["skipped"])))
+    for name, error in skipped.items():
+        log.warning("Skipped %s: %s", name, error)
+    rows = conform_records(records, verdicts, rules)
+    return Exports(rows, totals["rows"], verdicts.drop("header"), skipped)
+
+
+def inspect_exports(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """Each file's ``status`` (loaded, empty or skipped), ``n_rows``, ``error`` and ``header``.
+
+    This is one pass that keeps no rows. A skipped file has a null header.
+    """
+    return _judge_files(listing(spark, files), _records(spark, files))
+
+
+def _records(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    texts, workbooks = of_format(files, "csv"), of_format(files, "xlsx")
+    if not texts:
+        return workbook_records(spark, workbooks)
+    records = csv_records(spark, texts)
+    return workbook_records(spark, workbooks).unionByName(records) if workbooks else records
 
 
 def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    extents = records.groupBy("source_file").agg(
-        F.max("row_no").alias("last_row"), F.max(F.array_size("cells")).alias("widest")
+    facts = records.select(
+        "source_file",
+        "row_no",
+        "error",
+        F.array_size("cells").alias("width"),
+        F.when(F.col("row_no") == 0, F.col("cells")).alias("header"),
     )
-    headers = records.where(F.col("row_no") == 0).select(
-        "source_file", normalize_headers(F.col("cells")).alias("header")
-    )
-    failures = records.select("source_file", F.col("error").alias("failure")).dropna().distinct()
-
-    extension = file_format("source_file")
+    extension, skipped = file_format("source_file"), F.col("error").isNotNull()
     too_wide = (extension == "csv") & (F.col("widest") > F.array_size("header"))
     error = (
-        F.when(~extension.isin(*_READERS), "unsupported format; save it as xlsx or csv")
+        F.when(~extension.isin("csv", "xlsx"), "unsupported format; save it as xlsx or csv")
         .when(F.col("failure").isNotNull(), F.col("failure"))
         .when(F.col("header").isNull(), "the file has no header")
         .when(too_wide, "a record has more fields than the header")
     )
-    skipped = F.col("error").isNotNull()
     status = F.when(skipped, "skipped").when(F.col("last_row") == 0, "empty").otherwise("loaded")
     return (
-        files.join(extents, "source_file", "left")
-        .join(headers, "source_file", "left")
-        .join(failures, "source_file", "left")
+        facts.unionByName(files, allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(
+            F.max("row_no").alias("last_row"),
+            F.max("width").alias("widest"),
+            F.max("error").alias("failure"),
+            F.get(F.collect_list("header"), 0).alias("header"),
+        )
         .withColumn("error", error)
         .select(
             "source_file",
             status.alias("status"),
             F.when(skipped, 0).otherwise(F.col("last_row")).alias("n_rows"),
             "error",
-            "header",
+            F.when(~skipped, normalize_headers(F.col("header"))).alias("header"),
         )
     )

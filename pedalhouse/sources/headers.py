@@ -62,30 +62,30 @@ def conform_records(records: DataFrame, headers: DataFrame, rules: HeaderRules)
     """Turn the ``cells`` of data records into named text columns, by their file's ``header``.
 
     Missing tokens become null and unknown headers are dropped. If several headers stand for one
-    column, the leftmost cell with a value wins. Files not in ``headers`` are left out.
+    column, the leftmost cell with a value wins. Files without a header are left out.
     """
-    mapped = headers.withColumn("mapped", F.transform("header", rules.column_for))
 
-    def places(column: str) -> Column:
+    def places(column: Column) -> Column:
         own_index = F.transform("mapped", lambda name, index: F.when(name == column, index))
-        return F.array_compact(own_index).alias(column)
+        return F.array_compact(own_index)
 
-    def cell(index: Column) -> Column:
-        return missing_to_null(F.get("cells", index))
+    def leftmost(found: Column, place: Column) -> Column:
+        return F.coalesce(found, missing_to_null(F.get("cells", place)))
 
-    def value(column: str) -> Column:
-        leftmost = F.get(F.array_compact(F.transform(column, cell)), 0)
-        return (
-            F.when(F.size(column) == 1, cell(F.col(column)[0]))
-            .when(F.size(column) > 1, leftmost)
-            .otherwise(rules.defaults.get(column))
-            .alias(column)
-        )
+    def value(own_places: Column, index: Column) -> Column:
+        default = F.when(F.size(own_places) == 0, defaults[index])
+        return F.aggregate(own_places, default, leftmost)
 
+    defaults = F.lit([rules.defaults.get(column) for column in rules.columns]).cast("array<string>")
+    layouts = _mapped(headers, rules).select(
+        "source_file", F.transform(F.lit(list(rules.columns)), places).alias("places")
+    )
+    values = [F.get("values", index).alias(column) for index, column in enumerate(rules.columns)]
     return (
         records.where(F.col("row_no") > 0)
-        .join(mapped.select("source_file", *map(places, rules.columns)), "source_file")
-        .select("source_file", "row_no", *map(value, rules.columns))
+        .join(layouts, "source_file")
+        .withColumn("values", F.transform("places", value))
+        .select("source_file", "row_no", *values)
     )
 
 
@@ -96,7 +96,7 @@ def header_drift(headers: DataFrame, rules: HeaderRules) -> DataFrame:
     def given_twice(column: Column) -> Column:
         return F.size(F.filter("mapped", lambda name: name == column)) > 1
 
-    findings = headers.withColumn("mapped", F.transform("header", rules.column_for)).select(
+    findings = _mapped(headers, rules).select(
         "source_file",
         F.filter("header", lambda name: rules.column_for(name).isNull()).alias("dropped"),
         F.array_except(columns, "mapped").alias("defaulted"),
@@ -105,3 +105,9 @@ def header_drift(headers: DataFrame, rules: HeaderRules) -> DataFrame:
     return findings.unpivot("source_file", None, "finding", "names").select(
         "source_file", "finding", F.explode(F.array_distinct("names")).alias("name")
     )
+
+
+def _mapped(headers: DataFrame, rules: HeaderRules) -> DataFrame:
+    """The files that have a header, with the column that each of its cells is ``mapped`` to."""
+    readable = headers.where(F.col("header").isNotNull())
+    return readable.withColumn("mapped", F.transform("header", rules.column_for))

@@ -62,7 +62,7 @@ def export_manifest(spark: SparkSession, files: Sequence[StoredFile]) -> DataFra
 def scan_files(
     spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFile]
 ) -> DataFrame:
-    """Scan ``files``, adding ``source_file`` and ``block``, the offset of the row's file split.
+    """Scan ``files``, adding ``source_file``, ``size_bytes`` and the offset of the row's ``block``.
 
     The few files whose names Spark cannot scan are read from copies under escaped names.
     """
@@ -83,6 +83,7 @@ def _scan(spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFi
         rows = reader.load(paths)
     return rows.select(
         percent_decode(F.col("_metadata.file_name")).alias("source_file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         "*",
     )

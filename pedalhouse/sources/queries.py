@@ -7,8 +7,9 @@ from pedalhouse.ingest.conform import type_rows
 from pedalhouse.sources import manifest
 from pedalhouse.sources.csv_records import detect_encodings
 from pedalhouse.sources.datasets import read_dataset, unpack_exports
-from pedalhouse.sources.exports import read_exports
+from pedalhouse.sources.exports import inspect_exports, read_exports
 from pedalhouse.sources.feed import parse_snapshots
+from pedalhouse.sources.headers import DEFAULT_RULES, header_drift
 from pedalhouse.storage import StoredFile
 
 
@@ -24,22 +25,23 @@ def detect_export_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable CSV exports in one set of text columns."""
-    return read_exports(spark, _exports(spark, data_dir, "csv")).rows()
+    return read_exports(spark, _exports(spark, data_dir, "csv")).rows
 
 
 def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable Excel exports, conformed and typed."""
-    return type_rows(read_exports(spark, _exports(spark, data_dir, "xlsx")).rows())
+    return type_rows(read_exports(spark, _exports(spark, data_dir, "xlsx")).rows)
 
 
 def export_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export loads, is empty or is skipped, and why."""
-    return read_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS)).report()
+    return inspect_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS)).drop("header")
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that each export loses, and the columns that it lacks or gives twice."""
-    return read_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS)).drift()
+    files = inspect_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS))
+    return header_drift(files, DEFAULT_RULES)
 
 
 def validate_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,9 @@ def export_ingest(
     def load(landed: DataFrame, batch_id: int) -> None:
         listed = [StoredFile(*path.rsplit("/", 1), size) for path, size in landed.collect()]
         files = of_format([file for file in listed if file.folder == folder], *EXPORT_FORMATS)
-        exports = read_exports(spark, files)
-        seen.merge_by_file_order(first_copies(type_rows(exports.rows(rules))).select(*TRIP_COLUMNS))
-        report = exports.report().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        exports = read_exports(spark, files, rules)
+        seen.merge_by_file_order(first_copies(type_rows(exports.rows)).select(*TRIP_COLUMNS))
+        report = exports.report.withColumn("batch_id", F.lit(batch_id).cast("long"))
         verdicts.replace_partitions(report)
 
     arrivals = (

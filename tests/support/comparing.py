@@ -2,19 +2,18 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pedalhouse.schemas import SOURCE_SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the datasets of ``data_dir`` as views."""
     with duckdb.connect() as database:
-        for name in SOURCE_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for dataset in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(dataset)).create_view(dataset.stem)
         return database.sql(sql).to_arrow_table()
 
 
