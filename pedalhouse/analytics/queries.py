@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalhouse.analytics import demand, estimates, fleet, routes, stations
-from pedalhouse.models.queries import read_valid_trips, route_flows
-from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.models.queries import route_flows
+from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 
 
 def top_routes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,17 @@ class NoUsableSnapshotError(PedalhouseError):
 
 
 class StagingError(PedalhouseError):
-    """A staging folder is missing, unfinished or holds something else."""
+    """A staging folder is missing or unfinished."""
 
 
 class TableLayoutError(PedalhouseError):
     """A table is not laid out in a way that allows the requested write."""
 
 
+class WarehouseWriteError(PedalhouseError):
+    """A SQL database did not end up with exactly the rows that were sent."""
+
+
 class ModelBuildError(PedalhouseError):
     """A layer of models could not be built."""
 

@@ -76,7 +76,13 @@ def coerce_timestamp(cell: Column, layouts: Mapping[str, str] = MONTH_FIRST_LAYO
 
 def coerce_integer(cell: Column) -> Column:
     """A whole number that fits 64 bits, however it is written: ``12``, ``12.0`` or ``1.2e1``."""
-    return _whole_number(cell).try_cast("decimal(19, 0)").try_cast("long")
+
+    def exactly(number: Column) -> Column:
+        # The decimal cast takes a zero with a large exponent for an overflow.
+        zero = F.when(number.cast("double") == 0, 0)
+        return F.coalesce(number.try_cast("decimal(19, 0)").try_cast("long"), zero)
+
+    return _if_whole(cell, exactly)
 
 
 def coerce_float(cell: Column) -> Column:
@@ -86,7 +92,7 @@ def coerce_float(cell: Column) -> Column:
 
 def coerce_whole_float(cell: Column) -> Column:
     """Like ``coerce_float``, but a fractional number gives null."""
-    return _finite_float(_whole_number(cell))
+    return _if_whole(cell, _finite_float)
 
 
 def coerce_boolean(cell: Column) -> Column:
@@ -111,8 +117,8 @@ def _has_no_fraction(number: Column) -> Column:
     )
 
 
-def _whole_number(cell: Column) -> Column:
-    return _once(_matched(cell, _NUMBER), lambda number: F.when(_has_no_fraction(number), number))
+def _if_whole(cell: Column, read: Callable[[Column], Column]) -> Column:
+    return _once(_matched(cell, _NUMBER), lambda text: F.when(_has_no_fraction(text), read(text)))
 
 
 def _finite_float(number: Column) -> Column:

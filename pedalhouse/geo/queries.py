@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalhouse.geo import history, maps
-from pedalhouse.models.queries import read_valid_trips
 from pedalhouse.models.staging import geocode
 from pedalhouse.sinks.tables import Table, new_table_name
-from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 
 _GEOCODED_TRIP = (
     "departed_at",

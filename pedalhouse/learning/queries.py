@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalhouse.learning import forecast, profiles, trip_models
-from pedalhouse.models.queries import read_valid_trips
-from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 
 
 def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:

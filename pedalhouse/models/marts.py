@@ -79,10 +79,10 @@ def station_hour_profile(activity: DataFrame) -> DataFrame:
     )
 
 
-def peak_hours(station_hours: DataFrame, *, keep_ties: bool = True) -> DataFrame:
+def peak_hours(activity: DataFrame, *, keep_ties: bool = True) -> DataFrame:
     """Each station's busiest hours of day: all that tie, or only the earliest of them."""
     peaks = (
-        station_hour_profile(station_hours)
+        station_hour_profile(activity)
         .where("is_peak")
         .select("station", "hour_of_day", "total_hourly_activity")
     )

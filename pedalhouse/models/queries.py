@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalhouse.models import intermediate, marts, staging
-from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 from pedalhouse.storage import materialize
 
 
-def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips of the folder's trip table."""
-    return staging.valid_trips(read_dataset(spark, data_dir, "raw_bike_trips"))
-
-
 def stage_epoch_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older warehouse's trips, with their epoch text read as times."""
     return staging.stage_epoch_trips(read_dataset(spark, data_dir, "epoch_trips"))
@@ -50,10 +45,12 @@ def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's activity by hour of day, ranked, with its peak hours marked."""
-    events = intermediate.station_events(read_valid_trips(spark, data_dir))
-    return marts.station_hour_profile(
-        events.withColumns({"hour_of_day": F.hour("time"), "total_activity": F.lit(1)})
-    )
+    return marts.station_hour_profile(_single_events(spark, data_dir))
+
+
+def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's busiest hour of day over all history, with all ties."""
+    return marts.peak_hours(_single_events(spark, data_dir))
 
 
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +71,9 @@ def station_trends_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
         "rolling_7d_avg_activity",
         "rolling_30d_avg_activity",
     )
+
+
+def _single_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each departure and arrival as an activity of 1; this spares a shuffle by calendar hour."""
+    events = intermediate.station_events(read_valid_trips(spark, data_dir))
+    return events.withColumns({"hour_of_day": F.hour("time"), "total_activity": F.lit(1)})

@@ -164,7 +164,7 @@ SELECT station, hour(time)::INT AS hour_of_day, count(*) AS total_hourly_activit
 FROM events GROUP BY station, hour_of_day
 """)
 
-_PEAK_HOURS = f"""
+STATION_PEAK_HOURS = f"""
 SELECT station, hour_of_day AS peak_hour, total_hourly_activity AS peak_hour_activity
 FROM ({STATION_HOUR_PROFILE}) WHERE is_peak
 """
@@ -173,7 +173,7 @@ STATION_ACTIVITY = f"""
 SELECT hours.*, total_activity AS trips_per_hour, peak_hour, peak_hour_activity,
     avg(total_activity) OVER (same_hour ROWS 6 PRECEDING) AS rolling_7d_avg_activity,
     avg(total_activity) OVER (any_hour ROWS 29 PRECEDING) AS rolling_30d_avg_activity
-FROM ({STATION_HOURS}) hours JOIN ({_PEAK_HOURS}) USING (station)
+FROM ({STATION_HOURS}) hours JOIN ({STATION_PEAK_HOURS}) USING (station)
 WINDOW same_hour AS (PARTITION BY station, hour_of_day ORDER BY activity_hour, peak_hour),
     any_hour AS (PARTITION BY station ORDER BY activity_hour, peak_hour)
 """
@@ -183,7 +183,8 @@ SELECT station, activity_hour, total_activity, peak_hour,
     avg(total_activity) OVER (same_hour RANGE INTERVAL 6 DAY PRECEDING) AS rolling_7d_avg_activity,
     avg(total_activity) OVER (any_hour RANGE INTERVAL 29 DAY PRECEDING) AS rolling_30d_avg_activity
 FROM ({STATION_HOURS})
-JOIN (SELECT station, min(peak_hour) AS peak_hour FROM ({_PEAK_HOURS}) GROUP BY ALL) USING (station)
+JOIN (SELECT station, min(peak_hour) AS peak_hour FROM ({STATION_PEAK_HOURS}) GROUP BY ALL)
+    USING (station)
 WINDOW same_hour AS (PARTITION BY station, hour_of_day ORDER BY activity_date),
     any_hour AS (PARTITION BY station ORDER BY activity_date)
 """

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalhouse.models.queries import read_valid_trips
 from pedalhouse.network import communities, components, pagerank, paths
+from pedalhouse.sources.datasets import read_valid_trips
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

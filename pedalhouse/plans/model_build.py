@@ -1,12 +1,14 @@
 """Publish the models: staging and intermediate as views, the marts as stored tables."""
 
 import logging
-import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pedalhouse.errors import ModelBuildError
 from pedalhouse.functions.times import month_start
 from pedalhouse.models import intermediate, marts, staging
-from pedalhouse.sinks.tables import Table
+from pedalhouse.sinks.tables import Table, ensure_database
 from pedalhouse.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -78,7 +80,7 @@ def publish_views(
                 if is_retry:
                     raise ModelBuildError(f"The {layer} layer failed twice: {error}") from error
                 log.warning("The %s layer failed and will be tried again: %s", layer, error)
-                time.sleep(retry_delay_sec)
+                sleep(retry_delay_sec)
 
 
 def reconcile_views(spark: SparkSession) -> DataFrame:
@@ -105,20 +107,28 @@ def reconcile_views(spark: SparkSession) -> DataFrame:
 
 
 def publish_marts(raw: DataFrame, database: str) -> dict[str, int]:
-    """Rebuild the three mart tables in ``database`` from stored trips; return rows per mart."""
+    """Rebuild the three mart tables in ``database`` from stored trips; return rows per mart.
+
+    The marts do not depend on each other, so they are written at the same time.
+    """
     spark = raw.sparkSession
     trips = staging.valid_trips(raw)
-    with scratch_scope(spark):
+    ensure_database(spark, database)
+
+    def write(mart: str, rows: DataFrame) -> int:
+        return _mart_table(spark, database, mart).replace(rows, sort_by=marts.MART_ORDER[mart])
+
+    with scratch_scope(spark), ThreadPoolExecutor() as pool:
+        builds = {}
+
+        def start(mart: str, rows: DataFrame) -> None:
+            builds[mart] = pool.submit(inheritable_thread_target(spark)(write), mart, rows)
+
+        start("popular_routes", marts.popular_routes(intermediate.route_flows(trips)))
         station_hours = materialize(intermediate.station_hours(trips), "station-hours")
-        models = {
-            "hourly_patterns": marts.hourly_patterns(station_hours),
-            "popular_routes": marts.popular_routes(intermediate.route_flows(trips)),
-            "station_activity": marts.station_activity(station_hours),
-        }
-        written = {
-            mart: _mart_table(spark, database, mart).replace(rows, sort_by=marts.MART_ORDER[mart])
-            for mart, rows in models.items()
-        }
+        start("station_activity", marts.station_activity(station_hours))
+        start("hourly_patterns", marts.hourly_patterns(station_hours))
+        written = {mart: build.result() for mart, build in builds.items()}
     log.info("Rebuilt the marts in %s: %s", database, written)
     return written
 

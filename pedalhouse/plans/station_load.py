@@ -21,6 +21,9 @@ from pedalhouse.storage import materialize, materialize_and_measure, scratch_fol
 
 log = logging.getLogger(__name__)
 
+# The newest snapshots that are tried before the whole history is parsed.
+RECENT_SNAPSHOTS = 16
+
 
 @dataclass(frozen=True)
 class StationLoadReport:
@@ -56,14 +59,16 @@ def replace_stations(feed: DataFrame, table: str) -> int:
     Without a usable snapshot the table is kept and ``NoUsableSnapshotError`` is raised.
     """
     spark = feed.sparkSession
-    latest = usable_snapshots(feed).orderBy(*map(F.desc, SNAPSHOT_ORDER)).limit(1)
+    newest_first = [F.desc(name) for name in SNAPSHOT_ORDER]
     with scratch_scope(spark):
-        stations, size = materialize_and_measure(
-            flatten_stations(latest), "stations", rows=F.count("*")
-        )
-        if not size["rows"]:
-            raise NoUsableSnapshotError(f"No snapshot is usable, so {table} stays as it is")
-        return Table(spark, table).replace(stations)
+        for candidates in (feed.orderBy(*newest_first).limit(RECENT_SNAPSHOTS), feed):
+            latest = usable_snapshots(candidates).orderBy(*newest_first).limit(1)
+            stations, size = materialize_and_measure(
+                flatten_stations(latest), "stations", rows=F.count("*")
+            )
+            if size["rows"]:
+                return Table(spark, table).replace(stations)
+    raise NoUsableSnapshotError(f"No snapshot is usable, so {table} stays as it is")
 
 
 def upsert_stations(feed: DataFrame, table: str) -> DataFrame:

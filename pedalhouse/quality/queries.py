@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalhouse.models.queries import read_valid_trips
 from pedalhouse.quality import station_names, trips
-from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Hand the writer of ``rows`` to ``save`` and return the number of rows that it wrote."""
+def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Hand ``rows`` to ``write`` and return their number; a retried task counts once."""
     observation = Observation()
-    save(rows.observe(observation, F.count("*").alias("rows")).write)
+    write(rows.observe(observation, F.count("*").alias("rows")))
     return observation.get["rows"]

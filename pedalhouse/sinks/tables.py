@@ -1,8 +1,8 @@
 """Parquet tables in the session's catalog.
 
 Parquet files cannot be edited, so rows are changed by replacing the partitions that hold them.
-Spark writes the new partitions aside and swaps them in when all tasks have succeeded, so a failed
-job leaves the table as it was. A table takes one writer at a time.
+Spark writes the new partitions aside and swaps them in when all tasks have succeeded, so a lost
+executor or a failed job leaves them as they were. A table takes one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalhouse.errors import TableLayoutError
-from pedalhouse.operators.joins import with_keys_in, without_keys_in
+from pedalhouse.operators.joins import without_keys_in
 from pedalhouse.sinks.counting import write_counted
 from pedalhouse.storage import new_folder
 
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create the database in the catalog's warehouse folder, unless it exists."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": name})
+
+
 def new_database(spark: SparkSession, purpose: str) -> str:
     """Create an empty database with a unique name in the shared folder, and return the name."""
     folder = new_folder(spark, purpose)
@@ -64,28 +69,27 @@ class Table:
                 " OPTIONS (partitionOverwriteMode 'dynamic')"
                 + (f" PARTITIONED BY ({partitions})" if partitions else "")
             )
-        stored = self.read().schema
+        stored = self.spark.table(self.name).schema
         added = StructType([field for field in schema if field.name not in stored.names])
         if not added:
             return stored
         self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toNullable().toDDL()})")
-        return self.read().schema
+        return self.spark.table(self.name).schema
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their number."""
-        return write_counted(self._arranged(rows), lambda writer: writer.insertInto(self.name))
+        return write_counted(self._arranged(rows), lambda new: new.write.insertInto(self.name))
 
     def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
         """Rebuild the whole table from ``rows``, which must not read it; return their number."""
-        rows = self._balanced(rows)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
-        return write_counted(
-            rows,
-            lambda writer: writer.option("partitionOverwriteMode", "dynamic").saveAsTable(
-                self.name, "parquet", "overwrite", list(self.partition_by) or None
-            ),
-        )
+
+        def write(new: DataFrame) -> None:
+            if sort_by:
+                new = new.sortWithinPartitions(*self.partition_by, *sort_by)
+            writer = new.write.option("partitionOverwriteMode", "dynamic")
+            writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
+
+        return write_counted(self._balanced(rows), write)
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in; others in ``covering`` become empty."""
@@ -101,26 +105,25 @@ class Table:
                 " SELECT * FROM {no_rows}",
                 {"table": self.name},
                 value=value,
-                no_rows=arranged.drop(self._partition).limit(0),
+                no_rows=self.spark.createDataFrame([], arranged.drop(self._partition).schema),
             )
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *, keys_move: bool = False) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Collection) -> None:
         """Put ``rows`` in place of all stored rows with their keys; doing it twice is harmless.
 
-        Only the partitions concerned are read and rewritten. If ``keys_move``, a key's old rows
-        may lie in another partition than its new ones, and the key columns of the whole table are
-        searched for them. ``rows`` is read more than once, so it should be cheap to scan.
+        Only ``partitions`` are read and rewritten, so they must cover the old and the new rows.
+        ``rows`` is read twice and should be cheap to scan.
         """
         if not self.exists():
             self.append(rows)
-            return
-        self.prepare(rows.schema)
-        touched = set(self.partitions_of(rows))
-        if keys_move:
-            touched.update(self.partitions_of(with_keys_in(self.read(), rows, keys)))
-        if touched:
-            others = without_keys_in(self.read_partitions(touched), rows, keys)
-            self.replace_partitions(others.unionByName(rows, allowMissingColumns=True), touched)
+        elif partitions:
+            others = without_keys_in(self.read_partitions(partitions), rows, keys)
+            self.replace_partitions(others.unionByName(rows, allowMissingColumns=True), partitions)
+
+    def delete(self, rows: DataFrame, keys: Sequence[str], partitions: Collection) -> None:
+        """Rewrite ``partitions`` without the stored rows that have the keys of ``rows``."""
+        others = without_keys_in(self.read_partitions(partitions), rows, keys)
+        self.replace_partitions(others, partitions)
 
     @property
     def _partition(self) -> str:

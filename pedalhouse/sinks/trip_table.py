@@ -1,11 +1,13 @@
 """The trip table: the trip columns, partitioned by a column that readers need not know of."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.times import month_key
+from pedalhouse.operators.joins import with_keys_in
 from pedalhouse.schemas import TRIP_KEY
 from pedalhouse.sinks.tables import Table
 
@@ -55,13 +57,22 @@ class TripTable:
     def replace_files(self, trips: DataFrame) -> None:
         """Put ``trips`` in place of all stored rows of their source files."""
         if self._by_month:
-            self._table.upsert(self._keyed(trips), ["source_file"], keys_move=True)
+            self._upsert(trips, ["source_file"], keys_move=True)
         else:
             self._table.replace_partitions(self._keyed(trips))
 
     def replace_trips(self, trips: DataFrame) -> None:
         """Put ``trips`` in place of all stored rows with their trip keys."""
-        self._table.upsert(self._keyed(trips), TRIP_KEY, keys_move=not self._by_month)
+        self._upsert(trips, TRIP_KEY, keys_move=not self._by_month)
+
+    def _upsert(self, trips: DataFrame, keys: Sequence[str], *, keys_move: bool) -> None:
+        """If ``keys_move``, old rows may lie in any partition, so all stored keys are searched."""
+        keyed = self._keyed(trips)
+        self._table.prepare(keyed.schema)
+        touched = set(self._table.partitions_of(keyed))
+        if keys_move:
+            touched.update(self._table.partitions_of(with_keys_in(self._table.read(), keyed, keys)))
+        self._table.upsert(keyed, keys, touched)
 
     def _keyed(self, trips: DataFrame) -> DataFrame:
         keys = {"month_key": month_key("departure"), "file_key": F.sha1("source_file")}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalhouse.models.staging import valid_trips
 from pedalhouse.schemas import SOURCE_SCHEMAS
 from pedalhouse.sources.file_copies import unpack_files
 from pedalhouse.storage import scratch_folder
@@ -12,6 +13,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips of the folder's trip table."""
+    return valid_trips(read_dataset(spark, data_dir, "raw_bike_trips"))
+
+
 def register_datasets(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Give datasets their own names in the catalog, as global views; return that database."""
     for name in names:

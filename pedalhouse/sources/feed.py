@@ -1,8 +1,15 @@
 """Saved responses of the station feed: one JSON document with all stations per snapshot."""
 
+import time
+from datetime import datetime
+from urllib.error import HTTPError
+from urllib.request import urlopen
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalhouse.schemas import STATION_FEED
+
 GOOD_HTTP_STATUSES = (200, 304)
 SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 
@@ -13,6 +20,18 @@ STATION_LIST_SCHEMA = "array<struct<label: variant, coordinates: array<variant>>
 _END_MARK = "end of the saved response"
 
 
+def fetch_snapshot(spark: SparkSession, url: str, timeout_sec: float = 60) -> DataFrame:
+    """Request the feed once and return the response, whatever its status, as a snapshot."""
+    try:
+        response = urlopen(url, timeout=timeout_sec)
+    except HTTPError as refusal:
+        response = refusal
+    with response:
+        body = response.read().decode("utf-8-sig", errors="replace")
+    snapshot = (time.time_ns(), datetime.now(), response.status, body)
+    return spark.createDataFrame([snapshot], STATION_FEED)
+
+
 def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of ``*.json`` bodies as feed snapshots, each fetched when it was last modified."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)

@@ -119,10 +119,10 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
 
 
 def materialize_and_measure(
-    rows: DataFrame, purpose: str, /, **aggregates: Column
+    rows: DataFrame, purpose: str, spark: SparkSession | None = None, /, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and evaluate the named aggregates over them in the same job."""
     observation = Observation()
     measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    copy = materialize(rows.observe(observation, *measures), purpose)
+    copy = materialize(rows.observe(observation, *measures), purpose, spark)
     return copy, observation.get

@@ -20,7 +20,7 @@ from pedalhouse.models.staging import station_locations, valid_trips
 from pedalhouse.operators.ranking import top_ranked
 from pedalhouse.schemas import ARRIVAL_ORDER
 from pedalhouse.sinks.tables import Table
-from pedalhouse.streaming.running import for_each_batch
+from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 DEFAULT_GRACE = timedelta(hours=24)
 
@@ -43,13 +43,13 @@ def station_departures(entries: DataFrame, stations: DataFrame, table: str) -> D
         )
         .withColumn("month_key", month_key("departed_hour"))
     )
+    columns = [*key, "longitude", "latitude", *totals.drop(*key).columns]
 
-    def store(changed: DataFrame, _: int) -> None:
-        located = changed.join(station_locations(stations), "station", "left")
-        measures = changed.drop(*key).columns
-        target.upsert(located.select(*key, "longitude", "latitude", *measures), key)
+    def store(changed: MicroBatch) -> None:
+        located = changed.rows.join(station_locations(stations), "station", "left")
+        target.upsert(located.select(*columns), key, changed.partitions)
 
-    return for_each_batch(totals, store, "update")
+    return for_each_batch(totals, store, "month_key")
 
 
 def hourly_patterns(entries: DataFrame, table: str) -> DataStreamWriter:
@@ -72,10 +72,10 @@ def hourly_patterns(entries: DataFrame, table: str) -> DataStreamWriter:
         .withColumn("month_key", month_key("activity_hour"))
     )
 
-    def store(changed: DataFrame, _: int) -> None:
-        by_station.upsert(changed, ["station", "activity_hour"])
+    def store(changed: MicroBatch) -> None:
+        by_station.upsert(changed.rows, ["station", "activity_hour"], changed.partitions)
         target.replace_partitions(
-            by_station.read_partitions(by_station.partitions_of(changed))
+            by_station.read_partitions(changed.partitions)
             .groupBy("activity_hour", "month_key")
             .agg(
                 F.sum("departures").alias("total_departures"),
@@ -85,7 +85,7 @@ def hourly_patterns(entries: DataFrame, table: str) -> DataStreamWriter:
             )
         )
 
-    return for_each_batch(totals, store, "update")
+    return for_each_batch(totals, store, "month_key")
 
 
 def top_routes(
@@ -110,12 +110,12 @@ def top_routes(
         .withColumn("month_key", month_key("window_start"))
     )
 
-    def store(changed: DataFrame, _: int) -> None:
-        contenders = changed
+    def store(changed: MicroBatch) -> None:
+        contenders = changed.rows
         if target.exists():
-            board = target.read_partitions(target.partitions_of(changed)).drop("route_rank")
+            board = target.read_partitions(changed.partitions).drop("route_rank")
             contenders = (
-                board.unionByName(changed)
+                board.unionByName(changed.rows)
                 .groupBy(*key, "month_key")
                 .agg(F.max("trip_count").alias("trip_count"))
             )
@@ -123,7 +123,7 @@ def top_routes(
             top_ranked(contenders, ["window_start"], "trip_count", n, "route_rank")
         )
 
-    return for_each_batch(totals, store, "update")
+    return for_each_batch(totals, store, "month_key")
 
 
 def bike_positions(entries: DataFrame, table: str, buckets: int = 4) -> DataStreamWriter:
@@ -168,14 +168,13 @@ def closing_counts(
     return _upsert_changes(totals, table, ["departed_hour"], "month_key")
 
 
-def late_trips(entries: DataFrame, table: str, grace: timedelta = DEFAULT_GRACE) -> DataStreamWriter:
+def late_trips(
+    entries: DataFrame, table: str, grace: timedelta = DEFAULT_GRACE
+) -> DataStreamWriter:
     """The side table of ``closing_counts``: the late trips themselves, one partition per batch."""
     target = Table(entries.sparkSession, table, ("batch_id",))
-
-    def store(trips: DataFrame, batch_id: int) -> None:
-        target.replace_partitions(trips.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    return for_each_batch(valid_trips(entries).where(_is_late(grace)), store)
+    late = valid_trips(entries).where(_is_late(grace))
+    return for_each_batch(late, lambda batch: target.replace_partitions(batch.stamp(batch.rows)))
 
 
 def _is_late(grace: timedelta) -> Column:
@@ -186,4 +185,8 @@ def _upsert_changes(
     totals: DataFrame, table: str, key: Sequence[str], partition: str
 ) -> DataStreamWriter:
     target = Table(totals.sparkSession, table, (partition,))
-    return for_each_batch(totals, lambda changed, _: target.upsert(changed, key), "update")
+
+    def store(changed: MicroBatch) -> None:
+        target.upsert(changed.rows, key, changed.partitions)
+
+    return for_each_batch(totals, store, partition)

@@ -6,6 +6,8 @@ departure months that it touches. Incomplete first copies, which are not loaded
 later copies, are kept in ``<table>_incomplete``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,14 +16,14 @@ from pedalhouse.functions.file_names import EXPORT_FORMATS, load_order
 from pedalhouse.functions.times import month_key
 from pedalhouse.ingest.conform import first_copies, is_complete, type_rows
 from pedalhouse.operators.copies import first_per_key
-from pedalhouse.operators.joins import without_keys_in
+from pedalhouse.operators.joins import join_nulls_equal, without_keys_in
 from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.exports import read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
 from pedalhouse.sources.manifest import of_format
-from pedalhouse.storage import StoredFile, materialize, qualify
-from pedalhouse.streaming.running import for_each_batch
+from pedalhouse.storage import StoredFile, materialize, materialize_and_measure, qualify
+from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -33,37 +35,62 @@ class _FirstCopies:
         self._complete = Table(spark, table, ("month_key",))
         self._incomplete = Table(spark, f"{table}_incomplete", ("month_key",))
 
-    def add_unseen(self, trips: DataFrame) -> None:
+    def add_unseen(self, entries: MicroBatch) -> None:
         """Append the first entry of each unknown key. A replayed batch finds its keys known."""
-        trips = trips.withColumn("month_key", month_key("departure"))
-        _, stored = self._same_months(trips)
-        firsts = first_per_key(trips, TRIP_KEY, ARRIVAL_ORDER)
-        unseen = materialize(without_keys_in(firsts, stored, TRIP_KEY), "unseen-trips")
-        self._complete.append(unseen.where(is_complete()))
-        self._incomplete.append(unseen.where(~is_complete()))
+        firsts = first_per_key(entries.rows, TRIP_KEY, ARRIVAL_ORDER)
+        unseen = without_keys_in(firsts, self._stored(firsts, entries.partitions), TRIP_KEY)
+        self._append(materialize(unseen, "unseen-trips"))
 
     def merge_by_file_order(self, trips: DataFrame) -> None:
-        """Keep for each key the copy from the earliest file, whichever of them came first."""
-        trips = materialize(trips.withColumn("month_key", month_key("departure")), "new-trips")
-        months, stored = self._same_months(trips)
-        merged = first_per_key(stored.unionByName(trips), TRIP_KEY, load_order("source_file"))
-        merged = materialize(merged, "merged-trips")
-        self._complete.replace_partitions(merged.where(is_complete()), months)
-        self._incomplete.replace_partitions(merged.where(~is_complete()), months)
-
-    def _same_months(self, trips: DataFrame) -> tuple[list[int], DataFrame]:
-        """The months of ``trips``, and all that both tables hold for those months."""
-        self._complete.prepare(trips.schema)
-        self._incomplete.prepare(trips.schema)
-        months = self._complete.partitions_of(trips)
+        """Keep for each key the copy from the earliest file, whichever of them came first.
+
+        New trips are appended; a month is rewritten only if one of its trips is displaced.
+        """
+        trips, new = materialize_and_measure(
+            trips.withColumn("month_key", month_key("departure")),
+            "new-trips",
+            months=F.collect_set("month_key"),
+        )
+        if self._complete.exists():
+            trips = self._make_room_for(trips, new["months"])
+        self._append(trips)
+
+    def _make_room_for(self, trips: DataFrame, months: Collection) -> DataFrame:
+        """Delete the loaded trips that ``trips`` displace, and return those that are to be added.
+
+        A displaced incomplete copy may stay, as it hides nothing that its successor would not.
+        """
+        file_order = F.struct(*load_order("source_file"))
+        newcomers = trips.select(*TRIP_KEY, file_order.alias("newcomer"))
+        yields = F.col("newcomer") < file_order
+        clashes, found = materialize_and_measure(
+            join_nulls_equal(self._stored(trips, months), newcomers, TRIP_KEY, "inner").select(
+                *TRIP_KEY, (~yields).alias("stays"), (yields & is_complete()).alias("displaced")
+            ),
+            "clashes",
+            months=F.collect_set(F.when(F.col("displaced"), month_key("departure"))),
+        )
+        if found["months"]:
+            self._complete.delete(clashes.where("displaced"), TRIP_KEY, found["months"])
+        return without_keys_in(trips, clashes.where("stays"), TRIP_KEY)
+
+    def _append(self, trips: DataFrame) -> None:
+        self._complete.append(trips.where(is_complete()))
+        self._incomplete.append(trips.where(~is_complete()))
+
+    def _stored(self, like: DataFrame, months: Collection) -> DataFrame:
+        """All that both tables hold for ``months``; an absent one gets the schema of ``like``."""
+        self._complete.prepare(like.schema)
+        self._incomplete.prepare(like.schema)
         complete = self._complete.read_partitions(months)
-        return months, complete.unionByName(self._incomplete.read_partitions(months))
+        return complete.unionByName(self._incomplete.read_partitions(months))
 
 
 def unique_trips(entries: DataFrame, table: str) -> DataStreamWriter:
     """Append the first entry of each trip to ``table``, if it is complete."""
     seen = _FirstCopies(entries.sparkSession, table)
-    return for_each_batch(entries, lambda batch, _: seen.add_unseen(batch))
+    by_month = entries.withColumn("month_key", month_key("departure"))
+    return for_each_batch(by_month, seen.add_unseen, "month_key")
 
 
 def export_ingest(
@@ -83,13 +110,12 @@ def export_ingest(
     seen = _FirstCopies(spark, table)
     verdicts = Table(spark, f"{table}_files", ("batch_id",))
 
-    def load(landed: DataFrame, batch_id: int) -> None:
-        listed = [StoredFile(*path.rsplit("/", 1), size) for path, size in landed.collect()]
+    def load(landed: MicroBatch) -> None:
+        listed = [StoredFile(*path.rsplit("/", 1), size) for path, size in landed.rows.collect()]
         files = of_format([file for file in listed if file.folder == folder], *EXPORT_FORMATS)
         exports = read_exports(spark, files, rules)
         seen.merge_by_file_order(first_copies(type_rows(exports.rows)).select(*TRIP_COLUMNS))
-        report = exports.report.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        verdicts.replace_partitions(report)
+        verdicts.replace_partitions(landed.stamp(exports.report))
 
     arrivals = (
         spark.readStream.format("binaryFile")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pedalhouse.geo.history import location_changes, snapshot_places
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.feed import SNAPSHOT_ORDER
-from pedalhouse.streaming.running import for_each_batch
+from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 
 def station_changes(feed: DataFrame, table: str) -> DataStreamWriter:
@@ -20,15 +20,14 @@ def station_changes(feed: DataFrame, table: str) -> DataStreamWriter:
     changes = Table(feed.sparkSession, table, ("batch_id",))
     latest = Table(feed.sparkSession, f"{table}_latest", ("batch_id",))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).cast("long")
-        arrived = snapshot_places(batch)
-        latest.prepare(arrived.withColumn("batch_id", stamp).schema)
-        carried = latest.read_partitions([batch_id - 1]).drop("batch_id")
+    def store(batch: MicroBatch) -> None:
+        arrived = snapshot_places(batch.rows)
+        latest.prepare(batch.stamp(arrived).schema)
+        carried = latest.read_partitions([batch.number - 1]).drop("batch_id")
         snapshots = carried.unionByName(arrived)
         news = location_changes(snapshots).join(carried, "snapshot_id", "left_anti")
-        changes.replace_partitions(news.drop("position").withColumn("batch_id", stamp))
+        changes.replace_partitions(batch.stamp(news.drop("position")))
         newest = snapshots.orderBy(*map(F.desc, SNAPSHOT_ORDER)).limit(1)
-        latest.replace_partitions(newest.withColumn("batch_id", stamp))
+        latest.replace_partitions(batch.stamp(newest))
 
     return for_each_batch(feed, store)

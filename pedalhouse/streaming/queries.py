@@ -27,7 +27,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         job = live_loads.export_ingest(spark, inbox, table)
         for delivery in split_by_arrival(archive, "delivered_at"):
             unpack_files(delivery, inbox)
-            catch_up(spark, job, checkpoint)
+            catch_up(spark, {checkpoint: job})
     return _contents(spark, table)
 
 

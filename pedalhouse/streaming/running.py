@@ -3,8 +3,9 @@
 Each job in this package takes a streaming DataFrame and returns a writer that is not yet started.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +13,42 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pedalhouse.functions.times import epoch_seconds
 from pedalhouse.session import setting
-from pedalhouse.storage import materialize, scratch_folder, scratch_scope
+from pedalhouse.storage import materialize_and_measure, scratch_folder, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class MicroBatch(NamedTuple):
+    """The rows of one batch, its number, and the table partitions that the rows fall in."""
+
+    rows: DataFrame
+    number: int
+    partitions: list
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add ``batch_id``, for a table in which a replayed batch overwrites its own partition."""
+        return rows.withColumn("batch_id", F.lit(self.number).cast("long"))
+
+
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame, handle: Callable[[MicroBatch], None], partition: str | None = None
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch and its id to ``handle``, which must be repeatable.
+    """A writer that hands the new or changed rows to ``handle``, which must be repeatable.
 
-    The batch is materialized first. It can then be read many times without running the stream's
-    state again, and in the caller's session, where adaptive execution is on.
+    The batch is materialized first, noting the values of its column ``partition`` on the way. It
+    can then be read many times without running the stream's state again, and in the caller's
+    session, where adaptive execution is on.
     """
     spark = stream.sparkSession
+    partitions = F.collect_set(partition or F.lit(None))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(batch, "micro-batch", spark), batch_id)
+            rows, seen = materialize_and_measure(batch, "micro-batch", spark, partitions=partitions)
+            handle(MicroBatch(rows, number, seen["partitions"]))
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -52,13 +68,19 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a job over all input that it has not seen yet, then stop it."""
-    start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
+def catch_up(spark: SparkSession, jobs: Mapping[str, DataStreamWriter]) -> None:
+    """Run jobs, keyed by checkpoint, over all input that they have not seen; then stop them."""
+    with ExitStack() as running:
+        queries = []
+        for checkpoint, writer in jobs.items():
+            queries.append(start(spark, writer.trigger(availableNow=True), checkpoint))
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, batches: int = 3) -> list[DataFrame]:
-    """Cut all ``rows`` into up to ``batches`` consecutive parts of similar size by a time column."""
+    """Cut ``rows`` by a time column into up to ``batches`` consecutive parts of similar size."""
     seconds = epoch_seconds(F.col(arrival))
     shares = [(number + 1) / batches for number in range(batches)]
     cuts = sorted(set((rows.agg(F.percentile_approx(seconds, shares)).first()[0] or [])[:-1]))
@@ -84,5 +106,4 @@ def replay(
         writers = {scratch_folder(spark, "stream-checkpoint"): job(stream) for job in jobs}
         for batch in split_by_arrival(rows, arrival):
             batch.write.mode("append").parquet(inbox)
-            for checkpoint, writer in writers.items():
-                catch_up(spark, writer, checkpoint)
+            catch_up(spark, writers)

@@ -10,7 +10,8 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalhouse import schemas
@@ -86,6 +87,13 @@ def stations_frame(spark: SparkSession, *stations: tuple) -> DataFrame:
     return frame(spark, rows, schemas.STATIONS)
 
 
+def evaluate(spark: SparkSession, function, values, kind: pa.DataType | None = None) -> list:
+    """What a ``Column -> Column`` function gives for each of ``values``, which default to text."""
+    table = pa.table({"value": pa.array(list(values), kind or pa.string())})
+    rows = spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+    return rows.select(function(F.col("value"))).toArrow()[0].to_pylist()
+
+
 def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
@@ -127,7 +135,10 @@ def workbook(rows: list[list | None], *, inline: bool = False, options: str = ""
     for number, row in enumerate(rows, start=1):
         if row is not None:
             cells = {chr(65 + i): cell(value) for i, value in enumerate(row) if value is not None}
-            written = [f'<c r="{a}{number}" {c.attributes}>{c.content}</c>' for a, c in cells.items()]
+            written = [
+                f'<c r="{letter}{number}" {raw.attributes}>{raw.content}</c>'
+                for letter, raw in cells.items()
+            ]
             sheet += f'<row r="{number}">{"".join(written)}</row>'
 
     standard = "http://schemas.openxmlformats.org"
