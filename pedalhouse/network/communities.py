@@ -1,25 +1,26 @@
 """Service districts: groups of stations within which most trips stay.
 
-This is the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008) in bulk steps. All
-nodes weigh their neighbours' communities at once; when moves no longer pay, each community becomes
-one node of a smaller graph, and the search goes on there. Nodes that all moved together would
-swap places for ever, so a hash picks the ones that may move in a pass. Nothing is random, and the
-same trips always give the same districts.
+This is the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008) in bulk steps, with
+multilevel refinement (Rotta and Noack, 2011). All nodes weigh their neighbours' communities at
+once. Each community then becomes one node of a smaller graph, whose own communities are handed
+back down and improved by further moves. Nodes that all moved together would swap places for ever,
+so a hash picks the ones that may move in a pass. The same trips always give the same districts.
 """
 
-from collections.abc import Iterator
-from itertools import count, islice
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.stations import undirected_route
 from pedalhouse.network.components import ENDS, connected_components
-from pedalhouse.storage import materialize, materialize_and_measure
+from pedalhouse.storage import materialize_and_measure
+
+# A graph that has been contracted this far is a small matrix, whose rows are merged one by one.
+MAX_MATRIX_NODES = 256
 
-MOVERS_PERCENT = 70
-MAX_PASSES_PER_LEVEL = 40
-MAX_LEVELS = 30
+MOVERS_PER_THOUSAND = 700
+MAX_PASSES = 60
 
 
 def station_communities(trips: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -36,50 +37,65 @@ def station_communities(trips: DataFrame, tolerance: float = 0.02) -> DataFrame:
         total_degree=F.sum("weight") * 2.0,
     )
     arcs = routes.select(F.stack(F.lit(2), *ENDS, *reversed(ENDS)).alias("node", "other"), "weight")
-    trip_ends = arcs.groupBy(F.col("node").alias("station")).agg(F.sum("weight").alias("trip_ends"))
-
-    members = trip_ends.select("station", F.col("station").alias("node"))
-    seeds = count()
-    for _ in range(MAX_LEVELS):
-        communities = _move_nodes(arcs, measured["total_degree"], tolerance, seeds)
-        if communities is None:
-            break
-        members = _relabel(members, "node", communities)
-        merged = _relabel(_relabel(arcs, "node", communities), "other", communities)
-        arcs = materialize(
-            merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "arcs"
-        )
+    members = _find_communities(arcs, measured["total_degree"], tolerance)
+    trip_ends = members.select(F.col("node").alias("station"), F.col("degree").alias("trip_ends"))
+    return trip_ends.join(_connected_parts(members, routes), "station")
 
-    districts = _connected_parts(materialize(members, "members"), routes)
-    return trip_ends.join(districts, "station")
 
-
-def _move_nodes(
-    arcs: DataFrame, total_degree: float, tolerance: float, seeds: Iterator[int]
-) -> DataFrame | None:
-    """Each ``node`` with its ``community``, starting from singletons; None if no move pays."""
+def _find_communities(arcs: DataFrame, total_degree: float, tolerance: float) -> DataFrame:
+    """Each ``node`` of a graph with its ``degree`` and ``community``."""
     degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    # An empty arc to itself makes staying put one of every node's options.
+    # An empty arc to itself carries a node's degree and makes staying put one of its options.
     own_arcs = degrees.withColumns({"other": F.col("node"), "weight": F.lit(0)})
-    arcs = materialize(arcs.join(degrees, "node").unionByName(own_arcs), "arcs")
-    nodes = arcs.where(F.col("weight") == 0).select(
-        "node", "degree", F.col("node").alias("community")
+    arcs, size = materialize_and_measure(
+        arcs.unionByName(own_arcs, allowMissingColumns=True), "arcs", nodes=F.count("degree")
     )
+    alone = arcs.select("node", "degree", F.col("node").alias("community")).dropna()
+    if size["nodes"] <= MAX_MATRIX_NODES:
+        return _relabel(alone, "community", _merge_greedily(arcs))
+
+    grouped = _move_nodes(arcs, alone, total_degree, tolerance, enough=MAX_MATRIX_NODES)
+    if grouped is alone:
+        return alone
+    contracted = (
+        _relabel(_relabel(arcs, "node", grouped), "other", grouped)
+        .groupBy("node", "other")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    merged = _relabel(grouped, "community", _find_communities(contracted, total_degree, tolerance))
+    return _move_nodes(arcs, merged, total_degree, tolerance)
+
 
-    moved = None
-    for seed in islice(seeds, MAX_PASSES_PER_LEVEL):
-        options, totals = materialize_and_measure(
-            _best_moves(arcs, nodes, total_degree),
+def _move_nodes(
+    arcs: DataFrame, nodes: DataFrame, total_degree: float, tolerance: float, enough: int = 0
+) -> DataFrame:
+    """Move nodes until that no longer pays or only ``enough`` communities are left.
+
+    A pass that does not raise the modularity is taken back and tried with half the movers. If
+    none raises it, ``nodes`` itself is returned.
+    """
+    best, best_modularity, movers = nodes, -1.0, MOVERS_PER_THOUSAND
+    for seed in range(MAX_PASSES):
+        may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1000)) < movers
+        community = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("own"))
+        moved, totals = materialize_and_measure(
+            _best_moves(arcs, nodes, total_degree).withColumn("community", community),
             "moves",
-            promised=F.zeroifnull(F.sum("gain")),
-            modularity=F.zeroifnull(F.sum("modularity")),
+            promised=F.round(F.sum("gain"), 10),
+            modularity=F.round(F.sum("modularity"), 10),
+            communities=F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("community"))),
         )
-        if totals["promised"] <= max(tolerance * totals["modularity"], 1e-12):
+        if totals["modularity"] < best_modularity:
+            nodes, movers = best, movers / 2
+            continue
+        if totals["modularity"] > best_modularity:
+            best, best_modularity = nodes, totals["modularity"]
+        if totals["promised"] <= max(tolerance * best_modularity, 0):
             break
-        may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < MOVERS_PERCENT
-        community = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("own"))
-        nodes = moved = options.select("node", "degree", community.alias("community"))
-    return moved
+        nodes = moved.select("node", "degree", "community")
+        if totals["communities"] <= enough:
+            return nodes
+    return best
 
 
 def _best_moves(arcs: DataFrame, nodes: DataFrame, total_degree: float) -> DataFrame:
@@ -88,12 +104,13 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total_degree: float) -> DataF
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     ties = (
         arcs.join(nodes.select(F.col("node").alias("other"), "community"), "other")
-        .groupBy("node", "degree", "community")
+        .groupBy("node", "community")
         .agg(
             F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("weight"),
             F.sum(F.when(is_loop, F.col("weight"))).alias("loop_weight"),
         )
         .join(volumes, "community")
+        .join(nodes.drop("community"), "node")
     )
 
     # A node's pull towards a community: its weight to the other members, less what chance gives.
@@ -109,18 +126,35 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total_degree: float) -> DataF
     )
 
 
+def _merge_greedily(arcs: DataFrame) -> DataFrame:
+    """Keep merging the two groups that gain most modularity (Clauset, Newman and Moore, 2004)."""
+    cells = arcs.select("node", "other", "weight").toArrow().to_pydict()
+    names, ends = np.unique(np.array([cells["node"], cells["other"]], object), return_inverse=True)
+    shares = np.zeros((len(names), len(names)))
+    np.add.at(shares, tuple(ends.reshape(2, -1)), cells["weight"])
+    shares /= shares.sum()
+
+    gains = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+    np.fill_diagonal(gains, -np.inf)
+    groups = np.arange(len(names))
+    while gains.max(initial=0) > 0:
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        groups[groups == merged] = kept
+        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
+        gains[merged] = gains[:, merged] = -np.inf
+    columns = [pa.array(labels, pa.string()) for labels in (names, names[groups])]
+    return arcs.sparkSession.createDataFrame(pa.table(columns, ["node", "community"]))
+
+
 def _relabel(rows: DataFrame, column: str, communities: DataFrame) -> DataFrame:
-    lookup = communities.select(F.col("node").alias(column), "community")
-    return rows.join(lookup, column).drop(column).withColumnRenamed("community", column)
+    lookup = communities.select("node", "community").toDF(column, "_label")
+    return rows.join(lookup, column).drop(column).withColumnRenamed("_label", column)
 
 
 def _connected_parts(members: DataFrame, routes: DataFrame) -> DataFrame:
     """Split any community that moves have left in pieces, which can only raise the modularity."""
-    inner_routes = (
-        routes.join(members.withColumnRenamed("station", "station_a"), "station_a")
-        .join(members.withColumnRenamed("station", "station_b"), ["station_b", "node"])
-        .select(*ENDS)
-    )
-    alone = members.select(*[F.col("station").alias(end) for end in ENDS])
-    parts = connected_components(inner_routes.unionByName(alone))
+    one, other = (members.select(F.col("node").alias(end), "community") for end in ENDS)
+    inner_routes = routes.join(one, "station_a").join(other, ["station_b", "community"])
+    alone = members.select(*[F.col("node").alias(end) for end in ENDS])
+    parts = connected_components(inner_routes.select(*ENDS).unionByName(alone))
     return parts.select("station", F.col("component").alias("community"))

@@ -11,6 +11,9 @@ from pedalhouse.storage import materialize, materialize_and_measure
 
 ENDS = ("station_a", "station_b")
 
+# A dense network collapses into its least node within a few passes if that node stays the least.
+PASSES_WITH_FIRST_HASH = 4
+
 
 def route_network_components(trips: DataFrame) -> DataFrame:
     """Per month, the sub-network that each station belongs to through that month's trips."""
@@ -26,17 +29,18 @@ def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFra
 
     ``links`` join ``station_a`` and ``station_b``; the non-null columns ``graph`` tell separate
     graphs apart. In each pass every node merges into the neighbour with the least hash, and the
-    links are rewritten between the merged nodes. Fresh hashes shrink even a chain by a constant
-    factor, so the number of passes is logarithmic. No task gathers a node's neighbours.
+    links are rewritten between the merged nodes. Later passes draw fresh hashes, which shrink even
+    a chain by a constant factor, so their number is logarithmic. No task gathers a node's links.
     """
     is_open = F.col("station_a") != F.col("station_b")
     links, found = materialize_and_measure(links.distinct(), "links", open=F.count_if(is_open))
     members = links.select(*graph, F.explode(F.array(*ENDS)).alias("station")).distinct()
     members = members.withColumn("node", F.col("station"))
 
-    seed = 0
+    passes = 0
     while found["open"]:
-        seed += 1
+        passes += 1
+        seed = max(passes, PASSES_WITH_FIRST_HASH)
         links = links.where(is_open)
         merges = materialize(_least_neighbours(links, graph, seed), "merges")
         members = _relabel(members, "node", merges, graph)
