@@ -39,23 +39,21 @@ def membership_cube(trips: DataFrame) -> DataFrame:
 
 def demand_by_temperature(trips: DataFrame, band_width: int = 5) -> DataFrame:
     """Trips per day by band of the day's median temperature, for weekdays and weekends."""
-    dated = trips.withColumn("day", F.to_date("departed_at"))
-    temperatures = exact_quantiles(dated, ["day"], "departure_temp_c", {"median_c": 0.5})
-    days = dated.groupBy("day").agg(
-        F.count("*").alias("trips"),
-        F.sum("duration_sec").alias("seconds"),
-        F.count("duration_sec").alias("timed_trips"),
+    days = exact_quantiles(
+        trips.withColumn("day", F.to_date("departed_at")),
+        ["day"],
+        "departure_temp_c",
+        {"median_c": 0.5},
+        trips=F.count("*"),
+        seconds=F.sum("duration_sec"),
+        timed_trips=F.count("duration_sec"),
     )
     band = (F.floor(F.col("median_c") / band_width) * float(band_width)).try_cast("int")
-    return (
-        days.join(temperatures, "day", "left")
-        .groupBy(band.alias("band_c"), is_weekend("day").alias("is_weekend"))
-        .agg(
-            F.count("*").alias("n_days"),
-            F.sum("trips").alias("trips"),
-            F.avg("trips").alias("trips_per_day"),
-            F.try_divide(F.sum("seconds"), F.sum("timed_trips")).alias("avg_duration_sec"),
-        )
+    return days.groupBy(band.alias("band_c"), is_weekend("day").alias("is_weekend")).agg(
+        F.count("*").alias("n_days"),
+        F.sum("trips").alias("trips"),
+        F.avg("trips").alias("trips_per_day"),
+        F.try_divide(F.sum("seconds"), F.sum("timed_trips")).alias("avg_duration_sec"),
     )
 
 

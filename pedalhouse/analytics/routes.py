@@ -13,7 +13,8 @@ DIRECTED_ROUTE = ["departure_station", "return_station"]
 
 def top_routes_per_hour(route_flows: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` busiest undirected routes of every hour, with all ties."""
-    counts = route_flows.select("departed_hour", "station_a", "station_b", "route_key", "trip_count")
+    route = ("station_a", "station_b", "route_key")
+    counts = route_flows.select("departed_hour", *route, "trip_count")
     return top_ranked(counts, ["departed_hour"], "trip_count", n, "hourly_rank")
 
 
@@ -49,19 +50,22 @@ def directed_route_matrix(trips: DataFrame) -> DataFrame:
     both_ways = Window.partitionBy(F.least(*DIRECTED_ROUTE), F.greatest(*DIRECTED_ROUTE))
     is_round_trip = F.col("departure_station") == F.col("return_station")
     reverse_trips = F.when(is_round_trip, count).otherwise(F.sum(count).over(both_ways) - count)
-    medians = exact_quantiles(trips, DIRECTED_ROUTE, "duration_sec", {"median_duration_sec": 0.5})
-    return (
-        trips.groupBy(*DIRECTED_ROUTE)
-        .agg(F.count("*").alias("trips"), F.avg("distance_m").alias("avg_distance_m"))
-        .join(medians, DIRECTED_ROUTE, "left")
-        .select(
-            *DIRECTED_ROUTE,
-            count,
-            (count / F.sum(count).over(from_origin)).alias("origin_share"),
-            reverse_trips.alias("reverse_trips"),
-            "median_duration_sec",
-            "avg_distance_m",
-        )
+    routes = exact_quantiles(
+        trips,
+        DIRECTED_ROUTE,
+        "duration_sec",
+        {"median_duration_sec": 0.5},
+        trips=F.count("*"),
+        metres=F.sum("distance_m"),
+        measured_trips=F.count("distance_m"),
+    )
+    return routes.select(
+        *DIRECTED_ROUTE,
+        count,
+        (count / F.sum(count).over(from_origin)).alias("origin_share"),
+        reverse_trips.alias("reverse_trips"),
+        "median_duration_sec",
+        F.try_divide("metres", "measured_trips").alias("avg_distance_m"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pedalhouse.functions.times import day_number, seconds_between
 from pedalhouse.models.intermediate import station_events
 from pedalhouse.operators.balances import instant_spans, merge_spans
+from pedalhouse.operators.frames import sliding_total
 
 
 def station_daily_imbalance(trips: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def station_demand_anomalies(
         )
     )
 
-    baseline = timeline.rangeBetween(-baseline_days, -1)
+    baseline = (timeline.rangeBetween, -baseline_days, -1)
     count = departures.cast("decimal(13, 0)")
     total = F.col("total").cast("decimal(15, 0)")
     scaled_excess = baseline_days * count - total
@@ -86,8 +87,8 @@ def station_demand_anomalies(
     return (
         days.withColumns(
             {
-                "total": F.sum(departures).over(baseline),
-                "squares": F.sum(count * count).over(baseline),
+                "total": sliding_total(F.sum(departures), *baseline),
+                "squares": sliding_total(F.sum(count * count), *baseline),
             }
         )
         .where((day >= F.col("first_day") + baseline_days) & (scaled_variance > 0) & stands_out)

@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = {"spark.sql.catalogImplementation": "hive", **dict(options.conf)}
     try:
         options.run(spark or build_session(options.master, settings), options)
-    except (PedalhouseError, AnalysisException) as error:
+    except (PedalhouseError, AnalysisException, OSError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -110,24 +110,22 @@ def _load_stations(spark: SparkSession, options: Namespace) -> None:
 
 def _build_marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the three mart tables from the trip table."""
-    trips = spark.table(_sources(options).trip_table)
+    trips = spark.table(_sources(spark, options).trip_table)
     model_build.publish_marts(trips, options.into or options.database)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over the tables and the views stg_bike_trips, int_departures and int_arrivals."""
-    model_build.publish_views(spark, _sources(options))
+    model_build.publish_views(spark, _sources(spark, options))
     _deliver(spark.sql(options.statement), options.output)
 
 
-def _export_trips(spark: SparkSession, options: Namespace) -> None:
-    """Append the trip table to a table of the same name in a SQL database."""
-    credentials = {
-        key: os.environ[name] for key, name in JDBC_CREDENTIALS.items() if name in os.environ
-    }
-    target = JdbcTable(options.url, options.schema, options.trip_table, credentials)
-    written = append_jdbc(TripTable(spark, _sources(options).trip_table).read(), target)
-    log.info("Wrote %d trips to %s", written, target.qualified_name)
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Append tables to the tables of the same names in a SQL database."""
+    for table in options.tables:
+        name, target = f"{options.database}.{table}", _jdbc_table(options, table)
+        rows = TripTable(spark, name).read() if table == options.trip_table else spark.table(name)
+        log.info("Wrote %d rows to %s", append_jdbc(rows, target), target.qualified_name)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -141,13 +139,23 @@ def _list_queries() -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _sources(options: Namespace) -> Sources:
-    return Sources(options.database, options.trip_table, options.station_table)
+def _sources(spark: SparkSession, options: Namespace) -> Sources:
+    if not options.jdbc_url:
+        return Sources(options.database, options.trip_table, options.station_table)
+    trips = _jdbc_table(options, options.trip_table)
+    return model_build.jdbc_sources(spark, trips, options.station_table)
 
 
 def _targets(spark: SparkSession, options: Namespace) -> Sources:
     ensure_database(spark, options.database)
-    return _sources(options)
+    return Sources(options.database, options.trip_table, options.station_table)
+
+
+def _jdbc_table(options: Namespace, table: str) -> JdbcTable:
+    credentials = {
+        key: os.environ[name] for key, name in JDBC_CREDENTIALS.items() if name in os.environ
+    }
+    return JdbcTable(options.jdbc_url, options.jdbc_schema, table, credentials)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -195,15 +203,21 @@ def _parser() -> ArgumentParser:
     stations.add_argument("source", help="the feed's URL, or a folder of saved *.json responses")
     stations.add_argument("--mode", choices=["append", "replace", "upsert"], default="append")
 
-    command("build-marts", _build_marts).add_argument("--into", help="another database for them")
+    marts = command("build-marts", _build_marts)
+    marts.add_argument("--into", help="another database for the marts")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--output", help=output_help)
 
-    export = command("export-trips", _export_trips)
-    export.add_argument("url", help="a JDBC URL")
-    export.add_argument("--schema", required=True)
+    export = command("export", _export)
+    export.add_argument("jdbc_url")
+    export.add_argument("tables", nargs="+")
+
+    for reader in (marts, sql):
+        reader.add_argument("--jdbc-url", help="read trips and stations from this SQL database")
+    for client in (marts, sql, export):
+        client.add_argument("--jdbc-schema", default="public")
 
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")

@@ -30,7 +30,7 @@ class TableLayoutError(PedalhouseError):
 
 
 class WarehouseWriteError(PedalhouseError):
-    """A SQL database did not end up with exactly the rows that were sent."""
+    """A SQL database cannot take the rows, or did not end up with exactly those sent."""
 
 
 class ModelBuildError(PedalhouseError):

@@ -102,7 +102,7 @@ def coerce_boolean(cell: Column) -> Column:
 
 
 def is_whole(cell: Column) -> Column:
-    """Whether a number is whole, judged on its digits so nothing rounds; null for no number."""
+    """Whether a number is whole, judged exactly on its digits; null if the cell is no number."""
     return _once(_matched(cell, _NUMBER), _has_no_fraction)
 
 

@@ -7,6 +7,7 @@ from pedalhouse.functions.times import day_number, hour_start
 from pedalhouse.models.staging import TRIP_ENDS, station_locations
 from pedalhouse.operators.copies import last_per_key
 from pedalhouse.operators.sequences import with_position
+from pedalhouse.session import scans_balanced_by_bytes
 from pedalhouse.sources.feed import SNAPSHOT_ORDER, usable_snapshots
 from pedalhouse.storage import materialize
 
@@ -32,7 +33,8 @@ def snapshot_places(feed: DataFrame) -> DataFrame:
         .withColumn("located", F.sort_array(located))
         .select("snapshot_id", "fetched_at", F.map_from_entries(entries).alias("places"))
     )
-    return materialize(snapshots, "snapshots")
+    with scans_balanced_by_bytes(feed.sparkSession):
+        return materialize(snapshots, "snapshots")
 
 
 def location_changes(snapshots: DataFrame) -> DataFrame:
@@ -57,8 +59,9 @@ def location_changes(snapshots: DataFrame) -> DataFrame:
     compared = F.map_zip_with(F.coalesce("places_before", F.create_map()), "places", compare)
     changed = F.map_filter(compared, lambda _, outcome: outcome["change"].isNotNull())
     identity = ("position", "snapshot_id", "fetched_at")
+    # Snapshots are so alike that their stored size would invite a far too large broadcast.
     return (
-        numbered.join(shifted, "position", "left")
+        numbered.join(shifted.hint("merge"), "position", "left")
         .select(*identity, F.explode(changed).alias("station", "outcome"))
         .select(*identity, "station", "outcome.change", "outcome.place.*")
     )

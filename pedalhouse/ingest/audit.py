@@ -47,10 +47,14 @@ def ingest_audit(rows: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.count("*").alias("kept"), F.count_if("complete").alias("loaded"))
     )
+    # Unlike a rollup, this has a total row even when there is no file.
+    zero_total = rows.sparkSession.range(1).select()
     return (
         read.join(kept, "source_file", "left")
+        .withColumn("source_file", F.explode(F.array("source_file", F.lit(None))))
+        .unionByName(zero_total, allowMissingColumns=True)
         .fillna(0)
-        .rollup("source_file")
+        .groupBy("source_file")
         .agg(
             F.sum("rows_read").alias("rows_read"),
             (F.sum("rows_read") - F.sum("kept")).alias("duplicates"),

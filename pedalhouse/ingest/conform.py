@@ -1,9 +1,9 @@
 """Type, deduplicate and validate export rows: ``source_file``, ``row_no`` and 13 text cells."""
 
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalhouse.errors import FractionalValueError
@@ -18,7 +18,7 @@ from pedalhouse.functions.cells import (
 )
 from pedalhouse.functions.file_names import load_order
 from pedalhouse.operators.copies import first_per_key
-from pedalhouse.schemas import CORE_COLUMNS, REQUIRED_COLUMNS, TRIP_KEY
+from pedalhouse.schemas import REQUIRED_COLUMNS, TRIP_KEY
 
 WHOLE_NUMBER_COLUMNS = ("bike", "duration_sec")
 
@@ -42,7 +42,13 @@ _COERCIONS = {
 
 def type_rows(rows: DataFrame) -> DataFrame:
     """Give the core columns the trip table's types; junk becomes null, other columns pass."""
-    return rows.withColumns({name: coerce(rows[name]) for name, coerce in _COERCIONS.items()})
+    return rows.withColumns(_typed_columns(rows.sparkSession))
+
+
+@lru_cache(maxsize=1)
+def _typed_columns(_session: SparkSession) -> dict[str, Column]:
+    """Built once per session, as it takes thousands of calls into the JVM."""
+    return {name: coerce(F.col(name)) for name, coerce in _COERCIONS.items()}
 
 
 def row_precedence() -> list[Column]:

@@ -42,7 +42,8 @@ def fit_choices(
         "label-counts",
         total=F.sum("count"),
     )
-    priors = counts.groupBy("label").agg((doubt * F.sum("count") / measured["total"]).alias("prior"))
+    prior = doubt * F.sum("count") / measured["total"]
+    priors = counts.groupBy("label").agg(prior.alias("prior"))
     commonest = [row.label for row in priors.orderBy(F.desc("prior"), "label").take(n)]
 
     unseen = (

@@ -39,7 +39,8 @@ def forecast_station_demand(
         last_day=F.zeroifnull(F.floor(F.max(hour) / HOURS_PER_DAY)),
     )
     test_start = (span["last_day"] + 1) * HOURS_PER_DAY - HOURS_PER_WEEK
-    recent_start = max(span["first_day"] * HOURS_PER_DAY, test_start - recent_weeks * HOURS_PER_WEEK)
+    first_hour = span["first_day"] * HOURS_PER_DAY
+    recent_start = max(first_hour, test_start - recent_weeks * HOURS_PER_WEEK)
     usual = F.lit(_usual_departures(counts, range(recent_start, test_start)))
 
     seen, totals = materialize_and_measure(

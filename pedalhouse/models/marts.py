@@ -6,11 +6,12 @@ one row per hour, so a window over a station is bounded by the calendar and not
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.measures import percent, weighted_mean
 from pedalhouse.functions.times import calendar_parts, day_number, day_start
+from pedalhouse.operators.frames import Between, trailing_mean
 
 # The order in which each mart is delivered and stored; the first column is its hour.
 MART_ORDER = {
@@ -102,28 +103,18 @@ def station_activity(
 
     ``station_hours`` is read twice, so pass it stored or materialized.
     """
-    short_span, long_span = _rolling_frames(frame)
+    same_hour, any_hour = _timeline(frame, "station", "hour_of_day"), _timeline(frame, "station")
     return (
         station_hours.withColumn("trips_per_hour", F.col("total_activity"))
         .join(peak_hours(station_hours, keep_ties=keep_ties), "station")
-        .withColumn("rolling_7d_avg_activity", F.avg("total_activity").over(short_span))
-        .withColumn("rolling_30d_avg_activity", F.avg("total_activity").over(long_span))
+        .withColumn("rolling_7d_avg_activity", trailing_mean("total_activity", same_hour, 7))
+        .withColumn("rolling_30d_avg_activity", trailing_mean("total_activity", any_hour, 30))
     )
 
 
-def _rolling_frames(frame: str) -> tuple[WindowSpec, WindowSpec]:
-    same_hour = Window.partitionBy("station", "hour_of_day")
-    any_hour = Window.partitionBy("station")
+def _timeline(frame: str, *group: str) -> Between:
     if frame == "rows":
-        order = ("activity_hour", "peak_hour")
-        return (
-            same_hour.orderBy(*order).rowsBetween(-6, 0),
-            any_hour.orderBy(*order).rowsBetween(-29, 0),
-        )
+        return Window.partitionBy(*group).orderBy("activity_hour", "peak_hour").rowsBetween
     if frame == "days":
-        day = day_number("activity_hour")
-        return (
-            same_hour.orderBy(day).rangeBetween(-6, 0),
-            any_hour.orderBy(day).rangeBetween(-29, 0),
-        )
+        return Window.partitionBy(*group).orderBy(day_number("activity_hour")).rangeBetween
     raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")

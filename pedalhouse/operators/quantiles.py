@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    **totals: Column,
 ) -> DataFrame:
     """Per key, ``n_values`` and the named quantiles of the non-null values, interpolated.
 
     The rows are first reduced to a count per distinct value. The work on one key then depends on
     how finely the measure is recorded (whole seconds, whole degrees), not on its number of rows,
     and it spills to disk where the built-in ``percentile`` would run out of memory.
+
+    ``totals`` are counts or sums over all rows of the key, which come out of the same scan.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    histogram = rows.groupBy(*keys, value).agg(
+        F.count(value).alias("_rows"), *[total.alias(name) for name, total in totals.items()]
     )
     ascending = Window.partitionBy(*keys).orderBy(value)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -35,5 +41,6 @@ def exact_quantiles(
         return F.when(below == above, below).otherwise(between)
 
     return cumulative.groupBy(*keys, "n_values").agg(
-        *[quantile(fraction).alias(name) for name, fraction in quantiles.items()]
+        *[quantile(fraction).alias(name) for name, fraction in quantiles.items()],
+        *[F.sum(name).alias(name) for name in totals],
     )

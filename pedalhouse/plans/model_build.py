@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from time import sleep
 
@@ -17,6 +17,7 @@ from pedalhouse.errors import ModelBuildError
 from pedalhouse.functions.times import month_start
 from pedalhouse.models import intermediate, marts, staging
 from pedalhouse.sinks.tables import Table, ensure_database
+from pedalhouse.sources.jdbc import JdbcTable, read_jdbc
 from pedalhouse.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,14 @@ class Sources:
         return f"{self.database}.{table}" if self.database else table
 
 
+def jdbc_sources(spark: SparkSession, trips: JdbcTable, stations: str = "stations") -> Sources:
+    """Declare a SQL database's trip table, and the station table beside it, as the sources."""
+    sources = Sources(trips="warehouse_trips", stations="warehouse_stations")
+    read_jdbc(spark, trips, split_by="departure").createOrReplaceTempView(sources.trips)
+    read_jdbc(spark, replace(trips, table=stations)).createOrReplaceTempView(sources.stations)
+    return sources
+
+
 def publish_views(
     spark: SparkSession,
     sources: Sources,

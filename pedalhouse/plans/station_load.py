@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pedalhouse.errors import NoUsableSnapshotError
 from pedalhouse.geo.history import merge_locations, snapshot_places
 from pedalhouse.schemas import STATIONS
+from pedalhouse.session import scans_balanced_by_bytes
 from pedalhouse.sinks.staging import Staging
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.feed import (
@@ -42,7 +43,7 @@ def append_stations(
     Staging keeps each snapshot with its status, so ``staging_dir`` shows which were refused.
     """
     spark = feed.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope(spark), scans_balanced_by_bytes(spark):
         staging = Staging(spark, staging_dir or scratch_folder(spark, "staging"), "snapshots")
         staging.write(parse_snapshots(feed))
         snapshots = staging.read()

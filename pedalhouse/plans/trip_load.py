@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pedalhouse.errors import NoExportsError
 from pedalhouse.functions.times import month_key, wall_clock
 from pedalhouse.ingest.conform import first_copies, is_complete, require_whole_numbers, type_rows
-from pedalhouse.operators.joins import without_keys_in
 from pedalhouse.schemas import CORE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
+from pedalhouse.session import scans_balanced_by_bytes
 from pedalhouse.sinks.staging import Staging
-from pedalhouse.sinks.trip_table import TripTable
+from pedalhouse.sinks.trip_table import TripTable, departure_months
 from pedalhouse.sources.exports import Exports, read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
 from pedalhouse.sources.manifest import list_exports
@@ -58,7 +58,7 @@ def load_trip_exports(
         replace_files: replace the stored rows of the files loaded, so a rerun adds nothing.
         loaded_at: a time to record in a ``loaded_at`` column.
     """
-    with scratch_scope(spark):
+    with scratch_scope(spark), scans_balanced_by_bytes(spark):
         staging = Staging(spark, staging_dir or scratch_folder(spark, "staging"), "trips")
         exports = read_export_folder(spark, folder, rules)
         report = stage_rows(exports.rows, staging, strict=strict)
@@ -69,8 +69,9 @@ def load_trip_exports(
             TripTable(spark, table, layout="file").replace_files(trips)
         else:
             TripTable(spark, table).append(trips)
+    report = replace(report, skipped_files=exports.skipped)
     log.info("Loaded %s into %s: %s", folder, table, report)
-    return replace(report, skipped_files=exports.skipped)
+    return report
 
 
 def read_export_folder(
@@ -123,12 +124,12 @@ def resumable_load(
 
     target = TripTable(staging.spark, table)
     trips = _validated(staging.read())
-    month = month_key("departure")
-    months = sorted(row[0] for row in trips.select(month).distinct().collect())
-    per_commit = max(ceil(len(months) / commits), 1)
-    for first in range(0, max(len(months), 1), per_commit):
-        part = trips.where(month.isin(months[first : first + per_commit]))
-        pending = without_keys_in(part, target.possible_copies_of(part), [*TRIP_KEY, "source_file"])
+    all_months = sorted(trips.agg(departure_months()).first()[0])
+    per_commit = max(ceil(len(all_months) / commits), 1)
+    for first in range(0, max(len(all_months), 1), per_commit):
+        months = all_months[first : first + per_commit]
+        part = trips.where(month_key("departure").isin(months))
+        pending = target.not_stored(part, months, [*TRIP_KEY, "source_file"])
         yield f"appended {target.append(pending)} trips to {table}"
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pedalhouse.functions.times import month_key
 from pedalhouse.ingest.conform import is_complete, missing_value_reason
 from pedalhouse.operators.copies import first_per_key, last_per_key
-from pedalhouse.operators.joins import with_keys_in, without_keys_in
+from pedalhouse.operators.joins import without_keys_in
 from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY
 from pedalhouse.sinks.tables import Table
-from pedalhouse.sinks.trip_table import TripTable
+from pedalhouse.sinks.trip_table import TripTable, departure_months
 from pedalhouse.storage import materialize, materialize_and_measure, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -40,9 +40,11 @@ def monthly_batches(entries: DataFrame) -> dict[int, DataFrame]:
 
 def append_monthly_loads(entries: DataFrame, table: TripTable) -> dict[int, int]:
     """Append all entries with their ``loaded_at``, a month at a time; return rows per month."""
+    trips = entries.select(*TRIP_COLUMNS, "loaded_at")
+    table.prepare_for(trips)
     appended = {}
-    for month, batch in monthly_batches(entries).items():
-        appended[month] = table.append(batch.select(*TRIP_COLUMNS, "loaded_at"))
+    for month, batch in monthly_batches(trips).items():
+        appended[month] = table.append(batch)
         log.info("Appended %d trips of load %d to %s", appended[month], month, table.name)
     return appended
 
@@ -52,11 +54,9 @@ def merge_new_trips(entries: DataFrame, table: TripTable) -> MergeReport:
 
     Incomplete entries go to the table ``<table>_quarantine``. Merging again changes neither.
     """
-    accepted, rejected = _quarantine_incomplete(entries, table)
-    complete = entries.where(is_complete())
-    firsts = first_per_key(complete, TRIP_KEY, ARRIVAL_ORDER).select(*TRIP_COLUMNS)
-    stored = table.possible_copies_of(complete.select(*TRIP_COLUMNS))
-    inserted = table.append(without_keys_in(firsts, stored, TRIP_KEY))
+    accepted, rejected, months = _screen(entries, table)
+    firsts = first_per_key(entries.where(is_complete()), TRIP_KEY, ARRIVAL_ORDER)
+    inserted = table.append(table.not_stored(firsts.select(*TRIP_COLUMNS), months))
     report = MergeReport(inserted, updated=0, ignored=accepted - inserted, rejected=rejected)
     log.info("Merged into %s: %s", table.name, report)
     return report
@@ -67,15 +67,15 @@ def upsert_corrections(entries: DataFrame, table: TripTable) -> MergeReport:
 
     Incomplete entries go to the table ``<table>_quarantine``. A stopped run is simply run again.
     """
-    accepted, rejected = _quarantine_incomplete(entries, table)
+    accepted, rejected, months = _screen(entries, table)
     latest = last_per_key(entries.where(is_complete()), TRIP_KEY, ARRIVAL_ORDER)
     with scratch_scope(table.spark):
         winners, size = materialize_and_measure(
             latest.select(*TRIP_COLUMNS, "loaded_at"), "corrections", keys=F.count("*")
         )
-        updated = with_keys_in(winners, table.possible_copies_of(winners), TRIP_KEY).count()
-        table.replace_trips(winners)
-    report = MergeReport(size["keys"] - updated, updated, accepted - size["keys"], rejected)
+        inserted = table.not_stored(winners, months).count()
+        table.replace_trips(winners, months)
+    report = MergeReport(inserted, size["keys"] - inserted, accepted - size["keys"], rejected)
     log.info("Upserted into %s: %s", table.name, report)
     return report
 
@@ -125,10 +125,18 @@ def reissued_file_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine_incomplete(entries: DataFrame, table: TripTable) -> tuple[int, int]:
-    """Keep the incomplete entries, each once; return the numbers of complete and incomplete."""
+def _screen(entries: DataFrame, table: TripTable) -> tuple[int, int, list[int]]:
+    """Quarantine the incomplete entries, each once.
+
+    Returns the numbers of complete and of incomplete entries, and the months of the complete ones.
+    """
     rejects = entries.where(~is_complete()).withColumn("reason", missing_value_reason())
     quarantine = Table(table.spark, f"{table.name}_quarantine")
-    quarantine.prepare(rejects.schema)
-    quarantine.append(without_keys_in(rejects, quarantine.read(), ARRIVAL_ORDER))
-    return tuple(entries.agg(F.count_if(is_complete()), F.count_if(~is_complete())).first())
+    if quarantine.exists():
+        rejects = without_keys_in(rejects, quarantine.read(), ARRIVAL_ORDER)
+    quarantine.append(rejects)
+
+    kinds = entries.groupBy(is_complete()).agg(F.count("*"), departure_months()).collect()
+    found = {complete: (count, months) for complete, count, months in kinds}
+    (accepted, months), (rejected, _) = (found.get(complete, (0, [])) for complete in (True, False))
+    return accepted, rejected, months

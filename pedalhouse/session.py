@@ -4,7 +4,7 @@ The library works in any session, whatever its time zone; these settings only he
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +43,11 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def scans_balanced_by_bytes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for jobs that spend their time on parsing files rather than on opening them.
+
+    By default Spark gives each task about as many small files, and the first all the largest.
+    """
+    return setting(spark, "spark.sql.files.openCostInBytes", "32k")

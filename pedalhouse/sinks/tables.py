@@ -5,6 +5,7 @@ Spark writes the new partitions aside and swaps them in when all tasks have succ
 executor or a failed job leaves them as they were. A table takes one writer at a time.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -62,14 +63,16 @@ class Table:
 
     def prepare(self, schema: StructType) -> StructType:
         """Create the table or add the columns of ``schema`` that it lacks; return its schema."""
+        partitions = ", ".join(self.partition_by)
         if not self.exists():
-            partitions = ", ".join(self.partition_by)
             self._sql(
                 f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING parquet"
                 " OPTIONS (partitionOverwriteMode 'dynamic')"
                 + (f" PARTITIONED BY ({partitions})" if partitions else "")
             )
         stored = self.spark.table(self.name).schema
+        if not set(self.partition_by) <= set(stored.names):
+            raise TableLayoutError(f"{self.name} is not partitioned by {partitions}")
         added = StructType([field for field in schema if field.name not in stored.names])
         if not added:
             return stored
@@ -81,15 +84,22 @@ class Table:
         return write_counted(self._arranged(rows), lambda new: new.write.insertInto(self.name))
 
     def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
-        """Rebuild the whole table from ``rows``, which must not read it; return their number."""
+        """Rebuild the whole table from ``rows`` and return their number.
+
+        The new table is built beside the old one, which stays as it is if that fails.
+        """
+        built = f"{self.name}_{uuid.uuid4().hex}" if self.exists() else self.name
 
         def write(new: DataFrame) -> None:
             if sort_by:
                 new = new.sortWithinPartitions(*self.partition_by, *sort_by)
             writer = new.write.option("partitionOverwriteMode", "dynamic")
-            writer.saveAsTable(self.name, "parquet", "overwrite", list(self.partition_by) or None)
+            writer.saveAsTable(built, "parquet", partitionBy=list(self.partition_by) or None)
 
-        return write_counted(self._balanced(rows), write)
+        written = write_counted(self._balanced(rows), write)
+        if built != self.name:
+            self._swap_in(built)
+        return written
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in; others in ``covering`` become empty."""
@@ -116,7 +126,9 @@ class Table:
         """
         if not self.exists():
             self.append(rows)
-        elif partitions:
+        elif not partitions:
+            self.prepare(rows.schema)
+        else:
             others = without_keys_in(self.read_partitions(partitions), rows, keys)
             self.replace_partitions(others.unionByName(rows, allowMissingColumns=True), partitions)
 
@@ -131,8 +143,15 @@ class Table:
             raise TableLayoutError(f"{self.name} needs one partition column to be changed in part")
         return self.partition_by[0]
 
-    def _sql(self, statement: str) -> DataFrame:
-        return self.spark.sql(statement, {"table": self.name})
+    def _sql(self, statement: str, **names: str) -> DataFrame:
+        return self.spark.sql(statement, {"table": self.name, **names})
+
+    def _swap_in(self, built: str) -> None:
+        self._sql("DROP TABLE IDENTIFIER(:table)")
+        self._sql("ALTER TABLE IDENTIFIER(:built) RENAME TO IDENTIFIER(:table)", built=built)
+        if self.partition_by:
+            # The in-memory catalog moves the files but leaves the partitions at their old paths.
+            self._sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; unlike ``repartition``, this splits large ones."""

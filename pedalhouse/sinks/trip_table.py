@@ -1,13 +1,13 @@
 """The trip table: the trip columns, partitioned by a column that readers need not know of."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.times import month_key
-from pedalhouse.operators.joins import with_keys_in
+from pedalhouse.operators.joins import with_keys_in, without_keys_in
 from pedalhouse.schemas import TRIP_KEY
 from pedalhouse.sinks.tables import Table
 
@@ -15,6 +15,11 @@ Layout = Literal["month", "file"]
 _PARTITION_COLUMNS = {"month": "month_key", "file": "file_key"}
 
 
+def departure_months() -> Column:
+    """Aggregate: the months in which trips depart, as the ``months`` of the methods below."""
+    return F.collect_set(month_key("departure"))
+
+
 class TripTable:
     """A stored table of trips.
 
@@ -38,13 +43,18 @@ class TripTable:
         """All stored trips."""
         return self._table.read().drop(*self._table.partition_by)
 
-    def possible_copies_of(self, trips: DataFrame) -> DataFrame:
-        """The part of the table that can hold the keys of ``trips``; creates it if absent."""
-        keyed = self._keyed(trips)
-        self._table.prepare(keyed.schema)
-        if not self._by_month:
-            return self.read()
-        return self._table.read_partitions(self._table.partitions_of(keyed)).drop("month_key")
+    def not_stored(
+        self, trips: DataFrame, months: Collection[int], keys: Sequence[str] = TRIP_KEY
+    ) -> DataFrame:
+        """Those of ``trips``, which all depart in ``months``, whose keys the table lacks."""
+        if not self._table.exists():
+            return trips
+        stored = self._table.read_partitions(months) if self._by_month else self._table.read()
+        return without_keys_in(trips, stored, keys)
+
+    def prepare_for(self, trips: DataFrame) -> None:
+        """Create the table, or add the columns of ``trips`` that it lacks, without writing rows."""
+        self._table.prepare(self._keyed(trips).schema)
 
     def append(self, trips: DataFrame) -> int:
         """Add ``trips`` without rewriting a stored row; return their number."""
@@ -57,21 +67,23 @@ class TripTable:
     def replace_files(self, trips: DataFrame) -> None:
         """Put ``trips`` in place of all stored rows of their source files."""
         if self._by_month:
-            self._upsert(trips, ["source_file"], keys_move=True)
+            self._replace_anywhere(trips, ["source_file"])
         else:
             self._table.replace_partitions(self._keyed(trips))
 
-    def replace_trips(self, trips: DataFrame) -> None:
-        """Put ``trips`` in place of all stored rows with their trip keys."""
-        self._upsert(trips, TRIP_KEY, keys_move=not self._by_month)
+    def replace_trips(self, trips: DataFrame, months: Collection[int]) -> None:
+        """Put ``trips``, which all depart in ``months``, in place of the rows with their keys."""
+        if self._by_month:
+            self._table.upsert(self._keyed(trips), TRIP_KEY, months)
+        else:
+            self._replace_anywhere(trips, TRIP_KEY)
 
-    def _upsert(self, trips: DataFrame, keys: Sequence[str], *, keys_move: bool) -> None:
-        """If ``keys_move``, old rows may lie in any partition, so all stored keys are searched."""
+    def _replace_anywhere(self, trips: DataFrame, keys: Sequence[str]) -> None:
+        """Upsert on keys that do not tell the partition, by searching all stored keys first."""
+        self.prepare_for(trips)
         keyed = self._keyed(trips)
-        self._table.prepare(keyed.schema)
-        touched = set(self._table.partitions_of(keyed))
-        if keys_move:
-            touched.update(self._table.partitions_of(with_keys_in(self._table.read(), keyed, keys)))
+        old_rows = with_keys_in(self._table.read(), keyed, keys)
+        touched = self._table.partitions_of(old_rows.unionByName(keyed, allowMissingColumns=True))
         self._table.upsert(keyed, keys, touched)
 
     def _keyed(self, trips: DataFrame) -> DataFrame:

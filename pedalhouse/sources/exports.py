@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.file_names import file_format
+from pedalhouse.session import scans_balanced_by_bytes
 from pedalhouse.sources.csv_records import csv_records
 from pedalhouse.sources.headers import (
     DEFAULT_RULES,
+    FINDINGS,
     HeaderRules,
     conform_records,
-    normalize_headers,
+    match_headers,
 )
 from pedalhouse.sources.manifest import listing, of_format
 from pedalhouse.sources.workbook_records import workbook_records
@@ -21,6 +23,8 @@ from pedalhouse.storage import StoredFile, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+REPORT_COLUMNS = ("source_file", "status", "n_rows", "error")
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -42,23 +46,27 @@ class Exports:
 def read_exports(
     spark: SparkSession, files: Sequence[StoredFile], rules: HeaderRules = DEFAULT_RULES
 ) -> Exports:
-    """Parse ``files`` once and judge each on its own; every skipped file is logged.
+    """Parse ``files`` once and judge each on its own; skipped files and header drift are logged.
 
     The records are materialized, since a file's last record can still rule out its first.
     """
-    records = materialize(_records(spark, files), "records")
-    failure = F.when(F.col("error").isNotNull(), F.struct("source_file", "error"))
+    with scans_balanced_by_bytes(spark):
+        records = materialize(_records(spark, files), "records")
+    is_skipped = F.col("error").isNotNull()
     verdicts, totals = materialize_and_measure(
-        _judge_files(listing(spark, files), records),
+        match_headers(_judge_files(listing(spark, files), records), rules),
         "verdicts",
         rows=F.zeroifnull(F.sum("n_rows")),
-        skipped=F.collect_list(failure),
+        skipped=F.collect_list(F.when(is_skipped, F.struct("source_file", "error"))),
+        **{finding: F.array_distinct(F.flatten(F.collect_set(finding))) for finding in FINDINGS},
     )
     skipped = dict(sorted(map(tuple, totals["skipped"])))
     for name, error in skipped.items():
         log.warning("Skipped %s: %s", name, error)
-    rows = conform_records(records, verdicts, rules)
-    return Exports(rows, totals["rows"], verdicts.drop("header"), skipped)
+    for finding in filter(totals.get, FINDINGS):
+        log.info("Columns %s in some files: %s", finding, sorted(totals[finding]))
+    rows = conform_records(records, verdicts.where(~is_skipped), rules)
+    return Exports(rows, totals["rows"], verdicts.select(*REPORT_COLUMNS), skipped)
 
 
 def inspect_exports(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
@@ -109,6 +117,6 @@ def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
             status.alias("status"),
             F.when(skipped, 0).otherwise(F.col("last_row")).alias("n_rows"),
             "error",
-            F.when(~skipped, normalize_headers(F.col("header"))).alias("header"),
+            F.when(~skipped, F.col("header")).alias("header"),
         )
     )

@@ -5,7 +5,6 @@ Headers are treated as data, an array per file, so one plan serves any number of
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ HEADER_SPELLINGS = {
 # electric bikes have no such column.
 ABSENT_COLUMN_DEFAULTS = {"electric_bike": "false"}
 
+FINDINGS = ("dropped", "defaulted", "merged")
+
 
 @dataclass(frozen=True)
 class HeaderRules:
@@ -40,74 +41,70 @@ class HeaderRules:
     spellings: Mapping[str, Sequence[str]] = field(default_factory=HEADER_SPELLINGS.copy)
     defaults: Mapping[str, str] = field(default_factory=ABSENT_COLUMN_DEFAULTS.copy)
 
-    def column_for(self, header: Column) -> Column:
-        """The column that a normalized header stands for, or null."""
-        lookup = {
-            spelling.lower(): column
-            for column in self.columns
-            for spelling in (column, *self.spellings.get(column, ()))
-        }
-        return F.create_map(*map(F.lit, chain.from_iterable(lookup.items())))[header]
-
 
 DEFAULT_RULES = HeaderRules()
 
 
-def normalize_headers(cells: Column) -> Column:
-    """The cells of a header record, trimmed and in lower case."""
-    return F.transform(cells, lambda cell: F.lower(trim_white_space(F.coalesce(cell, F.lit("")))))
-
+def match_headers(files: DataFrame, rules: HeaderRules) -> DataFrame:
+    """Match the cells of each file's ``header``, trimmed and in lower case, to the columns.
 
-def conform_records(records: DataFrame, headers: DataFrame, rules: HeaderRules) -> DataFrame:
-    """Turn the ``cells`` of data records into named text columns, by their file's ``header``.
-
-    Missing tokens become null and unknown headers are dropped. If several headers stand for one
-    column, the leftmost cell with a value wins. Files without a header are left out.
+    This adds ``places``, the positions of each column's cells, and three arrays of names: the
+    headers that are ``dropped``, and the columns that are ``defaulted`` for want of a header or
+    ``merged`` from several. All but ``places`` are null for a null header.
     """
+    column_of = {
+        spelling.lower(): column
+        for column in rules.columns
+        for spelling in (column, *rules.spellings.get(column, ()))
+    }
+    lookup = F.map_from_arrays(F.lit(list(column_of)), F.lit(list(column_of.values())))
+    columns = F.lit(list(rules.columns))
+
+    def normalized(cell: Column) -> Column:
+        return F.lower(trim_white_space(F.coalesce(cell, F.lit(""))))
 
     def places(column: Column) -> Column:
-        own_index = F.transform("mapped", lambda name, index: F.when(name == column, index))
-        return F.array_compact(own_index)
+        return F.array_compact(F.transform("mapped", lambda name, at: F.when(name == column, at)))
+
+    matches = {
+        "places": F.transform(columns, places),
+        "dropped": F.filter("header", lambda name: lookup[name].isNull()),
+        "defaulted": F.array_except(columns, "mapped"),
+        "merged": F.filter("mapped", lambda column: F.size(places(column)) > 1),
+    }
+    return (
+        files.withColumn("header", F.transform("header", normalized))
+        .withColumn("mapped", F.transform("header", lambda name: lookup[name]))
+        .withColumns(matches)
+        .drop("mapped")
+    )
+
+
+def conform_records(records: DataFrame, files: DataFrame, rules: HeaderRules) -> DataFrame:
+    """Turn the ``cells`` of data records into named text columns, by their file's ``places``.
+
+    Missing tokens become null. If several headers stand for one column, the leftmost cell with a
+    value wins. The records of other files are left out.
+    """
+    defaults = F.lit([rules.defaults.get(column) for column in rules.columns]).cast("array<string>")
 
     def leftmost(found: Column, place: Column) -> Column:
         return F.coalesce(found, missing_to_null(F.get("cells", place)))
 
-    def value(own_places: Column, index: Column) -> Column:
-        default = F.when(F.size(own_places) == 0, defaults[index])
-        return F.aggregate(own_places, default, leftmost)
+    def value(places: Column, column: Column) -> Column:
+        return F.aggregate(places, F.when(F.size(places) == 0, defaults[column]), leftmost)
 
-    defaults = F.lit([rules.defaults.get(column) for column in rules.columns]).cast("array<string>")
-    layouts = _mapped(headers, rules).select(
-        "source_file", F.transform(F.lit(list(rules.columns)), places).alias("places")
-    )
-    values = [F.get("values", index).alias(column) for index, column in enumerate(rules.columns)]
+    named = [F.get("values", index).alias(column) for index, column in enumerate(rules.columns)]
     return (
         records.where(F.col("row_no") > 0)
-        .join(layouts, "source_file")
+        .join(files.select("source_file", "places"), "source_file")
         .withColumn("values", F.transform("places", value))
-        .select("source_file", "row_no", *values)
+        .select("source_file", "row_no", *named)
     )
 
 
-def header_drift(headers: DataFrame, rules: HeaderRules) -> DataFrame:
-    """Per file, the headers that are ``dropped`` and the columns ``defaulted`` or ``merged``."""
-    columns = F.lit(list(rules.columns))
-
-    def given_twice(column: Column) -> Column:
-        return F.size(F.filter("mapped", lambda name: name == column)) > 1
-
-    findings = _mapped(headers, rules).select(
-        "source_file",
-        F.filter("header", lambda name: rules.column_for(name).isNull()).alias("dropped"),
-        F.array_except(columns, "mapped").alias("defaulted"),
-        F.filter(columns, given_twice).alias("merged"),
-    )
-    return findings.unpivot("source_file", None, "finding", "names").select(
+def header_drift(files: DataFrame) -> DataFrame:
+    """The findings of ``match_headers`` as one row per file, ``finding`` and ``name``."""
+    return files.unpivot("source_file", FINDINGS, "finding", "names").select(
         "source_file", "finding", F.explode(F.array_distinct("names")).alias("name")
     )
-
-
-def _mapped(headers: DataFrame, rules: HeaderRules) -> DataFrame:
-    """The files that have a header, with the column that each of its cells is ``mapped`` to."""
-    readable = headers.where(F.col("header").isNotNull())
-    return readable.withColumn("mapped", F.transform("header", rules.column_for))

@@ -9,7 +9,7 @@ from pedalhouse.sources.csv_records import detect_encodings
 from pedalhouse.sources.datasets import read_dataset, unpack_exports
 from pedalhouse.sources.exports import inspect_exports, read_exports
 from pedalhouse.sources.feed import parse_snapshots
-from pedalhouse.sources.headers import DEFAULT_RULES, header_drift
+from pedalhouse.sources.headers import DEFAULT_RULES, header_drift, match_headers
 from pedalhouse.storage import StoredFile
 
 
@@ -41,7 +41,7 @@ def export_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that each export loses, and the columns that it lacks or gives twice."""
     files = inspect_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS))
-    return header_drift(files, DEFAULT_RULES)
+    return header_drift(match_headers(files, DEFAULT_RULES))
 
 
 def validate_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:

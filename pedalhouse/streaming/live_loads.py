@@ -11,13 +11,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from pedalhouse.functions.file_names import EXPORT_FORMATS, load_order
 from pedalhouse.functions.times import month_key
 from pedalhouse.ingest.conform import first_copies, is_complete, type_rows
 from pedalhouse.operators.copies import first_per_key
 from pedalhouse.operators.joins import join_nulls_equal, without_keys_in
-from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY
+from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY, TRIPS
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.exports import read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
@@ -31,14 +32,16 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 class _FirstCopies:
     """The first copy of every trip seen so far, split over two tables by completeness."""
 
-    def __init__(self, spark: SparkSession, table: str) -> None:
+    def __init__(self, spark: SparkSession, table: str, schema: StructType) -> None:
         self._complete = Table(spark, table, ("month_key",))
         self._incomplete = Table(spark, f"{table}_incomplete", ("month_key",))
+        for part in (self._complete, self._incomplete):
+            part.prepare(StructType([*schema]).add("month_key", "integer"))
 
     def add_unseen(self, entries: MicroBatch) -> None:
         """Append the first entry of each unknown key. A replayed batch finds its keys known."""
         firsts = first_per_key(entries.rows, TRIP_KEY, ARRIVAL_ORDER)
-        unseen = without_keys_in(firsts, self._stored(firsts, entries.partitions), TRIP_KEY)
+        unseen = without_keys_in(firsts, self._stored(entries.partitions), TRIP_KEY)
         self._append(materialize(unseen, "unseen-trips"))
 
     def merge_by_file_order(self, trips: DataFrame) -> None:
@@ -51,11 +54,10 @@ class _FirstCopies:
             "new-trips",
             months=F.collect_set("month_key"),
         )
-        if self._complete.exists():
-            trips = self._make_room_for(trips, new["months"])
-        self._append(trips)
+        stored = self._stored(new["months"])
+        self._append(trips if stored.isEmpty() else self._make_room_for(trips, stored))
 
-    def _make_room_for(self, trips: DataFrame, months: Collection) -> DataFrame:
+    def _make_room_for(self, trips: DataFrame, stored: DataFrame) -> DataFrame:
         """Delete the loaded trips that ``trips`` displace, and return those that are to be added.
 
         A displaced incomplete copy may stay, as it hides nothing that its successor would not.
@@ -64,7 +66,7 @@ class _FirstCopies:
         newcomers = trips.select(*TRIP_KEY, file_order.alias("newcomer"))
         yields = F.col("newcomer") < file_order
         clashes, found = materialize_and_measure(
-            join_nulls_equal(self._stored(trips, months), newcomers, TRIP_KEY, "inner").select(
+            join_nulls_equal(stored, newcomers, TRIP_KEY, "inner").select(
                 *TRIP_KEY, (~yields).alias("stays"), (yields & is_complete()).alias("displaced")
             ),
             "clashes",
@@ -78,17 +80,15 @@ class _FirstCopies:
         self._complete.append(trips.where(is_complete()))
         self._incomplete.append(trips.where(~is_complete()))
 
-    def _stored(self, like: DataFrame, months: Collection) -> DataFrame:
-        """All that both tables hold for ``months``; an absent one gets the schema of ``like``."""
-        self._complete.prepare(like.schema)
-        self._incomplete.prepare(like.schema)
-        complete = self._complete.read_partitions(months)
-        return complete.unionByName(self._incomplete.read_partitions(months))
+    def _stored(self, months: Collection) -> DataFrame:
+        return self._complete.read_partitions(months).unionByName(
+            self._incomplete.read_partitions(months), allowMissingColumns=True
+        )
 
 
 def unique_trips(entries: DataFrame, table: str) -> DataStreamWriter:
     """Append the first entry of each trip to ``table``, if it is complete."""
-    seen = _FirstCopies(entries.sparkSession, table)
+    seen = _FirstCopies(entries.sparkSession, table, entries.schema)
     by_month = entries.withColumn("month_key", month_key("departure"))
     return for_each_batch(by_month, seen.add_unseen, "month_key")
 
@@ -107,7 +107,7 @@ def export_ingest(
     zero bytes or with a name that starts with ``_``.
     """
     folder = qualify(spark, folder)
-    seen = _FirstCopies(spark, table)
+    seen = _FirstCopies(spark, table, TRIPS)
     verdicts = Table(spark, f"{table}_files", ("batch_id",))
 
     def load(landed: MicroBatch) -> None:

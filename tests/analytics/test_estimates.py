@@ -3,7 +3,8 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pedalhouse.analytics import estimates, queries
+from pedalhouse.analytics import estimates, queries, sql
+from tests.support.comparing import run_sql
 from tests.support.plain_trips import select
 
 
@@ -17,31 +18,15 @@ def assert_close(estimated, exact: pd.DataFrame, keys: list[str], count: str) ->
 
 
 def test_active_counts(spark, data_dir):
-    exact = """
-        SELECT grain, period_start, count(*) AS trips, count(DISTINCT bike) AS active_bikes,
-            list_unique(list(station_a) || list(station_b))::BIGINT AS active_stations,
-            count(DISTINCT (station_a, station_b)) AS active_routes
-        FROM (
-            SELECT *, unnest(['day', 'month', 'all']) AS grain,
-                unnest([departure, date_trunc('month', departure), NULL])::DATE AS period_start
-            FROM routes)
-        GROUP BY ALL
-    """
+    exact = run_sql(sql.EXACT_ACTIVE_COUNTS, data_dir).to_pandas()
     estimated = queries.approx_active_counts(spark, data_dir)
-    assert_close(estimated, select(exact, data_dir), ["grain", "period_start"], "trips")
+    assert_close(estimated, exact, ["grain", "period_start"], "trips")
 
 
 def test_rolling_bikes(spark, data_dir):
-    exact = """
-        SELECT DISTINCT departure_station AS station, departure::DATE AS day,
-            count(*) OVER (days RANGE CURRENT ROW) AS departures,
-            count(DISTINCT bike) OVER (days RANGE INTERVAL 6 DAY PRECEDING) AS bikes_7d,
-            count(DISTINCT bike) OVER (days RANGE INTERVAL 29 DAY PRECEDING) AS bikes_30d
-        FROM trips WHERE bike IS NOT NULL
-        WINDOW days AS (PARTITION BY departure_station ORDER BY departure::DATE)
-    """
+    exact = run_sql(sql.EXACT_ROLLING_BIKES, data_dir).to_pandas()
     estimated = queries.approx_rolling_bikes(spark, data_dir)
-    assert_close(estimated, select(exact, data_dir), ["station", "day"], "departures")
+    assert_close(estimated, exact, ["station", "day"], "departures")
 
 
 def test_duration_quantiles_are_durations_of_nearly_the_right_rank(spark, data_dir):

@@ -7,9 +7,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pedalhouse.operators import balances, copies, joins, ranking, sequences
+from pedalhouse.operators import balances, copies, frames, joins, ranking, sequences
 from pedalhouse.operators.intervals import overlapping_pairs
 from pedalhouse.operators.quantiles import exact_quantiles
 from pedalhouse.operators.similarity import within_edit_distance
@@ -81,6 +82,15 @@ def test_slicing_does_not_change_neighbours_or_positions(rows, slice_size):
     assert rows_of(numbered) == [(*row, place) for place, row in enumerate(sorted(ROWS), start=1)]
 
 
+@pytest.mark.parametrize("kind", ["rowsBetween", "rangeBetween"])
+def test_trailing_means_equal_those_of_a_sliding_frame(rows, kind):
+    between = getattr(Window.partitionBy("key").orderBy("id"), kind)
+    assert_same_rows(
+        rows.select("id", frames.trailing_mean("value", between, 7)),
+        rows.select("id", F.avg("value").over(between(-6, 0))),
+    )
+
+
 def test_merged_spans_keep_the_extremes_of_the_balance(rows):
     instants = balances.instant_spans(rows, ["key"], "id", rises=F.col("value") < 6)
     tens = balances.merge_spans(instants.withColumn("ten", F.expr("start div 10")), ["key", "ten"])

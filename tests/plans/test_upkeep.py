@@ -39,6 +39,12 @@ def test_each_month_of_arrival_is_one_load(entries, trips):
     assert trip_upkeep.append_monthly_loads(entries, trips) == {202401: 3, 202402: 1}
 
 
+@pytest.mark.parametrize("job", [trip_upkeep.append_monthly_loads, trip_upkeep.upsert_corrections])
+def test_the_table_gains_the_load_time_even_without_entries(entries, trips, job):
+    job(entries.limit(0), trips)
+    assert rows_of(trips.read(), "loaded_at") == [(None,), (None,)]
+
+
 def test_a_merge_inserts_first_copies_once(spark, entries, trips):
     assert trip_upkeep.merge_new_trips(entries, trips) == MergeReport(1, 0, ignored=2, rejected=1)
     assert trip_upkeep.merge_new_trips(entries, trips) == MergeReport(0, 0, ignored=3, rejected=1)

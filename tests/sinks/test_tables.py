@@ -50,6 +50,13 @@ def test_a_replacement_leaves_no_earlier_partition_and_is_sorted(spark, table):
     assert [row.id for row in table.read().collect()] == list(range(10))
 
 
+def test_a_failed_replacement_keeps_the_table(spark, table):
+    table.append(numbers(spark, 30))
+    with pytest.raises(Exception, match="stop"):
+        table.replace(numbers(spark, 3).where(F.raise_error("stop").isNull()))
+    assert table.read().count() == 30
+
+
 def test_a_table_that_an_overwrite_would_clear_is_refused(spark, table):
     numbers(spark, 30).write.partitionBy("part").saveAsTable(table.name)
     with pytest.raises(TableLayoutError):
@@ -57,6 +64,12 @@ def test_a_table_that_an_overwrite_would_clear_is_refused(spark, table):
     assert table.read().count() == 30
 
 
+def test_a_table_with_other_partitions_is_refused(spark, table):
+    Table(spark, table.name).append(spark.range(3))
+    with pytest.raises(TableLayoutError, match="not partitioned by part"):
+        table.append(numbers(spark, 1))
+
+
 @pytest.mark.parametrize("layout", ["month", "file"])
 def test_trips_and_files_can_be_replaced_in_either_layout(spark, database, layout):
     def trips(*rows: tuple):
@@ -65,7 +78,7 @@ def test_trips_and_files_can_be_replaced_in_either_layout(spark, database, layou
     table = TripTable(spark, f"{database}.trips", layout)
     table.append(trips(("01", "a/b"), ("02", "a/b"), ("03", "A/b"), ("04", "")))
     table.replace_files(trips(("05", "a/b")))
-    TripTable(spark, table.name).replace_trips(trips(("04", "fix")))
+    TripTable(spark, table.name).replace_trips(trips(("04", "fix")), months=[202404])
     assert rows_of(table.read()) == rows_of(trips(("03", "A/b"), ("04", "fix"), ("05", "a/b")))
 
 

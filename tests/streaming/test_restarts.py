@@ -1,11 +1,14 @@
 """Streams that are stopped after a batch has been stored, but before Spark has noted that."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pedalhouse import schemas
 from pedalhouse.sinks.tables import Table
 from pedalhouse.streaming import live_counts, live_loads, live_stations, queries, running, sql
-from tests.support.builders import write_files
+from tests.support.builders import entry, frame, write_files
 from tests.support.comparing import assert_matches_sql, rows_of
 
 STATEMENTS = {
@@ -54,6 +57,14 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
+def test_each_late_trip_reaches_the_side_table_once(spark, database):
+    arrivals = ["2024-01-02 09:00:00", "2024-01-02 09:00:01", "2024-02-01"]
+    entries = frame(spark, [entry(*sent) for sent in enumerate(arrivals)], schemas.TRIP_LOADS)
+    table = f"{database}.late_trips"
+    running.replay(entries, "loaded_at", [partial(live_counts.late_trips, table=table)])
+    assert rows_of(spark.table(table), "entry_id") == [(1,), (2,)]
+
+
 def test_file_order_decides_between_copies_whenever_the_files_land(spark, tmp_path, database):
     inbox, table = tmp_path / "in box", Table(spark, f"{database}.trips")
     job = live_loads.export_ingest(spark, write_files(inbox, {}), table.name)

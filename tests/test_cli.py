@@ -2,7 +2,6 @@ import pytest
 
 from pedalhouse.cli import main, ready_made_queries
 from pedalhouse.sinks.jdbc import embedded_database_url
-from pedalhouse.sources.jdbc import JdbcTable, read_jdbc
 from tests.support import small_system
 from tests.support.builders import write_files
 from tests.support.comparing import rows_of
@@ -17,17 +16,19 @@ def test_the_commands_lead_from_files_to_answers(spark, run, database, tmp_path)
     exports = write_files(tmp_path / "exports", small_system.EXPORTS)
     feed = write_files(tmp_path / "feed", {"today.json": small_system.FEED})
     located = "SELECT station, sum(departures) FROM int_departures WHERE departure_latitude > 0"
-    warehouse = JdbcTable(embedded_database_url(spark), "bikes", "raw_bike_trips")
+    located += " GROUP BY station"
+    url, schema = embedded_database_url(spark), "--jdbc-schema=bikes"
 
     assert run("load-stations", feed) == 0
     assert run("load-trips", exports) == 0
     assert run("build-marts") == 0
-    assert run("sql", f"{located} GROUP BY 1", "--output", tmp_path / "answer") == 0
-    assert run("export-trips", warehouse.url, "--schema", warehouse.schema) == 0
+    assert run("sql", located, "--output", tmp_path / "own") == 0
+    assert run("export", url, "raw_bike_trips", "stations", schema) == 0
+    assert run("sql", located, "--jdbc-url", url, schema, "--output", tmp_path / "exported") == 0
 
-    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Alder", 3), ("Birch", 1)]
     assert spark.table(f"{database}.hourly_patterns").count() == 3
-    assert rows_of(read_jdbc(spark, warehouse), "bike") == [(1,), (2,), (4,), (5,)]
+    for answer in ("own", "exported"):
+        assert rows_of(spark.read.parquet(str(tmp_path / answer))) == [("Alder", 3), ("Birch", 1)]
 
 
 @pytest.mark.parametrize(
