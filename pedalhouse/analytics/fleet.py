@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pedalhouse.functions.times import epoch_seconds, month_start, seconds_between
 from pedalhouse.operators.ranking import with_rank
 from pedalhouse.operators.sequences import with_previous
+from pedalhouse.storage import materialize
 
 
 def bike_relocations(trips: DataFrame) -> DataFrame:
@@ -94,4 +95,5 @@ def bike_monthly_usage(trips: DataFrame) -> DataFrame:
         )
     )
     odometer = F.sum("ridden_m").over(Window.partitionBy("bike").orderBy("month"))
-    return with_rank(months.withColumn("odometer_m", odometer), ["month"], "trips", "wear_rank")
+    usage = materialize(months.withColumn("odometer_m", odometer), "bike-months")
+    return with_rank(usage, ["month"], "trips", "wear_rank")

@@ -19,20 +19,21 @@ _ROW_ID = ("source_file", "row_no")
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per core column, the nulls among first copies, and how many came from unreadable text."""
-    had_text = [missing_to_null(F.col(name)).isNotNull().alias(name) for name in CORE_COLUMNS]
+    had_text = F.transform(F.array(*CORE_COLUMNS), lambda cell: missing_to_null(cell).isNotNull())
     # One flag per cell crosses the shuffle: null for a value, else whether there was text.
     unparsed = [
-        F.when(F.col(name).isNull(), F.col("had_text")[name]).alias(name) for name in CORE_COLUMNS
+        F.when(F.isnull(name), F.get("had_text", index)).alias(name)
+        for index, name in enumerate(CORE_COLUMNS)
     ]
-    flags = type_rows(rows.withColumn("had_text", F.struct(*had_text))).select(
+    flags = type_rows(rows.withColumn("had_text", had_text)).select(
         *_ROW_ID, *TRIP_KEY, F.struct(*unparsed).alias("unparsed")
     )
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
-            F.count(F.col("unparsed")[name]).alias("null_count"),
-            F.count_if(F.col("unparsed")[name]).alias("unparsed_count"),
+            F.count(f"unparsed.{name}").alias("null_count"),
+            F.count_if(f"unparsed.{name}").alias("unparsed_count"),
         )
         for name in CORE_COLUMNS
     ]

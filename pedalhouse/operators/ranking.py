@@ -19,7 +19,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], count: str, rank: str) -> D
     """Rank every row within its non-null ``group``, in the new column ``rank``.
 
     A window would sort a whole group in one task. Here only the distinct counts are ranked, of
-    which a group that sums to N has fewer than sqrt(2N), and the ranks are joined back.
+    which a group that sums to N has fewer than sqrt(2N), and the ranks are joined back. That
+    reads ``rows`` twice.
     """
     greater = (
         Window.partitionBy(*group).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,9 +5,12 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+TOLERANCE = 1e-9
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the datasets of ``data_dir`` as views."""
@@ -40,12 +43,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
-    assert_same_rows(actual, expected)
+    if not _same_columns(actual, expected):
+        assert_same_rows(actual, expected)
+
+
+def _same_columns(one: pa.Table, other: pa.Table) -> bool:
+    """A quick way to see that two tables of one schema agree; it cannot say where they differ."""
+
+    def same(left: pa.ChunkedArray, right: pa.ChunkedArray) -> bool:
+        if not pa.types.is_floating(left.type):
+            return left.equals(right)
+        numbers = [column.drop_null().to_numpy() for column in (left, right)]
+        return left.is_null().equals(right.is_null()) and np.allclose(*numbers, TOLERANCE, atol=0)
+
+    order = [(name, "ascending") for name in one.column_names]
+    return all(map(same, one.sort_by(order).columns, other.sort_by(order).columns))
 
 
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(one, other, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
     return one == other
 
 
