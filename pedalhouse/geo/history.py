@@ -12,11 +12,11 @@ from pedalhouse.sources.feed import SNAPSHOT_ORDER, usable_snapshots
 from pedalhouse.storage import materialize
 
 
-def snapshot_places(feed: DataFrame) -> DataFrame:
+def place_stations(feed: DataFrame) -> DataFrame:
     """Each usable snapshot with ``places``, a map from label to longitude and latitude.
 
-    A label is placed at the lowest of the complete coordinate pairs that are listed for it. The
-    result is materialized, because parsing is costly and its users read it more than once.
+    A label is placed at the lowest of the complete coordinate pairs that are listed for it.
+    ``feed`` may be a stream.
     """
     located = F.filter(
         "stations", lambda entry: entry["longitude"].isNotNull() & entry["latitude"].isNotNull()
@@ -28,13 +28,17 @@ def snapshot_places(feed: DataFrame) -> DataFrame:
     entries = F.transform(
         lowest, lambda entry: F.struct(entry["station"], entry.dropFields("station"))
     )
-    snapshots = (
+    return (
         usable_snapshots(feed)
         .withColumn("located", F.sort_array(located))
         .select("snapshot_id", "fetched_at", F.map_from_entries(entries).alias("places"))
     )
+
+
+def snapshot_places(feed: DataFrame) -> DataFrame:
+    """``place_stations``, materialized: parsing is costly, and the functions below read twice."""
     with scans_balanced_by_bytes(feed.sparkSession):
-        return materialize(snapshots, "snapshots")
+        return materialize(place_stations(feed), "snapshots")
 
 
 def location_changes(snapshots: DataFrame) -> DataFrame:

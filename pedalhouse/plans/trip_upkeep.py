@@ -16,7 +16,12 @@ from pedalhouse.operators.joins import without_keys_in
 from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable, departure_months
-from pedalhouse.storage import materialize, materialize_and_measure, scratch_scope
+from pedalhouse.storage import (
+    materialize,
+    materialize_and_measure,
+    materialize_parts,
+    scratch_scope,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +38,7 @@ class MergeReport:
 
 def monthly_batches(entries: DataFrame) -> dict[int, DataFrame]:
     """The entries by month of arrival, keyed by numbers such as 202405, earliest first."""
-    month = month_key("loaded_at")
-    months = sorted(row[0] for row in entries.select(month).distinct().collect())
-    return {number: entries.where(month == number) for number in months}
+    return materialize_parts(entries, month_key("loaded_at"), "monthly-batches")
 
 
 def append_monthly_loads(entries: DataFrame, table: TripTable) -> dict[int, int]:
@@ -43,9 +46,10 @@ def append_monthly_loads(entries: DataFrame, table: TripTable) -> dict[int, int]
     trips = entries.select(*TRIP_COLUMNS, "loaded_at")
     table.prepare_for(trips)
     appended = {}
-    for month, batch in monthly_batches(trips).items():
-        appended[month] = table.append(batch)
-        log.info("Appended %d trips of load %d to %s", appended[month], month, table.name)
+    with scratch_scope(table.spark):
+        for month, batch in monthly_batches(trips).items():
+            appended[month] = table.append(batch)
+            log.info("Appended %d trips of load %d to %s", appended[month], month, table.name)
     return appended
 
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pedalhouse.errors import SharedFolderError
 
@@ -126,3 +127,13 @@ def materialize_and_measure(
     measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     copy = materialize(rows.observe(observation, *measures), purpose, spark)
     return copy, observation.get
+
+
+def materialize_parts(rows: DataFrame, part: Column, purpose: str) -> dict[int, DataFrame]:
+    """Split ``rows`` by a non-null number in one pass; each part then scans only its own files."""
+    folder, observation = scratch_folder(rows.sparkSession, purpose), Observation()
+    keyed = rows.withColumn("_part", part).observe(observation, F.collect_set("_part").alias("all"))
+    keyed.write.mode("append").partitionBy("_part").parquet(folder)
+    copy = rows.sparkSession.read.schema(keyed.schema).parquet(folder)
+    numbers = sorted(observation.get["all"])
+    return {number: copy.where(F.col("_part") == number).drop("_part") for number in numbers}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pedalhouse.geo.history import location_changes, snapshot_places
+from pedalhouse.geo.history import location_changes, place_stations
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.feed import SNAPSHOT_ORDER
 from pedalhouse.streaming.running import MicroBatch, for_each_batch
@@ -21,13 +21,12 @@ def station_changes(feed: DataFrame, table: str) -> DataStreamWriter:
     latest = Table(feed.sparkSession, f"{table}_latest", ("batch_id",))
 
     def store(batch: MicroBatch) -> None:
-        arrived = snapshot_places(batch.rows)
-        latest.prepare(batch.stamp(arrived).schema)
+        latest.prepare(batch.stamp(batch.rows).schema)
         carried = latest.read_partitions([batch.number - 1]).drop("batch_id")
-        snapshots = carried.unionByName(arrived)
+        snapshots = carried.unionByName(batch.rows)
         news = location_changes(snapshots).join(carried, "snapshot_id", "left_anti")
         changes.replace_partitions(batch.stamp(news.drop("position")))
         newest = snapshots.orderBy(*map(F.desc, SNAPSHOT_ORDER)).limit(1)
         latest.replace_partitions(batch.stamp(newest))
 
-    return for_each_batch(feed, store)
+    return for_each_batch(place_stations(feed), store)

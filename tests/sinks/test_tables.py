@@ -3,6 +3,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pedalhouse.errors import StagingError, TableLayoutError
+from pedalhouse.session import setting
 from pedalhouse.sinks.staging import Staging
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable
@@ -38,6 +39,15 @@ def test_a_task_that_fails_halfway_neither_doubles_rows_nor_their_count(spark, d
     assert table.append(rows) == table.read().count() == 30_000
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.replace, Table.replace_partitions])
+def test_a_large_partition_is_written_by_several_tasks(spark, table, write):
+    rows = spark.range(0, 200_000, numPartitions=8).withColumn("part", F.lit(1))
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        write(table, rows)
+    assert len(table.read().inputFiles()) == 8
+    assert table.read().count() == 200_000
+
+
 def test_a_delete_can_empty_a_partition(spark, table):
     table.append(numbers(spark, 30))
     table.delete(numbers(spark, 15), ["id"], [0, 1])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalhouse import storage
 from pedalhouse.errors import SharedFolderError
+from tests.support.comparing import rows_of
 
 
 def test_copies_go_to_the_shared_folder_and_cut_the_lineage(spark):
@@ -15,6 +16,12 @@ def test_copies_go_to_the_shared_folder_and_cut_the_lineage(spark):
     assert all(storage.qualify(spark, file).startswith(root) for file in copy.inputFiles())
 
 
+def test_parts_come_in_order_and_hold_every_row_once(spark):
+    parts = storage.materialize_parts(spark.range(5), -F.col("id") % 3, "numbers")
+    found = [(number, rows_of(part)) for number, part in parts.items()]
+    assert found == [(-2, [(2,)]), (-1, [(1,), (4,)]), (0, [(0,), (3,)])]
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     before = storage.scratch_folder(spark, "before")
     with pytest.raises(KeyError), storage.scratch_scope(spark):
