@@ -49,15 +49,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
-    """The files directly in ``folder``, including the empty ones that Spark's scans pass over."""
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[StoredFile]:
+    """The matching files directly in ``folder``, including those that Spark's scans pass over."""
     if not exists(spark, folder):
         return []
     folder = qualify(spark, folder)
     file_system, location = _resolve(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
     return [
         StoredFile(folder, status.getPath().getName(), status.getLen())
-        for status in file_system.listStatus(location)
+        for status in file_system.listStatus(location, matching)
         if status.isFile()
     ]
 

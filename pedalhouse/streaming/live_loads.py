@@ -23,7 +23,7 @@ from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.exports import read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
 from pedalhouse.sources.manifest import of_format
-from pedalhouse.storage import StoredFile, materialize, materialize_and_measure, qualify
+from pedalhouse.storage import StoredFile, list_files, materialize, materialize_and_measure, qualify
 from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -103,8 +103,8 @@ def export_ingest(
     """Watch ``folder`` and keep ``table`` equal to one load of all exports that have landed.
 
     A late file of an earlier period displaces trips that later files brought. Each file is read
-    once, and its verdict goes to ``<table>_files``. Spark's file stream does not notice files of
-    zero bytes or with a name that starts with ``_``.
+    once, and its verdict goes to ``<table>_files``. A file of zero bytes gets no verdict, and one
+    whose name starts with ``_`` waits until another file sets off a batch.
     """
     folder = qualify(spark, folder)
     seen = _FirstCopies(spark, table, TRIPS)
@@ -112,8 +112,9 @@ def export_ingest(
 
     def load(landed: MicroBatch) -> None:
         listed = [StoredFile(*path.rsplit("/", 1), size) for path, size in landed.rows.collect()]
-        files = of_format([file for file in listed if file.folder == folder], *EXPORT_FORMATS)
-        exports = read_exports(spark, files, rules)
+        files = [file for file in listed if file.folder == folder]
+        files += _overlooked_files(folder, verdicts, landed.number)
+        exports = read_exports(spark, of_format(files, *EXPORT_FORMATS), rules)
         seen.merge_by_file_order(first_copies(type_rows(exports.rows)).select(*TRIP_COLUMNS))
         verdicts.replace_partitions(landed.stamp(exports.report))
 
@@ -125,3 +126,13 @@ def export_ingest(
         .load(folder)
     )
     return for_each_batch(arrivals.select("path", "length"), load)
+
+
+def _overlooked_files(folder: str, verdicts: Table, batch: int) -> list[StoredFile]:
+    """The unread files that Spark's stream takes for its own bookkeeping by their leading ``_``."""
+    files = list_files(verdicts.spark, folder, "_*")
+    if not files or not verdicts.exists():
+        return files
+    earlier = verdicts.read().where(F.col("batch_id") < batch).select("source_file")
+    done = {name for (name,) in earlier.where(F.col("source_file").startswith("_")).collect()}
+    return [file for file in files if file.name not in done]

@@ -81,3 +81,16 @@ def test_file_order_decides_between_copies_whenever_the_files_land(spark, tmp_pa
     assert land("t_2023.csv", dict.fromkeys(range(1, 6), "C")) == [(1, "A"), (3, "A"), (5, "C")]
     verdicts = spark.table(f"{table.name}_files").groupBy("status").count()
     assert rows_of(verdicts) == [("loaded", 3), ("skipped", 3)]
+
+
+def test_files_that_spark_would_pass_over_are_read_once(spark, tmp_path, database):
+    inbox, table = tmp_path / "inbox", Table(spark, f"{database}.trips")
+    job = live_loads.export_ingest(spark, write_files(inbox, {}), table.name)
+    export = "Departure,Bike,Departure station,Return station\n1/1/24 8:00,{},Alder,Birch"
+    deliveries = [["notes.txt"], ["_1.csv", "_SUCCESS", "more notes.txt"], ["12:00.csv"]]
+    for bike, names in enumerate(deliveries):
+        write_files(inbox, dict.fromkeys(names, export.format(bike)))
+        running.catch_up(spark, {str(tmp_path / "checkpoint"): job})
+    expected = [(1, "_1.csv"), (2, "12:00.csv")]
+    assert rows_of(table.read(), "bike", "source_file") == expected
+    assert rows_of(spark.table(f"{table.name}_files"), "batch_id", "source_file") == expected
