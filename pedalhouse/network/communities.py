@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.stations import undirected_route
-from pedalhouse.network.components import ENDS, connected_components
+from pedalhouse.network.components import ENDS
+from pedalhouse.operators.components import connected_components
 from pedalhouse.storage import materialize_and_measure
 
 # A graph that has been contracted this far is a small matrix, whose rows are merged one by one.
@@ -156,5 +157,5 @@ def _connected_parts(members: DataFrame, routes: DataFrame) -> DataFrame:
     one, other = (members.select(F.col("node").alias(end), "community") for end in ENDS)
     inner_routes = routes.join(one, "station_a").join(other, ["station_b", "community"])
     alone = members.select(*[F.col("node").alias(end) for end in ENDS])
-    parts = connected_components(inner_routes.select(*ENDS).unionByName(alone))
-    return parts.select("station", F.col("component").alias("community"))
+    parts = connected_components(inner_routes.select(*ENDS).unionByName(alone), ENDS)
+    return parts.select("node", "component").toDF("station", "community")

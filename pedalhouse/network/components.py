@@ -1,19 +1,13 @@
-"""Connected components by repeated contraction."""
-
-from collections.abc import Sequence
+"""The separate sub-networks of stations that riders link."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pedalhouse.functions.stations import undirected_route
 from pedalhouse.functions.times import month_start
-from pedalhouse.storage import materialize, materialize_and_measure
+from pedalhouse.operators.components import connected_components
 
 ENDS = ("station_a", "station_b")
 
-# A dense network collapses into its least node within a few passes if that node stays the least.
-PASSES_WITH_FIRST_HASH = 4
-
 
 def route_network_components(trips: DataFrame) -> DataFrame:
     """Per month, the sub-network that each station belongs to through that month's trips."""
@@ -21,58 +15,4 @@ def route_network_components(trips: DataFrame) -> DataFrame:
         month_start("departed_at").alias("month"),
         *undirected_route("departure_station", "return_station"),
     )
-    return connected_components(links, ["month"])
-
-
-def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
-    """Each ``station`` with the least name and the size of its component.
-
-    ``links`` join ``station_a`` and ``station_b``; the non-null columns ``graph`` tell separate
-    graphs apart. In each pass every node merges into the neighbour with the least hash, and the
-    links are rewritten between the merged nodes. Later passes draw fresh hashes, which shrink even
-    a chain by a constant factor, so their number is logarithmic. No task gathers a node's links.
-    """
-    is_open = F.col("station_a") != F.col("station_b")
-    links, found = materialize_and_measure(links.distinct(), "links", open=F.count_if(is_open))
-    members = links.select(*graph, F.explode(F.array(*ENDS)).alias("station")).distinct()
-    members = members.withColumn("node", F.col("station"))
-
-    passes = 0
-    while found["open"]:
-        passes += 1
-        seed = max(passes, PASSES_WITH_FIRST_HASH)
-        links = links.where(is_open)
-        merges = materialize(_least_neighbours(links, graph, seed), "merges")
-        members = _relabel(members, "node", merges, graph)
-        for end in ENDS:
-            links = _relabel(links, end, merges, graph)
-        links, found = materialize_and_measure(
-            links.where(is_open).select(*graph, *undirected_route(*ENDS)).distinct(),
-            "links",
-            open=F.count("*"),
-        )
-
-    members = materialize(members, "members")
-    components = members.groupBy(*graph, "node").agg(
-        F.min("station").alias("component"), F.count("*").alias("component_size")
-    )
-    return members.join(components, [*graph, "node"]).drop("node")
-
-
-def _least_neighbours(links: DataFrame, graph: Sequence[str], seed: int) -> DataFrame:
-    lesser_end = F.least(
-        *[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ENDS]
-    )
-    return (
-        links.select(*graph, F.explode(F.array(*ENDS)).alias("merged"), lesser_end.alias("lesser"))
-        .groupBy(*graph, "merged")
-        .agg(F.min("lesser")["name"].alias("merged_into"))
-    )
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    return (
-        rows.join(merges.withColumnRenamed("merged", column), [*graph, column], "left")
-        .withColumn(column, F.coalesce("merged_into", column))
-        .drop("merged_into")
-    )
+    return connected_components(links, ENDS, ["month"]).withColumnRenamed("node", "station")

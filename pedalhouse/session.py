@@ -51,3 +51,8 @@ def scans_balanced_by_bytes(spark: SparkSession) -> AbstractContextManager[None]
     By default Spark gives each task about as many small files, and the first all the largest.
     """
     return setting(spark, "spark.sql.files.openCostInBytes", "32k")
+
+
+def shuffle_files_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs free their shuffle files as they end, not at a later garbage collection."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

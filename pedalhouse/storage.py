@@ -3,12 +3,13 @@
 Intermediate results are written under ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pedalhouse.errors import SharedFolderError
 
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class StoredFile(NamedTuple):
@@ -64,15 +66,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[Sto
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder, or else one in a warehouse that its executors all reach."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise SharedFolderError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalhouse-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/shared-work"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -102,9 +104,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in made_here:
-            file_system, location = _resolve(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_scratch(spark, folder)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
@@ -117,7 +123,16 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_copy[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of copies that ``materialize`` returned; other frames are passed over."""
+    for copy in copies:
+        if folder := _folder_of_copy.pop(copy, None):
+            _remove_scratch(copy.sparkSession, folder)
 
 
 def materialize_and_measure(

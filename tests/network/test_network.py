@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from pedalhouse.network import communities, components, pagerank, paths, queries
+from pedalhouse.operators.components import connected_components
 from tests.support.builders import trip, trips_frame
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.plain_trips import select
@@ -94,7 +95,7 @@ def test_a_long_chain_is_one_component(spark):
     chain = [f"{number:03}" for number in range(100)]
     links = spark.createDataFrame([*pairwise(chain), ("loop", "loop")], list(components.ENDS))
     expected = [(name, "000", 100) for name in chain] + [("loop", "loop", 1)]
-    assert rows_of(components.connected_components(links)) == expected
+    assert rows_of(connected_components(links, components.ENDS)) == expected
 
 
 @pytest.mark.parametrize(

@@ -31,7 +31,28 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert storage.exists(spark, before) and storage.exists(spark, output)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_materialized_copies_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    released, kept = storage.materialize(given, "a"), storage.materialize(given, "b")
+    files = released.inputFiles()
+    storage.release(given, released, released)
+    assert not any(storage.exists(spark, file) for file in files)
+    assert given.count() == kept.count() == 3
+
+
+def session_without_checkpoint_folder(master: str, warehouse: str) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(SharedFolderError):
-        storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        storage.shared_root(session_without_checkpoint_folder(master, "file:/warehouse"))
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("yarn", "hdfs:/w"), ("local[2]", "file:/w")])
+def test_the_warehouse_stands_in_for_the_checkpoint_folder(master, warehouse):
+    root = storage.shared_root(session_without_checkpoint_folder(master, warehouse))
+    assert root.startswith(f"{warehouse}/")
