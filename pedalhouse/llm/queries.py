@@ -10,6 +10,8 @@ from pedalhouse.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    substring_dedup,
+    suffix_dedup,
     warc,
 )
 from pedalhouse.llm.corpus import read_table
@@ -22,6 +24,25 @@ FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
 
+def dedupe_byte_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every 200-byte string that occurs twice is removed."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def dedupe_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all 20-word passages that occur earlier are removed."""
+    docs = read_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a model that never saw the held-out fifth's labels."""
     docs = read_table(spark, data_dir, "documents")

@@ -12,3 +12,26 @@ SELECT page_id, payload_bytes, payload_digest,
     CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM payloads
 """
+
+WORDS_LEFT_BY_PASSAGE_DEDUP = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
+        unnest([array_to_string(words[n:n + 19], ' ') FOR n IN range(1, len(words) - 18)]) AS passage
+    FROM texts
+), repeats AS (
+    SELECT doc_id, start FROM windows
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, start) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats)
+        USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
