@@ -58,7 +58,8 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Rows:
 
 
 def _values(column: pa.Array) -> list:
-    """Python values, but for lists of numbers, which stay numpy arrays."""
-    if pa.types.is_primitive(column.type) and column.null_count:
+    """Python values, except that lists without nulls stay numpy arrays."""
+    leaves = column.flatten() if pa.types.is_list(column.type) else column
+    if leaves.null_count:
         return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()
