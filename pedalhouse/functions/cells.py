@@ -4,7 +4,8 @@ Spark's casts accept more than an export can mean (``12d`` is a double, ``43101`
 cast is guarded by a pattern. White space around a value does not matter.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ MONTH_FIRST_LAYOUTS = {
     r"(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d(?::\d\d)?)": "20$3-$1-$2 $4",
 }
 
+# The fields of a layout such as d/M/yyyy H:mm, and the digits that each one takes.
+_LAYOUT_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    **{2 * letter: r"\d\d" for letter in "yMdHms"},
+    **dict.fromkeys("MdHms", r"\d\d?"),
+}
+
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _NON_ZERO_NUMBER = rf"(?=[-+.0]*+[1-9]){_NUMBER}"
@@ -65,13 +73,35 @@ def clean_text(cell: Column) -> Column:
     return trim_white_space(missing_to_null(cell))
 
 
-def coerce_timestamp(cell: Column, layouts: Mapping[str, str] = MONTH_FIRST_LAYOUTS) -> Column:
-    """A wall-clock time written in ISO form or in one of ``layouts``."""
-    rewritten = [
-        F.when(cell.rlike(_padded(pattern)), F.regexp_replace(cell, _padded(pattern), template))
-        for pattern, template in layouts.items()
-    ]
-    return F.coalesce(_matched(cell, _ISO_TIME), *rewritten).try_cast("timestamp_ntz")
+def coerce_timestamp(cell: Column, added_layouts: Sequence[str] = ()) -> Column:
+    """A wall-clock time in ISO or month-first form or, failing that, in an added layout."""
+
+    def in_iso_order(pattern: str, template: str) -> Column:
+        padded = _padded(pattern)
+        return F.when(cell.rlike(padded), F.regexp_replace(cell, padded, template))
+
+    month_first = [in_iso_order(*layout) for layout in MONTH_FIRST_LAYOUTS.items()]
+    readings = [F.coalesce(_matched(cell, _ISO_TIME), *month_first)]
+    readings += [in_iso_order(*layout_rewrite(layout)) for layout in added_layouts]
+    return F.coalesce(*[reading.try_cast("timestamp_ntz") for reading in readings])
+
+
+def layout_rewrite(layout: str) -> tuple[str, str]:
+    """The pattern and template for a layout such as ``d/M/yyyy H:mm``, whose time is optional."""
+    pattern, letters = "", []
+    for token in re.findall(r"y+|M+|d+|H+|m+|s+|.", layout):
+        if token in _LAYOUT_FIELDS and token[0] not in letters:
+            pattern += f"({_LAYOUT_FIELDS[token]})"
+            letters.append(token[0])
+        elif token.isascii() and token.isalpha() and token != "T":
+            raise ValueError(f"The time layout {layout!r} cannot have the field {token!r}")
+        else:
+            pattern += re.escape(token)
+    if not set("yMd") <= set(letters):
+        raise ValueError(f"The time layout {layout!r} needs a year, a month and a day")
+    groups = dict.fromkeys("Hms", "00") | {name: f"${n}" for n, name in enumerate(letters, start=1)}
+    century = "" if "yyyy" in layout else "20"
+    return pattern, century + "{y}-{M}-{d} {H}:{m}:{s}".format(**groups)
 
 
 def coerce_integer(cell: Column) -> Column:

@@ -2,16 +2,19 @@
 
 A quote opens a cell only at its start. Inside, ``""`` is a quote and commas and line breaks are
 text. After the closing quote, and in a cell without an opening one, everything up to the next
-comma is plain text. Backslashes mean nothing.
+comma is plain text. Backslashes mean nothing. A line feed or a carriage return ends a line, so the
+two together leave a blank line between them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+LINE_END = rb"[\r\n]"
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)[\r\n]"
 
 
 def decode(content: Column, is_utf8: Column) -> Column:
@@ -21,26 +24,29 @@ def decode(content: Column, is_utf8: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs, and so is no record."""
-    return F.ltrim(line, F.lit(" \t\r")) == ""
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves its last cell open."""
-    return line.rlike(rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z')
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that starts with a record leaves its last cell open."""
+    return text.contains('"') & text.rlike(rf'^(?:{_CELL}[,\r\n])*+"{_QUOTED_TEXT}\z')
+
+
+def first_record_length(text: Column) -> Column:
+    """The length of the record that a text starts with, line end included; null if it has none."""
+    return F.nullifzero(F.length(F.regexp_extract(text, f"^{_RECORD}", 0)))
 
 
 def split_records(text: Column) -> Column:
     """The records and blank lines of a text, up to the first quote that is never closed."""
-    record = F.lit(rf"\G({_CELL}(?:,{_CELL})*+)\n")
-    return F.regexp_extract_all(F.concat(text, F.lit("\n")), record, 1)
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"\G{_RECORD}"), 1)
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of one record, unquoted. A carriage return at its end belongs to no cell."""
-    body = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    written = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(f",({_CELL})"), 1)
+    """The cells of one record, unquoted."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
     quoted = F.transform(written, _unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(body, ","))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquote(cell: Column) -> Column:

@@ -13,7 +13,8 @@ def file_format(name: Column | str) -> Column:
 
 def file_period(name: Column | str) -> Column:
     """What follows the last ``_`` once the extension is gone, such as ``2024-01`` or ``2023``."""
-    return F.substring_index(F.regexp_replace(name, r"\.[^.]*+\z", ""), "_", -1)
+    extension_length = F.length(file_format(name)) + F.contains(name, F.lit(".")).cast("int")
+    return F.substring_index(F.left(name, F.length(name) - extension_length), "_", -1)
 
 
 def format_rank(name: Column | str) -> Column:
@@ -25,8 +26,3 @@ def format_rank(name: Column | str) -> Column:
 def load_order(name: str) -> list[Column]:
     """Sort keys of the load: period as text, so ``2023`` precedes ``2023-07``, format, name."""
     return [file_period(name), format_rank(name), F.col(name)]
-
-
-def percent_decode(name: Column) -> Column:
-    """Undo the ``%20`` escapes of a URI path, in which ``+`` stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,6 @@
 """Type, deduplicate and validate export rows: ``source_file``, ``row_no`` and 13 text cells."""
 
+from collections.abc import Sequence
 from functools import lru_cache, reduce
 from operator import and_
 
@@ -22,10 +23,8 @@ from pedalhouse.schemas import REQUIRED_COLUMNS, TRIP_KEY
 
 WHOLE_NUMBER_COLUMNS = ("bike", "duration_sec")
 
-# How each core column gets its type.
+# How each core column but the two times gets its type.
 _COERCIONS = {
-    "departure": coerce_timestamp,
-    "return": coerce_timestamp,
     "bike": coerce_integer,
     "electric_bike": coerce_boolean,
     "departure_station": clean_text,
@@ -40,15 +39,19 @@ _COERCIONS = {
 }
 
 
-def type_rows(rows: DataFrame) -> DataFrame:
-    """Give the core columns the trip table's types; junk becomes null, other columns pass."""
-    return rows.withColumns(_typed_columns(rows.sparkSession))
+def type_rows(rows: DataFrame, time_layouts: Sequence[str] = ()) -> DataFrame:
+    """Give the core columns the trip table's types; junk becomes null, other columns pass.
+
+    ``time_layouts`` such as ``d/M/yyyy H:mm`` are tried on text that gives no time otherwise.
+    """
+    return rows.withColumns(_typed_columns(rows.sparkSession, tuple(time_layouts)))
 
 
-@lru_cache(maxsize=1)
-def _typed_columns(_session: SparkSession) -> dict[str, Column]:
+@lru_cache(maxsize=2)
+def _typed_columns(_session: SparkSession, time_layouts: tuple[str, ...]) -> dict[str, Column]:
     """Built once per session, as it takes thousands of calls into the JVM."""
-    return {name: coerce(F.col(name)) for name, coerce in _COERCIONS.items()}
+    times = {name: coerce_timestamp(F.col(name), time_layouts) for name in ("departure", "return")}
+    return times | {name: coerce(F.col(name)) for name, coerce in _COERCIONS.items()}
 
 
 def row_precedence() -> list[Column]:

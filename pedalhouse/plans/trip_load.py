@@ -1,7 +1,7 @@
 """The trip load: extract exports into staging, then validate and load them into the trip table."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from math import ceil
@@ -14,7 +14,9 @@ from pedalhouse.functions.times import month_key, wall_clock
 from pedalhouse.ingest.conform import first_copies, is_complete, require_whole_numbers, type_rows
 from pedalhouse.schemas import CORE_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from pedalhouse.session import scans_balanced_by_bytes
+from pedalhouse.sinks.committed_trips import CommittedTrips
 from pedalhouse.sinks.staging import Staging
+from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable, departure_months
 from pedalhouse.sources.exports import Exports, read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
@@ -26,13 +28,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TripLoadReport:
-    """What became of the rows read, the nulls per column before validation, and unread files."""
+    """What became of the rows read, the nulls per column before validation, and unread files.
+
+    ``skipped_files`` has the errors of the first few of the ``n_skipped_files``.
+    """
 
     rows_read: int
     duplicates: int
     incomplete: int
     loaded: int
     null_counts: dict[str, int]
+    n_skipped_files: int = 0
     skipped_files: dict[str, str] = field(default_factory=dict)
 
 
@@ -43,8 +49,11 @@ def load_trip_exports(
     *,
     staging_dir: str | None = None,
     rules: HeaderRules = DEFAULT_RULES,
+    time_layouts: Sequence[str] = (),
     strict: bool = False,
     replace_files: bool = False,
+    commit_as: str | None = None,
+    report_table: str | None = None,
     loaded_at: datetime | None = None,
 ) -> TripLoadReport:
     """Load the exports in ``folder`` into the trip table ``table``, creating it if absent.
@@ -54,22 +63,31 @@ def load_trip_exports(
     Args:
         staging_dir: where to keep the typed, unique rows. By default they last only for the run.
         rules: the header spellings to accept.
+        time_layouts: more layouts for times, such as ``d/M/yyyy H:mm``.
         strict: fail on a fractional bike id or duration instead of storing null.
         replace_files: replace the stored rows of the files loaded, so a rerun adds nothing.
+        commit_as: load into a ``CommittedTrips`` table, all at once and only once under this name.
+        report_table: a table to which the verdict on every file is appended.
         loaded_at: a time to record in a ``loaded_at`` column.
     """
+    if replace_files and commit_as:
+        raise ValueError("A load can replace files or be committed under a name, not both")
     with scratch_scope(spark), scans_balanced_by_bytes(spark):
         staging = Staging(spark, staging_dir or scratch_folder(spark, "staging"), "trips")
         exports = read_export_folder(spark, folder, rules)
-        report = stage_rows(exports.rows, staging, strict=strict)
+        report = stage_rows(exports.rows, staging, time_layouts=time_layouts, strict=strict)
         trips = _validated(staging.read())
         if loaded_at:
             trips = trips.withColumn("loaded_at", wall_clock(loaded_at))
         if replace_files:
             TripTable(spark, table, layout="file").replace_files(trips)
+        elif commit_as:
+            CommittedTrips(spark, table).append(trips, commit_as)
         else:
             TripTable(spark, table).append(trips)
-    report = replace(report, skipped_files=exports.skipped)
+        if report_table:
+            Table(spark, report_table).append(exports.report)
+    report = replace(report, n_skipped_files=exports.n_skipped, skipped_files=exports.first_skipped)
     log.info("Loaded %s into %s: %s", folder, table, report)
     return report
 
@@ -78,19 +96,21 @@ def read_export_folder(
     spark: SparkSession, folder: str, rules: HeaderRules = DEFAULT_RULES
 ) -> Exports:
     """The readable exports in ``folder``; together they must give at least one row."""
-    exports = read_exports(spark, list_exports(spark, folder), rules)
+    exports = read_exports(list_exports(spark, folder), rules)
     if not exports.n_rows:
         raise NoExportsError(f"No export in {folder} gives any rows")
     return exports
 
 
-def stage_rows(rows: DataFrame, staging: Staging, *, strict: bool = False) -> TripLoadReport:
+def stage_rows(
+    rows: DataFrame, staging: Staging, *, time_layouts: Sequence[str] = (), strict: bool = False
+) -> TripLoadReport:
     """Type export rows and stage the first copy of each trip, counting them on the way."""
     if strict:
         require_whole_numbers(rows)
     counts = Observation()
     staging.write(
-        first_copies(type_rows(rows)).observe(
+        first_copies(type_rows(rows, time_layouts)).observe(
             counts,
             F.zeroifnull(F.sum("copies")).alias("read"),
             F.count("*").alias("unique"),

@@ -8,6 +8,7 @@ executor or a failed job leaves them as they were. A table takes one writer at a
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def new_table_name(spark: SparkSession, table: str) -> str:
     return f"{new_database(spark, table)}.{table}"
 
 
+def quoted(name: str) -> str:
+    """A dotted table name as it must stand in the text of a view, which takes no parameters."""
+    return ".".join(f"`{part.strip('`').replace('`', '``')}`" for part in name.split("."))
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a catalog view or change it in one step; ``OR REPLACE`` would first drop it."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {quoted(name)} AS {query}")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that is created on the first write and gains any columns that later rows bring."""
@@ -46,13 +58,32 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        """Whether the table is there, once any swap that was stopped halfway is finished."""
+        return self.spark.catalog.tableExists(self.name) or self._finish_swap()
 
     def read(self) -> DataFrame:
         """The table as it is now, even if another session wrote it last."""
-        self.spark.catalog.refreshTable(self.name)
+        if self.exists():
+            self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values, as text, of every partition in the catalog."""
+        return [
+            tuple(unquote(step.partition("=")[2]) for step in row.partition.split("/"))
+            for row in self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
+        ]
+
+    def drop_partitions(self, partitions: Collection[tuple[str, ...]]) -> None:
+        """Have the catalog drop these partitions with their rows."""
+        spec = ", ".join(f"{name} = {{{name}}}" for name in self.partition_by)
+        for values in partitions:
+            self.spark.sql(
+                f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({spec})",
+                {"table": self.name},
+                **dict(zip(self.partition_by, values, strict=True)),
+            )
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values in ``rows``; there are no more of them than the catalog tracks."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
@@ -79,14 +110,16 @@ class Table:
         self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toNullable().toDDL()})")
         return self.spark.table(self.name).schema
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` as new files and return their number."""
-        return write_counted(self._arranged(rows), lambda new: new.write.insertInto(self.name))
+    def append(self, rows: DataFrame, *, as_dealt: bool = False) -> int:
+        """Add ``rows`` as new files and return their number; ``as_dealt``, without a shuffle."""
+        rows = self._arranged(rows if as_dealt else self._balanced(rows))
+        return write_counted(rows, lambda new: new.write.insertInto(self.name))
 
     def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
         """Rebuild the whole table from ``rows`` and return their number.
 
-        The new table is built beside the old one, which stays as it is if that fails.
+        The new table is built beside the old one, which stays as it is if that fails. If the run
+        stops between dropping one and renaming the other, the table's next use finishes the swap.
         """
         built = f"{self.name}_{uuid.uuid4().hex}" if self.exists() else self.name
 
@@ -103,12 +136,11 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in; others in ``covering`` become empty."""
-        arranged = self._arranged(rows)
+        arranged = self._arranged(self._balanced(rows))
         self._require_partition_overwrite()
-        written = Observation()
-        arranged.observe(written, F.collect_set(self._partition).alias("values")).write.insertInto(
-            self.name, overwrite=True
-        )
+        written, partition = Observation(), F.col(self._partition)
+        covered = F.collect_set(F.when(partition.isin(list(covering)), partition)).alias("values")
+        arranged.observe(written, covered).write.insertInto(self.name, overwrite=True)
         for value in set(covering) - set(written.get["values"]):
             self.spark.sql(
                 f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({self._partition} = {{value}})"
@@ -146,12 +178,28 @@ class Table:
     def _sql(self, statement: str, **names: str) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name, **names})
 
+    @property
+    def _successor(self) -> str:
+        """The name of a rebuilt table that is whole and about to take this one's place."""
+        return f"{self.name}__successor"
+
     def _swap_in(self, built: str) -> None:
+        self._sql("DROP TABLE IF EXISTS IDENTIFIER(:stale)", stale=self._successor)
+        self._rename(built, self._successor)
         self._sql("DROP TABLE IDENTIFIER(:table)")
-        self._sql("ALTER TABLE IDENTIFIER(:built) RENAME TO IDENTIFIER(:table)", built=built)
-        if self.partition_by:
+        self._finish_swap()
+
+    def _finish_swap(self) -> bool:
+        if not self.spark.catalog.tableExists(self._successor):
+            return False
+        self._rename(self._successor, self.name)
+        if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
             # The in-memory catalog moves the files but leaves the partitions at their old paths.
             self._sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS")
+        return True
+
+    def _rename(self, old: str, new: str) -> None:
+        self._sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", old=old, new=new)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; unlike ``repartition``, this splits large ones."""
@@ -165,7 +213,7 @@ class Table:
             else F.lit(None).cast(field.dataType).alias(field.name)
             for field in self.prepare(rows.schema)
         ]
-        return self._balanced(rows.select(*columns))
+        return rows.select(*columns)
 
     def _require_partition_overwrite(self) -> None:
         """Refuse a table made elsewhere, on which an overwrite would clear every partition."""

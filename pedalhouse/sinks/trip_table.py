@@ -31,7 +31,7 @@ class TripTable:
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout = "month") -> None:
         partition_by = (_PARTITION_COLUMNS[layout],)
-        if spark.catalog.tableExists(name):
+        if Table(spark, name).exists():
             stored = spark.table(name).columns
             partition_by = tuple(key for key in _PARTITION_COLUMNS.values() if key in stored)
         self.spark = spark

@@ -1,149 +1,103 @@
-"""Find the records of large CSV files with many tasks per file.
+"""Cut CSV files into blocks of whole records, so that many tasks can parse one file.
 
-The files are scanned as lines, block by block. Whether a block starts inside a quoted cell depends
-on all that precedes it. Each block therefore works out both cases, and a pass over one summary row
-per block picks the true one.
-
-Two-element arrays below hold such a pair of cases: element 0 applies if the line or block starts
-outside quotes, element 1 if it starts inside.
+Whether a line starts inside a quoted cell depends on all that precedes it. Each block of lines
+therefore works out how it would end in both cases, and a pass over one summary row per block picks
+the true one. A block that starts inside quotes hands the rest of that record to the one before.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalhouse.functions.csv_text import BYTE_ORDER_MARK, decode, ends_inside_quotes, is_blank
-from pedalhouse.sources.manifest import scan_files
-from pedalhouse.storage import StoredFile, materialize
-
-_BOTH_CASES = (0, 1)
+from pedalhouse.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    LINE_END,
+    ends_inside_quotes,
+    first_record_length,
+)
+from pedalhouse.sources.manifest import ExportFiles
 
+BLOCK_BYTES = 2**22
 
-def scan_lines(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """Lines split at line feeds. The text source passes bytes through without decoding them."""
-    reader = spark.read.format("text").option("lineSep", "\n")
-    return scan_files(spark, reader, files).withColumnRenamed("value", "line")
 
+def byte_ranges(files: ExportFiles, block_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of equal steps through each file; at least one per file."""
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(block_bytes)))
+    return files.listing.withColumn("start", starts).withColumn("end", F.col("start") + block_bytes)
 
-def lost_byte_order_mark(file_bytes: Column, line_bytes: Column) -> Column:
-    """Whether the text source has swallowed a mark, which shows as bytes that are in no line.
 
-    ``line_bytes`` counts a line feed per line, so it is one too high if the last line has none.
-    """
-    return file_bytes - line_bytes >= len(BYTE_ORDER_MARK) - 1
+def starts_with_mark() -> Column:
+    """Whether a block is the first of a file that has a byte-order mark."""
+    return (F.col("start") == 0) & F.startswith("content", F.lit(BYTE_ORDER_MARK))
 
 
-def records_by_block(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """``source_file``, ``row_no`` and ``text`` of each record; ``unclosed`` marks a bad file."""
-    lines = materialize(_lines_in_blocks(scan_lines(spark, files)), "csv-lines")
-    blocks = materialize(_resolve_blocks(lines), "csv-blocks")
+def record_blocks(files: ExportFiles, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``source_file``, ``block`` offset and ``content`` of blocks, and whether the file ``is_utf8``.
 
-    starts_quoted = _case("starts_quoted", F.col("block_starts_quoted"))
-    row_no = F.col("records_before") + _case("records_so_far", F.col("block_starts_quoted")) - 1
-    # In a Latin-1 file the three bytes of the mark are ordinary letters of the header.
-    keeps_mark = (row_no == 0) & ~starts_quoted & F.col("had_mark") & ~F.col("is_utf8")
-    line = F.when(keeps_mark, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    placed = lines.join(blocks.where(~F.col("unclosed")), ["source_file", "block"]).select(
+    A byte-order mark is not part of the content, whatever the encoding.
+    """
+    ranges = byte_ranges(files, block_bytes)
+    has_neighbours = F.col("size_bytes") > block_bytes
+    lone_blocks = ranges.where(~has_neighbours).select("source_file", "start", "end", F.lit(True))
+    aligned = _align(files.read_lines(ranges.where(has_neighbours), LINE_END))
+    return files.read_lines(aligned.union(lone_blocks), LINE_END).select(
         "source_file",
-        "block",
-        "position",
-        "is_blank",
-        row_no.alias("row_no"),
-        (starts_quoted | _case("ends_quoted", starts_quoted)).alias("is_fragment"),
-        decode(line, F.col("is_utf8")).alias("text"),
+        F.col("start").alias("block"),
+        _without_mark().alias("content"),
+        (F.col("others_are_utf8") & _is_utf8()).alias("is_utf8"),
     )
 
-    single_lines = placed.where(~F.col("is_fragment") & ~F.col("is_blank"))
-    fragments = F.sort_array(F.collect_list(F.struct("block", "position", "text")))
-    joined_lines = (
-        placed.where("is_fragment")
-        .groupBy("source_file", "row_no")
-        .agg(F.array_join(fragments["text"], "\n").alias("text"))
-    )
-    failures = blocks.where("unclosed").select("source_file", "unclosed")
-    return (
-        single_lines.select(*joined_lines.columns)
-        .unionByName(joined_lines)
-        .unionByName(failures, allowMissingColumns=True)
-    )
+
+def _is_utf8() -> Column:
+    return F.is_valid_utf8(F.col("content").cast("string"))
 
 
-def _case(pair: str, quoted: Column) -> Column:
-    return F.col(pair)[quoted.cast("int")]
+def _without_mark() -> Column:
+    skipped = F.when(starts_with_mark(), len(BYTE_ORDER_MARK)).otherwise(0)
+    return F.substr("content", skipped + 1)
 
 
-def _with_starts_quoted(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """From each part's ``ends_quoted``, add whether it starts quoted, by how the first one does.
+def _align(line_blocks: DataFrame) -> DataFrame:
+    """Move the bounds between blocks of lines to the starts of records.
 
-    A part keeps the state, flips it, or ends the same however it starts. The state before a part
-    is therefore what the last part of the third kind left, flipped once for each flip since.
+    A block keeps the quoting, flips it, or ends the same however it starts. The state before a
+    block is therefore what the last one of the third kind left, flipped once for each flip since.
     """
+    # With a character per byte, lengths are offsets in the file.
+    text = F.decode(_without_mark(), "ISO-8859-1")
+    continued = F.concat(F.lit('"'), text)
+    summaries = line_blocks.select(
+        "source_file",
+        "size_bytes",
+        "start",
+        "end",
+        _is_utf8().alias("is_utf8"),
+        ends_inside_quotes(text).alias("from_outside"),
+        ends_inside_quotes(continued).alias("from_inside"),
+        (first_record_length(continued) - 1).alias("rest_of_record"),
+    )
+
+    whole_file = Window.partitionBy("source_file")
+    in_order = whole_file.orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = (F.col("ends_quoted")[case] for case in _BOTH_CASES)
-    flipped = F.col("flipped")
+    from_outside, from_inside, flipped = map(F.col, ("from_outside", "from_inside", "flipped"))
     reset_to = F.when(from_outside == from_inside, from_outside != flipped)
-    starts_quoted = [F.coalesce("last_reset", F.lit(bool(case))) != flipped for case in _BOTH_CASES]
+    starts_quoted = F.last(reset_to, ignorenulls=True).over(earlier).eqNullSafe(True) != flipped
+    handed_back = F.when(starts_quoted, F.col("rest_of_record")).otherwise(0)
+    ends_quoted = F.when(starts_quoted, from_inside).otherwise(from_outside)
+    # A quote that is never closed shows in the block where it opens; the rest need not be read.
+    last_end = F.when(F.col("never_closes"), F.col("end")).otherwise(F.col("size_bytes"))
     return (
-        parts.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
-        .withColumn("last_reset", F.last(reset_to, ignorenulls=True).over(earlier))
-        .select(*parts.columns, F.array(*starts_quoted).alias("starts_quoted"))
-    )
-
-
-def _lines_in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line's quoting and running record count, for both ways in which its block may start."""
-    line = F.col("line")
-    has_quote = line.contains('"')
-    ends_quoted = F.array(
-        has_quote & ends_inside_quotes(line),
-        ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line)),
-    )
-    described = lines.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "line": line.cast("binary"),
-            "is_valid": F.is_valid_utf8(line),
-            "is_blank": is_blank(line),
-            "line_bytes": F.octet_length(line) + 1,
-            "ends_quoted": ends_quoted,
-        }
-    )
-    in_block = Window.partitionBy("source_file", "block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    records_so_far = [
-        F.count_if(~F.col("starts_quoted")[case] & ~F.col("is_blank")).over(so_far)
-        for case in _BOTH_CASES
-    ]
-    return _with_starts_quoted(described, in_block).withColumn(
-        "records_so_far", F.array(*records_so_far)
-    )
-
-
-def _resolve_blocks(lines: DataFrame) -> DataFrame:
-    """How each block really starts, the records before it, and some facts about its whole file."""
-    ends_quoted = [
-        F.max_by(_case("ends_quoted", F.col("starts_quoted")[case]), "position")
-        for case in _BOTH_CASES
-    ]
-    blocks = lines.groupBy("source_file", "size_bytes", "block").agg(
-        F.array(*ends_quoted).alias("ends_quoted"),
-        F.array(*[F.max(F.col("records_so_far")[case]) for case in _BOTH_CASES]).alias("records"),
-        F.bool_and("is_valid").alias("is_valid"),
-        F.sum("line_bytes").alias("line_bytes"),
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts_quoted = F.col("starts_quoted")[0]
-    records_before = F.sum(_case("records", starts_quoted)).over(earlier)
-    had_mark = lost_byte_order_mark(F.col("size_bytes"), F.sum("line_bytes").over(whole_file))
-    return _with_starts_quoted(blocks, in_file).select(
-        "source_file",
-        "block",
-        starts_quoted.alias("block_starts_quoted"),
-        F.coalesce(records_before, F.lit(0)).alias("records_before"),
-        F.bool_and("is_valid").over(whole_file).alias("is_utf8"),
-        had_mark.alias("had_mark"),
-        F.last(_case("ends_quoted", starts_quoted)).over(whole_file).alias("unclosed"),
+        summaries.where(F.col("start") < F.col("end"))
+        .withColumn("others_are_utf8", F.bool_and("is_utf8").over(whole_file))
+        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        .withColumns({"first_record": F.col("start") + handed_back, "ends_quoted": ends_quoted})
+        .withColumn("never_closes", F.max_by("ends_quoted", "start").over(whole_file))
+        .where(F.col("first_record").isNotNull())
+        .select(
+            "source_file",
+            F.col("first_record").alias("start"),
+            F.coalesce(F.lead("first_record").over(in_order), last_end).alias("end"),
+            "others_are_utf8",
+        )
     )

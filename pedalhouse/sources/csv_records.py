@@ -1,89 +1,55 @@
-"""Cut CSV files into numbered records, in one scan for any mix of headers and encodings.
+"""Cut CSV files into records, in one plan for any mix of sizes, headers and encodings.
 
 Spark's CSV source needs one header and one encoding per scan, does not report a quote that is
-never closed, and cannot split a file whose cells hold line breaks. So the files are scanned as
-bytes and cut with built-in string functions: small ones whole, large ones block by block.
+never closed, and cannot split a file whose cells hold line breaks. So the files are read as blocks
+of bytes and cut with built-in string functions.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalhouse.functions.csv_text import (
-    BYTE_ORDER_MARK,
-    decode,
-    is_blank,
-    split_cells,
-    split_records,
-)
-from pedalhouse.sources.csv_blocks import lost_byte_order_mark, records_by_block, scan_lines
-from pedalhouse.sources.manifest import listing, of_format, scan_files
-from pedalhouse.storage import StoredFile
-
-# The size up to which one task takes a file as a single value.
-MAX_WHOLE_FILE_BYTES = 8 * 2**20
+from pedalhouse.functions.csv_text import decode, is_blank, split_cells, split_records
+from pedalhouse.sources.csv_blocks import BLOCK_BYTES, byte_ranges, record_blocks, starts_with_mark
+from pedalhouse.sources.manifest import ExportFiles
 
 
-def detect_encodings(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def detect_encodings(files: ExportFiles, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each CSV file's ``encoding``, ``has_bom`` and number of lines that are not valid UTF-8.
 
     One invalid byte anywhere makes the whole file Latin-1.
     """
-    files = of_format(files, "csv")
-    scanned = (
-        scan_lines(spark, files)
-        .groupBy("source_file")
-        .agg(
-            F.count_if(~F.is_valid_utf8("line")).alias("invalid_lines"),
-            F.sum(F.octet_length("line") + 1).alias("line_bytes"),
-        )
+    files = files.of_format("csv")
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    invalid = F.filter(
+        lines, lambda line: ~F.is_valid_utf8(F.encode(line, "ISO-8859-1").cast("string"))
     )
+    invalid_lines = F.sum(F.size(invalid))
     return (
-        listing(spark, files)
-        .join(scanned, "source_file", "left")
-        .fillna(0)
-        .select(
-            "source_file",
-            F.when(F.col("invalid_lines") == 0, "utf-8").otherwise("latin-1").alias("encoding"),
-            lost_byte_order_mark(F.col("size_bytes"), F.col("line_bytes")).alias("has_bom"),
-            "invalid_lines",
+        files.read_lines(byte_ranges(files, block_bytes), b"\n")
+        .groupBy("source_file")
+        .agg(
+            F.when(invalid_lines == 0, "utf-8").otherwise("latin-1").alias("encoding"),
+            F.bool_or(starts_with_mark()).alias("has_bom"),
+            invalid_lines.alias("invalid_lines"),
         )
     )
 
 
-def csv_records(
-    spark: SparkSession, files: Sequence[StoredFile], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``source_file``, ``row_no`` (0 for the header), ``cells`` and ``error`` of every record.
+def csv_records(files: ExportFiles, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``source_file``, ``block``, ``place`` in it from 0, ``cells`` and ``error`` of every record.
 
     Blank lines are no records. A file that ends inside quotes has a row with an ``error``.
+    ``block_bytes`` decides only which block a record falls in.
     """
-    records = _whole_file_records(spark, [file for file in files if file.size <= max_whole_bytes])
-    if large := [file for file in files if file.size > max_whole_bytes]:
-        records = records.unionByName(records_by_block(spark, large))
-    return records.select(
-        "source_file",
-        F.col("row_no").cast("long"),
-        split_cells(F.col("text")).alias("cells"),
-        F.when(F.col("unclosed"), "a quote is never closed").alias("error"),
-    )
-
-
-def _whole_file_records(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    content, text = F.col("content"), F.col("text")
-    has_mark = text.startswith(BYTE_ORDER_MARK.decode())
+    text = F.col("text")
     unclosed = F.octet_length(F.array_join("records", "\n")) < F.octet_length(text)
+    filled = F.filter("records", lambda record: ~is_blank(record))
     return (
-        scan_files(spark, spark.read.format("binaryFile"), files)
-        .withColumn("text", decode(content, F.is_valid_utf8(content.cast("string"))))
-        .withColumn("text", F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text))
+        record_blocks(files.of_format("csv"), block_bytes)
+        .withColumn("text", decode(F.col("content"), F.col("is_utf8")))
         .withColumn("records", split_records(text))
-        .withColumn("unclosed", unclosed)
-        .select(
-            "source_file",
-            "unclosed",
-            F.posexplode_outer(F.filter("records", lambda r: ~is_blank(r))).alias("row_no", "text"),
-        )
-        .where(F.col("row_no").isNotNull() | F.col("unclosed"))
+        .withColumn("error", F.when(unclosed, "a quote is never closed"))
+        .select("source_file", "block", "error", F.posexplode_outer(filled).alias("place", "text"))
+        .where(F.col("place").isNotNull() | F.col("error").isNotNull())
+        .select("source_file", "block", "place", split_cells(text).alias("cells"), "error")
     )

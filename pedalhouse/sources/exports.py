@@ -1,30 +1,25 @@
 """Read a set of CSV and Excel exports as one table, leaving out the files that cannot be read."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.file_names import file_format
-from pedalhouse.session import scans_balanced_by_bytes
 from pedalhouse.sources.csv_records import csv_records
-from pedalhouse.sources.headers import (
-    DEFAULT_RULES,
-    FINDINGS,
-    HeaderRules,
-    conform_records,
-    match_headers,
-)
-from pedalhouse.sources.manifest import listing, of_format
+from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules, conform_records, match_headers
+from pedalhouse.sources.manifest import ExportFiles
 from pedalhouse.sources.workbook_records import workbook_records
-from pedalhouse.storage import StoredFile, materialize, materialize_and_measure
+from pedalhouse.storage import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 REPORT_COLUMNS = ("source_file", "status", "n_rows", "error")
 
+# Logs and summaries name this many files; the report has them all.
+NAMED_FILES = 50
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -33,66 +28,83 @@ class Exports:
     Attributes:
         rows: ``source_file``, ``row_no`` and the text columns of every readable file's rows.
         n_rows: the number of those rows.
-        report: each file's ``status``, ``n_rows`` and ``error``.
-        skipped: the error of each file that could not be read.
+        report: each file's ``status``, ``n_rows``, ``error`` and ``dropped`` headers.
+        n_skipped: the number of files that could not be read.
+        first_skipped: the errors of the first ``NAMED_FILES`` of them, by name.
     """
 
     rows: DataFrame
     n_rows: int
     report: DataFrame
-    skipped: dict[str, str]
+    n_skipped: int
+    first_skipped: dict[str, str]
 
 
-def read_exports(
-    spark: SparkSession, files: Sequence[StoredFile], rules: HeaderRules = DEFAULT_RULES
-) -> Exports:
-    """Parse ``files`` once and judge each on its own; skipped files and header drift are logged.
+def read_exports(files: ExportFiles, rules: HeaderRules = DEFAULT_RULES) -> Exports:
+    """Parse ``files`` once and judge each on its own; skipped files and dropped headers are logged.
 
     The records are materialized, since a file's last record can still rule out its first.
     """
-    with scans_balanced_by_bytes(spark):
-        records = materialize(_records(spark, files), "records")
-    is_skipped = F.col("error").isNotNull()
-    verdicts, totals = materialize_and_measure(
-        match_headers(_judge_files(listing(spark, files), records), rules),
+    records = materialize(_records(files), "records")
+    is_skipped, is_first = F.col("error").isNotNull(), F.col("block") == 0
+    blocks, totals = materialize_and_measure(
+        match_headers(_judge_blocks(files, records), rules),
         "verdicts",
-        rows=F.zeroifnull(F.sum("n_rows")),
-        skipped=F.collect_list(F.when(is_skipped, F.struct("source_file", "error"))),
-        **{finding: F.array_distinct(F.flatten(F.collect_set(finding))) for finding in FINDINGS},
+        rows=F.zeroifnull(F.sum(F.when(is_first, F.col("n_rows")))),
+        skipped=F.count_if(is_first & is_skipped),
     )
-    skipped = dict(sorted(map(tuple, totals["skipped"])))
-    for name, error in skipped.items():
-        log.warning("Skipped %s: %s", name, error)
-    for finding in filter(totals.get, FINDINGS):
-        log.info("Columns %s in some files: %s", finding, sorted(totals[finding]))
-    rows = conform_records(records, verdicts.where(~is_skipped), rules)
-    return Exports(rows, totals["rows"], verdicts.select(*REPORT_COLUMNS), skipped)
+    report = blocks.where(is_first).select(*REPORT_COLUMNS, "dropped")
+    rows = conform_records(records, blocks.where(~is_skipped), rules)
+    return Exports(rows, totals["rows"], report, totals["skipped"], _log_findings(report))
 
 
-def inspect_exports(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def inspect_exports(files: ExportFiles) -> DataFrame:
     """Each file's ``status`` (loaded, empty or skipped), ``n_rows``, ``error`` and ``header``.
 
     This is one pass that keeps no rows. A skipped file has a null header.
     """
-    return _judge_files(listing(spark, files), _records(spark, files))
+    blocks = _judge_blocks(files, _records(files))
+    return blocks.where(F.col("block") == 0).select(*REPORT_COLUMNS, "header")
 
 
-def _records(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    texts, workbooks = of_format(files, "csv"), of_format(files, "xlsx")
-    if not texts:
-        return workbook_records(spark, workbooks)
-    records = csv_records(spark, texts)
-    return workbook_records(spark, workbooks).unionByName(records) if workbooks else records
+def _records(files: ExportFiles) -> DataFrame:
+    if "csv" not in files.work:
+        return workbook_records(files)
+    records = csv_records(files)
+    return workbook_records(files).unionByName(records) if "xlsx" in files.work else records
 
 
-def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
+def _judge_blocks(files: ExportFiles, records: DataFrame) -> DataFrame:
+    """The verdict on its file and the ``records_before`` each block. Every file has a block 0."""
     facts = records.select(
         "source_file",
-        "row_no",
+        "block",
+        "place",
         "error",
         F.array_size("cells").alias("width"),
-        F.when(F.col("row_no") == 0, F.col("cells")).alias("header"),
+        F.when(F.col("place") == 0, F.col("cells")).alias("first_cells"),
     )
+    every_file = files.listing.select("source_file", F.lit(0).alias("block"))
+    blocks = (
+        facts.unionByName(every_file, allowMissingColumns=True)
+        .groupBy("source_file", "block")
+        .agg(
+            F.count("place").alias("n_records"),
+            F.max("width").alias("width"),
+            F.max("error").alias("error"),
+            F.get(F.collect_list("first_cells"), 0).alias("first_cells"),
+        )
+    )
+
+    in_order = Window.partitionBy("source_file").orderBy("block")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    file_facts = {
+        "records_before": F.sum("n_records").over(in_order) - F.col("n_records"),
+        "n_rows": F.sum("n_records").over(whole_file) - 1,
+        "widest": F.max("width").over(whole_file),
+        "failure": F.max("error").over(whole_file),
+        "header": F.first("first_cells", ignorenulls=True).over(whole_file),
+    }
     extension, skipped = file_format("source_file"), F.col("error").isNotNull()
     too_wide = (extension == "csv") & (F.col("widest") > F.array_size("header"))
     error = (
@@ -101,22 +113,30 @@ def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.col("header").isNull(), "the file has no header")
         .when(too_wide, "a record has more fields than the header")
     )
-    status = F.when(skipped, "skipped").when(F.col("last_row") == 0, "empty").otherwise("loaded")
+    status = F.when(skipped, "skipped").when(F.col("n_rows") == 0, "empty").otherwise("loaded")
     return (
-        facts.unionByName(files, allowMissingColumns=True)
-        .groupBy("source_file")
-        .agg(
-            F.max("row_no").alias("last_row"),
-            F.max("width").alias("widest"),
-            F.max("error").alias("failure"),
-            F.get(F.collect_list("header"), 0).alias("header"),
-        )
+        blocks.withColumns(file_facts)
         .withColumn("error", error)
         .select(
             "source_file",
+            "block",
+            "records_before",
             status.alias("status"),
-            F.when(skipped, 0).otherwise(F.col("last_row")).alias("n_rows"),
+            F.when(skipped, 0).otherwise(F.col("n_rows")).alias("n_rows"),
             "error",
             F.when(~skipped, F.col("header")).alias("header"),
         )
     )
+
+
+def _log_findings(report: DataFrame) -> dict[str, str]:
+    """Log the first files that were skipped or lost headers, and return the errors among them."""
+    error = F.col("error")
+    notable = report.where(error.isNotNull() | (F.array_size("dropped") > 0))
+    files = notable.orderBy(error.isNull(), "source_file").take(NAMED_FILES)
+    for file in files:
+        if file.error:
+            log.warning("Skipped %s: %s", file.source_file, file.error)
+        else:
+            log.info("Dropped the headers %s of %s", file.dropped, file.source_file)
+    return {file.source_file: file.error for file in files if file.error}

@@ -17,8 +17,6 @@ SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 # numeric label into text and a quoted coordinate into a number.
 STATION_LIST_SCHEMA = "array<struct<label: variant, coordinates: array<variant>>>"
 
-_END_MARK = "end of the saved response"
-
 
 def fetch_snapshot(spark: SparkSession, url: str, timeout_sec: float = 60) -> DataFrame:
     """Request the feed once and return the response, whatever its status, as a snapshot."""
@@ -48,11 +46,17 @@ def parse_snapshots(feed: DataFrame) -> DataFrame:
 
     The other statuses are ``bad_status``, ``bad_json``, ``no_stations`` and ``bad_station``: one
     element without a text label or two coordinates spoils its whole snapshot.
+
+    JSON may repeat a key, and the last value counts. Spark's parser has no option for that but a
+    session setting, which it reads only when the plan runs; so this turns it on and leaves it on.
     """
-    # The parser stops at the end of the first value and ignores what follows. Put in a list
-    # before a mark, the body is one complete document only if the mark comes out second.
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
-    is_json = F.try_variant_get("document", "$[1]", "string").eqNullSafe(_END_MARK)
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    # The parser stops at the end of the first value and ignores what follows. Put in a list before
+    # its own hash, which it cannot contain, a body is one document only if the hash comes second.
+    end_mark = F.sha2("body", 256)
+    wrapped = F.concat(F.lit("["), "body", F.lit(',"'), end_mark, F.lit('"]'))
+    is_json = F.coalesce(F.try_variant_get("document", "$[1]", "string") == end_mark, F.lit(False))
     listed = F.try_variant_get("document", "$[0].data.stations", STATION_LIST_SCHEMA)
     content = F.struct(is_json.alias("is_json"), F.transform(listed, _station).alias("stations"))
 

@@ -1,83 +1,44 @@
 """Write whole files from the executors, which Spark has no sink for."""
 
+import logging
 import sys
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pedalhouse.storage import StoredFile, qualify
+from pedalhouse.storage import qualify
+from pedalhouse.task_files import whole_file
+
+log = logging.getLogger(__name__)
 
 # Send this module's task code along with the job, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each ``(file_name, content)`` row of an archive table as a file in ``folder``.
+    """Write each ``(file_name, content)`` row of an archive table as a whole file in ``folder``.
 
-    A file gets its name only when it is whole, so neither a retried task nor a stream that
-    watches the folder meets half of one. Names that would lead out of the folder are left out.
+    A name that would lead out of the folder is left out, with a warning.
     """
-    write = partial(_write_files, qualify(archive.sparkSession, folder))
-    files = archive.where(~F.col("file_name").rlike(r"/|^\.{0,2}\z")).select("file_name", "content")
-    _run(files.mapInArrow(write, "written long"))
-
-
-def copy_with_escaped_names(
-    spark: SparkSession, files: Sequence[StoredFile], folder: str
-) -> list[StoredFile]:
-    """Copy ``files`` into ``folder`` under percent-encoded names, and list the copies."""
-    copies = [
-        StoredFile(folder, quote(file.name, safe="").replace("_", "%5F", 1), file.size)
-        for file in files
-    ]
-    orders = spark.createDataFrame(
-        [(file.folder, file.name, copy.name) for file, copy in zip(files, copies, strict=True)],
-        "folder string, name string, new_name string",
+    name = F.col("file_name")
+    is_refused, refusals = name.rlike(r"/|^\.{0,2}\z"), Observation()
+    files = archive.observe(
+        refusals, F.count_if(is_refused).alias("count"), F.min(F.when(is_refused, name)).alias("first")
     )
-    _run(orders.mapInArrow(partial(_copy_files, folder), "written long"))
-    return copies
-
-
-def _run(job: DataFrame) -> None:
-    job.write.format("noop").mode("append").save()
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder given as a qualified Hadoop path."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    write = partial(_write_files, qualify(archive.sparkSession, folder))
+    written = files.where(~is_refused).select(name, "content").mapInArrow(write, "written long")
+    written.write.format("noop").mode("append").save()
+    if refusals.get.get("count"):
+        log.warning("Left out %(count)d files with unsafe names, such as %(first)r", refusals.get)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
-    file_system.create_dir(path)
     for batch in batches:
         for name, content in zip(*batch.columns, strict=True):
-            unfinished = f"{path}/.{uuid.uuid4().hex}.part"
-            with file_system.open_output_stream(unfinished) as stream:
+            with whole_file(folder, name.as_py()) as stream:
                 stream.write(content.as_buffer())
-            file_system.move(unfinished, f"{path}/{name.as_py()}")
-        yield pa.record_batch({"written": [batch.num_rows]})
-
-
-def _copy_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    target_system, target = _open_folder(folder)
-    for batch in batches:
-        for order in batch.to_pylist():
-            source_system, source = _open_folder(order["folder"])
-            fs.copy_files(
-                f"{source}/{order['name']}",
-                f"{target}/{order['new_name']}",
-                source_filesystem=source_system,
-                destination_filesystem=target_system,
-            )
         yield pa.record_batch({"written": [batch.num_rows]})

@@ -4,12 +4,13 @@ Headers are treated as data, an array per file, so one plan serves any number of
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalhouse.functions.cells import missing_to_null, trim_white_space
+from pedalhouse.functions.cells import WHITE_SPACE, missing_to_null, trim_white_space
 from pedalhouse.schemas import CORE_COLUMNS
 
 # The headers that exports have used for each column besides its own name, in lower case.
@@ -41,6 +42,26 @@ class HeaderRules:
     spellings: Mapping[str, Sequence[str]] = field(default_factory=HEADER_SPELLINGS.copy)
     defaults: Mapping[str, str] = field(default_factory=ABSENT_COLUMN_DEFAULTS.copy)
 
+    def with_headers(self, column_of_header: Mapping[str, str]) -> Self:
+        """These rules with more headers; one that they know already gets its new meaning."""
+        if unknown := set(column_of_header.values()) - set(self.columns):
+            raise ValueError(f"Unknown columns {sorted(unknown)}; choose from {self.columns}")
+        added = {header.strip(WHITE_SPACE).lower(): name for header, name in column_of_header.items()}
+        meanings = self.column_of_header() | added
+        spellings = {
+            column: [header for header, meant in meanings.items() if meant == column]
+            for column in self.columns
+        }
+        return replace(self, spellings=spellings)
+
+    def column_of_header(self) -> dict[str, str]:
+        """The column that each accepted header, in lower case, stands for."""
+        return {column.lower(): column for column in self.columns} | {
+            spelling.lower(): column
+            for column in self.columns
+            for spelling in self.spellings.get(column, ())
+        }
+
 
 DEFAULT_RULES = HeaderRules()
 
@@ -52,11 +73,7 @@ def match_headers(files: DataFrame, rules: HeaderRules) -> DataFrame:
     headers that are ``dropped``, and the columns that are ``defaulted`` for want of a header or
     ``merged`` from several. All but ``places`` are null for a null header.
     """
-    column_of = {
-        spelling.lower(): column
-        for column in rules.columns
-        for spelling in (column, *rules.spellings.get(column, ()))
-    }
+    column_of = rules.column_of_header()
     lookup = F.map_from_arrays(F.lit(list(column_of)), F.lit(list(column_of.values())))
     columns = F.lit(list(rules.columns))
 
@@ -80,11 +97,11 @@ def match_headers(files: DataFrame, rules: HeaderRules) -> DataFrame:
     )
 
 
-def conform_records(records: DataFrame, files: DataFrame, rules: HeaderRules) -> DataFrame:
-    """Turn the ``cells`` of data records into named text columns, by their file's ``places``.
+def conform_records(records: DataFrame, blocks: DataFrame, rules: HeaderRules) -> DataFrame:
+    """Number the data records and turn their ``cells`` into text columns, by their ``places``.
 
     Missing tokens become null. If several headers stand for one column, the leftmost cell with a
-    value wins. The records of other files are left out.
+    value wins. The records of other blocks are left out. Joining by block spreads a large file.
     """
     defaults = F.lit([rules.defaults.get(column) for column in rules.columns]).cast("array<string>")
 
@@ -95,9 +112,11 @@ def conform_records(records: DataFrame, files: DataFrame, rules: HeaderRules) ->
         return F.aggregate(places, F.when(F.size(places) == 0, defaults[column]), leftmost)
 
     named = [F.get("values", index).alias(column) for index, column in enumerate(rules.columns)]
+    key = ["source_file", "block"]
     return (
-        records.where(F.col("row_no") > 0)
-        .join(files.select("source_file", "places"), "source_file")
+        records.join(blocks.select(*key, "records_before", "places"), key)
+        .withColumn("row_no", F.col("records_before") + F.col("place"))
+        .where(F.col("row_no") > 0)
         .withColumn("values", F.transform("places", value))
         .select("source_file", "row_no", *named)
     )

@@ -1,56 +1,99 @@
-"""Find the exports in a folder and open them for scanning."""
+"""Find the exports in a folder and read byte ranges of them.
+
+Spark's own file sources pass over empty files and names that start with ``_``, and cannot open
+names with a colon. So a task lists the folder, the listing stays a DataFrame, and tasks read the
+files that it names.
+"""
 
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalhouse.errors import NoExportsError
-from pedalhouse.functions.file_names import (
-    EXPORT_FORMATS,
-    file_format,
-    file_period,
-    load_order,
-    percent_decode,
-)
+from pedalhouse.functions.file_names import EXPORT_FORMATS, file_format, file_period, load_order
 from pedalhouse.operators.sequences import with_position
-from pedalhouse.session import setting
-from pedalhouse.sources.file_copies import copy_with_escaped_names
-from pedalhouse.storage import StoredFile, list_files, scratch_folder
+from pedalhouse.storage import materialize_and_measure, qualify
+from pedalhouse.task_files import locate, open_file
+
+# Send this module's task code along with the job, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BYTES_PER_TASK = 2**26
+BYTES_PER_BATCH = 2**23
+
+# Opening a file takes about as long as parsing this many bytes.
+OPEN_COST_BYTES = 2**15
+
+_LOOKAHEAD_BYTES = 2**12
+
+
+@dataclass(frozen=True)
+class ExportFiles:
+    """A ``listing`` of ``source_file`` and ``size_bytes`` in a qualified ``folder``.
+
+    ``work`` has the formats that occur, each with the bytes that reading its files amounts to.
+    """
+
+    folder: str
+    listing: DataFrame
+    work: dict[str, int]
 
-# Spark's scans take names like these for its own bookkeeping, or cannot parse them as paths.
-_UNSCANNABLE_NAME = re.compile(r"^_|:")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+    @classmethod
+    def among(cls, folder: str, listing: DataFrame) -> Self:
+        """The listed files that are not hidden and have an export's extension, in lower case."""
+        exports = listing.where(_has_format(*EXPORT_FORMATS) & ~F.col("source_file").startswith("."))
+        cost = F.col("size_bytes") + OPEN_COST_BYTES
+        totals = {kind: F.sum(F.when(_has_format(kind), cost)) for kind in EXPORT_FORMATS}
+        exports, work = materialize_and_measure(exports, "listing", **totals)
+        return cls(folder, exports, {kind: total for kind, total in work.items() if total})
 
+    def of_format(self, *formats: str) -> Self:
+        work = {kind: total for kind, total in self.work.items() if kind in formats}
+        return replace(self, listing=self.listing.where(_has_format(*formats)), work=work)
 
-def of_format(files: Sequence[StoredFile], *formats: str) -> list[StoredFile]:
-    """The files that are not hidden and have one of the extensions, in lower case."""
-    endings = tuple(f".{extension}" for extension in formats)
-    return [file for file in files if file.name.endswith(endings) and file.name[0] != "."]
+    def dealt(self, parts: DataFrame) -> DataFrame:
+        """Rows that stand for these files or parts of them, over enough tasks to read them all."""
+        cores = parts.sparkSession.sparkContext.defaultParallelism
+        return parts.repartition(max(cores, sum(self.work.values()) // BYTES_PER_TASK))
 
+    def read_lines(self, ranges: DataFrame, line_end: bytes) -> DataFrame:
+        """Add the ``content`` of each ``source_file`` from byte ``start`` to before byte ``end``.
 
-def list_exports(spark: SparkSession, folder: str) -> list[StoredFile]:
+        A bound inside a line first moves on to the next line, so ranges that tile a file still do.
+        """
+        read = partial(_read_ranges, self.folder, re.compile(line_end))
+        schema = StructType([*ranges.schema.toNullable()]).add("content", "binary")
+        return self.dealt(ranges).mapInArrow(read, schema)
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file`` and ``size_bytes`` of every file directly in a qualified ``folder``."""
+    once = spark.range(1, numPartitions=1)
+    return once.mapInArrow(partial(_list, folder), "source_file string, size_bytes long")
+
+
+def list_exports(spark: SparkSession, folder: str) -> ExportFiles:
     """The exports directly in ``folder``; raises ``NoExportsError`` if there are none."""
-    exports = of_format(list_files(spark, folder), *EXPORT_FORMATS)
-    if not exports:
+    qualified = qualify(spark, folder)
+    exports = ExportFiles.among(qualified, list_folder(spark, qualified))
+    if not exports.work:
         raise NoExportsError(f"No {', '.join(EXPORT_FORMATS)} file in {folder}")
     return exports
 
 
-def listing(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """``source_file`` and ``size_bytes`` of each file."""
-    columns = {
-        "source_file": pa.array([file.name for file in files], pa.string()),
-        "size_bytes": pa.array([file.size for file in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def export_manifest(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def export_manifest(files: ExportFiles) -> DataFrame:
     """Each export with its format, period, size and ``load_order``, counted from 1."""
-    described = listing(spark, files).select(
+    described = files.listing.select(
         "source_file",
         file_format("source_file").alias("file_format"),
         file_period("source_file").alias("period"),
@@ -59,31 +102,40 @@ def export_manifest(spark: SparkSession, files: Sequence[StoredFile]) -> DataFra
     return with_position(described, F.col("period"), load_order("source_file"), "load_order")
 
 
-def scan_files(
-    spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFile]
-) -> DataFrame:
-    """Scan ``files``, adding ``source_file``, ``size_bytes`` and the offset of the row's ``block``.
-
-    The few files whose names Spark cannot scan are read from copies under escaped names.
-    """
-    rows = _scan(spark, reader, [file for file in files if not _UNSCANNABLE_NAME.search(file.name)])
-    unscannable = [file for file in files if _UNSCANNABLE_NAME.search(file.name)]
-    if not unscannable:
-        return rows
-    copies = copy_with_escaped_names(spark, unscannable, scratch_folder(spark, "renamed"))
-    original_name = percent_decode(F.col("source_file"))
-    return rows.unionByName(_scan(spark, reader, copies).withColumn("source_file", original_name))
-
-
-def _scan(spark: SparkSession, reader: DataFrameReader, files: Sequence[StoredFile]) -> DataFrame:
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files]
-    # By default Spark would start a task per path just to look the files up.
-    lookup_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with setting(spark, lookup_tasks, spark.sparkContext.defaultParallelism):
-        rows = reader.load(paths)
-    return rows.select(
-        percent_decode(F.col("_metadata.file_name")).alias("source_file"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "*",
-    )
+def _has_format(*formats: str) -> Column:
+    return file_format("source_file").isin(*formats)
+
+
+def _list(folder: str, triggers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, path = locate(folder)
+    for _ in triggers:
+        entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        if files := [(entry.base_name, entry.size) for entry in entries if entry.is_file]:
+            yield pa.record_batch(list(zip(*files, strict=True)), ["source_file", "size_bytes"])
+
+
+def _read_ranges(
+    folder: str, line_end: re.Pattern, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        schema = batch.schema.append(pa.field("content", pa.binary()))
+        done, size = [], 0
+        for wanted in batch.to_pylist():
+            with open_file(f"{folder}/{wanted['source_file']}") as file:
+                start, end = (_line_start(file, wanted[key], line_end) for key in ("start", "end"))
+                content = file.read_at(end - start, start)
+            done.append(wanted | {"start": start, "end": end, "content": content})
+            size += len(content)
+            if size >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(done, schema)
+                done, size = [], 0
+        yield pa.RecordBatch.from_pylist(done, schema)
+
+
+def _line_start(file: pa.NativeFile, position: int, line_end: re.Pattern) -> int:
+    """The first position from this one on at which a line starts or the file ends."""
+    while 0 < position < file.size():
+        if found := line_end.search(file.read_at(_LOOKAHEAD_BYTES, position - 1)):
+            return position + found.start()
+        position += _LOOKAHEAD_BYTES
+    return min(position, file.size())

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalhouse.functions.file_names import EXPORT_FORMATS
 from pedalhouse.ingest.conform import type_rows
 from pedalhouse.sources import manifest
 from pedalhouse.sources.csv_records import detect_encodings
@@ -10,37 +9,36 @@ from pedalhouse.sources.datasets import read_dataset, unpack_exports
 from pedalhouse.sources.exports import inspect_exports, read_exports
 from pedalhouse.sources.feed import parse_snapshots
 from pedalhouse.sources.headers import DEFAULT_RULES, header_drift, match_headers
-from pedalhouse.storage import StoredFile
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export with its format, period, size and place in the load order."""
-    return manifest.export_manifest(spark, _exports(spark, data_dir, *EXPORT_FORMATS))
+    return manifest.export_manifest(_exports(spark, data_dir))
 
 
 def detect_export_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV export is UTF-8 or Latin-1, judged on its whole content."""
-    return detect_encodings(spark, _exports(spark, data_dir, "csv"))
+    return detect_encodings(_exports(spark, data_dir))
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable CSV exports in one set of text columns."""
-    return read_exports(spark, _exports(spark, data_dir, "csv")).rows
+    return read_exports(_exports(spark, data_dir).of_format("csv")).rows
 
 
 def read_workbook_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable Excel exports, conformed and typed."""
-    return type_rows(read_exports(spark, _exports(spark, data_dir, "xlsx")).rows)
+    return type_rows(read_exports(_exports(spark, data_dir).of_format("xlsx")).rows)
 
 
 def export_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export loads, is empty or is skipped, and why."""
-    return inspect_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS)).drop("header")
+    return inspect_exports(_exports(spark, data_dir)).drop("header")
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that each export loses, and the columns that it lacks or gives twice."""
-    files = inspect_exports(spark, _exports(spark, data_dir, *EXPORT_FORMATS))
+    files = inspect_exports(_exports(spark, data_dir))
     return header_drift(match_headers(files, DEFAULT_RULES))
 
 
@@ -49,6 +47,5 @@ def validate_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_snapshots(read_dataset(spark, data_dir, "station_feed")).drop("stations")
 
 
-def _exports(spark: SparkSession, data_dir: str, *formats: str) -> list[StoredFile]:
-    files = manifest.list_exports(spark, unpack_exports(spark, data_dir))
-    return manifest.of_format(files, *formats)
+def _exports(spark: SparkSession, data_dir: str) -> manifest.ExportFiles:
+    return manifest.list_exports(spark, unpack_exports(spark, data_dir))

@@ -11,18 +11,18 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import cache
+from functools import cache, partial
 from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pedalhouse.sources.manifest import scan_files
-from pedalhouse.storage import StoredFile
+from pedalhouse.sources.manifest import ExportFiles
+from pedalhouse.task_files import open_file
 
 # Send this module's task code along with the job, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +38,8 @@ _RECORDS_PER_BATCH = 10_000
 _RECORD = pa.schema(
     {
         "source_file": pa.string(),
-        "row_no": pa.int64(),
+        "block": pa.int64(),
+        "place": pa.int32(),
         "cells": pa.list_(pa.string()),
         "error": pa.string(),
     }
@@ -47,37 +48,36 @@ _RECORD = pa.schema(
 Cells = list[str | None]
 
 
-def workbook_records(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """``source_file``, ``row_no`` (0 for the header), ``cells`` and ``error`` of each first sheet.
+def workbook_records(files: ExportFiles) -> DataFrame:
+    """The rows of each workbook's first sheet, in the form of ``csv_records`` and as one block.
 
     A broken workbook gives a row with an ``error``, perhaps after some records.
     """
-    workbooks = scan_files(spark, spark.read.format("binaryFile"), files)
-    return workbooks.select("source_file", "content").mapInArrow(
-        _unpack_workbooks, "source_file string, row_no long, cells array<string>, error string"
+    files = files.of_format("xlsx")
+    return files.dealt(files.listing.select("source_file")).mapInArrow(
+        partial(_unpack_workbooks, files.folder),
+        "source_file string, block long, place int, cells array<string>, error string",
     )
 
 
-def _unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (
-        record
-        for batch in batches
-        for name, content in zip(*batch.columns, strict=True)
-        for record in _records(name.as_py(), content.as_py())
-    )
+def _unpack_workbooks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = (name for batch in batches for name in batch["source_file"].to_pylist())
+    records = (record for name in names for record in _records(folder, name))
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_RECORD)
 
 
-def _records(name: str, content: bytes) -> Iterator[tuple]:
+def _records(folder: str, name: str) -> Iterator[tuple]:
+    with open_file(f"{folder}/{name}") as file:
+        content = file.read()
     try:
         for row_no, cells in FirstSheet(content).rows():
-            yield name, row_no, cells, None
-    except (MemoryError, OSError):
+            yield name, 0, row_no, cells, None
+    except MemoryError:
         raise
     except Exception as error:
-        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors.
-        yield name, None, None, f"broken workbook: {error!r}"
+        # The bytes are in memory, so each of a dozen zip, XML, lookup and OS errors means damage.
+        yield name, 0, None, None, f"broken workbook: {error!r}"
 
 
 class FirstSheet:

@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -21,18 +20,6 @@ _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 _folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-class StoredFile(NamedTuple):
-    """One entry of a folder listing."""
-
-    folder: str
-    name: str
-    size: int
-
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.name}"
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that Spark itself would use for ``path``, and the path in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,20 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[StoredFile]:
-    """The matching files directly in ``folder``, including those that Spark's scans pass over."""
-    if not exists(spark, folder):
-        return []
-    folder = qualify(spark, folder)
-    file_system, location = _resolve(spark, folder)
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return [
-        StoredFile(folder, status.getPath().getName(), status.getLen())
-        for status in file_system.listStatus(location, matching)
-        if status.isFile()
-    ]
-
-
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else one in a warehouse that its executors all reach."""
     context = spark.sparkContext

@@ -6,14 +6,14 @@ departure months that it touches. Incomplete first copies, which are not loaded
 later copies, are kept in ``<table>_incomplete``.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from pedalhouse.functions.file_names import EXPORT_FORMATS, load_order
+from pedalhouse.functions.file_names import load_order
 from pedalhouse.functions.times import month_key
 from pedalhouse.ingest.conform import first_copies, is_complete, type_rows
 from pedalhouse.operators.copies import first_per_key
@@ -22,8 +22,8 @@ from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY, TRIPS
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sources.exports import read_exports
 from pedalhouse.sources.headers import DEFAULT_RULES, HeaderRules
-from pedalhouse.sources.manifest import of_format
-from pedalhouse.storage import StoredFile, list_files, materialize, materialize_and_measure, qualify
+from pedalhouse.sources.manifest import ExportFiles, list_folder
+from pedalhouse.storage import materialize, materialize_and_measure, qualify
 from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -98,25 +98,32 @@ def export_ingest(
     folder: str,
     table: str,
     rules: HeaderRules = DEFAULT_RULES,
+    time_layouts: Sequence[str] = (),
     max_files_per_batch: int = 100_000,
 ) -> DataStreamWriter:
     """Watch ``folder`` and keep ``table`` equal to one load of all exports that have landed.
 
     A late file of an earlier period displaces trips that later files brought. Each file is read
-    once, and its verdict goes to ``<table>_files``. A file of zero bytes gets no verdict, and one
-    whose name starts with ``_`` waits until another file sets off a batch.
+    once, so it must be whole when it gets its name, and its verdict goes to ``<table>_files``.
+
+    Spark's file stream never announces an empty file or one whose name starts with ``_``. A tick
+    therefore makes a batch of every trigger, which also takes those of them that lack a verdict.
     """
     folder = qualify(spark, folder)
     seen = _FirstCopies(spark, table, TRIPS)
     verdicts = Table(spark, f"{table}_files", ("batch_id",))
 
     def load(landed: MicroBatch) -> None:
-        listed = [StoredFile(*path.rsplit("/", 1), size) for path, size in landed.rows.collect()]
-        files = [file for file in listed if file.folder == folder]
-        files += _overlooked_files(folder, verdicts, landed.number)
-        exports = read_exports(spark, of_format(files, *EXPORT_FORMATS), rules)
-        seen.merge_by_file_order(first_copies(type_rows(exports.rows)).select(*TRIP_COLUMNS))
-        verdicts.replace_partitions(landed.stamp(exports.report))
+        name = F.substring_index("path", "/", -1)
+        is_in_folder = F.col("path") == F.concat(F.lit(f"{folder}/"), name)
+        announced = landed.rows.where(is_in_folder).select(name, "length")
+        overlooked = _overlooked_files(folder, verdicts, landed.number)
+        files = ExportFiles.among(folder, overlooked.union(announced))
+        if files.work:
+            exports = read_exports(files, rules)
+            trips = first_copies(type_rows(exports.rows, time_layouts))
+            seen.merge_by_file_order(trips.select(*TRIP_COLUMNS))
+            verdicts.replace_partitions(landed.stamp(exports.report))
 
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -124,15 +131,15 @@ def export_ingest(
         # Copied files may keep an old modification time, which by default would hide them.
         .options(maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch)
         .load(folder)
+        .select("path", "length")
     )
-    return for_each_batch(arrivals.select("path", "length"), load)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(arrivals.unionByName(ticks, allowMissingColumns=True), load)
 
 
-def _overlooked_files(folder: str, verdicts: Table, batch: int) -> list[StoredFile]:
-    """The unread files that Spark's stream takes for its own bookkeeping by their leading ``_``."""
-    files = list_files(verdicts.spark, folder, "_*")
-    if not files or not verdicts.exists():
+def _overlooked_files(folder: str, verdicts: Table, batch: int) -> DataFrame:
+    is_overlooked = F.col("source_file").startswith("_") | (F.col("size_bytes") == 0)
+    files = list_folder(verdicts.spark, folder).where(is_overlooked)
+    if not verdicts.exists():
         return files
-    earlier = verdicts.read().where(F.col("batch_id") < batch).select("source_file")
-    done = {name for (name,) in earlier.where(F.col("source_file").startswith("_")).collect()}
-    return [file for file in files if file.name not in done]
+    return files.join(verdicts.read().where(F.col("batch_id") < batch), "source_file", "left_anti")

@@ -61,10 +61,24 @@ def test_missing_tokens_are_null(spark, coerce):
     assert set(evaluate(spark, coerce, cells.MISSING_TOKENS)) == {None}
 
 
-def test_other_time_layouts_can_be_given(spark):
-    day_first = {r"(\d\d)\.(\d\d)\.(\d{4}) (\d\d:\d\d)": "$3-$2-$1 $4"}
-    read = evaluate(spark, lambda c: cells.coerce_timestamp(c, day_first), ["07.01.2024 10:00"])
-    assert read == [datetime(2024, 1, 7, 10)]
+def test_added_time_layouts_apply_only_where_no_built_in_one_gives_a_time(spark):
+    layouts = ["dd.MM.yyyy HH:mm", "d/M/yyyy H:mm", "yyMMdd"]
+    times = {
+        "07.01.2024 10:00": datetime(2024, 1, 7, 10),
+        " 31/12/2023 8:00\t": datetime(2023, 12, 31, 8),
+        "1/2/2024 8:00": datetime(2024, 1, 2, 8),
+        "240310": datetime(2024, 3, 10),
+        "07x01x2024 10:00": None,
+        "31/2/2024 8:00": None,
+    }
+    read = evaluate(spark, lambda cell: cells.coerce_timestamp(cell, layouts), times)
+    assert read == list(times.values())
+
+
+@pytest.mark.parametrize("layout", ["H:mm", "d MMM yyyy", "d/M/yyyy h a", "d/d/M/yyyy"])
+def test_unusable_time_layouts_are_refused(layout):
+    with pytest.raises(ValueError, match="time layout"):
+        cells.layout_rewrite(layout)
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,6 @@ def test_calendar_columns_ignore_the_session_zone(spark, function, expected):
         ),
         (file_names.file_period, {"a_b_2018-01.csv": "2018-01", "a.b_2017.xlsx": "2017", "c": "c"}),
         (file_names.file_format, {"a.b.csv": "csv", "a.CSV": "CSV", "csv": ""}),
-        (file_names.percent_decode, {"a%20b+c%25": "a b+c%"}),
         (stations.is_named, {None: False, "": False, "nan": False, "NaN": True, " ": True}),
         (
             stations.strip_station_code,

@@ -67,6 +67,16 @@ def test_a_failed_replacement_keeps_the_table(spark, table):
     assert table.read().count() == 30
 
 
+def test_a_swap_that_was_stopped_halfway_is_finished_by_the_next_use(spark, table, monkeypatch):
+    table.append(numbers(spark, 30))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Table, "_finish_swap", lambda table: False)
+        table.replace(numbers(spark, 15))
+    assert not spark.catalog.tableExists(table.name)
+    table.append(numbers(spark, 15, 20))
+    assert rows_of(table.read(), "id") == [(number,) for number in range(20)]
+
+
 def test_a_table_that_an_overwrite_would_clear_is_refused(spark, table):
     numbers(spark, 30).write.partitionBy("part").saveAsTable(table.name)
     with pytest.raises(TableLayoutError):

@@ -2,22 +2,23 @@
 
 import random
 from collections import defaultdict
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
-from pedalhouse.session import setting
-from pedalhouse.sources.csv_blocks import scan_lines
-from pedalhouse.sources.csv_records import csv_records
+from pedalhouse.sources.csv_blocks import BLOCK_BYTES
+from pedalhouse.sources.csv_records import csv_records, detect_encodings
 from pedalhouse.sources.exports import read_exports
 from pedalhouse.sources.headers import HeaderRules
 from pedalhouse.sources.manifest import list_exports
 from tests.support.builders import write_files
 from tests.support.comparing import rows_of
-from tests.support.plain_exports import csv_table
+from tests.support.plain_exports import csv_table, is_utf8
 
 WIDE_HEADER = b"first" + b"," * 60 + b"\n"
 PIECES = [b'"', b'"', b'""', b',"', b'",', b",", b"\n", b"\n", b"\r\n", b"a", b" ", b"\\"]
-PIECES += ["é".encode(), "\u2028".encode(), b"long cell " * 4]
+PIECES += ["é".encode(), "\u2028".encode(), b"long cell " * 4, b"\r"]
 
 
 def random_files() -> dict[str, bytes]:
@@ -30,18 +31,17 @@ def random_files() -> dict[str, bytes]:
     return files
 
 
-@pytest.mark.parametrize("max_whole_bytes", [0, 10**6], ids=["in blocks", "whole"])
-def test_any_mix_of_quotes_and_line_breaks_reads_as_in_python(spark, tmp_path, max_whole_bytes):
+@pytest.mark.parametrize("block_bytes", [1, 7, 96, 10**6])
+def test_any_mix_of_quotes_and_line_breaks_reads_as_in_python(spark, tmp_path, block_bytes):
     contents = random_files()
     files = list_exports(spark, write_files(tmp_path, contents))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", max_whole_bytes or 96):
-        records = rows_of(csv_records(spark, files, max_whole_bytes))
+    records = rows_of(csv_records(files, block_bytes))
 
     broken = {name for name, *_, error in records if error}
-    tables = defaultdict(list)
-    for name, row_no, cells, _ in records:
+    tables, places = defaultdict(list), defaultdict(count)
+    for name, block, place, cells, _ in records:
         if name not in broken:
-            assert row_no == len(tables[name])
+            assert place == next(places[name, block])
             tables[name].append(cells)
     assert len(broken) > 5 and len(tables) > 25
     assert {name: tables.get(name) for name in contents} == {
@@ -49,16 +49,40 @@ def test_any_mix_of_quotes_and_line_breaks_reads_as_in_python(spark, tmp_path, m
     }
 
 
-def test_a_large_file_is_scanned_by_many_tasks(spark, tmp_path):
+def test_encodings_do_not_depend_on_the_blocks(spark, tmp_path):
+    contents = random_files() | {"empty.csv": b""}
+    found = detect_encodings(list_exports(spark, write_files(tmp_path, contents)), block_bytes=2)
+    assert rows_of(found, "source_file", "has_bom", "invalid_lines") == sorted(
+        (name, text.startswith(b"\xef\xbb\xbf"), sum(not is_utf8(line) for line in text.split(b"\n")))
+        for name, text in contents.items()
+    )
+
+
+def test_a_large_file_is_parsed_by_many_tasks(spark, tmp_path):
     files = list_exports(spark, write_files(tmp_path, {"a.csv": '1,"two\nlines"\n' * 1000}))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 1400):
-        assert scan_lines(spark, files).rdd.getNumPartitions() == 10
+    parsed = csv_records(files, 1400).select("block", F.spark_partition_id()).distinct()
+    blocks, tasks = map(set, zip(*rows_of(parsed), strict=True))
+    assert (len(blocks), len(tasks)) == (10, min(10, spark.sparkContext.defaultParallelism))
+
+
+def test_a_mark_a_blank_line_and_a_late_latin_1_byte_read_alike_at_any_size(spark, tmp_path):
+    row = b'%d,"Caf\xc3\xa9\r\n",' + b"x" * 1000 + b"\r"
+    sizes = {"large.csv": 2 * BLOCK_BYTES // len(row), "small.csv": 10}
+    header = b"\xef\xbb\xbf\nBike,Return station,Notes\r"
+    contents = {
+        name: header + b"".join(row % n for n in range(1, size + 1))[:-1] + b"\xe9"
+        for name, size in sizes.items()
+    }
+    rows = read_exports(list_exports(spark, write_files(tmp_path, contents))).rows
+    assert rows_of(rows, "source_file", "row_no", "bike", "return_station") == [
+        (name, n, str(n), "Caf\xc3\xa9\r\n") for name in sizes for n in range(1, sizes[name] + 1)
+    ]
 
 
 def test_columns_spellings_and_defaults_are_parameters(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Vélo, NO ,Other\nNA,7,x\n8,9\n,\n"})
     rules = HeaderRules(["bike", "city"], {"bike": ["Vélo", "no"]}, {"city": "Lyon"})
-    exports = read_exports(spark, list_exports(spark, folder), rules)
+    exports = read_exports(list_exports(spark, folder), rules)
     assert exports.rows.columns == ["source_file", "row_no", "bike", "city"]
     assert rows_of(exports.rows.drop("source_file")) == [
         (1, "7", "Lyon"),

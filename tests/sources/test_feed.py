@@ -22,6 +22,9 @@ def stations_in(snapshots) -> list[tuple]:
 def test_the_first_fault_that_applies_is_reported(spark):
     verdicts = {
         f"\n{GOOD}\n": ("ok", 1, 0),
+        '{"x": 1, "x": 2, ' + GOOD[1:]: ("ok", 1, 0),
+        GOOD + ',"end of the saved response"] junk': ("bad_json", None, None),
+        GOOD + "] junk": ("bad_json", None, None),
         None: ("bad_json", None, None),
         "": ("bad_json", None, None),
         "<html>": ("bad_json", None, None),
@@ -39,7 +42,7 @@ def test_the_first_fault_that_applies_is_reported(spark):
     }
     snapshots = [snapshot(number, "08:00", body, 304) for number, body in enumerate(verdicts)]
     snapshots.append(snapshot(len(verdicts), "08:00", GOOD, 500))
-    parsed = feed.parse_snapshots(frame(spark, snapshots, schemas.STATION_FEED))
+    parsed = feed.parse_snapshots(frame(spark.newSession(), snapshots, schemas.STATION_FEED))
     found = rows_of(parsed, "snapshot_id", "status", "n_stations", "n_bad")
     assert [row[1:] for row in found] == [*verdicts.values(), ("bad_status", None, None)]
 

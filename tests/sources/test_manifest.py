@@ -2,7 +2,7 @@ import pytest
 
 from pedalhouse import schemas
 from pedalhouse.errors import NoExportsError
-from pedalhouse.sources.exports import read_exports
+from pedalhouse.sources.exports import NAMED_FILES, read_exports
 from pedalhouse.sources.file_copies import unpack_files
 from pedalhouse.sources.manifest import export_manifest, list_exports
 from tests.support.builders import frame, write_files
@@ -13,7 +13,7 @@ def test_exports_load_by_period_then_format_then_name(spark, tmp_path):
     in_order = ["z_2023.xls", "B_2023-07.csv", "a_2023-07.csv", "A_2023-07.xlsx", "_2024.csv"]
     write_files(tmp_path, dict.fromkeys([*in_order, ".a.csv", "a.CSV", "a.txt"], ""))
     write_files(tmp_path / "nested.csv", {"a_2020.csv": "Bike\n1\n"})
-    manifest = export_manifest(spark, list_exports(spark, str(tmp_path)))
+    manifest = export_manifest(list_exports(spark, str(tmp_path)))
     assert rows_of(manifest, "load_order", "source_file") == list(enumerate(in_order, start=1))
 
 
@@ -27,13 +27,21 @@ def test_a_folder_without_exports_is_an_error(spark, tmp_path, folder):
 def test_any_file_name_is_read_and_kept_exactly(spark, tmp_path):
     names = ["_first.csv", "at 10:30.csv", "a+b %41#?.csv", "[x]{y}*.csv", "a,b.csv", "é.csv"]
     folder = write_files(tmp_path / "in [a] folder", dict.fromkeys(names, "Bike\n1\n"))
-    rows = read_exports(spark, list_exports(spark, folder)).rows
+    rows = read_exports(list_exports(spark, folder)).rows
     assert rows_of(rows, "source_file", "bike") == [(name, "1") for name in sorted(names)]
 
 
-def test_archived_files_are_written_as_they_are_and_stay_in_their_folder(spark, tmp_path):
+def test_archived_files_are_written_as_they_are_and_stay_in_their_folder(spark, tmp_path, caplog):
     names = ["a.csv", "a.csv.gz", "../escaped.csv", "..", ""]
     archive = [{"file_name": name, "content": b"\x00\xff"} for name in names]
     unpack_files(frame(spark, archive, schemas.EXPORT_FILES), str(tmp_path / "inbox"))
     written = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert written == {tmp_path / "inbox" / name: b"\x00\xff" for name in names[:2]}
+    assert "Left out 3 files" in caplog.text
+
+
+def test_only_a_few_skipped_files_are_named_but_all_are_reported(spark, tmp_path):
+    names = [f"{number:03}.xls" for number in range(3 * NAMED_FILES)]
+    exports = read_exports(list_exports(spark, write_files(tmp_path, dict.fromkeys(names, ""))))
+    assert exports.n_skipped == exports.report.count() == len(names)
+    assert list(exports.first_skipped) == names[:NAMED_FILES]

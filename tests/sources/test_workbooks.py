@@ -1,9 +1,13 @@
+import random
 from datetime import datetime
 
 import pytest
 
+from pedalhouse.sources.exports import inspect_exports
+from pedalhouse.sources.manifest import list_exports
 from pedalhouse.sources.workbook_records import FirstSheet
-from tests.support.builders import RawCell, workbook
+from tests.support.builders import RawCell, workbook, write_files
+from tests.support.comparing import rows_of
 
 
 def read(rows, **options) -> list[list]:
@@ -42,3 +46,18 @@ def test_dates_may_count_from_1904():
 
 def test_an_empty_sheet_has_an_empty_header():
     assert read([]) == [[]]
+
+
+def test_damaged_workbooks_never_fail_the_job(spark, tmp_path):
+    sound, draw = workbook([["Bike"], [1]]), random.Random(0)
+
+    # The damage is made up for the test: random bytes, and a part that claims to be bzip2.
+    def damaged(place: int, byte: int) -> bytes:
+        return sound[:place] + bytes([byte]) + sound[place + 1 :]
+
+    files = {f"{n}.xlsx": damaged(n, draw.randrange(256)) for n in range(0, len(sound), 3)}
+    files |= {"sound.xlsx": sound, "bzip2.xlsx": damaged(sound.index(b"PK\x01\x02") + 10, 12)}
+    report = inspect_exports(list_exports(spark, write_files(tmp_path, files)))
+    statuses = dict(rows_of(report, "source_file", "status"))
+    assert statuses.keys() == files.keys()
+    assert (statuses["sound.xlsx"], statuses["bzip2.xlsx"]) == ("loaded", "skipped")

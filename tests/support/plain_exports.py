@@ -1,5 +1,6 @@
 """A trip load in plain Python, one file and one cell at a time, sharing no logic with Spark's."""
 
+import codecs
 import csv
 import io
 import re
@@ -83,8 +84,8 @@ def is_utf8(content: bytes) -> bool:
 
 
 def csv_table(content: bytes) -> list[list[str]] | None:
-    text = content.decode("utf-8-sig" if is_utf8(content) else "latin-1")
-    lines = [f"{line}\n" for line in [*text.split("\n"), "the end"]]
+    text = content.removeprefix(codecs.BOM_UTF8).decode("utf-8" if is_utf8(content) else "latin-1")
+    lines = list(io.StringIO(f"{text}\nthe end\n", newline=""))
     reader = csv.reader(lines)
     records = [cells for cells in reader if lines[reader.line_num - 1].strip(" \t\r\n")]
     quotes_are_closed = records.pop() == ["the end"]
