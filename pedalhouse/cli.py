@@ -6,19 +6,25 @@ import os
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalhouse.errors import NoUsableSnapshotError, PedalhouseError
+from pedalhouse.functions.cells import layout_rewrite
+from pedalhouse.models.views import VIEW_LAYERS
 from pedalhouse.plans import model_build, station_load, trip_load
 from pedalhouse.plans.model_build import Sources
+from pedalhouse.schemas import CORE_COLUMNS
 from pedalhouse.session import build_session
+from pedalhouse.sinks.committed_trips import DEFAULT_FILE_BYTES, CommittedTrips
 from pedalhouse.sinks.jdbc import append_jdbc
 from pedalhouse.sinks.tables import ensure_database
 from pedalhouse.sinks.trip_table import TripTable
 from pedalhouse.sources.feed import fetch_snapshot, read_saved_responses
+from pedalhouse.sources.headers import DEFAULT_RULES
 from pedalhouse.sources.jdbc import JdbcTable
 from pedalhouse.streaming import live_loads, running
 
@@ -82,12 +88,16 @@ def _load_trips(spark: SparkSession, options: Namespace) -> None:
         staging_dir=options.staging_dir,
         strict=options.strict,
         replace_files=options.replace_files,
+        commit_as=options.commit_as,
+        report_table=options.report_table,
+        **_input_rules(options),
     )
 
 
 def _watch_trips(spark: SparkSession, options: Namespace) -> None:
     """Load exports into the trip table as they land in a folder."""
-    job = live_loads.export_ingest(spark, options.folder, _targets(spark, options).trip_table)
+    table = _targets(spark, options).trip_table
+    job = live_loads.export_ingest(spark, options.folder, table, **_input_rules(options))
     if options.once:
         running.catch_up(spark, {options.checkpoint: job})
     else:
@@ -95,6 +105,12 @@ def _watch_trips(spark: SparkSession, options: Namespace) -> None:
         running.start(spark, job, options.checkpoint).awaitTermination()
 
 
+def _compact_trips(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a trip table that was loaded with --commit-as."""
+    months = CommittedTrips(spark, _targets(spark, options).trip_table).compact(options.file_bytes)
+    log.info("Rewrote %d months: %s", len(months), months)
+
+
 def _load_stations(spark: SparkSession, options: Namespace) -> None:
     """Load the station feed into the station table."""
     is_url = options.source.startswith(("http://", "https://"))
@@ -108,6 +124,13 @@ def _load_stations(spark: SparkSession, options: Namespace) -> None:
         raise NoUsableSnapshotError(f"No response from {options.source} is usable")
 
 
+def _publish_views(spark: SparkSession, options: Namespace) -> None:
+    """Keep the staging and intermediate views in the catalog, for any later session to query."""
+    layers = [options.layer] if options.layer else VIEW_LAYERS
+    database = options.into or options.database
+    model_build.publish_views(spark, _targets(spark, options), layers, database=database)
+
+
 def _build_marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the three mart tables from the trip table."""
     trips = spark.table(_sources(spark, options).trip_table)
@@ -139,6 +162,11 @@ def _list_queries() -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _input_rules(options: Namespace) -> dict:
+    rules = DEFAULT_RULES.with_headers(dict(options.header))
+    return {"rules": rules, "time_layouts": options.time_layout}
+
+
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
     if not options.jdbc_url:
         return Sources(options.database, options.trip_table, options.station_table)
@@ -172,6 +200,21 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _header(text: str) -> tuple[str, str]:
+    header, equals, column = text.rpartition("=")
+    if not equals or column not in CORE_COLUMNS:
+        raise ArgumentTypeError(f"{text!r} is not HEADER=COLUMN with one of {CORE_COLUMNS}")
+    return header, column
+
+
+def _time_layout(text: str) -> str:
+    try:
+        layout_rewrite(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+    return text
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("pedalhouse", description="Bike-share trip analytics on Spark.")
     parser.add_argument("--master", help="where Spark runs, such as local[8]")
@@ -191,7 +234,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("folder")
     load.add_argument("--staging-dir", help="keep the typed, unique rows in this folder")
     load.add_argument("--strict", action="store_true", help="fail on a fractional id or duration")
-    load.add_argument("--replace-files", action="store_true", help="replace each file's old rows")
+    load.add_argument("--report-table", help="append each file's verdict and dropped headers here")
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--replace-files", action="store_true", help="replace each file's old rows")
+    mode.add_argument("--commit-as", metavar="NAME", help="load all or nothing, once per name")
 
     watch = command("watch-trips", _watch_trips)
     watch.add_argument("folder")
@@ -199,10 +245,22 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--every", type=int, default=60, help="seconds between looks at the folder")
     watch.add_argument("--once", action="store_true", help="stop when all files are loaded")
 
+    for loader in (load, watch):
+        add_rule = partial(loader.add_argument, action="append", default=[])
+        add_rule("--header", type=_header, metavar="HEADER=COLUMN", help="accept one more header")
+        add_rule("--time-layout", type=_time_layout, help="accept times such as 'd/M/yyyy H:mm'")
+
+    compact = command("compact-trips", _compact_trips)
+    compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="size to aim at")
+
     stations = command("load-stations", _load_stations)
     stations.add_argument("source", help="the feed's URL, or a folder of saved *.json responses")
     stations.add_argument("--mode", choices=["append", "replace", "upsert"], default="append")
 
+    views = command("publish-views", _publish_views)
+    views.add_argument("--layer", choices=VIEW_LAYERS, help="only this layer")
+    views.add_argument("--into", help="another database for the views")
+
     marts = command("build-marts", _build_marts)
     marts.add_argument("--into", help="another database for the marts")
 

@@ -4,37 +4,11 @@ Each model groups on the hour alone and derives the other calendar columns after
 the shuffled rows narrow. An idle hour has no row.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalhouse.functions.measures import weighted_mean
 from pedalhouse.functions.stations import route_key, undirected_route
-from pedalhouse.functions.times import calendar_parts, day_of_week, day_start, hour_start
-
-
-def station_departures(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Staged trips counted per departure station, coordinates and hour."""
-    counts = _by_place_and_hour(
-        trips, stations, "departure_station", "departed_at", other_end="return_station"
-    ).agg(
-        F.sum("staged_rows").alias("departures"),
-        weighted_mean("duration_sec", "staged_rows").alias("avg_departure_duration_sec"),
-        weighted_mean("distance_m", "staged_rows").alias("avg_departure_distance_m"),
-        F.sum(F.col("is_electric").cast("int") * F.col("staged_rows")).alias("electric_departures"),
-    )
-    return _with_place_and_calendar(counts, "departure", "departed")
-
-
-def station_arrivals(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Staged trips counted per return station, coordinates and hour, which may be null."""
-    counts = _by_place_and_hour(
-        trips, stations, "return_station", "returned_at", other_end="departure_station"
-    ).agg(
-        F.sum("staged_rows").alias("arrivals"),
-        weighted_mean("duration_sec", "staged_rows").alias("avg_arrival_duration_sec"),
-        weighted_mean("distance_m", "staged_rows").alias("avg_arrival_distance_m"),
-    )
-    return _with_place_and_calendar(counts, "arrival", "arrived")
+from pedalhouse.functions.times import calendar_parts, day_start, hour_start
 
 
 def trip_ends(trips: DataFrame) -> DataFrame:
@@ -99,42 +73,3 @@ def route_flows(trips: DataFrame) -> DataFrame:
         *calendar_parts(hour),
         *measures,
     )
-
-
-def _by_place_and_hour(
-    trips: DataFrame, stations: DataFrame, this_end: str, time: str, other_end: str
-) -> GroupedData:
-    """Group trips by one end, each weighing as many ``staged_rows`` as geocoding would give it.
-
-    After k loads of the station table a trip is staged k * k times. Weights give the same counts
-    and means as grouping the staged rows, without making them.
-    """
-    places = stations.groupBy(F.col("station").alias(this_end), "longitude", "latitude").agg(
-        F.count("*").alias("matches_here")
-    )
-    names = stations.groupBy(F.col("station").alias(other_end)).agg(
-        F.count("*").alias("matches_there")
-    )
-    staged_rows = F.coalesce("matches_here", F.lit(1)) * F.coalesce("matches_there", F.lit(1))
-    return (
-        trips.join(names, other_end, "left")
-        .join(places, this_end, "left")
-        .withColumn("staged_rows", staged_rows)
-        .groupBy(this_end, "longitude", "latitude", hour_start(time).alias("hour"))
-    )
-
-
-def _with_place_and_calendar(counts: DataFrame, end: str, event: str) -> DataFrame:
-    station, longitude, latitude, hour, *measures = map(F.col, counts.columns)
-    return counts.select(
-        station.alias("station"),
-        longitude.alias(f"{end}_longitude"),
-        latitude.alias(f"{end}_latitude"),
-        hour.alias(f"{event}_hour"),
-        day_start(hour).alias(f"{event}_date"),
-        F.hour(hour).alias(f"{end}_hour"),
-        day_of_week(hour).alias(f"{event}_day_of_week"),
-        F.month(hour).alias(f"{end}_month"),
-        F.year(hour).alias(f"{end}_year"),
-        *measures,
-    )

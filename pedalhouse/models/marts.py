@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pedalhouse.functions.measures import percent, weighted_mean
 from pedalhouse.functions.times import calendar_parts, day_number, day_start
 from pedalhouse.operators.frames import Between, trailing_mean
+from pedalhouse.operators.ranking import with_rank
 
 # The order in which each mart is delivered and stored; the first column is its hour.
 MART_ORDER = {
@@ -48,22 +49,19 @@ def hourly_patterns(station_hours: DataFrame, *, weighted: bool = False) -> Data
     )
 
 
-def popular_routes(route_flows: DataFrame) -> DataFrame:
-    """Every route-hour, ranked in its hour and in its day, in order of hour and hourly rank.
+def popular_routes(route_flows: DataFrame, *, ordered: bool = True) -> DataFrame:
+    """Every route-hour, ranked in its hour and its day, if ``ordered`` by hour and hourly rank.
 
-    A day has at most 24 rows per route however many trips it had. One shuffle into ranges of days
-    serves both rankings and the final order.
+    A task sorts single hours, each with at most a row per route. The daily ranks come from a tally
+    of each day's counts, so a busy day is spread like any other. ``route_flows`` is read twice.
     """
-
-    def rank(*period: str) -> Column:
-        return F.rank().over(Window.partitionBy(*period).orderBy(F.desc("trip_count")))
-
-    return (
-        route_flows.repartitionByRange("departed_date")
-        .withColumn("hourly_rank", rank("departed_hour", "departed_date"))
-        .withColumn("daily_rank", rank("departed_date"))
-        .orderBy("departed_date", *MART_ORDER["popular_routes"])
-    )
+    ranked = with_rank(route_flows, ["departed_date"], "trip_count", "daily_rank")
+    if ordered:
+        # One shuffle into ranges of hours serves both the hourly ranks and the order.
+        ranked = ranked.repartitionByRange("departed_hour")
+    in_hour = F.rank().over(Window.partitionBy("departed_hour").orderBy(F.desc("trip_count")))
+    ranked = ranked.select(*route_flows.columns, in_hour.alias("hourly_rank"), "daily_rank")
+    return ranked.orderBy(*MART_ORDER["popular_routes"]) if ordered else ranked
 
 
 def station_hour_profile(activity: DataFrame) -> DataFrame:
@@ -101,12 +99,23 @@ def station_activity(
     and 30 rows or, with ``frame="days"``, calendar days; idle hours count in neither. With
     ``keep_ties`` a station's rows repeat for each tied peak before the means are taken.
 
-    ``station_hours`` is read twice, so pass it stored or materialized.
+    One shuffle by station serves the peaks and both means.
     """
+    station, same_hour_of_day = (Window.partitionBy("station", *by) for by in ([], ["hour_of_day"]))
+    is_peak = F.col("hour_total") == F.col("peak_hour_activity")
+    peaks = F.collect_set(F.when(is_peak, F.col("hour_of_day"))).over(station)
     same_hour, any_hour = _timeline(frame, "station", "hour_of_day"), _timeline(frame, "station")
     return (
-        station_hours.withColumn("trips_per_hour", F.col("total_activity"))
-        .join(peak_hours(station_hours, keep_ties=keep_ties), "station")
+        station_hours.repartition("station")
+        .withColumn("hour_total", F.sum("total_activity").over(same_hour_of_day))
+        .withColumn("peak_hour_activity", F.max("hour_total").over(station))
+        .withColumn("peaks", peaks)
+        .select(
+            *station_hours.columns,
+            F.col("total_activity").alias("trips_per_hour"),
+            (F.explode("peaks") if keep_ties else F.array_min("peaks")).alias("peak_hour"),
+            "peak_hour_activity",
+        )
         .withColumn("rolling_7d_avg_activity", trailing_mean("total_activity", same_hour, 7))
         .withColumn("rolling_30d_avg_activity", trailing_mean("total_activity", any_hour, 30))
     )

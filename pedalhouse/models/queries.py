@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pedalhouse.models import intermediate, marts, staging
 from pedalhouse.sources.datasets import read_dataset, read_valid_trips
-from pedalhouse.storage import materialize
 
 
 def stage_epoch_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +54,14 @@ def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station mart: activity with peak hours and rolling means, by hour and station."""
-    hours = materialize(station_hours(spark, data_dir), "station-hours")
-    return marts.station_activity(hours).orderBy(*marts.MART_ORDER["station_activity"])
+    mart = marts.station_activity(station_hours(spark, data_dir))
+    # A sort samples its input first. After a shuffle, that does not run the windows again.
+    return mart.repartition("activity_hour").orderBy(*marts.MART_ORDER["station_activity"])
 
 
 def station_trends_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station activity with one peak hour, and rolling means over real calendar days."""
-    needed = ("station", "activity_hour", "hour_of_day", "total_activity")
-    hours = materialize(station_hours(spark, data_dir).select(*needed), "station-hours")
+    hours = station_hours(spark, data_dir)
     return marts.station_activity(hours, keep_ties=False, frame="days").select(
         "station",
         "activity_hour",

@@ -24,7 +24,7 @@ MODEL_NAMES = {
     "departure_temperature_c": "departure_temp_c",
     "return_temperature_c": "return_temp_c",
 }
-_TRIP_FACTS = tuple(MODEL_NAMES.get(name, name) for name in CORE_COLUMNS)
+TRIP_FACTS = tuple(MODEL_NAMES.get(name, name) for name in CORE_COLUMNS)
 
 
 def trip_requirements() -> dict[str, Column]:
@@ -76,11 +76,6 @@ def geocode(trips: DataFrame, stations: DataFrame, *, unique: bool = False) -> D
     return trips.select(*columns)
 
 
-def stage_trips(raw: DataFrame, stations: DataFrame, *, unique: bool = False) -> DataFrame:
-    """Valid trips with calendar columns and coordinates for both ends."""
-    return geocode(_with_calendar(valid_trips(raw)), stations, unique=unique)
-
-
 def stage_epoch_trips(raw: DataFrame) -> DataFrame:
     """Stage the older warehouse table, whose times are epoch numbers held as text.
 
@@ -99,9 +94,9 @@ def _in_model_terms(raw: DataFrame) -> DataFrame:
 
 
 def _with_calendar(trips: DataFrame) -> DataFrame:
-    lineage = [name for name in trips.columns if name not in _TRIP_FACTS]
+    lineage = [name for name in trips.columns if name not in TRIP_FACTS]
     return trips.select(
-        *_TRIP_FACTS,
+        *TRIP_FACTS,
         *_calendar("departure", "departed", hour="departed_hour", day="departed_date"),
         *_calendar("return", "returned", hour="returned_hour_trun", day="returned_day_trun"),
         *lineage,

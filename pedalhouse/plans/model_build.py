@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pedalhouse.errors import ModelBuildError
 from pedalhouse.functions.times import month_start
 from pedalhouse.models import intermediate, marts, staging
-from pedalhouse.sinks.tables import Table, ensure_database
+from pedalhouse.models.views import VIEW_LAYERS, layer_queries
+from pedalhouse.sinks.tables import Table, define_view, ensure_database, quoted
 from pedalhouse.sources.jdbc import JdbcTable, read_jdbc
 from pedalhouse.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-VIEW_LAYERS = ("staging", "intermediate")
-
 # Where each model keeps its trip count; the staging view has one row per trip.
 _TRIP_COUNTS = {
     "stg_bike_trips": "1",
@@ -33,10 +32,11 @@ _TRIP_COUNTS = {
     "popular_routes": "trip_count",
     "station_activity": "departures",
 }
-_VIEW_STATION_AND_HOUR = {
-    "stg_bike_trips": ("departure_station", "departed_hour"),
-    "int_departures": ("station", "departed_hour"),
-    "int_arrivals": ("station", "arrived_hour"),
+# Each view's station, hour and the trip end whose coordinates locate it.
+_VIEW_KEYS = {
+    "stg_bike_trips": ("departure_station", "departed_hour", "departure"),
+    "int_departures": ("station", "departed_hour", "departure"),
+    "int_arrivals": ("station", "arrived_hour", "arrival"),
 }
 
 
@@ -73,9 +73,11 @@ def publish_views(
     sources: Sources,
     layers: Sequence[str] = VIEW_LAYERS,
     retry_delay_sec: float = 0,
+    database: str | None = None,
 ) -> None:
-    """Create or replace the session's views for ``layers``, staging first.
+    """Create or replace the views of ``layers``, staging first. They see all later loads.
 
+    In a ``database`` they last and serve every session; without one they belong to this session.
     A layer that fails is tried once more; a second failure raises ``ModelBuildError``.
     """
     if unknown := set(layers) - set(VIEW_LAYERS):
@@ -83,7 +85,7 @@ def publish_views(
     for layer in sorted(layers, key=VIEW_LAYERS.index):
         for is_retry in (False, True):
             try:
-                _publish_layer(spark, sources, layer)
+                _publish_layer(spark, sources, layer, database)
                 break
             except (PySparkException, Py4JJavaError) as error:
                 if is_retry:
@@ -92,25 +94,32 @@ def publish_views(
                 sleep(retry_delay_sec)
 
 
-def reconcile_views(spark: SparkSession) -> DataFrame:
-    """Rows, trips and stations per published view and month; the trip totals must agree."""
+def reconcile_views(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Rows, trips, stations and located trips per view and month; the trip totals must agree."""
 
     def by_station_and_month(view: str) -> DataFrame:
-        station, hour = _VIEW_STATION_AND_HOUR[view]
+        station, hour, end = _VIEW_KEYS[view]
+        trips = F.expr(_TRIP_COUNTS[view])
+        is_located = F.col(f"{end}_longitude").isNotNull() & F.col(f"{end}_latitude").isNotNull()
         return (
-            spark.table(view)
+            spark.table(f"{database}.{view}" if database else view)
             .groupBy(F.col(station).alias("station"), month_start(hour).alias("month"))
-            .agg(F.count("*").alias("n_rows"), F.sum(F.expr(_TRIP_COUNTS[view])).alias("trips"))
-            .withColumn("view_name", F.lit(view))
+            .agg(
+                F.lit(view).alias("view_name"),
+                F.count("*").alias("n_rows"),
+                F.sum(trips).alias("trips"),
+                F.sum(F.when(is_located, trips).otherwise(0)).alias("located_trips"),
+            )
         )
 
     return (
-        reduce(DataFrame.unionByName, map(by_station_and_month, _VIEW_STATION_AND_HOUR))
+        reduce(DataFrame.unionByName, map(by_station_and_month, _VIEW_KEYS))
         .groupBy("view_name", "month")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("trips").alias("trips"),
             F.count("*").alias("n_stations"),
+            F.sum("located_trips").alias("located_trips"),
         )
     )
 
@@ -133,7 +142,8 @@ def publish_marts(raw: DataFrame, database: str) -> dict[str, int]:
         def start(mart: str, rows: DataFrame) -> None:
             builds[mart] = pool.submit(inheritable_thread_target(spark)(write), mart, rows)
 
-        start("popular_routes", marts.popular_routes(intermediate.route_flows(trips)))
+        flows = intermediate.route_flows(trips)
+        start("popular_routes", marts.popular_routes(flows, ordered=False))
         station_hours = materialize(intermediate.station_hours(trips), "station-hours")
         start("station_activity", marts.station_activity(station_hours))
         start("hourly_patterns", marts.hourly_patterns(station_hours))
@@ -162,18 +172,17 @@ def reconcile_marts(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summary, marts.MART_ORDER))
 
 
-def _publish_layer(spark: SparkSession, sources: Sources, layer: str) -> None:
-    raw, stations = spark.table(sources.trip_table), spark.table(sources.station_table)
-    if layer == "staging":
-        views = {"stg_bike_trips": staging.stage_trips(raw, stations)}
-    else:
-        trips = staging.valid_trips(raw)
-        views = {
-            "int_departures": intermediate.station_departures(trips, stations),
-            "int_arrivals": intermediate.station_arrivals(trips, stations),
-        }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+def _publish_layer(spark: SparkSession, sources: Sources, layer: str, database: str | None) -> None:
+    by_month = "month_key" in spark.table(sources.trip_table).columns
+    tables = quoted(sources.trip_table), quoted(sources.station_table)
+    views = layer_queries(layer, *tables, by_month=by_month)
+    if database:
+        ensure_database(spark, database)
+    for name, query in views.items():
+        if database:
+            define_view(spark, f"{database}.{name}", query)
+        else:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     log.info("Published the %s layer: %s", layer, ", ".join(views))
 
 

@@ -5,22 +5,25 @@ returns what it finds there afterwards.
 """
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalhouse.plans import model_build, station_load, trip_load, trip_upkeep
 from pedalhouse.plans.end_to_end import load_and_publish
 from pedalhouse.plans.model_build import Sources
 from pedalhouse.plans.station_counts import StationCounts
 from pedalhouse.schemas import TRIP_COLUMNS
+from pedalhouse.sinks.committed_trips import CommittedTrips
 from pedalhouse.sinks.jdbc import append_jdbc, embedded_database_url
 from pedalhouse.sinks.staging import Staging
 from pedalhouse.sinks.tables import Table, new_database, new_table_name
 from pedalhouse.sinks.trip_table import Layout, TripTable
 from pedalhouse.sources.datasets import read_dataset, register_datasets, unpack_exports
+from pedalhouse.sources.headers import DEFAULT_RULES
 from pedalhouse.sources.jdbc import JdbcTable, read_jdbc
-from pedalhouse.storage import scratch_folder, scratch_scope
+from pedalhouse.storage import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +36,21 @@ def ingest_trip_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return TripTable(spark, table).read()
 
 
+def ingest_with_user_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table of a load that also accepts the header "Return stn" and day-first times."""
+    table = new_table_name(spark, "raw_bike_trips")
+    with scratch_scope(spark):
+        trip_load.load_trip_exports(
+            spark,
+            unpack_exports(spark, data_dir),
+            table,
+            rules=DEFAULT_RULES.with_headers({"Return stn": "return_station"}),
+            time_layouts=["d/M/yyyy H:mm"],
+            report_table=f"{table}_files",
+        )
+    return TripTable(spark, table).read()
+
+
 def resume_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table of a load that was stopped after staging and again halfway, then finished."""
     table = new_table_name(spark, "raw_bike_trips")
@@ -88,7 +106,28 @@ def station_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all views, and count their rows, trips and stations by month."""
     model_build.publish_views(spark, _sources(spark, data_dir))
-    return model_build.reconcile_views(spark)
+    return model_build.reconcile_views(spark).drop("located_trips")
+
+
+def publish_lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog views, published once, as new sessions see them before and after two more loads."""
+    sources = Sources(new_database(spark, "lasting_views"))
+    trips = TripTable(spark, sources.trip_table)
+
+    def seen_by_a_new_session(phase: str) -> DataFrame:
+        summary = model_build.reconcile_views(spark.newSession(), sources.database)
+        return materialize(summary.select(F.lit(phase).alias("phase"), "*"), phase, spark)
+
+    trips.append(read_dataset(spark, data_dir, "raw_bike_trips"))
+    Table(spark, sources.station_table).append(read_dataset(spark, data_dir, "stations"))
+    model_build.publish_views(spark, sources, database=sources.database)
+    phases = [seen_by_a_new_session("published")]
+    trips.append(read_dataset(spark, data_dir, "trip_loads").select(*TRIP_COLUMNS))
+    phases.append(seen_by_a_new_session("trips_loaded"))
+    feed = read_dataset(spark, data_dir, "station_feed")
+    station_load.replace_stations(feed, sources.station_table)
+    phases.append(seen_by_a_new_session("stations_replaced"))
+    return reduce(DataFrame.union, phases)
 
 
 def publish_mart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +166,39 @@ def append_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def commit_trip_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see of an append and a rebuild, each stopped before its commit and then rerun."""
+    table = CommittedTrips(spark, new_table_name(spark, "raw_bike_trips"))
+    table.append(read_dataset(spark, data_dir, "raw_bike_trips"), "history")
+    arrived = read_dataset(spark, data_dir, "trip_loads").select(*TRIP_COLUMNS)
+
+    def reading(operation: str, outcome: str) -> DataFrame:
+        labels = F.lit(operation).alias("operation"), F.lit(outcome).alias("outcome")
+        return materialize(trip_upkeep.totals_by_file(table.read()).select(*labels, "*"), outcome)
+
+    table.stage(arrived, "arrivals")
+    readings = [reading("append", "stopped")]
+    table.append(arrived, "arrivals")
+    readings.append(reading("append", "finished"))
+    table.stage(table.read().distinct(), "rebuild")
+    readings.append(reading("replace", "stopped"))
+    table.replace(table.read().distinct(), "rebuild")
+    readings.append(reading("replace", "finished"))
+    return reduce(DataFrame.union, readings)
+
+
+def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows per month of a trip table that took monthly loads and was then compacted."""
+    table = CommittedTrips(spark, new_table_name(spark, "raw_bike_trips"))
+    table.append(read_dataset(spark, data_dir, "raw_bike_trips"), "history")
+    entries = read_dataset(spark, data_dir, "trip_loads")
+    with scratch_scope(spark):
+        for month, batch in trip_upkeep.monthly_batches(entries).items():
+            table.append(batch.select(*TRIP_COLUMNS), f"load-{month}")
+    table.compact()
+    return trip_upkeep.totals_by_month(table)
+
+
 def replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after each file among the new entries has replaced its earlier rows."""
     table = _stored_trips(spark, data_dir, layout="file")

@@ -35,19 +35,55 @@ SELECT station, coalesce(latest.longitude, known.longitude) AS longitude,
 FROM known FULL JOIN latest USING (station)
 """
 
-PUBLISH_MODEL_VIEWS = f"""
+_VIEW_TOTALS = f"""
 SELECT view_name, date_trunc('month', hour)::DATE AS month, count(*) AS n_rows,
-    sum(trips)::BIGINT AS trips, count(DISTINCT station) AS n_stations
+    sum(trips)::BIGINT AS trips, count(DISTINCT station) AS n_stations,
+    sum(if(coordinates IS NULL, 0, trips))::BIGINT AS located_trips
 FROM (
-    SELECT 'stg_bike_trips', departure_station, departed_hour, 1 FROM ({models.STAGE_TRIPS})
+    SELECT 'stg_bike_trips', departure_station, departed_hour, 1,
+        departure_longitude + departure_latitude FROM ({models.STAGE_TRIPS})
     UNION ALL
-    SELECT 'int_departures', station, departed_hour, departures FROM ({models.STATION_DEPARTURES})
+    SELECT 'int_departures', station, departed_hour, departures,
+        departure_longitude + departure_latitude FROM ({models.STATION_DEPARTURES})
     UNION ALL
-    SELECT 'int_arrivals', station, arrived_hour, arrivals FROM ({models.STATION_ARRIVALS})
-) AS views(view_name, station, hour, trips)
+    SELECT 'int_arrivals', station, arrived_hour, arrivals,
+        arrival_longitude + arrival_latitude FROM ({models.STATION_ARRIVALS})
+) AS views(view_name, station, hour, trips, coordinates)
 GROUP BY ALL
 """
 
+PUBLISH_MODEL_VIEWS = f"SELECT * EXCLUDE (located_trips) FROM ({_VIEW_TOTALS})"
+
+_WITH_ARRIVALS = f"FROM main.raw_bike_trips UNION ALL SELECT {_TRIP} FROM trip_loads"
+
+PUBLISH_LASTING_VIEWS = f"""
+SELECT 'published' AS phase, * FROM ({_VIEW_TOTALS})
+UNION ALL
+SELECT 'trips_loaded', * FROM (WITH raw_bike_trips AS ({_WITH_ARRIVALS}) {_VIEW_TOTALS})
+UNION ALL
+SELECT 'stations_replaced', * FROM (
+    WITH raw_bike_trips AS ({_WITH_ARRIVALS}), stations AS ({REPLACE_STATIONS}) {_VIEW_TOTALS})
+"""
+
+COMMIT_TRIP_WRITES = f"""
+SELECT operation, outcome, source_file, count(*) AS n_rows,
+    count(DISTINCT (departure, bike, departure_station)) AS n_keys,
+    sum(covered_distance_m::DOUBLE) AS total_distance_m, max(departure) AS last_departure
+FROM (
+    SELECT 'append' AS operation, 'stopped' AS outcome, * FROM raw_bike_trips
+    UNION ALL SELECT 'append', 'finished', * FROM ({_WITH_ARRIVALS})
+    UNION ALL SELECT 'replace', 'stopped', * FROM ({_WITH_ARRIVALS})
+    UNION ALL SELECT DISTINCT 'replace', 'finished', * FROM ({_WITH_ARRIVALS}))
+GROUP BY ALL
+"""
+
+# This holds while no month is as large as the target file size.
+COMPACT_TRIP_TABLE = f"""
+SELECT date_trunc('month', departure)::DATE AS month, 1::BIGINT AS n_files, count(*) AS n_rows,
+    count(DISTINCT ({_TRIP})) AS distinct_rows, sum(covered_distance_m::DOUBLE) AS total_distance_m
+FROM ({_WITH_ARRIVALS}) GROUP BY ALL
+"""
+
 PUBLISH_MART_TABLES = f"""
 SELECT mart, year(hour)::INT AS year, month(hour)::INT AS month_of_year, count(*) AS n_rows,
     sum(trips)::BIGINT AS trips, min(hour) AS first_hour, max(hour) AS last_hour

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalhouse.functions.times import month_key
+from pedalhouse.functions.times import month_key, month_start
 from pedalhouse.ingest.conform import is_complete, missing_value_reason
 from pedalhouse.operators.copies import first_per_key, last_per_key
 from pedalhouse.operators.joins import without_keys_in
 from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY
+from pedalhouse.sinks.committed_trips import CommittedTrips
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable, departure_months
 from pedalhouse.storage import (
@@ -129,6 +130,37 @@ def reissued_file_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_file(trips: DataFrame) -> DataFrame:
+    """Rows, distinct trips, distance and last departure per source file, to hold a write against."""
+    return (
+        trips.groupBy("source_file", *TRIP_KEY)
+        .agg(F.count("*").alias("copies"), F.sum("covered_distance_m").alias("distance_m"))
+        .groupBy("source_file")
+        .agg(
+            F.sum("copies").alias("n_rows"),
+            F.count("*").alias("n_keys"),
+            F.sum("distance_m").alias("total_distance_m"),
+            F.max("departure").alias("last_departure"),
+        )
+    )
+
+
+def totals_by_month(table: CommittedTrips) -> DataFrame:
+    """Files, rows, distinct rows and distance per departure month, to hold a compaction against."""
+    months = month_key("departure").alias("month_key"), month_start("departure").alias("month")
+    return (
+        table.read()
+        .groupBy(*months)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(F.struct(*TRIP_COLUMNS)).alias("distinct_rows"),
+            F.sum("covered_distance_m").alias("total_distance_m"),
+        )
+        .join(table.files(), "month_key")
+        .select("month", "n_files", "n_rows", "distinct_rows", "total_distance_m")
+    )
+
+
 def _screen(entries: DataFrame, table: TripTable) -> tuple[int, int, list[int]]:
     """Quarantine the incomplete entries, each once.
 

@@ -1,11 +1,16 @@
+import re
+
 import pytest
 
 from pedalhouse.errors import ModelBuildError
+from pedalhouse.functions.times import wall_clock
 from pedalhouse.models import queries as models
 from pedalhouse.models.marts import MART_ORDER
 from pedalhouse.plans import model_build
 from pedalhouse.plans.model_build import Sources
-from tests.support.builders import frame, stations_frame, trip
+from pedalhouse.sinks.tables import Table
+from pedalhouse.sinks.trip_table import TripTable
+from tests.support.builders import at, frame, stations_frame, trip
 from tests.support.comparing import rows_of
 
 
@@ -27,6 +32,33 @@ def test_a_layer_that_fails_once_is_published_by_the_retry(spark, monkeypatch):
     assert rows_of(spark.table("int_departures"), "departures") == [(4,)]
 
 
+def publish_over_stored_tables(spark, database: str, layout: str) -> None:
+    sources = Sources(database)
+    trips = frame(spark, [trip("2023-01-05"), trip("2024-01-05"), trip("2024-02-05")])
+    stamped = trips.withColumn("loaded_at", wall_clock(at("12:00")))
+    TripTable(spark, sources.trip_table, layout).append(stamped)
+    Table(spark, sources.station_table).append(stations_frame(spark, ("Alder", 1, 2)))
+    model_build.publish_views(spark, sources, database=database)
+
+
+@pytest.mark.parametrize("layout", ["month", "file"])
+def test_the_staging_view_hides_how_trips_are_stored(spark, database, layout):
+    for _ in range(2):
+        publish_over_stored_tables(spark, database, layout)
+    columns = spark.newSession().table(f"{database}.stg_bike_trips").columns
+    assert len(columns) == 30 and columns[25:27] == ["source_file", "departure_longitude"]
+
+
+@pytest.mark.parametrize("view", ["stg_bike_trips", "int_departures"])
+def test_a_filter_on_year_and_month_reads_only_that_partition(spark, database, view, capsys):
+    publish_over_stored_tables(spark, database, "month")
+    month = spark.table(f"{database}.{view}").where("departure_year = 2024 AND departure_month = 1")
+    month.explain("formatted")
+    filters = re.search("PartitionFilters: .*", capsys.readouterr().out)[0]
+    assert "= 2024" in filters and "% 100) = 1" in filters
+    assert rows_of(month, "departed_date") == [(at("2024-01-05"),)]
+
+
 def test_unknown_layers_are_refused(spark):
     with pytest.raises(ValueError, match="marts"):
         model_build.publish_views(spark, Sources(), ["marts"])

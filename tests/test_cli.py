@@ -3,7 +3,7 @@ import pytest
 from pedalhouse.cli import main, ready_made_queries
 from pedalhouse.sinks.jdbc import embedded_database_url
 from tests.support import small_system
-from tests.support.builders import write_files
+from tests.support.builders import at, write_files
 from tests.support.comparing import rows_of
 
 
@@ -22,15 +22,29 @@ def test_the_commands_lead_from_files_to_answers(spark, run, database, tmp_path)
     assert run("load-stations", feed) == 0
     assert run("load-trips", exports) == 0
     assert run("build-marts") == 0
+    assert run("publish-views", "--layer", "staging") == 0
     assert run("sql", located, "--output", tmp_path / "own") == 0
     assert run("export", url, "raw_bike_trips", "stations", schema) == 0
     assert run("sql", located, "--jdbc-url", url, schema, "--output", tmp_path / "exported") == 0
 
     assert spark.table(f"{database}.hourly_patterns").count() == 3
+    assert spark.newSession().table(f"{database}.stg_bike_trips").count() == 4
     for answer in ("own", "exported"):
         assert rows_of(spark.read.parquet(str(tmp_path / answer))) == [("Alder", 3), ("Birch", 1)]
 
 
+def test_a_load_takes_added_rules_and_commits_once(spark, run, database, tmp_path):
+    export = "Departure,Departure station, RETURN STN ,Weather\r31/12/2023 8:00,Alder,Birch,wet\r"
+    options = ["--header", " Return stn=return_station", "--time-layout", "d/M/yyyy H:mm"]
+    options += ["--commit-as", "december", "--report-table", f"{database}.report"]
+    for _ in range(2):
+        assert run("load-trips", write_files(tmp_path, {"a.csv": export}), *options) == 0
+    assert run("compact-trips") == 0
+    stored = rows_of(spark.table(f"{database}.raw_bike_trips"), "departure", "return_station")
+    assert stored == [(at("2023-12-31 08:00"), "Birch")]
+    assert rows_of(spark.table(f"{database}.report"), "dropped") == [(["weather"],)] * 2
+
+
 @pytest.mark.parametrize(
     ("command", "message"), [("load-trips", "No csv"), ("load-stations", "No response")]
 )

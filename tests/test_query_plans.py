@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalhouse.cli import ready_made_queries
+from pedalhouse.models import intermediate, marts
 from pedalhouse.session import setting
+from tests.support.builders import trip, trips_frame
 
 QUERIES = ready_made_queries()
 
@@ -18,7 +21,8 @@ BUDGETS = {
     "station_hours": (1, 1),
     "route_flows": (1, 1),
     "hourly_patterns": (1, 3),
-    "popular_routes": (1, 2),
+    "popular_routes": (2, 5),
+    "station_activity": (1, 4),
 }
 
 JOINING = [
@@ -55,6 +59,14 @@ def test_no_query_needs_a_broadcast_or_all_pairs(spark, explain, name):
         assert not re.search("Broadcast|Cartesian", explain(name))
 
 
+def test_the_routes_of_one_busy_day_are_ranked_by_many_tasks(spark):
+    trips = trips_frame(spark, *[trip(f"{n % 24:02}:00", origin=str(n)) for n in range(240)])
+    ranked = marts.popular_routes(intermediate.route_flows(trips))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        tasks = ranked.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks.unique()) == 8
+
+
 def test_filters_and_columns_reach_the_scan(explain):
     plan = explain("station_hour_profile", "formatted")
     assert "IsNotNull(departure)" in re.search("PushedFilters: .*", plan)[0]
