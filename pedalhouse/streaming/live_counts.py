@@ -5,7 +5,6 @@ whole totals rather than increments, so upserting a batch twice after a stop doe
 is no watermark: trips arrive weeks late and must still count.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,8 @@ from pedalhouse.models.intermediate import station_events
 from pedalhouse.models.staging import station_locations, valid_trips
 from pedalhouse.operators.ranking import top_ranked
 from pedalhouse.schemas import ARRIVAL_ORDER
-from pedalhouse.sinks.tables import Table
+from pedalhouse.sinks.tables import Table, define_view, quoted
+from pedalhouse.storage import materialize_and_measure
 from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 DEFAULT_GRACE = timedelta(hours=24)
@@ -93,44 +93,62 @@ def top_routes(
 ) -> DataStreamWriter:
     """The ``n`` busiest undirected routes, with ties, in windows that start every full hour.
 
-    Counts only grow, so a route that is off the board gets on it only when its own count changes.
-    Ranking the old board together with the changed routes therefore gives the exact new board.
+    The state and ``<table>_by_hour`` hold one count per route and hour, from which a batch adds up
+    the windows that it touches. Counts only grow, so a route that is off the board gets on it only
+    when its own count changes. Ranking the old board together with the changed routes therefore
+    gives the exact new board.
     """
     target = Table(entries.sparkSession, table, ("month_key",))
-    key = ["window_start", "station_a", "station_b"]
-    window_start = F.timestamp_add("HOUR", -F.col("hours_back"), hour_start("departed_at"))
+    by_hour = Table(entries.sparkSession, f"{table}_by_hour", ("month_key",))
+    route = ["station_a", "station_b"]
+    key = ["window_start", *route]
     totals = (
         valid_trips(entries)
-        .withColumn("hours_back", F.explode(F.lit(list(range(window_hours)))))
         .groupBy(
-            window_start.alias("window_start"),
+            hour_start("departed_at").alias("hour"),
             *undirected_route("departure_station", "return_station"),
         )
         .agg(F.count("*").alias("trip_count"))
-        .withColumn("month_key", month_key("window_start"))
+        .withColumn("month_key", month_key("hour"))
     )
 
+    def in_windows(counts: DataFrame) -> DataFrame:
+        shifted = counts.withColumn("shift", F.explode(F.lit(list(range(window_hours)))))
+        return shifted.withColumn("window_start", F.timestamp_add("HOUR", -F.col("shift"), "hour"))
+
     def store(changed: MicroBatch) -> None:
-        contenders = changed.rows
-        if target.exists():
-            board = target.read_partitions(changed.partitions).drop("route_rank")
-            contenders = (
-                board.unionByName(changed.rows)
-                .groupBy(*key, "month_key")
-                .agg(F.max("trip_count").alias("trip_count"))
-            )
-        target.replace_partitions(
-            top_ranked(contenders, ["window_start"], "trip_count", n, "route_rank")
+        by_hour.upsert(changed.rows, ["hour", *route], changed.partitions)
+        last_hour = F.timestamp_add("HOUR", F.lit(window_hours - 1), "window_start")
+        touched, months = materialize_and_measure(
+            in_windows(changed.rows).select(*key),
+            "touched-windows",
+            starts=F.collect_set(month_key("window_start")),
+            ends=F.collect_set(month_key(last_hour)),
+        )
+        contenders = (
+            in_windows(by_hour.read_partitions({*months["starts"], *months["ends"]}))
+            .join(touched, key, "left_semi")
+            .groupBy(*key)
+            .agg(F.sum("trip_count").alias("trip_count"))
         )
+        if target.exists():
+            board = target.read_partitions(months["starts"]).select(*contenders.columns)
+            latest_count = F.max("trip_count").alias("trip_count")
+            contenders = board.union(contenders).groupBy(*key).agg(latest_count)
+        ranked = top_ranked(contenders, ["window_start"], "trip_count", n, "route_rank")
+        target.replace_partitions(ranked.withColumn("month_key", month_key("window_start")))
 
     return for_each_batch(totals, store, "month_key")
 
 
-def bike_positions(entries: DataFrame, table: str, buckets: int = 4) -> DataStreamWriter:
+def bike_positions(entries: DataFrame, table: str, compact_every: int = 50) -> DataStreamWriter:
     """Where each bike was left by its latest trip, however the entries are ordered.
 
-    The table is partitioned into ``buckets`` by a hash of the bike; keep that number fixed.
+    A batch appends only the bikes that it changed to ``<table>_log``, and ``table`` is the view of
+    each bike's newest row. Once in ``compact_every`` batches the log is cut down to those rows.
     """
+    spark = entries.sparkSession
+    log = Table(spark, f"{table}_log", ("generation",))
     latest = F.max(F.struct("departed_at", *ARRIVAL_ORDER, "returned_at", "return_station"))
     positions = (
         valid_trips(entries)
@@ -142,9 +160,19 @@ def bike_positions(entries: DataFrame, table: str, buckets: int = 4) -> DataStre
             latest["returned_at"].alias("last_return"),
             F.count("*").alias("n_entries"),
         )
-        .withColumn("bike_bucket", F.pmod(F.hash("bike"), F.lit(buckets)))
     )
-    return _upsert_changes(positions, table, ["bike"], "bike_bucket")
+    log.prepare(positions.withColumn("generation", F.lit(0)).schema)
+    newest = ", ".join(f"max_by({name}, n_entries) AS {name}" for name in positions.columns[1:])
+    define_view(spark, table, f"SELECT bike, {newest} FROM {quoted(log.name)} GROUP BY bike")
+
+    def store(changed: MicroBatch) -> None:
+        generation, batches_since = divmod(changed.number, compact_every)
+        rows = changed.rows if batches_since else changed.rows.unionByName(spark.table(table))
+        log.append(rows.withColumn("generation", F.lit(generation)))
+        if not batches_since:
+            log.drop_partitions([key for key in log.partitions() if key != (str(generation),)])
+
+    return for_each_batch(positions, store)
 
 
 def closing_counts(
@@ -165,7 +193,12 @@ def closing_counts(
         )
         .withColumn("month_key", month_key("departed_hour"))
     )
-    return _upsert_changes(totals, table, ["departed_hour"], "month_key")
+    target = Table(entries.sparkSession, table, ("month_key",))
+
+    def store(changed: MicroBatch) -> None:
+        target.upsert(changed.rows, ["departed_hour"], changed.partitions)
+
+    return for_each_batch(totals, store, "month_key")
 
 
 def late_trips(
@@ -179,14 +212,3 @@ def late_trips(
 
 def _is_late(grace: timedelta) -> Column:
     return F.col("loaded_at") - hour_start("departed_at") > F.lit(timedelta(hours=1) + grace)
-
-
-def _upsert_changes(
-    totals: DataFrame, table: str, key: Sequence[str], partition: str
-) -> DataStreamWriter:
-    target = Table(totals.sparkSession, table, (partition,))
-
-    def store(changed: MicroBatch) -> None:
-        target.upsert(changed.rows, key, changed.partitions)
-
-    return for_each_batch(totals, store, partition)

@@ -93,4 +93,4 @@ def _replay_entries(
 
 def _contents(spark: SparkSession, table: str) -> DataFrame:
     """The table without its partition column."""
-    return Table(spark, table).read().drop("month_key", "bike_bucket", "batch_id")
+    return Table(spark, table).read().drop("month_key", "batch_id")

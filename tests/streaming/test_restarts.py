@@ -87,10 +87,30 @@ def test_files_that_spark_would_pass_over_are_read_once(spark, tmp_path, databas
     inbox, table = tmp_path / "inbox", Table(spark, f"{database}.trips")
     job = live_loads.export_ingest(spark, write_files(inbox, {}), table.name)
     export = "Departure,Bike,Departure station,Return station\n1/1/24 8:00,{},Alder,Birch"
-    deliveries = [["notes.txt"], ["_1.csv", "_SUCCESS", "more notes.txt"], ["12:00.csv"]]
-    for bike, names in enumerate(deliveries):
-        write_files(inbox, dict.fromkeys(names, export.format(bike)))
+    deliveries = [["notes.txt"], ["_1.csv", "_SUCCESS", "more notes.txt"], ["12:00.csv"], ["_3.csv"]]
+    files = [dict.fromkeys(names, export.format(bike)) for bike, names in enumerate(deliveries)]
+    for delivery in [*files, {"empty.csv": ""}, {}]:
+        write_files(inbox, delivery)
         running.catch_up(spark, {str(tmp_path / "checkpoint"): job})
-    expected = [(1, "_1.csv"), (2, "12:00.csv")]
-    assert rows_of(table.read(), "bike", "source_file") == expected
-    assert rows_of(spark.table(f"{table.name}_files"), "batch_id", "source_file") == expected
+    names = ["_1.csv", "12:00.csv", "_3.csv"]
+    assert rows_of(table.read(), "bike", "source_file") == list(enumerate(names, start=1))
+    verdicts = rows_of(spark.table(f"{table.name}_files"), "batch_id", "source_file", "status")
+    expected = [(name, "loaded") for name in names] + [("empty.csv", "skipped")]
+    assert [verdict[1:] for verdict in verdicts] == expected
+    assert len({verdict[0] for verdict in verdicts}) == len(expected)
+
+
+@pytest.mark.parametrize(("compact_every", "log"), [(1, [(2,)] * 3), (50, [(0,)] * 4)])
+def test_the_log_of_bike_positions_survives_compaction(spark, database, compact_every, log):
+    """Compacted, the log has both bikes and the last change; else all changes, one of them twice."""
+    sent = [
+        entry(1, "10:00", "08:00", destination="Birch"),
+        entry(2, "11:00", "08:00", destination="Cedar", bike=2),
+        entry(3, "12:00", "09:00", destination="Dell"),
+    ]
+    table = f"{database}.positions"
+    job = partial(live_counts.bike_positions, table=table, compact_every=compact_every)
+    running.replay(frame(spark, sent, schemas.TRIP_LOADS), "loaded_at", [job])
+    found = rows_of(spark.table(table), "bike", "station", "n_entries")
+    assert found == [(1, "Dell", 2), (2, "Cedar", 1)]
+    assert rows_of(spark.table(f"{table}_log"), "generation") == log
