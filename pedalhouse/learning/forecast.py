@@ -1,7 +1,6 @@
 """Hourly departures per station, a week ahead."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.times import (
@@ -18,15 +17,15 @@ _WEEKEND_REMAINDERS = (2, 3)
 
 
 def forecast_station_demand(
-    trips: DataFrame, recent_weeks: int = 8, doubt: float = 4.0
+    trips: DataFrame, half_life_days: float = 21.0, doubt: float = 4.0
 ) -> DataFrame:
     """Forecast the last week of ``trips`` from the earlier ones, beside what really happened.
 
     A forecast is the product of three things. The first is the system's usual departures in that
-    *slot*, an hour of a weekday or of a weekend day, over the last ``recent_weeks``. The second
-    is the station's share of all departures. The third is how far the station has exceeded that
-    share in this slot, with ``doubt`` trips added to what was seen and to what was expected, so a
-    quiet station follows the rhythm of the system.
+    *slot*, an hour of a weekday or of a weekend day; all days count towards it, by a weight that
+    halves every ``half_life_days``. The second is the station's share of all departures. The third
+    is how far the station has exceeded that share in this slot, with ``doubt`` trips added to what
+    was seen and to what was expected, so a quiet station follows the rhythm of the system.
     """
     hour = F.col("hour")
     counts, span = materialize_and_measure(
@@ -39,9 +38,8 @@ def forecast_station_demand(
         last_day=F.zeroifnull(F.floor(F.max(hour) / HOURS_PER_DAY)),
     )
     test_start = (span["last_day"] + 1) * HOURS_PER_DAY - HOURS_PER_WEEK
-    first_hour = span["first_day"] * HOURS_PER_DAY
-    recent_start = max(first_hour, test_start - recent_weeks * HOURS_PER_WEEK)
-    usual = F.lit(_usual_departures(counts, range(recent_start, test_start)))
+    training_hours = range(span["first_day"] * HOURS_PER_DAY, test_start)
+    usual = _usual_departures(counts, training_hours, half_life_days * HOURS_PER_DAY)
 
     seen, totals = materialize_and_measure(
         counts.where(hour < test_start)
@@ -60,6 +58,7 @@ def forecast_station_demand(
         stations.withColumn("hour", F.explode(test_hours))
         .withColumn("slot", _slot(hour))
         .join(slots, "slot", "left")
+        .join(usual, "slot", "left")
         .join(seen, ["station", "slot"], "left")
         .join(counts.where(hour >= test_start), ["station", "hour"], "left")
         .fillna(0)
@@ -67,7 +66,7 @@ def forecast_station_demand(
             "station",
             F.timestamp_add("HOUR", hour, wall_clock(EPOCH)).alias("forecast_hour"),
             F.col("departures").alias("actual_departures"),
-            (usual[F.col("slot")] * share * affinity).alias("predicted_departures"),
+            (F.col("usual") * share * affinity).alias("predicted_departures"),
         )
     )
 
@@ -78,18 +77,30 @@ def _slot(hour: Column) -> Column:
     return weekend.cast("int") * HOURS_PER_DAY + F.pmod(hour, F.lit(HOURS_PER_DAY))
 
 
-def _usual_departures(counts: DataFrame, hours: range) -> list[float]:
-    """The system's mean departures per slot in ``hours``, with one-off surges cut down."""
-    if not hours:
-        return [0.0] * 2 * HOURS_PER_DAY
-    in_range = counts.where(F.col("hour").between(hours[0], hours[-1]))
-    totals = dict(in_range.groupBy("hour").sum("departures").collect())
-    days = np.reshape([totals.get(hour, 0) for hour in hours], (-1, HOURS_PER_DAY))
-    weekend = np.isin(np.array(hours[::HOURS_PER_DAY]) // HOURS_PER_DAY % 7, _WEEKEND_REMAINDERS)
+def _usual_departures(counts: DataFrame, hours: range, half_life: float) -> DataFrame:
+    """The system's ``usual`` departures per ``slot``: a weighted mean with surges cut down.
 
-    usual = []
-    for of_kind in (~weekend, weekend):
-        alike = days[of_kind] if of_kind.any() else days
-        ceiling = 3 * np.median(alike, axis=0) + 3
-        usual += np.minimum(alike, ceiling).mean(axis=0).tolist()
-    return usual
+    If ``hours`` has only one kind of day, it stands in for the other.
+    """
+    hour, departures, weight = map(F.col, ("hour", "departures", "weight"))
+    totals = counts.groupBy("hour").agg(F.sum("departures").alias("departures"))
+    # The frequencies of a percentile must be whole numbers.
+    typical = F.percentile(departures, 0.5, F.ceil(weight * 1e9)).over(Window.partitionBy("slot"))
+    hour_of_day = F.pmod(hour, F.lit(HOURS_PER_DAY)).alias("hour_of_day")
+
+    def mean(days: Column) -> Column:
+        return F.try_divide(F.sum(F.when(days, weight * departures)), F.sum(F.when(days, weight)))
+
+    weekday, weekend = mean(F.col("slot") < HOURS_PER_DAY), mean(F.col("slot") >= HOURS_PER_DAY)
+    return (
+        counts.sparkSession.range(hours.start, hours.stop)
+        .toDF("hour")
+        .join(totals, "hour", "left")
+        .fillna(0)
+        .withColumns({"slot": _slot(hour), "weight": F.pow(0.5, (hours.stop - hour) / half_life)})
+        .withColumn("departures", F.least(departures, 3 * typical + 3))
+        .groupBy(hour_of_day)
+        .agg(F.array(F.coalesce(weekday, weekend), F.coalesce(weekend, weekday)).alias("means"))
+        .select("hour_of_day", F.posexplode("means").alias("kind", "usual"))
+        .select((F.col("kind") * HOURS_PER_DAY + F.col("hour_of_day")).alias("slot"), "usual")
+    )

@@ -1,27 +1,27 @@
 """Service districts: groups of stations within which most trips stay.
 
-This is the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008) in bulk steps, with
-multilevel refinement (Rotta and Noack, 2011). All nodes weigh their neighbours' communities at
-once. Each community then becomes one node of a smaller graph, whose own communities are handed
-back down and improved by further moves. Nodes that all moved together would swap places for ever,
-so a hash picks the ones that may move in a pass. The same trips always give the same districts.
+Groups are first merged greedily by their gain in modularity (Clauset, Newman and Moore, 2004), and
+single stations then move to better groups (Blondel, Guillaume, Lambiotte and Lefebvre, 2008). Both
+work in bulk passes of joins, and both end by themselves: each pass of the first leaves fewer
+groups, and the second keeps only passes that raise the modularity. The same trips always give the
+same districts.
 """
 
-import numpy as np
-import pyarrow as pa
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.stations import undirected_route
 from pedalhouse.network.components import ENDS
 from pedalhouse.operators.components import connected_components
-from pedalhouse.storage import materialize_and_measure
+from pedalhouse.storage import materialize, materialize_and_measure, release
 
-# A graph that has been contracted this far is a small matrix, whose rows are merged one by one.
-MAX_MATRIX_NODES = 256
+# A group with less than this share of all trip ends weighs too little for the order of its mergers
+# to matter, so it need not wait for its turn.
+LIGHT_SHARE = 0.02
 
 MOVERS_PER_THOUSAND = 700
-MAX_PASSES = 60
 
 
 def station_communities(trips: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -35,71 +35,103 @@ def station_communities(trips: DataFrame, tolerance: float = 0.02) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .where(F.col("station_a") != F.col("station_b")),
         "routes",
-        total_degree=F.sum("weight") * 2.0,
+        total_degree=F.zeroifnull(F.sum("weight")) * 2,
     )
+    total_degree = measured["total_degree"]
     arcs = routes.select(F.stack(F.lit(2), *ENDS, *reversed(ENDS)).alias("node", "other"), "weight")
-    members = _find_communities(arcs, measured["total_degree"], tolerance)
-    trip_ends = members.select(F.col("node").alias("station"), F.col("degree").alias("trip_ends"))
-    return trip_ends.join(_connected_parts(members, routes), "station")
-
-
-def _find_communities(arcs: DataFrame, total_degree: float, tolerance: float) -> DataFrame:
-    """Each ``node`` of a graph with its ``degree`` and ``community``."""
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    # An empty arc to itself carries a node's degree and makes staying put one of its options.
-    own_arcs = degrees.withColumns({"other": F.col("node"), "weight": F.lit(0)})
-    arcs, size = materialize_and_measure(
-        arcs.unionByName(own_arcs, allowMissingColumns=True), "arcs", nodes=F.count("degree")
-    )
-    alone = arcs.select("node", "degree", F.col("node").alias("community")).dropna()
-    if size["nodes"] <= MAX_MATRIX_NODES:
-        return _relabel(alone, "community", _merge_greedily(arcs))
-
-    grouped = _move_nodes(arcs, alone, total_degree, tolerance, enough=MAX_MATRIX_NODES)
-    if grouped is alone:
-        return alone
-    contracted = (
-        _relabel(_relabel(arcs, "node", grouped), "other", grouped)
-        .groupBy("node", "other")
-        .agg(F.sum("weight").alias("weight"))
+    degrees = materialize(_degrees(arcs), "degrees")
+    members = _merge_groups(arcs, degrees.withColumn("community", F.col("node")), total_degree)
+    # An empty arc to itself makes staying put one of a node's options.
+    arcs = arcs.union(degrees.select("node", "node", F.lit(0)))
+    members = _move_nodes(arcs, members, total_degree, tolerance)
+    return degrees.toDF("station", "trip_ends").join(_connected_parts(members, routes), "station")
+
+
+def _degrees(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
+
+
+def _merge_groups(arcs: DataFrame, members: DataFrame, total_degree: int) -> DataFrame:
+    """Merge groups until no merger gains modularity.
+
+    A pass makes the best merger of all. Besides, each light group joins its best partner if that
+    is heavier and stays where it is.
+    """
+    while True:
+        choices, found = materialize_and_measure(
+            _best_partners(arcs, total_degree),
+            "partners",
+            best=F.min_by(F.array("node", "other"), F.struct("loss", "node", "other")),
+        )
+        if not found["best"]:
+            release(arcs, choices)
+            return members
+        kept, merged = found["best"]
+        followers = choices.where(F.col("may_follow") & ~F.col("node").isin(kept, merged))
+        moves = (
+            followers.join(followers.select(F.col("node").alias("other")), "other", "left_anti")
+            .unionByName(choices.where(F.col("node") == merged))
+            .replace(merged, kept, ["other"])
+            .select("node", "other")
+        )
+        contracted = _relabel(_relabel(arcs, "node", moves), "other", moves).groupBy("node", "other")
+        used = arcs, members, choices
+        arcs = materialize(contracted.agg(F.sum("weight").alias("weight")), "arcs")
+        members = materialize(_relabel(members, "community", moves), "members")
+        release(*used)
+
+
+def _best_partners(arcs: DataFrame, total_degree: int) -> DataFrame:
+    """For each ``node`` that can gain, the ``other`` whose merger has the least (negative) ``loss``."""
+    degrees, degree = _degrees(arcs), F.col("degree")
+    # Whole numbers, so that ties are real and are broken by name.
+    weight, other_degree = (F.col(name).cast("decimal(18)") for name in ("weight", "other_degree"))
+    loss = degree * other_degree - weight * total_degree
+    is_lighter = (degree < other_degree) | (degree == other_degree) & (F.col("node") > F.col("other"))
+    may_follow = is_lighter & (degree < LIGHT_SHARE * total_degree)
+    return (
+        arcs.where(F.col("node") != F.col("other"))
+        .join(degrees, "node")
+        .join(degrees.toDF("other", "other_degree"), "other")
+        .where(loss < 0)
+        .groupBy("node")
+        .agg(F.min(F.struct(loss.alias("loss"), "other", may_follow.alias("may_follow"))).alias("to"))
+        .select("node", "to.*")
     )
-    merged = _relabel(grouped, "community", _find_communities(contracted, total_degree, tolerance))
-    return _move_nodes(arcs, merged, total_degree, tolerance)
 
 
-def _move_nodes(
-    arcs: DataFrame, nodes: DataFrame, total_degree: float, tolerance: float, enough: int = 0
-) -> DataFrame:
-    """Move nodes until that no longer pays or only ``enough`` communities are left.
+def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_degree: int, tolerance: float) -> DataFrame:
+    """Move single nodes until that no longer pays.
 
-    A pass that does not raise the modularity is taken back and tried with half the movers. If
-    none raises it, ``nodes`` itself is returned.
+    Nodes that all moved together would swap places for ever, so a hash picks the movers. A pass
+    that does not raise the modularity is taken back and tried with half as many. In the end only
+    the keenest node moves, which must raise it unless its gain is a rounding error.
     """
-    best, best_modularity, movers = nodes, -1.0, MOVERS_PER_THOUSAND
-    for seed in range(MAX_PASSES):
-        may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1000)) < movers
-        community = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("own"))
-        moved, totals = materialize_and_measure(
-            _best_moves(arcs, nodes, total_degree).withColumn("community", community),
+    best, best_totals, movers = nodes, {"modularity": -1.0}, MOVERS_PER_THOUSAND
+    for seed in count():
+        options, totals = materialize_and_measure(
+            _best_moves(arcs, nodes, total_degree),
             "moves",
-            promised=F.round(F.sum("gain"), 10),
-            modularity=F.round(F.sum("modularity"), 10),
-            communities=F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("community"))),
+            promised=F.round(F.zeroifnull(F.sum("gain")), 10),
+            modularity=F.round(F.zeroifnull(F.sum("modularity")), 10),
+            keenest=F.min_by("node", F.struct(-F.col("gain"), "node")),
         )
-        if totals["modularity"] < best_modularity:
-            nodes, movers = best, movers / 2
-            continue
-        if totals["modularity"] > best_modularity:
-            best, best_modularity = nodes, totals["modularity"]
-        if totals["promised"] <= max(tolerance * best_modularity, 0):
-            break
-        nodes = moved.select("node", "degree", "community")
-        if totals["communities"] <= enough:
-            return nodes
-    return best
-
-
-def _best_moves(arcs: DataFrame, nodes: DataFrame, total_degree: float) -> DataFrame:
+        if totals["modularity"] > best_totals["modularity"]:
+            release(best)
+            best, best_totals = options, totals
+            is_settled = totals["promised"] <= max(tolerance * totals["modularity"], 0)
+        else:
+            release(options)
+            is_settled, movers = not movers, movers // 2
+        if is_settled:
+            return best.select("node", F.col("own").alias("community"))
+        is_drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1000)) < movers
+        moves = (is_drawn | (F.col("node") == best_totals["keenest"])) & (F.col("gain") > 0)
+        community = F.when(moves, F.col("best")).otherwise(F.col("own"))
+        nodes = best.select("node", "degree", community.alias("community"))
+
+
+def _best_moves(arcs: DataFrame, nodes: DataFrame, total_degree: int) -> DataFrame:
     """Per node: its ``own`` and ``best`` community, the move's ``gain`` and its ``modularity``."""
     is_loop = F.col("node") == F.col("other")
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
@@ -127,29 +159,9 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total_degree: float) -> DataF
     )
 
 
-def _merge_greedily(arcs: DataFrame) -> DataFrame:
-    """Keep merging the two groups that gain most modularity (Clauset, Newman and Moore, 2004)."""
-    cells = arcs.select("node", "other", "weight").toArrow().to_pydict()
-    names, ends = np.unique(np.array([cells["node"], cells["other"]], object), return_inverse=True)
-    shares = np.zeros((len(names), len(names)))
-    np.add.at(shares, tuple(ends.reshape(2, -1)), cells["weight"])
-    shares /= shares.sum()
-
-    gains = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    np.fill_diagonal(gains, -np.inf)
-    groups = np.arange(len(names))
-    while gains.max(initial=0) > 0:
-        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
-        groups[groups == merged] = kept
-        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
-        gains[merged] = gains[:, merged] = -np.inf
-    columns = [pa.array(labels, pa.string()) for labels in (names, names[groups])]
-    return arcs.sparkSession.createDataFrame(pa.table(columns, ["node", "community"]))
-
-
-def _relabel(rows: DataFrame, column: str, communities: DataFrame) -> DataFrame:
-    lookup = communities.select("node", "community").toDF(column, "_label")
-    return rows.join(lookup, column).drop(column).withColumnRenamed("_label", column)
+def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    moved = rows.join(moves.toDF(column, "_label"), column, "left")
+    return moved.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _connected_parts(members: DataFrame, routes: DataFrame) -> DataFrame:

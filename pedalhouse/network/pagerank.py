@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalhouse.errors import ConvergenceError
-from pedalhouse.storage import materialize, materialize_and_measure
+from pedalhouse.storage import materialize, materialize_and_measure, release
 
 STEPS_PER_JOB = 7
 EXTRAPOLATED_JOBS = 12
@@ -35,6 +35,7 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
     transitions = materialize(shares.unionByName(stays), "transitions")
 
     weights, total = _converge(stations, transitions, 1 - damping, tolerance)
+    release(links, transitions)
     return stations.join(weights, "station").select(
         *stations.columns, (F.col("weight") / total).alias("score")
     )
@@ -58,7 +59,7 @@ def _converge(
     trail = F.col("trail")
     latest = trail[STEPS_PER_JOB]
     moves = [trail[step + 1] - trail[step] for step in range(STEPS_PER_JOB)]
-    weights = stations.select("station", F.lit(1.0).alias("weight"))
+    weights = earlier = stations.select("station", F.lit(1.0).alias("weight"))
     for job in range(MAX_JOBS):
         trails = weights.select("station", F.array("weight").alias("trail"))
         for length in range(1, STEPS_PER_JOB + 1):
@@ -70,6 +71,8 @@ def _converge(
             unsettled=F.count_if(F.abs(moves[-1]) > tolerance * latest),
             products=F.array(*[F.sum(one * other) for one in moves for other in moves]),
         )
+        release(earlier)
+        earlier = trails
         if not measured["unsettled"]:
             return trails.select("station", latest.alias("weight")), measured["total"]
         weight = _extrapolate(measured["products"]) if job < EXTRAPOLATED_JOBS else latest

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalhouse.operators.quantiles import exact_quantiles
-from pedalhouse.storage import materialize, materialize_and_measure
+from pedalhouse.storage import materialize, materialize_and_measure, release
 
 
 def ride_times_from_hub(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -34,7 +34,7 @@ def shortest_paths(legs: DataFrame, hubs: DataFrame) -> DataFrame:
     the paths that the one before has improved (Bellman-Ford), until none improves.
     """
     legs = materialize(legs.select("station", "target", "leg_sec"), "legs")
-    paths = hubs.select(
+    paths = earlier = hubs.select(
         F.col("hub").alias("station"),
         "hub",
         F.lit(0.0).alias("total_sec"),
@@ -48,7 +48,10 @@ def shortest_paths(legs: DataFrame, hubs: DataFrame) -> DataFrame:
         best, found = materialize_and_measure(
             best.select("station", "hub", "path.*"), "paths", improved=F.count_if("is_new")
         )
+        release(earlier)
+        earlier = best
         if not found["improved"]:
+            release(legs)
             return best.drop("is_new")
         extended = (
             best.where("is_new")

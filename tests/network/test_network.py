@@ -2,6 +2,7 @@
 
 import heapq
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 
 from pedalhouse.network import communities, components, pagerank, paths, queries
 from pedalhouse.operators.components import connected_components
+from pedalhouse.storage import shared_root
 from tests.support.builders import trip, trips_frame
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.plain_trips import select
@@ -91,6 +93,27 @@ def test_two_cliques_with_one_bridge_are_two_communities(spark):
     assert found == list(zip("ABCDWXYZ", "AAAAWWWW", strict=True))
 
 
+def test_a_tiny_graph_gets_at_least_the_modularity_of_greedy_merging(spark):
+    links = np.random.default_rng(5).integers(0, 9, (20, 2))
+    weights = np.zeros((9, 9))
+    np.add.at(weights, tuple(links[links[:, 0] != links[:, 1]].T), 1)
+    shares = (weights + weights.T) / weights.sum() / 2
+    excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+
+    trips = trips_frame(spark, *[trip(origin=str(a), destination=str(b)) for a, b in links])
+    found = by_station(communities.station_communities(trips)).community.to_numpy()
+    assert excess[np.equal.outer(found, found)].sum() >= greedy_modularity(excess) - 1e-12
+
+
+@pytest.mark.parametrize("algorithm", [pagerank.station_pagerank, paths.ride_times_from_hub])
+def test_passes_release_their_copies(spark, algorithm):
+    chain = [trip(origin=a, destination=b, duration_sec=60) for a, b in pairwise("ABCDEFGHIJ")]
+    scratch = Path(shared_root(spark))
+    before = set(scratch.glob("*/*"))
+    assert algorithm(trips_frame(spark, *chain * 3)).count() == 10
+    assert 0 < len(set(scratch.glob("*/*")) - before) <= 2
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = [f"{number:03}" for number in range(100)]
     links = spark.createDataFrame([*pairwise(chain), ("loop", "loop")], list(components.ENDS))
