@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalhouse.functions.times import epoch_seconds
+from pedalhouse.operators.joins import tiled_join
+from pedalhouse.storage import materialize
 
 # Each grid has cells this many times as long as the one before.
 GRID_RATIO = 512
@@ -22,13 +24,19 @@ def overlapping_pairs(
     Two intervals overlap if the second starts inside the first. So the first is listed in every
     grid cell that it covers and the second only in the cell where it starts: a pair meets once,
     and only if it is close in time. Very long intervals use a coarser grid, which keeps the
-    number of cells per interval near ``GRID_RATIO`` at most.
+    number of cells per interval near ``GRID_RATIO`` at most and affects only their own key. A
+    crowded cell is shared among tasks.
     """
-    distinct = intervals.where(F.col(end) > F.col(start)).select(*keys, start, end).distinct()
     start_sec, end_sec = epoch_seconds(F.col(start)), epoch_seconds(F.col(end))
     finest_cells = F.greatest((end_sec - start_sec) / cell_seconds, F.lit(1.0))
-    grid = F.floor(F.log(float(GRID_RATIO), finest_cells))
-    coarsest_grid = intervals.agg(F.max(grid)).scalar()
+    distinct = intervals.where(F.col(end) > F.col(start)).select(*keys, start, end).distinct()
+    distinct = materialize(
+        distinct.withColumn("_grid", F.floor(F.log(float(GRID_RATIO), finest_cells))), "intervals"
+    )
+    coarse = distinct.where(F.col("_grid") > 0).select(*keys, "_grid").distinct()
+    on_every_grid = distinct.withColumn("_grid", F.lit(0)).unionByName(
+        distinct.drop("_grid").join(materialize(coarse, "coarse-grids"), list(keys))
+    )
 
     def cell(seconds: Column) -> Column:
         return F.floor(seconds / (cell_seconds * F.pow(F.lit(GRID_RATIO), "_grid")))
@@ -37,19 +45,15 @@ def overlapping_pairs(
         return [F.col(name).alias(f"{role}_{name}") for name in (start, end)]
 
     covered_cells = F.explode(F.sequence(cell(start_sec), cell(end_sec)))
-    firsts = distinct.withColumn("_grid", grid).select(
-        *keys, "_grid", covered_cells.alias("_cell"), *bounds("first")
-    )
-    seconds = distinct.withColumn("_grid", F.explode(F.sequence(F.lit(0), coarsest_grid))).select(
-        *keys, "_grid", cell(start_sec).alias("_cell"), *bounds("second")
-    )
+    firsts = distinct.select(*keys, "_grid", covered_cells.alias("_cell"), *bounds("first"))
+    seconds = on_every_grid.select(*keys, "_grid", cell(start_sec).alias("_cell"), *bounds("second"))
     first_start, first_end = F.col(f"first_{start}"), F.col(f"first_{end}")
     second_start, second_end = F.col(f"second_{start}"), F.col(f"second_{end}")
     in_order = (first_start < second_start) | (
         (first_start == second_start) & (first_end < second_end)
     )
     return (
-        firsts.join(seconds, [*keys, "_grid", "_cell"])
+        tiled_join(firsts, seconds, [*keys, "_grid", "_cell"])
         .where(in_order & (second_start < first_end))
         .drop("_grid", "_cell")
     )

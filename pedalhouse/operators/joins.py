@@ -1,10 +1,14 @@
-"""Joins on keys that may hold nulls."""
+"""Joins on keys that may hold nulls or be crowded on both sides."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalhouse.storage import materialize
+
+_SIDES = ("_left", "_right")
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null matches null; the keys appear once."""
@@ -21,3 +25,29 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, which is reduced to distinct keys first."""
     return join_nulls_equal(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
+) -> DataFrame:
+    """An inner join that cuts the pairs of a crowded key into tiles of about ``tile_rows`` squared.
+
+    Each row takes one stripe of its own side and is repeated for every stripe of the other, so a
+    pair meets exactly once. Both sides are read twice.
+    """
+    sides = dict(zip(_SIDES, (left, right), strict=True))
+    tagged = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    stripes = [F.ceil(F.count_if(F.col("_side") == side) / tile_rows).alias(side) for side in sides]
+    crowded = DataFrame.union(*tagged).groupBy(*keys).agg(*stripes)
+    crowded = materialize(crowded.where(F.col("_left") * F.col("_right") > 1), "crowded-keys")
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        return (
+            sides[own]
+            .join(crowded, list(keys), "left")
+            .fillna(1, _SIDES)
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    return in_tiles(*_SIDES).join(in_tiles(*reversed(_SIDES)), [*keys, *_SIDES]).drop(*_SIDES)

@@ -14,6 +14,7 @@ from pedalhouse.operators import balances, copies, frames, joins, ranking, seque
 from pedalhouse.operators.intervals import overlapping_pairs
 from pedalhouse.operators.quantiles import exact_quantiles
 from pedalhouse.operators.similarity import within_edit_distance
+from pedalhouse.session import setting
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.plain_trips import edit_distance
 
@@ -129,3 +130,16 @@ def test_the_edit_distance_join_misses_no_pair(spark, max_edits):
         within_edit_distance(left, "one", left.toDF("other"), "other", max_edits),
         [pair for pair in pairs if pair[2] <= max_edits],
     )
+
+
+def test_a_tiled_join_finds_each_pair_once_and_spreads_a_crowded_key(spark, rows):
+    left, right = rows.select("key", "id"), rows.select("key", "value")
+    joined = joins.tiled_join(left, right, ["key"], tile_rows=16)
+    assert_same_rows(joined, left.join(right, "key"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 'hot'")
+        loads = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert len(loads) == 8 and max(loads) < sum(loads) / 3
