@@ -16,6 +16,7 @@ from operator import itemgetter
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from pedalhouse.llm.arrays import (
     changes,
@@ -33,7 +34,7 @@ BUNDLES_PER_SHARD = 4
 
 _PLACE = "struct<doc_key long, doc_tag long, position int>"
 _HIT_SCHEMA = (
-    f"anchor binary, length int, before binary, after binary, reference {_PLACE},"
+    f"anchor long, length int, before binary, after binary, reference {_PLACE},"
     f" places array<{_PLACE}>"
 )
 
@@ -52,9 +53,9 @@ class _Layout:
 def find_hits(texts: DataFrame, min_words: int, bundle_bytes: int) -> DataFrame:
     """Every window in the keyed ``texts`` that equals a block somewhere else, and that block.
 
-    A row has the ``anchor``, ``length`` words long, with the words ``before`` and ``after`` it that
-    a repeat of ``min_words`` could need. It stands for all the ``places`` in one bundle that have
-    this context; ``reference`` is the first of them that is a block.
+    A row has the hash of the ``anchor``, ``length`` words long, with the words ``before`` and
+    ``after`` it that a repeat of ``min_words`` could need. It stands for all the ``places`` in one
+    bundle that have this context; ``reference`` is the first of them that is a block.
 
     A context that recurs within one document is settled on the spot, which keeps periodic texts
     small. Such a row has no anchor: the ``length`` words at its place repeat its reference.
@@ -73,7 +74,8 @@ def find_hits(texts: DataFrame, min_words: int, bundle_bytes: int) -> DataFrame:
     answers = map_to_rows(_gathered(hashes, "shard"), _probe_shards, "bundle long, text binary")
     answers = stored(answers, "answers")
     answered = _gathered(texts.unionByName(answers, allowMissingColumns=True), "bundle", *DOC_KEY)
-    hits = stored(map_to_rows(answered, partial(_describe_hits, layout), _HIT_SCHEMA), "hits")
+    hits = map_to_rows(answered, partial(_describe_hits, layout), _HIT_SCHEMA)
+    hits = stored(hits, "hits", "zstd")
     release(answers)
     return hits
 
@@ -159,7 +161,7 @@ def _describe_hits(layout: _Layout, answered: Rows) -> Rows:
                 yield None, end - start, b"", b"", (*key, start - lag), [(*key, start)]
         for (before, anchor, after), its_places in places.items():
             reference = next((place for place in its_places if place[-1] % width == 0), None)
-            yield anchor, width, before, after, reference, its_places
+            yield xxh3_64_intdigest(anchor) - 2**63, width, before, after, reference, its_places
 
 
 def _contexts(

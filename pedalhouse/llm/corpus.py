@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalhouse.session import shuffle_files_released
+from pedalhouse.session import setting, shuffle_files_released
 from pedalhouse.storage import materialize
 
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
@@ -57,7 +57,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Materialize ``rows`` and free the shuffles behind them, which may hold the whole corpus."""
-    with shuffle_files_released(rows.sparkSession):
+    spark = rows.sparkSession
+    with shuffle_files_released(spark), setting(spark, "spark.sql.parquet.compression.codec", codec):
         return materialize(rows, purpose)

@@ -50,7 +50,7 @@ def remove_repeated_passages(
     settled = _extend(leftovers)
     release(leftovers)
 
-    matches = _matches(extended.union(settled), min_words)
+    matches = _matches(extended, min_words).union(_matches(settled, min_words))
     per_document = F.flatten(F.collect_list(F.array(*_MATCH))).alias("matches")
     matches = stored(matches.groupBy(*DOC_KEY).agg(per_document), "matches")
     release(extended, settled)
@@ -61,13 +61,14 @@ def remove_repeated_passages(
 def _extend(hits: DataFrame) -> DataFrame:
     """Each hit's ``source`` and the words that agree with it to the ``left`` and ``right``.
 
-    ``context`` and ``lead``, its words before the anchor, are kept where they do not all agree.
+    The hit's ``context`` is kept only where they do not all agree.
     """
     earliest = stored(
         hits.dropna(subset=["anchor", "reference"])
         .groupBy("anchor")
         .agg(F.min(F.struct("reference", "before", "after")).alias("earliest")),
         "earliest",
+        "zstd",
     )
     before, after = F.col("before"), F.col("after")
     agrees = (before == F.col("earliest.before")) & (after == F.col("earliest.after"))
@@ -82,10 +83,9 @@ def _extend(hits: DataFrame) -> DataFrame:
         F.col("earliest.reference").alias("source"),
         _agreeing_words(before, F.col("earliest.before"), backwards=True).alias("left"),
         _agreeing_words(after, F.col("earliest.after"), backwards=False).alias("right"),
-        F.when(~agrees, F.size(_words(before))).alias("lead"),
-        F.when(~agrees, F.concat(before, F.lit(b" "), "anchor", F.lit(b" "), after)).alias("context"),
+        F.when(~agrees, F.struct(before, "anchor", after)).alias("context"),
     )
-    extended = stored(extended, "extended")
+    extended = stored(extended, "extended", "zstd")
     release(earliest)
     return extended
 
@@ -103,21 +103,26 @@ def _agreeing_words(one: Column, other: Column, backwards: bool) -> Column:
 
 
 def _unexplained_windows(extended: DataFrame, min_words: int) -> DataFrame:
-    """Hits without context, one for each window that reaches beyond an extension."""
-    lead, start = F.col("lead"), F.col("start")
-    is_explained = (start >= lead - F.col("left")) & (
-        start + min_words <= lead + F.col("length") + F.col("right")
+    """Hits without context, one for each window that reaches beyond an extension.
+
+    A window has ``lead`` words before its anchor, and the rest of its words after it.
+    """
+    lead = F.col("lead")
+    rest = min_words - F.col("length") - lead
+    is_explained = (lead <= F.col("left")) & (rest <= F.col("right"))
+    window = F.concat_ws(
+        " ", F.slice("before", 1, lead), F.format_string("\t%d", "anchor"), F.slice("after", 1, rest)
     )
 
     def moved(place: Column) -> Column:
-        return place.withField("position", place["position"] + start - lead)
+        return place.withField("position", place["position"] - lead)
 
-    window = F.concat_ws(" ", F.slice("words", start + 1, min_words))
     return (
         extended.where(F.col("context").isNotNull())
-        .withColumn("words", _words(F.col("context")))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
-        .where((F.size("words") >= min_words) & ~is_explained)
+        .select("*", "context.*")
+        .withColumns({"before": F.reverse(_words(F.col("before"))), "after": _words(F.col("after"))})
+        .withColumn("lead", F.explode(F.sequence(F.lit(0), F.size("before"))))
+        .where((rest <= F.size("after")) & ~is_explained)
         .select(
             F.unhex(F.substring(F.sha2(window, 256), 1, 32)).alias("anchor"),
             F.lit(min_words).alias("length"),
