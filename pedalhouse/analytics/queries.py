@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalhouse.analytics import demand, estimates, fleet, routes, stations
+from pedalhouse.analytics import demand, estimates, fleet, group_rides, rebalancing, routes, stations
 from pedalhouse.models.queries import route_flows
 from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 
@@ -47,6 +47,18 @@ def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_daily_imbalance(read_valid_trips(spark, data_dir))
 
 
+def plan_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's moves of bikes from full to empty stations, over the least total distance."""
+    return rebalancing.plan_rebalancing_moves(
+        read_valid_trips(spark, data_dir), read_dataset(spark, data_dir, "stations")
+    )
+
+
+def detect_group_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parties of different bikes that take the same route within three minutes of each other."""
+    return group_rides.detect_group_rides(read_valid_trips(spark, data_dir))
+
+
 def station_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely closures: three days or more without a departure or arrival."""
     return stations.station_idle_spells(read_valid_trips(spark, data_dir))

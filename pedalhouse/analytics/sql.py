@@ -184,3 +184,22 @@ SELECT station_a, station_b, count(*) AS estimated_trips,
     (sum(count(*)) OVER ())::BIGINT AS total_trips
 FROM routes GROUP BY station_a, station_b QUALIFY estimated_trips >= 0.0015 * total_trips
 """)
+
+DETECT_GROUP_RIDES = over_trips("""
+WITH RECURSIVE rides AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY departure, "return", bike) AS id
+    FROM (
+        SELECT DISTINCT departure_station, return_station, departure, "return", bike FROM trips
+        WHERE bike IS NOT NULL AND "return" > departure)),
+companions AS MATERIALIZED (
+    SELECT a.id, b.id AS other FROM rides a JOIN rides b USING (departure_station, return_station)
+    WHERE a.bike <> b.bike AND abs(epoch_us(a.departure) - epoch_us(b.departure)) <= 180000000
+        AND abs(epoch_us(a."return") - epoch_us(b."return")) <= 180000000),
+reached(id, party) AS (
+    SELECT id, id FROM companions UNION SELECT other, party FROM reached JOIN companions USING (id))
+SELECT departure_station, return_station, arg_min(departure, id) AS first_departure,
+    arg_min("return", id) AS first_return, arg_min(bike, id) AS first_bike,
+    max("return") AS last_return, count(*) AS n_rides, count(DISTINCT bike) AS n_bikes
+FROM rides JOIN (SELECT id, min(party) AS party FROM reached GROUP BY id) USING (id)
+GROUP BY departure_station, return_station, party
+""")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalhouse.errors import NoUsableSnapshotError, PedalhouseError
 from pedalhouse.functions.cells import layout_rewrite
+from pedalhouse.geo.documents import write_map_documents
+from pedalhouse.models.staging import valid_trips
 from pedalhouse.models.views import VIEW_LAYERS
 from pedalhouse.plans import model_build, station_load, trip_load
 from pedalhouse.plans.model_build import Sources
@@ -151,6 +153,13 @@ def _export(spark: SparkSession, options: Namespace) -> None:
         log.info("Wrote %d rows to %s", append_jdbc(rows, target), target.qualified_name)
 
 
+def _export_map(spark: SparkSession, options: Namespace) -> None:
+    """Write a GeoJSON document for every hour, in place of an earlier export in the folder."""
+    tables = _targets(spark, options)
+    trips = valid_trips(spark.table(tables.trip_table))
+    write_map_documents(trips, spark.table(tables.station_table), options.folder)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet datasets."""
     _deliver(ready_made_queries()[options.name](spark, options.data_dir), options.output)
@@ -277,6 +286,8 @@ def _parser() -> ArgumentParser:
     for client in (marts, sql, export):
         client.add_argument("--jdbc-schema", default="public")
 
+    command("export-map", _export_map).add_argument("folder")
+
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir")

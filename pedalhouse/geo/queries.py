@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalhouse.geo import history, maps
+from pedalhouse.geo import documents, history, maps
 from pedalhouse.models.staging import geocode
 from pedalhouse.sinks.tables import Table, new_table_name
 from pedalhouse.sources.datasets import read_dataset, read_valid_trips
+from pedalhouse.storage import scratch_folder
 
 _GEOCODED_TRIP = (
     "departed_at",
@@ -55,6 +56,13 @@ def map_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.map_cell_demand(read_valid_trips(spark, data_dir), _stations(spark, data_dir))
 
 
+def export_map_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of the hourly GeoJSON documents, as read back after their export."""
+    folder, trips = scratch_folder(spark, "map"), read_valid_trips(spark, data_dir)
+    documents.write_map_documents(trips, _stations(spark, data_dir), folder)
+    return documents.read_map_features(spark, folder)
+
+
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "stations")
 

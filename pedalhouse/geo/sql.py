@@ -1,6 +1,6 @@
 """Station histories and map layers, stated as plain DuckDB SQL over the source tables."""
 
-from pedalhouse.models.sql import STATION_LOCATIONS, over_trips
+from pedalhouse.models.sql import ROUTE_FLOWS, STATION_HOURS, STATION_LOCATIONS, over_trips
 from pedalhouse.sources.sql import PLACEMENTS, USABLE_SNAPSHOTS
 
 STATION_LOCATION_HISTORY = f"""
@@ -77,3 +77,23 @@ SELECT cells_per_degree, floor(longitude::DOUBLE * cells_per_degree)::BIGINT AS
 FROM (SELECT *, unnest([16, 64, 256]) AS cells_per_degree FROM trips)
 LEFT JOIN ({STATION_LOCATIONS}) ON station = departure_station GROUP BY ALL
 """)
+
+EXPORT_MAP_DOCUMENTS = f"""
+WITH places AS ({STATION_LOCATIONS}),
+features AS (
+    SELECT activity_hour, 'Point' AS geometry_type, station AS name, total_activity AS trips,
+        longitude, latitude, NULL::FLOAT AS end_longitude, NULL::FLOAT AS end_latitude,
+        [station] AS ends
+    FROM ({STATION_HOURS}) JOIN places USING (station)
+    UNION ALL
+    SELECT departed_hour, 'LineString', route_key, trip_count,
+        a.longitude, a.latitude, b.longitude, b.latitude, [station_a, station_b]
+    FROM ({ROUTE_FLOWS})
+    JOIN places a ON a.station = station_a JOIN places b ON b.station = station_b
+    WHERE station_a <> station_b)
+SELECT activity_hour,
+    (row_number() OVER (
+        PARTITION BY activity_hour ORDER BY geometry_type DESC, trips DESC, ends))::INT AS feature_no,
+    * EXCLUDE (activity_hour, ends)
+FROM features
+"""

@@ -1,7 +1,9 @@
 """Boundary cases of the map reports; every expected value was worked out by hand."""
 
+import json
+
 from pedalhouse import schemas
-from pedalhouse.geo import history, maps
+from pedalhouse.geo import documents, history, maps
 from tests.support.builders import feed_body, frame, snapshot, stations_frame, trip, trips_frame
 from tests.support.comparing import rows_of
 
@@ -56,3 +58,27 @@ def test_weekdays_outside_the_history_have_no_mean(spark):
     stations = stations_frame(spark, ("Alder", 1, 2))
     frames = maps.station_week_frames(trips_frame(spark, trip()), stations)
     assert rows_of(frames.dropna(), "day_of_week") == [(1,)] * 24
+
+
+def test_an_export_is_plain_geojson_and_replaces_only_the_earlier_one(spark, tmp_path):
+    name = 'Café "Z"\t'
+    stations = stations_frame(spark, ("Alder", -123.1, 49.25), (name, 0, 1.5))
+    (tmp_path / "keep.txt").write_text("mine")
+    for day in ("2023-05-01", "2024-01-01"):
+        trips = trips_frame(spark, trip(day, None, name, "Alder"), trip(day, None, name, "Nowhere"))
+        documents.write_map_documents(trips, stations, str(tmp_path))
+
+    def feature(kind: str, coordinates: list, **properties) -> dict:
+        geometry = {"type": kind, "coordinates": coordinates}
+        return {"type": "Feature", "geometry": geometry, "properties": properties}
+
+    (file,) = tmp_path.rglob("part-*")
+    assert json.loads(file.read_text()) == {
+        "type": "FeatureCollection",
+        "activity_hour": "2024-01-01T00:00:00",
+        "features": [
+            feature("Point", [0, 1.5], name=name, trips=2),
+            feature("LineString", [[-123.1, 49.25], [0, 1.5]], name=f"Alder <-> {name}", trips=1),
+        ],
+    }
+    assert (tmp_path / "keep.txt").read_text() == "mine"
