@@ -1,8 +1,8 @@
 """Prepare text for training language models: filter, deduplicate, mix, format and pack it.
 
-Operators on documents read the columns ``doc_id`` and ``text`` (and ``source`` for mixing). Those
-that report return columns of their own and ignore all others. Those that filter or repeat rows
-return them unchanged, whatever other columns they have.
+Operators on documents read the integer ``doc_id`` and the ``text`` (and ``source`` for mixing).
+Those that report return columns of their own and ignore all others. Those that filter or repeat
+rows return them unchanged, whatever other columns they have.
 """
 
 import sys

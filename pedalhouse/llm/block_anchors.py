@@ -110,7 +110,7 @@ def _hash_bundles(layout: _Layout, texts: Rows) -> Rows:
         bundle = _Bundle(rows, layout)
         blocks = np.sort(bundle.hashes[bundle.positions % layout.block_words == 0])
         probes = np.sort(bundle.hashes)
-        # A block always hits itself, so a shard must learn of a second equal window, not of a third.
+        # A block always hits itself, so a shard needs a second equal window, but no third.
         probes = np.delete(probes, np.flatnonzero(probes[2:] == probes[:-2]))
         blocks_by_shard = dict(_by_shard(blocks[changes(blocks)]))
         for shard, its_probes in _by_shard(probes):

@@ -59,6 +59,6 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def stored(rows: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Materialize ``rows`` and free the shuffles behind them, which may hold the whole corpus."""
-    spark = rows.sparkSession
-    with shuffle_files_released(spark), setting(spark, "spark.sql.parquet.compression.codec", codec):
+    compression = setting(rows.sparkSession, "spark.sql.parquet.compression.codec", codec)
+    with shuffle_files_released(rows.sparkSession), compression:
         return materialize(rows, purpose)

@@ -18,7 +18,7 @@ _POSITION = np.uint64(2**32 - 1)
 
 
 class Excerpts(NamedTuple):
-    """Places of excerpts with the hashes of their anchors and of their bytes, as parallel arrays."""
+    """Places of excerpts with the hashes of their anchors and bytes, as parallel arrays."""
 
     text: np.ndarray
     start: np.ndarray

@@ -38,15 +38,17 @@ def spanning_links(
     if not (max_distance >= 0 and 0 < root_blocks <= 64 - max_distance and page_size > 0):
         raise ValueError("max_distance, root_blocks or page_size is out of range")
     masks = F.array(*map(_bits, _root_masks(max_distance, root_blocks)))
-    entries = codes.select("code", F.explode(masks).alias("parent"))
-    pages, page_pairs = _split_into_pages(_descend(entries, F.col("parent")), max_distance, page_size)
+    entries = _descend(codes.select("code", F.explode(masks).alias("parent")), F.col("parent"))
+    pages, page_pairs = _split_into_pages(entries, max_distance, page_size)
 
     searches = pages.where(F.size("codes") > 1).select("codes", F.col("codes").alias("probes"))
     for pairs in page_pairs:
         pairs = pairs.join(pages.toDF("one", "codes"), "one")
         pairs = pairs.join(pages.toDF("other", "probes"), "other")
         searches = searches.union(pairs.select("codes", "probes"))
-    return map_to_columns(searches, partial(_search, max_distance), "code long, near_code long")
+    links = map_to_columns(searches, partial(_search, max_distance), "code long, near_code long")
+    # A retried task may span its codes by other links. Stored, the two attempts cannot be mixed.
+    return materialize(links, "near-codes")
 
 
 def _root_masks(max_distance: int, root_blocks: int) -> list[int]:

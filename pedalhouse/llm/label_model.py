@@ -99,8 +99,9 @@ def fit_label_model(rows: DataFrame, votes: Column, faults: Sequence[str]) -> La
         classes.append(_prior_class(right_votes, (1 - PRIOR_BELIEF) / len(names)))
 
     for _ in range(MAX_ITERATIONS):
-        before, expected = _parameters(classes), _expected_rows(patterns, classes)
-        classes = [kind.refitted(own, all_rows) for kind, own in zip(classes, expected, strict=True)]
+        before = _parameters(classes)
+        expected = zip(classes, _expected_rows(patterns, classes), strict=True)
+        classes = [kind.refitted(own_rows, all_rows) for kind, own_rows in expected]
         if math.dist(before, _parameters(classes)) < TOLERANCE:
             return LabelModel(classes[0], dict(zip(names, classes[1:], strict=True)))
     raise ConvergenceError(f"The label model did not settle in {MAX_ITERATIONS} iterations")

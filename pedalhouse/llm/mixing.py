@@ -28,7 +28,10 @@ class MixBudget:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source`` with a ``weight`` dealt from ``cycle`` in code-point order, null last."""
+    """Each ``source`` with a ``weight`` dealt from ``cycle`` in code-point order, null last.
+
+    One task numbers the distinct names; it never sees the documents.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
     return docs.select("source").distinct().withColumn("weight", weight)

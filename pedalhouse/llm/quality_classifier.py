@@ -79,7 +79,10 @@ class Ftrl:
         beyond_l1 = linear - np.clip(linear, -self.l1, self.l1)
         return -beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
+        """Change ``state`` by one example."""
         linear, squares = state[:, indices]
         weights = self.weights(linear, squares)
         gradient = (_probability(weights, values) - label) * values

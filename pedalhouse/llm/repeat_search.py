@@ -107,14 +107,15 @@ def _recurs() -> Column:
 
 
 def _distinct_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes of each excerpt, taken from any one of its places."""
-    one_place = [F.first(name).alias(name) for name in (*DOC_KEY, "start", "length")]
-    order = F.array(*_EXCERPT_KEY, F.col("recurs").cast("long"), "start", "length")
+    """The bytes of each excerpt, taken from its first place, which a retried task picks again."""
+    first_place = F.min(F.struct(*DOC_KEY, "start", "length")).alias("place")
+    order = F.array(*_EXCERPT_KEY, F.col("recurs").cast("long"), "place.start", "place.length")
     wanted = (
         places.groupBy(*_EXCERPT_KEY)
-        .agg(_recurs().alias("recurs"), *one_place)
+        .agg(_recurs().alias("recurs"), first_place)
+        .select("place.doc_key", "place.doc_tag", order.alias("order"))
         .groupBy(*DOC_KEY)
-        .agg(F.flatten(F.collect_list(order)).alias("wanted"))
+        .agg(F.flatten(F.collect_list("order")).alias("wanted"))
     )
     sources = texts.dropDuplicates(DOC_KEY).join(wanted, DOC_KEY).select("text", "wanted")
     schema = "anchor long, digest long, has_twin boolean, text binary"

@@ -90,7 +90,7 @@ def _group(docs: DataFrame, rule: SimHashRule) -> tuple[DataFrame, DataFrame]:
     members = connected_components(links, LINK_ENDS).select("node", "component")
     members = members.withColumnRenamed("node", "code")
     leaders = members.join(codes, "code").groupBy("component").agg(F.min("first").alias("leader"))
-    groups = codes.join(members.join(leaders, "component"), "code", "left")
+    groups = codes.join(members.join(stored(leaders, "leaders"), "component"), "code", "left")
     groups = groups.select("code", "first", F.coalesce("leader", "first").alias("leader"))
     return fingerprints, stored(groups, "groups")
 

@@ -19,7 +19,8 @@ WITH texts AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-        unnest([array_to_string(words[n:n + 19], ' ') FOR n IN range(1, len(words) - 18)]) AS passage
+        unnest([array_to_string(words[n:n + 19], ' ') FOR n IN range(1, len(words) - 18)])
+            AS passage
     FROM texts
 ), repeats AS (
     SELECT doc_id, start FROM windows

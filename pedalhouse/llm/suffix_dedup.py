@@ -16,7 +16,7 @@ REACH_GROWTH = 16
 
 
 def remove_repeated_bytes(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """One row per input row, without each byte of a string of ``min_bytes`` that starts elsewhere too.
+    """One row per input row, without the bytes in any ``min_bytes`` that also start elsewhere.
 
     Texts are UTF-8 bytes. All copies go, also overlapping ones within a document, and no match
     crosses documents. The result has ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as

@@ -6,7 +6,6 @@ never scan an archive. Spark commits the index last, so a file that a lost task
 never read.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -92,7 +91,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """
     spark = selected.sparkSession
     (total_bytes,) = selected.agg(F.sum("length")).first()
-    tasks = max(math.ceil((total_bytes or 0) / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max((total_bytes or 0) // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     wanted = (
         selected.select("archive", "offset", "length")
         .repartition(tasks, "archive", F.floor(F.col("offset") / MAX_READ_BYTES))
@@ -110,8 +109,10 @@ def read_pages(spark: SparkSession, folder: str, condition: Column | str = "true
     selected = index.where(condition).select("page_id", "url", "payload_digest")
     responses = (
         index.where(F.col("record_type") == RESPONSE)
-        .dropDuplicates(["payload_digest"])
+        .groupBy("payload_digest")
+        .agg(F.min(F.struct("archive", "offset", "length")).alias("first"))
         .join(selected.select("payload_digest").distinct(), "payload_digest")
+        .select("first.*")
     )
     payloads = read_records(responses, folder).select("payload_digest", "payload")
     return selected.join(payloads, "payload_digest").select(

@@ -44,7 +44,7 @@ def test_each_reply_is_an_example_with_all_earlier_turns_as_context(spark):
     turns = table(spark, EXCHANGE, **COLUMNS)
     for marker in ("", "</s>"):
         examples = chat.expand_prefix_targets(turns, train_on_turn_end=bool(marker)).collect()
-        found = [(row.n_turns, row.text, row.text[row.loss_start : row.loss_end]) for row in examples]
+        found = [(n_turns, text, text[start:end]) for _, n_turns, text, start, end, _ in examples]
         assert sorted(found) == [(2, first, "a<\\/s>" + marker), (4, second, "Bye" + marker)]
 
 

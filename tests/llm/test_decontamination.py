@@ -76,7 +76,8 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, samp
 def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     words = [f"wörd{n}" for n in range(24)]
     item = " ".join(words)
-    items = [(8, item), (7, item), (7, item), (None, prose(9, 30)), (1, None), (2, ""), (3, "one id")]
+    items = [(8, item), (7, item), (7, item), (None, prose(9, 30))]
+    items += [(1, None), (2, ""), (3, "one id")]
     leaks = [
         (1, " filler ".join(" ".join(words[n : n + 6]) for n in (18, 6, 12, 0))),
         (2, "“" + item.upper().replace(" ", ",\n") + "”"),
@@ -90,10 +91,12 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     expected = [(1, True, 2, 7, 1.0), (2, True, 2, 7, 1.0), (3, True, 2, 7, 0.5)]
     expected += [(None, True, 1, None, 1.0)] * 2 + [(n, False, 0, None, 0.0) for n, _ in clean]
     assert rows_of(flags) == rows_of(expected)
-    assert rows_of(decontamination.drop_contaminated(docs, items)) == rows_of(documents(spark, clean))
+    kept = decontamination.drop_contaminated(docs, items)
+    assert rows_of(kept) == rows_of(documents(spark, clean))
 
 
 def test_empty_tables_flag_nothing(spark):
     row = [(1, prose(1, 20))]
     assert decontamination.flag_contamination(documents(spark, []), benchmark(spark, row)).isEmpty()
-    assert decontamination.drop_contaminated(documents(spark, row), benchmark(spark, [])).count() == 1
+    kept = decontamination.drop_contaminated(documents(spark, row), benchmark(spark, []))
+    assert kept.count() == 1

@@ -19,7 +19,7 @@ def reshared_targets(sizes: Counter) -> dict:
     full = {}
     while True:
         level = (sizes.total() - sum(full.values())) / sum(weights.values())
-        over = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        over = {key: 3 * sizes[key] for key in weights if level * weights[key] > 3 * sizes[key]}
         if not over:
             return full | {name: level * weight for name, weight in weights.items()}
         full |= over
@@ -35,7 +35,8 @@ def assert_meets_targets(plan: list, rows: list[tuple]) -> None:
         by_source[row.source].append(row)
     for source, target in reshared_targets(sizes).items():
         own = by_source[source]
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        largest = max(row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= largest / 2 + 1e-6
         for row in own:
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(target))
             assert row.taken == row.copies * row.size and row.copies <= 3

@@ -33,7 +33,8 @@ def plain_signals(doc_id: int | None, text: str | None) -> tuple:
 
 def test_the_sample_corpus_is_measured_exactly_and_judged_as_labelled(spark, sample_dir):
     result = queries.vote_on_quality(spark, sample_dir).toArrow()
-    expected = [plain_signals(*row) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    texts = sample_rows(sample_dir, "documents", "doc_id", "text")
+    expected = [plain_signals(*row) for row in texts]
     assert rows_of(result, "doc_id", *BASE_SIGNALS, "base_failed") == rows_of(expected)
 
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
