@@ -31,12 +31,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat rows until each source, null too, has its share; copies keep their id."""
+    """Leave out and repeat rows, ids and all, until each source has its share; null is one too."""
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into shards that stay; return each sequence and its folder."""
+    """Pack every row, repeats too, into shards that stay; return each sequence and its folder."""
     folder = new_folder(spark, "packed")
     packing.pack_documents(docs, folder, Tokenizer())
     return packing.read_sequences(spark, folder).withColumn("folder", F.lit(folder))
