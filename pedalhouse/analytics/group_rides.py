@@ -38,9 +38,10 @@ def detect_group_rides(trips: DataFrame, gap: timedelta = timedelta(seconds=180)
         & (F.abs(one["departed_at"] - other["departed_at"]) <= F.lit(gap))
         & (F.abs(one["returned_at"] - other["returned_at"]) <= F.lit(gap))
     )
+    parties = connected_components(links, ["node", "other_node"], ROUTE)
     first = F.min("ride")
     return (
-        rides.join(connected_components(links, ["node", "other_node"], ROUTE), [*ROUTE, "node"], "left")
+        rides.join(parties, [*ROUTE, "node"], "left")
         .groupBy(*ROUTE, F.coalesce("component", "node").alias("party"))
         .agg(
             first["departed_at"].alias("first_departure"),
@@ -56,7 +57,7 @@ def detect_group_rides(trips: DataFrame, gap: timedelta = timedelta(seconds=180)
 
 
 def _rides_with_nodes(trips: DataFrame, gap: timedelta) -> DataFrame:
-    """Each ``ride`` with its cell and ``node``: the cell's first ride if it is mixed, else itself."""
+    """Each ``ride`` with its cell and ``node``: the first ride of a mixed cell, or else itself."""
 
     def cell(time: str) -> Column:
         return F.floor(_seconds(F.col(time)) / F.lit(gap).cast("decimal(12, 6)")).cast("long")
@@ -104,7 +105,8 @@ def _facing(rides: DataFrame, sign: int) -> DataFrame:
     facing = steps.where(F.col("leader").isNull()).union(at_the_edge.select(*steps.columns))
     if sign < 0:
         return facing
-    return facing.withColumns({"cell_x": F.col("cell_x") + step_x, "cell_y": F.col("cell_y") + step_y})
+    cell_ahead = {"cell_x": F.col("cell_x") + step_x, "cell_y": F.col("cell_y") + step_y}
+    return facing.withColumns(cell_ahead)
 
 
 def _seconds(time: Column) -> Column:

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalhouse.analytics import demand, estimates, fleet, group_rides, rebalancing, routes, stations
+from pedalhouse.analytics import (
+    demand,
+    estimates,
+    fleet,
+    group_rides,
+    rebalancing,
+    routes,
+    stations,
+)
 from pedalhouse.models.queries import route_flows
 from pedalhouse.sources.datasets import read_dataset, read_valid_trips
 

@@ -66,7 +66,7 @@ def cheapest_flows(supply: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np
 def _shortest_path(
     source: int, flows: np.ndarray, room: np.ndarray, cost: np.ndarray, prices: np.ndarray
 ) -> np.ndarray:
-    """The cells that gain, from a column with room back to ``source``; raises ``prices`` on the way."""
+    """The cells that gain, from a column with room back to ``source``. Updates ``prices``."""
     distance, via = cost[source] + prices, np.full(len(room), source)
     is_open, entered_from = np.ones(len(room), bool), {source: None}
     while not room[column := np.where(is_open, distance, np.inf).argmin()]:
@@ -92,7 +92,7 @@ def _plan_day(day: pa.Table) -> pa.Table:
     net_flow = day["net_flow"].to_numpy()
     full, empty = np.flatnonzero(net_flow > 0), np.flatnonzero(net_flow < 0)
     lon, lat = (np.radians(day[axis].to_numpy(), dtype=float) for axis in ("longitude", "latitude"))
-    on_sphere = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    on_sphere = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
     chords = np.linalg.norm(on_sphere[full, None] - on_sphere[empty], axis=2)
     metres = 2 * EARTH_RADIUS_M * np.arcsin(np.fmin(chords / 2, 1))
 

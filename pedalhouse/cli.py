@@ -260,7 +260,7 @@ def _parser() -> ArgumentParser:
         add_rule("--time-layout", type=_time_layout, help="accept times such as 'd/M/yyyy H:mm'")
 
     compact = command("compact-trips", _compact_trips)
-    compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="size to aim at")
+    compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target size")
 
     stations = command("load-stations", _load_stations)
     stations.add_argument("source", help="the feed's URL, or a folder of saved *.json responses")

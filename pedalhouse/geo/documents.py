@@ -41,7 +41,8 @@ def write_map_documents(trips: DataFrame, stations: DataFrame, folder: str) -> N
         .join(places.toDF("station_a", "start"), "station_a")
         .join(places.toDF("station_b", "end"), "station_b")
         .select(
-            "departed_hour", _feature(LINE, F.array("start", "end"), "route_key", "trip_count", ends)
+            "departed_hour",
+            _feature(LINE, F.array("start", "end"), "route_key", "trip_count", ends),
         )
     )
     document = F.format_string(

@@ -93,7 +93,8 @@ features AS (
     WHERE station_a <> station_b)
 SELECT activity_hour,
     (row_number() OVER (
-        PARTITION BY activity_hour ORDER BY geometry_type DESC, trips DESC, ends))::INT AS feature_no,
+        PARTITION BY activity_hour ORDER BY geometry_type DESC, trips DESC, ends
+    ))::INT AS feature_no,
     * EXCLUDE (activity_hour, ends)
 FROM features
 """

@@ -74,33 +74,37 @@ def _merge_groups(arcs: DataFrame, members: DataFrame, total_degree: int) -> Dat
             .replace(merged, kept, ["other"])
             .select("node", "other")
         )
-        contracted = _relabel(_relabel(arcs, "node", moves), "other", moves).groupBy("node", "other")
+        contracted = _relabel(_relabel(arcs, "node", moves), "other", moves)
+        contracted = contracted.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
         used = arcs, members, choices
-        arcs = materialize(contracted.agg(F.sum("weight").alias("weight")), "arcs")
+        arcs = materialize(contracted, "arcs")
         members = materialize(_relabel(members, "community", moves), "members")
         release(*used)
 
 
 def _best_partners(arcs: DataFrame, total_degree: int) -> DataFrame:
-    """For each ``node`` that can gain, the ``other`` whose merger has the least (negative) ``loss``."""
+    """For each ``node`` that can gain, the ``other`` with the most negative ``loss``."""
     degrees, degree = _degrees(arcs), F.col("degree")
     # Whole numbers, so that ties are real and are broken by name.
     weight, other_degree = (F.col(name).cast("decimal(18)") for name in ("weight", "other_degree"))
     loss = degree * other_degree - weight * total_degree
-    is_lighter = (degree < other_degree) | (degree == other_degree) & (F.col("node") > F.col("other"))
-    may_follow = is_lighter & (degree < LIGHT_SHARE * total_degree)
+    yields_on_tie = (degree == other_degree) & (F.col("node") > F.col("other"))
+    may_follow = ((degree < other_degree) | yields_on_tie) & (degree < LIGHT_SHARE * total_degree)
+    choice = F.struct(loss.alias("loss"), "other", may_follow.alias("may_follow"))
     return (
         arcs.where(F.col("node") != F.col("other"))
         .join(degrees, "node")
         .join(degrees.toDF("other", "other_degree"), "other")
         .where(loss < 0)
         .groupBy("node")
-        .agg(F.min(F.struct(loss.alias("loss"), "other", may_follow.alias("may_follow"))).alias("to"))
-        .select("node", "to.*")
+        .agg(F.min(choice).alias("choice"))
+        .select("node", "choice.*")
     )
 
 
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_degree: int, tolerance: float) -> DataFrame:
+def _move_nodes(
+    arcs: DataFrame, nodes: DataFrame, total_degree: int, tolerance: float
+) -> DataFrame:
     """Move single nodes until that no longer pays.
 
     Nodes that all moved together would swap places for ever, so a hash picks the movers. A pass

@@ -52,6 +52,8 @@ def connected_components(
     components = members.groupBy(*graph, "merged_into").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
+    # Adaptive execution can split a giant component only if the join's other side is a plain scan.
+    components = materialize(components, "components")
     return members.join(components, [*graph, "merged_into"]).drop("merged_into")
 
 

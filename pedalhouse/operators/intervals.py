@@ -34,7 +34,7 @@ def overlapping_pairs(
         distinct.withColumn("_grid", F.floor(F.log(float(GRID_RATIO), finest_cells))), "intervals"
     )
     coarse = distinct.where(F.col("_grid") > 0).select(*keys, "_grid").distinct()
-    on_every_grid = distinct.withColumn("_grid", F.lit(0)).unionByName(
+    on_all_grids = distinct.withColumn("_grid", F.lit(0)).unionByName(
         distinct.drop("_grid").join(materialize(coarse, "coarse-grids"), list(keys))
     )
 
@@ -46,7 +46,7 @@ def overlapping_pairs(
 
     covered_cells = F.explode(F.sequence(cell(start_sec), cell(end_sec)))
     firsts = distinct.select(*keys, "_grid", covered_cells.alias("_cell"), *bounds("first"))
-    seconds = on_every_grid.select(*keys, "_grid", cell(start_sec).alias("_cell"), *bounds("second"))
+    seconds = on_all_grids.select(*keys, "_grid", cell(start_sec).alias("_cell"), *bounds("second"))
     first_start, first_end = F.col(f"first_{start}"), F.col(f"first_{end}")
     second_start, second_end = F.col(f"second_{start}"), F.col(f"second_{end}")
     in_order = (first_start < second_start) | (

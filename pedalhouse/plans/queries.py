@@ -167,7 +167,7 @@ def append_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_trip_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers see of an append and a rebuild, each stopped before its commit and then rerun."""
+    """What readers see of an append and a rebuild, each stopped before its commit, then rerun."""
     table = CommittedTrips(spark, new_table_name(spark, "raw_bike_trips"))
     table.append(read_dataset(spark, data_dir, "raw_bike_trips"), "history")
     arrived = read_dataset(spark, data_dir, "trip_loads").select(*TRIP_COLUMNS)

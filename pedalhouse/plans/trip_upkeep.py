@@ -131,7 +131,7 @@ def reissued_file_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
 
 
 def totals_by_file(trips: DataFrame) -> DataFrame:
-    """Rows, distinct trips, distance and last departure per source file, to hold a write against."""
+    """Rows, distinct trips, distance and last departure per source file, to check a write by."""
     return (
         trips.groupBy("source_file", *TRIP_KEY)
         .agg(F.count("*").alias("copies"), F.sum("covered_distance_m").alias("distance_m"))

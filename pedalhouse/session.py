@@ -54,5 +54,5 @@ def scans_balanced_by_bytes(spark: SparkSession) -> AbstractContextManager[None]
 
 
 def shuffle_files_released(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block whose jobs free their shuffle files as they end, not at a later garbage collection."""
+    """A block whose jobs free their shuffle files as they end, not at a garbage collection."""
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -32,7 +32,7 @@ def starts_with_mark() -> Column:
 
 
 def record_blocks(files: ExportFiles, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``source_file``, ``block`` offset and ``content`` of blocks, and whether the file ``is_utf8``.
+    """Each ``block`` offset and ``content`` of each ``source_file``, and whether that ``is_utf8``.
 
     A byte-order mark is not part of the content, whatever the encoding.
     """

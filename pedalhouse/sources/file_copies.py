@@ -26,9 +26,8 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     """
     name = F.col("file_name")
     is_refused, refusals = name.rlike(r"/|^\.{0,2}\z"), Observation()
-    files = archive.observe(
-        refusals, F.count_if(is_refused).alias("count"), F.min(F.when(is_refused, name)).alias("first")
-    )
+    first_refused = F.min(F.when(is_refused, name)).alias("first")
+    files = archive.observe(refusals, F.count_if(is_refused).alias("count"), first_refused)
     write = partial(_write_files, qualify(archive.sparkSession, folder))
     written = files.where(~is_refused).select(name, "content").mapInArrow(write, "written long")
     written.write.format("noop").mode("append").save()

@@ -46,7 +46,7 @@ class HeaderRules:
         """These rules with more headers; one that they know already gets its new meaning."""
         if unknown := set(column_of_header.values()) - set(self.columns):
             raise ValueError(f"Unknown columns {sorted(unknown)}; choose from {self.columns}")
-        added = {header.strip(WHITE_SPACE).lower(): name for header, name in column_of_header.items()}
+        added = {text.strip(WHITE_SPACE).lower(): name for text, name in column_of_header.items()}
         meanings = self.column_of_header() | added
         spellings = {
             column: [header for header, meant in meanings.items() if meant == column]

@@ -51,7 +51,8 @@ class ExportFiles:
     @classmethod
     def among(cls, folder: str, listing: DataFrame) -> Self:
         """The listed files that are not hidden and have an export's extension, in lower case."""
-        exports = listing.where(_has_format(*EXPORT_FORMATS) & ~F.col("source_file").startswith("."))
+        is_hidden = F.col("source_file").startswith(".")
+        exports = listing.where(_has_format(*EXPORT_FORMATS) & ~is_hidden)
         cost = F.col("size_bytes") + OPEN_COST_BYTES
         totals = {kind: F.sum(F.when(_has_format(kind), cost)) for kind in EXPORT_FORMATS}
         exports, work = materialize_and_measure(exports, "listing", **totals)

@@ -1,5 +1,4 @@
 import random
-from datetime import timedelta
 
 import pyarrow.parquet as pq
 
@@ -29,7 +28,7 @@ def test_companions_chain_across_midnight_but_need_two_bikes(spark):
 def test_crowded_routes_with_few_bikes_match_the_statement(spark, tmp_path):
     draw, trips = random.Random(4), []
     for number in range(3000):
-        times = [str(at(start) + timedelta(seconds=draw.randrange(900))) for start in ("08:00", "09:00")]
+        times = [f"{hour:02}:{draw.randrange(15):02}:{draw.randrange(60):02}" for hour in (8, 9)]
         trips.append(trip(*times, origin=str(number % 100), bike=draw.choice([1, 1, 1, 2, 3])))
     pq.write_table(arrow_table(trips, schemas.TRIPS), tmp_path / "raw_bike_trips.parquet")
     found = queries.detect_group_rides(spark, str(tmp_path))

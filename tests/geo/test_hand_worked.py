@@ -44,8 +44,8 @@ def test_week_frames_average_over_the_dates_that_each_weekday_had(spark):
         trip("2024-01-08 08:30", None),
         trip("2024-01-07 23:59", "2024-01-09 00:00", "Alder", "Alder"),
     )
-    stations = stations_frame(spark, ("Alder", 2, 1), ("Alder", 1, 5), ("Idle", 0, 0), ("X", None, 1))
-    frames = maps.station_week_frames(trips, stations)
+    stations = [("Alder", 2, 1), ("Alder", 1, 5), ("Idle", 0, 0), ("Lost", None, 1)]
+    frames = maps.station_week_frames(trips, stations_frame(spark, *stations))
     assert rows_of(frames.groupBy("station").count()) == [("Alder", 168), ("Idle", 168)]
     assert rows_of(frames.where("trips_per_hour IS DISTINCT FROM 0")) == [
         ("Alder", 0, 23, 1, 5, 1, 0, 1.0),

@@ -53,7 +53,7 @@ def test_encodings_do_not_depend_on_the_blocks(spark, tmp_path):
     contents = random_files() | {"empty.csv": b""}
     found = detect_encodings(list_exports(spark, write_files(tmp_path, contents)), block_bytes=2)
     assert rows_of(found, "source_file", "has_bom", "invalid_lines") == sorted(
-        (name, text.startswith(b"\xef\xbb\xbf"), sum(not is_utf8(line) for line in text.split(b"\n")))
+        (name, text[:3] == b"\xef\xbb\xbf", sum(not is_utf8(line) for line in text.split(b"\n")))
         for name, text in contents.items()
     )
 

@@ -87,7 +87,7 @@ def test_files_that_spark_would_pass_over_are_read_once(spark, tmp_path, databas
     inbox, table = tmp_path / "inbox", Table(spark, f"{database}.trips")
     job = live_loads.export_ingest(spark, write_files(inbox, {}), table.name)
     export = "Departure,Bike,Departure station,Return station\n1/1/24 8:00,{},Alder,Birch"
-    deliveries = [["notes.txt"], ["_1.csv", "_SUCCESS", "more notes.txt"], ["12:00.csv"], ["_3.csv"]]
+    deliveries = [["notes.txt"], ["_1.csv", "_SUCCESS", "more.txt"], ["12:00.csv"], ["_3.csv"]]
     files = [dict.fromkeys(names, export.format(bike)) for bike, names in enumerate(deliveries)]
     for delivery in [*files, {"empty.csv": ""}, {}]:
         write_files(inbox, delivery)
@@ -102,7 +102,7 @@ def test_files_that_spark_would_pass_over_are_read_once(spark, tmp_path, databas
 
 @pytest.mark.parametrize(("compact_every", "log"), [(1, [(2,)] * 3), (50, [(0,)] * 4)])
 def test_the_log_of_bike_positions_survives_compaction(spark, database, compact_every, log):
-    """Compacted, the log has both bikes and the last change; else all changes, one of them twice."""
+    """Compacted, the log has both bikes and the last change; else all changes, one twice."""
     sent = [
         entry(1, "10:00", "08:00", destination="Birch"),
         entry(2, "11:00", "08:00", destination="Cedar", bike=2),
