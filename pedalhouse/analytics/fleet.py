@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalhouse.functions.times import epoch_seconds, month_start, seconds_between
+from pedalhouse.functions.times import epoch_seconds, hour_start, month_start, seconds_between
 from pedalhouse.operators.ranking import with_rank
 from pedalhouse.operators.sequences import with_previous
 from pedalhouse.storage import materialize
@@ -20,7 +20,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     linked = with_previous(
         rides.distinct(),
         ["bike_id"],
-        slice_by=F.to_date("departed_at"),
+        slice_by=hour_start("departed_at"),
         order=order,
         columns=["returned_at", "return_station"],
     )

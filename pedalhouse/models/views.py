@@ -68,40 +68,36 @@ def _staged_trips(valid: str, stations: str) -> str:
 def _station_counts(valid: str, stations: str, departures: bool) -> str:
     """Staged trips counted per station, coordinates and hour of one of their ends.
 
-    After k loads of the station table a trip is staged k * k times. Weighing each trip by that
-    number gives the same counts and means as grouping the staged rows, without making them.
+    After k loads of the station table a trip is staged k * k times. Weighing each trip by the
+    matches of its other end, and each count by those of its own, gives the same counts and means
+    without making those rows. A busy station meets its places with only one row per hour.
     """
     end, other_end = TRIP_ENDS if departures else reversed(TRIP_ENDS)
     event, past = ("departure", "departed") if departures else ("arrival", "arrived")
-    measures = {
-        f"{event}s": "sum(weight)",
-        f"avg_{event}_duration_sec": _weighted_mean("duration_sec"),
-        f"avg_{event}_distance_m": _weighted_mean("distance_m"),
-        **({"electric_departures": "sum(if(is_electric, weight, 0))"} if departures else {}),
-    }
     return f"""
         WITH places AS (
             SELECT station, longitude, latitude, count(*) AS matches FROM {stations} GROUP BY ALL
         ), names AS (
             SELECT station, count(*) AS matches FROM {stations} GROUP BY ALL
         ), weighed AS (
-            SELECT trips.*, longitude, latitude,
-                coalesce(places.matches, 1) * coalesce(names.matches, 1) AS weight
-            FROM ({valid}) AS trips
-            LEFT JOIN names ON names.station = {other_end}_station
-            LEFT JOIN places ON places.station = {end}_station
+            SELECT trips.*, coalesce(matches, 1) AS weight
+            FROM ({valid}) AS trips LEFT JOIN names ON station = {other_end}_station
         ), counts AS (
-            SELECT {end}_station, longitude, latitude, {end}_month, {end}_year,
+            SELECT {end}_station, {end}_month, {end}_year,
                 {_hour_start(MODEL_NAMES[end])} AS clock_hour,
-                {", ".join(f"{total} AS {name}" for name, total in measures.items())}
+                sum(weight) AS trips, sum(if(is_electric, weight, 0)) AS electric,
+                {_weighted_mean("duration_sec")} AS mean_duration,
+                {_weighted_mean("distance_m")} AS mean_distance
             FROM weighed GROUP BY ALL
         )
         SELECT {end}_station AS station, longitude AS {event}_longitude,
             latitude AS {event}_latitude, clock_hour AS {past}_hour,
             {_day_start("clock_hour")} AS {past}_date, hour(clock_hour) AS {event}_hour,
             dayofweek(clock_hour) - 1 AS {past}_day_of_week, {end}_month AS {event}_month,
-            {end}_year AS {event}_year, {", ".join(measures)}
-        FROM counts
+            {end}_year AS {event}_year, trips * coalesce(matches, 1) AS {event}s,
+            mean_duration AS avg_{event}_duration_sec, mean_distance AS avg_{event}_distance_m
+            {", electric * coalesce(matches, 1) AS electric_departures" if departures else ""}
+        FROM counts LEFT JOIN places ON station = {end}_station
     """
 
 

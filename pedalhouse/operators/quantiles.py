@@ -5,6 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalhouse.operators.joins import join_nulls_equal
+from pedalhouse.storage import materialize
+
+BANDS_PER_DOUBLING = 64
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -15,21 +20,33 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per key, ``n_values`` and the named quantiles of the non-null values, interpolated.
 
-    The rows are first reduced to a count per distinct value. The work on one key then depends on
-    how finely the measure is recorded (whole seconds, whole degrees), not on its number of rows,
-    and it spills to disk where the built-in ``percentile`` would run out of memory.
+    The rows are first reduced to a count per distinct value, and the values are cut into narrow
+    bands. A task sorts one band of a key, or that key's totals per band, but never all its values.
 
     ``totals`` are counts or sums over all rows of the key, which come out of the same scan.
     """
     histogram = rows.groupBy(*keys, value).agg(
         F.count(value).alias("_rows"), *[total.alias(name) for name, total in totals.items()]
     )
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cumulative = histogram.withColumns(
-        {"_so_far": F.sum("_rows").over(so_far), "n_values": F.sum("_rows").over(whole)}
+    histogram = materialize(histogram.withColumn("_band", _band(F.col(value))), "histogram")
+
+    def running_rows(*group: str, by: str) -> Column:
+        ascending = Window.partitionBy(*group).orderBy(by)
+        return F.sum("_rows").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
+
+    bands = (
+        histogram.groupBy(*keys, "_band")
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("_below", running_rows(*keys, by="_band") - F.col("_rows"))
+        .withColumn("n_values", F.sum("_rows").over(Window.partitionBy(*keys)))
+        .drop("_rows")
     )
+    cumulative = join_nulls_equal(
+        histogram.withColumn("_in_band", running_rows(*keys, "_band", by=value)),
+        bands,
+        [*keys, "_band"],
+        "inner",
+    ).withColumn("_so_far", F.col("_below") + F.col("_in_band"))
 
     def quantile(fraction: float) -> Column:
         position = (F.col("n_values") - 1) * fraction
@@ -44,3 +61,8 @@ def exact_quantiles(
         *[quantile(fraction).alias(name) for name, fraction in quantiles.items()],
         *[F.sum(name).alias(name) for name in totals],
     )
+
+
+def _band(value: Column) -> Column:
+    """A coarse number that never falls as the value rises."""
+    return F.rint(F.signum(value) * F.log2(F.abs(value) + 1.0) * BANDS_PER_DOUBLING)
