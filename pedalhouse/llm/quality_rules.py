@@ -70,7 +70,7 @@ def assess_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) ->
     """One row per input row: ``doc_id``, the base signals and the verdict.
 
     ``base_failed`` marks texts that are too short or repetitive. Others are ``kept`` if their
-    posterior ``quality`` reaches the policy's bound. ``votes`` maps each rule to 1, -1 or 0.
+    posterior ``quality`` reaches the policy's bound. ``votes`` has 1, -1 or 0 for each rule.
 
     A null text is empty: its counts are 0, all rules abstain and it fails the base limits. Texts
     are read whole. Ids are only passed on, so they may be null, and repeated rows each count in
@@ -94,6 +94,7 @@ def _verdicts(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
     base_failed = (F.col("n_words") < policy.min_words) | (
         100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")
     )
+    votes = [F.col("votes")[place].alias(rule.name) for place, rule in enumerate(policy.rules)]
     return voted.select(
         "doc_id",
         *DOC_KEY,
@@ -101,5 +102,5 @@ def _verdicts(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
         base_failed.alias("base_failed"),
         (~base_failed & (quality >= policy.min_probability)).alias("kept"),
         quality.alias("quality"),
-        F.map_from_arrays(F.lit([rule.name for rule in policy.rules]), "votes").alias("votes"),
+        F.struct(*votes).alias("votes"),
     )
