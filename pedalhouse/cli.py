@@ -21,7 +21,7 @@ from pedalhouse.plans import model_build, station_load, trip_load
 from pedalhouse.plans.model_build import Sources
 from pedalhouse.schemas import CORE_COLUMNS
 from pedalhouse.session import build_session
-from pedalhouse.sinks.committed_trips import DEFAULT_FILE_BYTES, CommittedTrips
+from pedalhouse.sinks.committed_trips import DEFAULT_FILE_BYTES, CommittedTrips, valid_write_name
 from pedalhouse.sinks.jdbc import append_jdbc
 from pedalhouse.sinks.tables import ensure_database
 from pedalhouse.sinks.trip_table import TripTable
@@ -216,12 +216,15 @@ def _header(text: str) -> tuple[str, str]:
     return header, column
 
 
-def _time_layout(text: str) -> str:
-    try:
-        layout_rewrite(text)
-    except ValueError as error:
-        raise ArgumentTypeError(str(error)) from error
-    return text
+def _checked_by(check: Callable[[str], object]) -> Callable[[str], str]:
+    def checked(text: str) -> str:
+        try:
+            check(text)
+        except ValueError as error:
+            raise ArgumentTypeError(str(error)) from error
+        return text
+
+    return checked
 
 
 def _parser() -> ArgumentParser:
@@ -246,7 +249,9 @@ def _parser() -> ArgumentParser:
     load.add_argument("--report-table", help="append each file's verdict and dropped headers here")
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--replace-files", action="store_true", help="replace each file's old rows")
-    mode.add_argument("--commit-as", metavar="NAME", help="load all or nothing, once per name")
+    mode.add_argument(
+        "--commit-as", type=_checked_by(valid_write_name), help="load all or nothing, once per name"
+    )
 
     watch = command("watch-trips", _watch_trips)
     watch.add_argument("folder")
@@ -257,7 +262,7 @@ def _parser() -> ArgumentParser:
     for loader in (load, watch):
         add_rule = partial(loader.add_argument, action="append", default=[])
         add_rule("--header", type=_header, metavar="HEADER=COLUMN", help="accept one more header")
-        add_rule("--time-layout", type=_time_layout, help="accept times such as 'd/M/yyyy H:mm'")
+        add_rule("--time-layout", type=_checked_by(layout_rewrite), help="such as 'd/M/yyyy H:mm'")
 
     compact = command("compact-trips", _compact_trips)
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target size")

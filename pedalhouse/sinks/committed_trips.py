@@ -34,6 +34,13 @@ _WRITE_NAME = r"[a-z][a-z0-9_.-]*"
 Part = tuple[str, str]
 
 
+def valid_write_name(name: str) -> str:
+    """``name``, if it is safe as a folder and in the view's text; else raises ``ValueError``."""
+    if not re.fullmatch(_WRITE_NAME, name):
+        raise ValueError(f"A write's name must match {_WRITE_NAME}, unlike {name!r}")
+    return name
+
+
 @dataclass(frozen=True)
 class CommittedTrips:
     """Trips by departure month. Any write may be stopped anywhere and run again."""
@@ -55,9 +62,7 @@ class CommittedTrips:
 
     def stage(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> set[Part]:
         """Write ``trips`` where no reader sees them: all that a write does before it commits."""
-        if not re.fullmatch(_WRITE_NAME, write_name):
-            raise ValueError(f"A write's name must match {_WRITE_NAME}, unlike {write_name!r}")
-        if (write_name, "") in self._committed():
+        if (valid_write_name(write_name), "") in self._committed():
             raise ValueError(f"{self.name} already has the write {write_name}")
         self.drop_leftovers()
         keys = {"write_name": F.lit(write_name), "month_key": month_key("departure")}

@@ -107,7 +107,8 @@ def export_ingest(
     once, so it must be whole when it gets its name, and its verdict goes to ``<table>_files``.
 
     Spark's file stream never announces an empty file or one whose name starts with ``_``. A tick
-    therefore makes a batch of every trigger, which also takes those of them that lack a verdict.
+    therefore makes a batch of every trigger, by default once a minute, which also takes those of
+    them that lack a verdict.
     """
     folder = qualify(spark, folder)
     seen = _FirstCopies(spark, table, TRIPS)
@@ -134,7 +135,8 @@ def export_ingest(
         .select("path", "length")
     )
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return for_each_batch(arrivals.unionByName(ticks, allowMissingColumns=True), load)
+    job = for_each_batch(arrivals.unionByName(ticks, allowMissingColumns=True), load)
+    return job.trigger(processingTime="1 minute")
 
 
 def _overlooked_files(folder: str, verdicts: Table, batch: int) -> DataFrame:
