@@ -8,6 +8,8 @@ become anchors themselves for a second round. Each round is a minimum and a join
 a passage are never paired with each other or gathered in one task.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ _RESULT_SCHEMA = (
 )
 _MATCH = ("source_key", "source_tag", "lag", "start", "end")
 
+# Hits with their contexts make the largest shuffle, so they are extended in this many shares.
+EXTENSION_WAVES = 2
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 20, bundle_bytes: int = 2**22
@@ -44,28 +49,31 @@ def remove_repeated_passages(
         raise ValueError("min_words must be positive")
     texts = docs.select(*doc_key(), F.col("doc_id").cast("long"), utf8().alias("text"))
     hits = find_hits(texts, min_words, bundle_bytes)
-    extended = _extend(hits)
+    wave = F.pmod(F.xxhash64("anchor"), F.lit(EXTENSION_WAVES))
+    waves = [_extend(hits.where(wave == number), ["anchor"]) for number in range(EXTENSION_WAVES)]
     release(hits)
+    extended = reduce(DataFrame.union, waves)
     leftovers = stored(_unexplained_windows(extended, min_words), "leftovers")
-    settled = _extend(leftovers)
+    settled = _extend(leftovers, ["anchor", "checksum"])
     release(leftovers)
 
-    matches = _matches(extended, min_words).union(_matches(settled, min_words))
+    matches = _matches(extended.union(settled), min_words)
     per_document = F.flatten(F.collect_list(F.array(*_MATCH))).alias("matches")
     matches = stored(matches.groupBy(*DOC_KEY).agg(per_document), "matches")
-    release(extended, settled)
+    release(*waves, settled)
     to_cut = texts.join(matches, DOC_KEY, "left").select("doc_id", "text", "matches")
-    return map_to_rows(to_cut, _cut, _RESULT_SCHEMA).withColumn("text", F.col("text").cast("string"))
+    result = map_to_rows(to_cut, _cut, _RESULT_SCHEMA)
+    return result.withColumn("text", F.col("text").cast("string"))
 
 
-def _extend(hits: DataFrame) -> DataFrame:
+def _extend(hits: DataFrame, key: list[str]) -> DataFrame:
     """Each hit's ``source`` and the words that agree with it to the ``left`` and ``right``.
 
     The hit's ``context`` is kept only where they do not all agree.
     """
     earliest = stored(
         hits.dropna(subset=["anchor", "reference"])
-        .groupBy("anchor")
+        .groupBy(*key)
         .agg(F.min(F.struct("reference", "before", "after")).alias("earliest")),
         "earliest",
         "zstd",
@@ -73,9 +81,8 @@ def _extend(hits: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     agrees = (before == F.col("earliest.before")) & (after == F.col("earliest.after"))
     echoes = hits.where(F.col("anchor").isNull())
-    compared = hits.join(earliest, "anchor").unionByName(
-        echoes.withColumn("earliest", F.struct("reference", "before", "after"))
-    )
+    echoes = echoes.withColumn("earliest", F.struct("reference", "before", "after"))
+    compared = hits.join(earliest, key).unionByName(echoes)
     extended = compared.select(
         "length",
         "reference",
@@ -99,7 +106,9 @@ def _agreeing_words(one: Column, other: Column, backwards: bool) -> Column:
     own, theirs = (F.reverse(_words(side)) if backwards else _words(side) for side in (one, other))
     agreement = F.array_append(F.zip_with(own, theirs, lambda a, b: a.eqNullSafe(b)), False)
     first_difference = F.array_position(agreement, False).cast("int")
-    return F.when(one == other, F.size(_words(one))).otherwise(first_difference - 1)
+    n_spaces = F.length(one) - F.octet_length(F.replace(one.cast("string"), F.lit(" ")))
+    n_words = n_spaces + (F.length(one) > 0).cast("int")
+    return F.when(one == other, n_words).otherwise(first_difference - 1)
 
 
 def _unexplained_windows(extended: DataFrame, min_words: int) -> DataFrame:
@@ -110,9 +119,7 @@ def _unexplained_windows(extended: DataFrame, min_words: int) -> DataFrame:
     lead = F.col("lead")
     rest = min_words - F.col("length") - lead
     is_explained = (lead <= F.col("left")) & (rest <= F.col("right"))
-    window = F.concat_ws(
-        " ", F.slice("before", 1, lead), F.format_string("\t%d", "anchor"), F.slice("after", 1, rest)
-    )
+    window = F.slice("before", 1, lead), F.col("anchor"), F.slice("after", 1, rest)
 
     def moved(place: Column) -> Column:
         return place.withField("position", place["position"] - lead)
@@ -120,11 +127,13 @@ def _unexplained_windows(extended: DataFrame, min_words: int) -> DataFrame:
     return (
         extended.where(F.col("context").isNotNull())
         .select("*", "context.*")
-        .withColumns({"before": F.reverse(_words(F.col("before"))), "after": _words(F.col("after"))})
+        .withColumn("before", F.reverse(_words(F.col("before"))))
+        .withColumn("after", _words(F.col("after")))
         .withColumn("lead", F.explode(F.sequence(F.lit(0), F.size("before"))))
         .where((rest <= F.size("after")) & ~is_explained)
         .select(
-            F.unhex(F.substring(F.sha2(window, 256), 1, 32)).alias("anchor"),
+            F.xxhash64(*window).alias("anchor"),
+            F.hash(*window).alias("checksum"),
             F.lit(min_words).alias("length"),
             F.lit(b"").alias("before"),
             F.lit(b"").alias("after"),
