@@ -1,5 +1,6 @@
 """The queries that read export files, against a load written in plain Python."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pedalhouse.plans import queries as plans
 from pedalhouse.plans.sql import REPLACE_STATIONS
 from pedalhouse.sources import queries
 from pedalhouse.streaming.queries import stream_export_ingest
+from tests.support import plain_exports
 from tests.support.builders import arrow_table
 from tests.support.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.plain_exports import (
@@ -81,6 +83,20 @@ def test_the_trip_table_holds_each_complete_first_copy(spark, data_dir, load):
     assert_same_rows(table, [trip.values() for trip in loaded_trips(data_dir)])
 
 
+def test_added_rules_apply_before_copies_are_chosen(spark, sample_dir, monkeypatch):
+    built_in, without_rules = plain_exports.as_time, loaded_trips(sample_dir)
+
+    def also_day_first(cell: str | None):
+        day_first = re.fullmatch(r"\s*(\d\d?)/(\d\d?)(/\d{4} \d\d?:\d\d)\s*", cell or "")
+        return built_in(cell) or (day_first and built_in(day_first.expand(r"\2/\1\3")))
+
+    monkeypatch.setitem(COLUMN_OF, "return stn", "return_station")
+    monkeypatch.setattr(plain_exports, "as_time", also_day_first)
+    expected = loaded_trips(sample_dir)
+    assert expected != without_rules
+    assert_same_rows(plans.ingest_with_user_rules(spark, sample_dir), map(dict.values, expected))
+
+
 def test_the_whole_run_equals_its_three_parts(spark, data_dir, tmp_path):
     trips = arrow_table(loaded_trips(data_dir), schemas.TRIPS)
     pq.write_table(trips, tmp_path / "raw_bike_trips.parquet")
