@@ -1,8 +1,11 @@
 """Parties that ride together: different bikes on the same route at nearly the same time.
 
-Rides are points in the plane of departure and return time, which is cut into cells as wide as the
-gap. A cell with two different bikes is one party already and becomes a single node. Only rides at
-the edges of neighbouring nodes are compared, so a crowd that leaves at once is never paired up.
+Each route's rides are first cut into bunches wherever their departures or returns pause for longer
+than the gap. That takes one shuffle, and shows most rides to be alone or in a plain chain.
+
+The rest are points in the plane of departure and return time, which is cut into cells as wide as
+the gap. A cell with two different bikes is one party already and becomes a single node. Only rides
+at the edges of neighbouring nodes are compared, so a crowd that leaves at once is never paired up.
 """
 
 from datetime import timedelta
@@ -13,10 +16,15 @@ from pyspark.sql import functions as F
 from pedalhouse.functions.times import EPOCH, wall_clock
 from pedalhouse.operators.components import connected_components
 from pedalhouse.operators.joins import tiled_join
+from pedalhouse.session import tasks_for
 from pedalhouse.storage import materialize
 
 ROUTE = ["departure_station", "return_station"]
 _CELL = [*ROUTE, "cell_x", "cell_y"]
+_SLICE = [*ROUTE, "slice"]
+
+# A route is sorted in slices of this many cells, which make a day at the default gap.
+_CELLS_PER_SLICE = 480
 
 # Half of a cell's eight neighbours; the other half have it as one of these.
 _STEPS_AHEAD = [[1, -1], [1, 0], [1, 1], [0, 1]]
@@ -28,49 +36,104 @@ def detect_group_rides(trips: DataFrame, gap: timedelta = timedelta(seconds=180)
     Companions have different bikes, the same route, and departures and returns at most ``gap``
     apart. Trips without a bike or a later return are no rides.
     """
-    rides = _rides_with_nodes(trips, gap)
-    ahead = _facing(rides, sign=1).select(*_CELL, "step", "node", "ride")
-    behind = _facing(rides, sign=-1).select(*_CELL, "step", "node", "ride")
-    behind = behind.withColumnsRenamed({"node": "other_node", "ride": "other"})
-    one, other = F.col("ride"), F.col("other")
-    links = tiled_join(ahead, behind, [*_CELL, "step"]).where(
-        (one["bike_id"] != other["bike_id"])
-        & (F.abs(one["departed_at"] - other["departed_at"]) <= F.lit(gap))
-        & (F.abs(one["returned_at"] - other["returned_at"]) <= F.lit(gap))
-    )
-    parties = connected_components(links, ["node", "other_node"], ROUTE)
-    first = F.min("ride")
+    bunched = materialize(_bunched_rides(trips, gap), "bunched-rides")
+    chained = bunched.where(F.col("party").isNotNull())
+    linked = _linked_rides(bunched.where(F.col("party").isNull()), gap)
+    first = F.col("party")
     return (
-        rides.join(parties, [*ROUTE, "node"], "left")
-        .groupBy(*ROUTE, F.coalesce("component", "node").alias("party"))
-        .agg(
+        chained.unionByName(linked)
+        .groupBy(
+            *ROUTE,
             first["departed_at"].alias("first_departure"),
             first["returned_at"].alias("first_return"),
             first["bike_id"].alias("first_bike"),
+        )
+        .agg(
             F.max("ride.returned_at").alias("last_return"),
             F.count("*").alias("n_rides"),
             F.count_distinct("ride.bike_id").alias("n_bikes"),
         )
         .where(F.col("n_rides") > 1)
-        .drop("party")
     )
 
 
-def _rides_with_nodes(trips: DataFrame, gap: timedelta) -> DataFrame:
-    """Each ``ride`` with its cell and ``node``: the first ride of a mixed cell, or else itself."""
-
-    def cell(time: str) -> Column:
-        return F.floor(_seconds(F.col(time)) / F.lit(gap).cast("decimal(12, 6)")).cast("long")
+def _bunched_rides(trips: DataFrame, gap: timedelta) -> DataFrame:
+    """Each ``ride`` that may have a companion, with the first ride of its ``party`` if known.
 
+    A bunch is one party if each of its rides is a companion of the one before, unless it touches
+    the border of its slice and so may go on in the next.
+    """
+    cell = _cell("departed_at", gap)
     rides = (
         trips.where(F.col("bike_id").isNotNull() & (F.col("returned_at") > F.col("departed_at")))
-        .select(
-            *ROUTE,
-            cell("departed_at").alias("cell_x"),
-            cell("returned_at").alias("cell_y"),
-            F.struct("departed_at", "returned_at", "bike_id").alias("ride"),
-        )
+        .select(*ROUTE, "departed_at", "returned_at", "bike_id")
+        .withColumn("slice", F.floor(cell / _CELLS_PER_SLICE))
+        .repartition(tasks_for(trips.sparkSession, trips.count()), *_SLICE)
         .distinct()
+        .withColumn("at_border", F.pmod(cell, _CELLS_PER_SLICE).isin(0, _CELLS_PER_SLICE - 1))
+        .withColumn("bunch", F.lit(0))
+    )
+    for time in ("departed_at", "returned_at", "departed_at"):
+        rides = _cut_at_pauses(rides, time, gap)
+
+    in_order = Window.partitionBy(*_SLICE, "bunch").orderBy("ride")
+    whole_bunch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ride, previous = F.col("ride"), F.col("previous")
+    follows_on = previous.isNull() | _are_companions(ride, previous, gap)
+    is_chain = F.bool_and(follows_on & ~F.col("at_border")).over(whole_bunch)
+    return (
+        rides.withColumn("ride", F.struct("departed_at", "returned_at", "bike_id"))
+        .withColumn("previous", F.lag(ride).over(in_order))
+        .select(*ROUTE, ride, F.when(is_chain, F.min(ride).over(whole_bunch)).alias("party"))
+    )
+
+
+def _cut_at_pauses(rides: DataFrame, time: str, gap: timedelta) -> DataFrame:
+    """Cut each ``bunch`` where ``time`` leaps by more than ``gap``; drop the rides left alone."""
+    in_order = Window.partitionBy(*_SLICE).orderBy("bunch", time)
+
+    def is_apart_from(offset: int) -> Column:
+        bunch, other_time = (F.lead(name, offset).over(in_order) for name in ("bunch", time))
+        return ~bunch.eqNullSafe(F.col("bunch")) | (F.abs(other_time - F.col(time)) > F.lit(gap))
+
+    return (
+        rides.withColumns({"opens": is_apart_from(-1), "closes": is_apart_from(1)})
+        .where(~(F.col("opens") & F.col("closes")) | F.col("at_border"))
+        .withColumn("bunch", F.count_if("opens").over(in_order))
+        .drop("opens", "closes")
+    )
+
+
+def _linked_rides(rides: DataFrame, gap: timedelta) -> DataFrame:
+    """Each ``ride`` with the first ride of its ``party``, found by linking neighbouring cells."""
+    rides = _rides_with_nodes(rides, gap)
+    ahead = _facing(rides, sign=1).select(*_CELL, "step", "node", "ride")
+    behind = _facing(rides, sign=-1).select(*_CELL, "step", "node", "ride")
+    behind = behind.withColumnsRenamed({"node": "other_node", "ride": "other"})
+    links = tiled_join(ahead, behind, [*_CELL, "step"]).where(
+        _are_companions(F.col("ride"), F.col("other"), gap)
+    )
+    parties = connected_components(links, ["node", "other_node"], ROUTE)
+    return rides.join(parties, [*ROUTE, "node"], "left").select(
+        *ROUTE, "ride", F.coalesce("component", "node").alias("party")
+    )
+
+
+def _are_companions(one: Column, other: Column, gap: timedelta) -> Column:
+    return (
+        (one["bike_id"] != other["bike_id"])
+        & (F.abs(one["departed_at"] - other["departed_at"]) <= F.lit(gap))
+        & (F.abs(one["returned_at"] - other["returned_at"]) <= F.lit(gap))
+    )
+
+
+def _rides_with_nodes(rides: DataFrame, gap: timedelta) -> DataFrame:
+    """Each ``ride`` with its cell and ``node``: the first ride of a mixed cell, or else itself."""
+    rides = rides.select(
+        *ROUTE,
+        _cell("ride.departed_at", gap).alias("cell_x"),
+        _cell("ride.returned_at", gap).alias("cell_y"),
+        "ride",
     )
     is_mixed = F.min("ride.bike_id") < F.max("ride.bike_id")
     leaders = rides.groupBy(*_CELL).agg(F.when(is_mixed, F.min("ride")).alias("leader")).dropna()
@@ -109,5 +172,9 @@ def _facing(rides: DataFrame, sign: int) -> DataFrame:
     return facing.withColumns(cell_ahead)
 
 
+def _cell(time: str, gap: timedelta) -> Column:
+    return F.floor(_seconds(F.col(time)) / F.lit(gap).cast("decimal(12, 6)")).cast("long")
+
+
 def _seconds(time: Column) -> Column:
     return (time - wall_clock(EPOCH)).cast("decimal(18, 6)")

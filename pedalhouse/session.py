@@ -3,6 +3,7 @@
 The library works in any session, whatever its time zone; these settings only help it run well.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -20,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# So many trips take about 150 MB in a task's hash table or sort buffer.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +35,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to group or sort ``n_rows`` in bounded memory.
+
+    Adaptive execution sizes tasks by compressed bytes, of which rows with repeated names take few.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Give a session setting another value for the length of the block."""

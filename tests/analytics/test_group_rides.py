@@ -1,9 +1,10 @@
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 
 from pedalhouse import schemas
-from pedalhouse.analytics import queries, sql
+from pedalhouse.analytics import group_rides, queries, sql
 from pedalhouse.analytics.group_rides import detect_group_rides
 from tests.support.builders import arrow_table, at, trip, trips_frame
 from tests.support.comparing import assert_matches_sql, rows_of
@@ -33,3 +34,31 @@ def test_crowded_routes_with_few_bikes_match_the_statement(spark, tmp_path):
     pq.write_table(arrow_table(trips, schemas.TRIPS), tmp_path / "raw_bike_trips.parquet")
     found = queries.detect_group_rides(spark, str(tmp_path))
     assert_matches_sql(found, sql.DETECT_GROUP_RIDES, str(tmp_path))
+
+
+def test_lone_rides_and_plain_chains_are_settled_without_a_join(spark, monkeypatch):
+    join, joined = group_rides.tiled_join, []
+
+    def counting(left, right, keys):
+        joined.append(left.count() + right.count())
+        return join(left, right, keys)
+
+    monkeypatch.setattr(group_rides, "tiled_join", counting)
+    alone = [trip("08:00", f"{hour}:00", bike=hour) for hour in range(10, 20)]
+    chain = [trip(f"08:0{2 * bike}", f"08:2{2 * bike}", bike=bike) for bike in range(4)]
+    assert rows_of(detect_group_rides(trips_frame(spark, *alone, *chain))) == [
+        ("Alder", "Birch", at("08:00"), at("08:20"), 0, at("08:26"), 4, 4)
+    ]
+    assert joined == [0]
+
+
+def test_scattered_rides_with_equal_times_around_midnight_match_the_statement(spark, tmp_path):
+    draw, trips = random.Random(5), []
+    for number in range(4000):
+        leaves = at("23:30") + timedelta(minutes=draw.randrange(60))
+        returns = leaves + timedelta(minutes=draw.randrange(1, 15))
+        route = str(number % 200)
+        trips.append(trip(str(leaves), str(returns), origin=route, bike=draw.randrange(4)))
+    pq.write_table(arrow_table(trips, schemas.TRIPS), tmp_path / "raw_bike_trips.parquet")
+    found = queries.detect_group_rides(spark, str(tmp_path))
+    assert_matches_sql(found, sql.DETECT_GROUP_RIDES, str(tmp_path))
