@@ -148,13 +148,14 @@ def totals_by_file(trips: DataFrame) -> DataFrame:
 def totals_by_month(table: CommittedTrips) -> DataFrame:
     """Files, rows, distinct rows and distance per departure month, to hold a compaction against."""
     months = month_key("departure").alias("month_key"), month_start("departure").alias("month")
+    distance_m = F.col("covered_distance_m").cast("double") * F.col("copies")
     return (
-        table.read()
+        table.counted()
         .groupBy(*months)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(F.struct(*TRIP_COLUMNS)).alias("distinct_rows"),
-            F.sum("covered_distance_m").alias("total_distance_m"),
+            F.sum("copies").alias("n_rows"),
+            F.count("*").alias("distinct_rows"),
+            F.sum(distance_m).alias("total_distance_m"),
         )
         .join(table.files(), "month_key")
         .select("month", "n_files", "n_rows", "distinct_rows", "total_distance_m")

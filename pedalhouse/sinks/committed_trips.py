@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pedalhouse.errors import ConvergenceError, TableLayoutError
 from pedalhouse.functions.times import month_key
+from pedalhouse.session import setting, tasks_for
 from pedalhouse.sinks.tables import Table, define_view, quoted
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ DEFAULT_FILE_BYTES = 128 * 2**20
 # Merged files can be much smaller than their sum, which takes another round to even out.
 MAX_COMPACTION_ROUNDS = 5
 
+# With one open file, Spark's default, a task sorts all its rows by month before it writes any.
+OPEN_FILES_PER_TASK = 16
+
 _WRITE_NAME = r"[a-z][a-z0-9_.-]*"
 
 # A write's name and a month. With an empty month it selects nothing, but records the name.
@@ -52,6 +56,17 @@ class CommittedTrips:
         """The committed trips."""
         return Table(self.spark, self.name).read().drop("month_key")
 
+    def counted(self) -> DataFrame:
+        """Each distinct trip with the number of its ``copies``; no task holds two months."""
+        rows = Table(self.spark, self.name).read()
+        sizes = dict(rows.groupBy("month_key").count().collect())
+        if total := sum(sizes.values()):
+            per_task = total / tasks_for(self.spark, total)
+            tasks = {month: math.ceil(size / per_task) for month, size in sizes.items()}
+            rows = _dealt(rows, tasks, F.hash(*rows.columns))
+        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return copies.drop("month_key", "_task")
+
     def append(self, trips: DataFrame, write_name: str) -> None:
         """Add ``trips``, unless a write of this name has been committed before."""
         self._write(trips, write_name, supersedes=lambda month: False)
@@ -66,7 +81,9 @@ class CommittedTrips:
             raise ValueError(f"{self.name} already has the write {write_name}")
         self.drop_leftovers()
         keys = {"write_name": F.lit(write_name), "month_key": month_key("departure")}
-        self._writes.append(trips.withColumns(keys), as_dealt=as_dealt)
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        with setting(trips.sparkSession, open_files, OPEN_FILES_PER_TASK):
+            self._writes.append(trips.withColumns(keys), as_dealt=as_dealt)
         return {part for part in self._writes.partitions() if part[0] == write_name}
 
     def drop_leftovers(self) -> None:
@@ -107,16 +124,9 @@ class CommittedTrips:
 
     def _rewrite(self, files_per_month: dict[int, int]) -> None:
         """Deal each month's rows in turn to its new files, each written by a task of its own."""
-        months, counts = list(files_per_month), list(files_per_month.values())
-
-        def of_month(values: list[int]) -> Column:
-            return F.map_from_arrays(F.lit(months), F.lit(values))[F.col("month_key")]
-
-        first_task = of_month([0, *accumulate(counts[:-1])])
-        task = first_task + F.pmod(F.hash(F.monotonically_increasing_id()), of_month(counts))
-        rows = self.spark.table(self.name).where(F.col("month_key").isin(months))
+        rows = self.spark.table(self.name).where(F.col("month_key").isin(list(files_per_month)))
         self._write(
-            rows.withColumn("_task", task).repartitionById(sum(counts), "_task").drop("_task"),
+            _dealt(rows, files_per_month, F.hash(F.monotonically_increasing_id())).drop("_task"),
             f"compaction-{uuid.uuid4().hex[:12]}",
             supersedes=files_per_month.__contains__,
             as_dealt=True,
@@ -150,6 +160,17 @@ class CommittedTrips:
         return parts
 
 
+def _dealt(rows: DataFrame, tasks_per_month: dict[int, int], draw: Column) -> DataFrame:
+    """Give each month tasks of its own, among which the number ``draw`` picks a row's ``_task``."""
+    months, counts = list(tasks_per_month), list(tasks_per_month.values())
+
+    def of_month(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(months), F.lit(values))[F.col("month_key")]
+
+    task = of_month([0, *accumulate(counts[:-1])]) + F.pmod(draw, of_month(counts))
+    return rows.withColumn("_task", task).repartitionById(sum(counts), "_task")
+
+
 def _selection(parts: set[Part]) -> str:
     listed = ", ".join(f"'@{write_name}/{month}'" for write_name, month in sorted(parts))
     return f"concat('@', write_name, '/', month_key) IN ({listed})"

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pedalhouse import session
 from pedalhouse.errors import TableLayoutError
 from pedalhouse.sinks import committed_trips
 from pedalhouse.sinks.committed_trips import CommittedTrips
+from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable
 from pedalhouse.storage import exists
 from tests.support.builders import frame, trip
@@ -15,6 +17,22 @@ def table(spark, database) -> CommittedTrips:
     return CommittedTrips(spark, f"{database}.trips")
 
 
+@pytest.fixture
+def write_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every write to a table, in order."""
+    append, plans = Table.append, []
+
+    def explaining(target, rows, *, as_dealt=False):
+        new = target._arranged(rows if as_dealt else target._balanced(rows))
+        statement = f"EXPLAIN INSERT INTO {target.name} SELECT * FROM {{new}}"
+        plans.append(spark.sql(statement, new=new).first()[0])
+        assert "WriteFiles" in plans[-1]
+        return append(target, rows, as_dealt=as_dealt)
+
+    monkeypatch.setattr(Table, "append", explaining)
+    return plans
+
+
 def trips(spark, *bikes: int):
     """Trips in January, in February and without a departure, in turn."""
     return frame(spark, [trip(("2024-01-01", "2024-02-01", None)[n % 3], bike=n) for n in bikes])
@@ -76,3 +94,22 @@ def test_other_tables_and_unsafe_names_are_refused(spark, table):
     with pytest.raises(TableLayoutError):
         table.replace(trips(spark, 1), "first")
     assert bikes_in(spark.table(table.name)) == [0]
+
+
+def test_loads_and_compaction_write_without_sorting_a_month_in_memory(spark, table, write_plans):
+    for name in ("a", "b"):
+        table.append(trips(spark, 0, 1, 2), name)
+    assert table.compact() == [0, 202401, 202402]
+    assert ["Sort " in plan for plan in write_plans] == [False] * 3
+
+
+def test_copies_are_counted_in_small_tasks_of_one_month_each(spark, table, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    table.append(trips(spark), "none")
+    assert table.counted().isEmpty()
+    table.append(trips(spark, *range(1500), 7, 7), "many")
+    counted = table.counted()
+    assert rows_of(counted, "bike", "copies") == [(n, 3 if n == 7 else 1) for n in range(1500)]
+    shares = counted.withColumn("task", F.spark_partition_id()).groupBy("task", "departure").count()
+    tasks, _, sizes = zip(*rows_of(shares), strict=True)
+    assert len(set(tasks)) == len(tasks) and max(sizes) < 100
