@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pedalhouse.functions.times import month_key, month_start
 from pedalhouse.ingest.conform import is_complete, missing_value_reason
 from pedalhouse.operators.copies import first_per_key, last_per_key
-from pedalhouse.operators.joins import without_keys_in
+from pedalhouse.operators.joins import join_nulls_equal, without_keys_in
 from pedalhouse.schemas import ARRIVAL_ORDER, TRIP_COLUMNS, TRIP_KEY
+from pedalhouse.session import tasks_for
 from pedalhouse.sinks.committed_trips import CommittedTrips
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable, departure_months
@@ -132,16 +133,22 @@ def reissued_file_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
 
 def totals_by_file(trips: DataFrame) -> DataFrame:
     """Rows, distinct trips, distance and last departure per source file, to check a write by."""
-    return (
-        trips.groupBy("source_file", *TRIP_KEY)
-        .agg(F.count("*").alias("copies"), F.sum("covered_distance_m").alias("distance_m"))
+    totals = trips.groupBy("source_file").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("covered_distance_m").alias("total_distance_m"),
+        F.max("departure").alias("last_departure"),
+    )
+    # Keys that share a station and a day compress far better in a shuffle than scattered ones.
+    alike = "source_file", "departure_station", "day"
+    keys = (
+        trips.select("source_file", F.to_date("departure").alias("day"), *TRIP_KEY)
+        .repartition(tasks_for(trips.sparkSession, trips.count()), *alike)
+        .distinct()
         .groupBy("source_file")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_keys"),
-            F.sum("distance_m").alias("total_distance_m"),
-            F.max("departure").alias("last_departure"),
-        )
+        .agg(F.count("*").alias("n_keys"))
+    )
+    return join_nulls_equal(totals, keys, ["source_file"], "inner").select(
+        "source_file", "n_rows", "n_keys", "total_distance_m", "last_departure"
     )
 
 

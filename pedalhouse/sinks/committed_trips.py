@@ -67,13 +67,17 @@ class CommittedTrips:
         copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         return copies.drop("month_key", "_task")
 
-    def append(self, trips: DataFrame, write_name: str) -> None:
-        """Add ``trips``, unless a write of this name has been committed before."""
-        self._write(trips, write_name, supersedes=lambda month: False)
+    def append(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> None:
+        """Add ``trips``, unless a write of this name has been committed before.
 
-    def replace(self, trips: DataFrame, write_name: str) -> None:
+        ``as_dealt`` saves the shuffle by month: each task writes a file for every month it holds.
+        That suits scans of stored trips and the rows of ``counted``.
+        """
+        self._write(trips, write_name, supersedes=lambda month: False, as_dealt=as_dealt)
+
+    def replace(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> None:
         """Put ``trips``, which may come from this table, in place of all rows; once per name."""
-        self._write(trips, write_name, supersedes=lambda month: True)
+        self._write(trips, write_name, supersedes=lambda month: True, as_dealt=as_dealt)
 
     def stage(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> set[Part]:
         """Write ``trips`` where no reader sees them: all that a write does before it commits."""

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from pedalhouse import session
 from pedalhouse.errors import TableLayoutError
+from pedalhouse.plans.queries import commit_trip_writes
 from pedalhouse.sinks import committed_trips
 from pedalhouse.sinks.committed_trips import CommittedTrips
 from pedalhouse.sinks.tables import Table
@@ -113,3 +114,18 @@ def test_copies_are_counted_in_small_tasks_of_one_month_each(spark, table, monke
     shares = counted.withColumn("task", F.spark_partition_id()).groupBy("task", "departure").count()
     tasks, _, sizes = zip(*rows_of(shares), strict=True)
     assert len(set(tasks)) == len(tasks) and max(sizes) < 100
+
+
+def test_stored_trips_are_appended_without_a_shuffle_and_rebuilt_with_one(
+    spark, awkward_dir, write_plans
+):
+    commit_trip_writes(spark, awkward_dir)
+    assert [plan.count(" Exchange ") for plan in write_plans] == [0, 0, 0, 1, 1]
+
+
+def test_a_task_with_more_months_than_open_files_writes_them_all(spark, table):
+    years = range(2000, 2000 + 2 * committed_trips.OPEN_FILES_PER_TASK)
+    scattered = frame(spark, [trip(f"{year}-01-01") for year in years] * 2).coalesce(1)
+    table.append(scattered, "years", as_dealt=True)
+    table.append(scattered.limit(0), "none", as_dealt=True)
+    assert rows_of(table.read()) == rows_of(scattered)
