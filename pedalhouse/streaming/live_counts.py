@@ -18,8 +18,8 @@ from pedalhouse.models.intermediate import station_events
 from pedalhouse.models.staging import station_locations, valid_trips
 from pedalhouse.operators.ranking import top_ranked
 from pedalhouse.schemas import ARRIVAL_ORDER
+from pedalhouse.session import tasks_for
 from pedalhouse.sinks.tables import Table, define_view, quoted
-from pedalhouse.storage import materialize_and_measure
 from pedalhouse.streaming.running import MicroBatch, for_each_batch
 
 DEFAULT_GRACE = timedelta(hours=24)
@@ -95,8 +95,11 @@ def top_routes(
 
     The state and ``<table>_by_hour`` hold one count per route and hour, from which a batch adds up
     the windows that it touches. Counts only grow, so a route that is off the board gets on it only
-    when its own count changes. Ranking the old board together with the changed routes therefore
-    gives the exact new board.
+    when its own count changes. Ranking the old board together with the leaders among the changed
+    routes therefore gives the exact new board.
+
+    Hourly counts are dealt out by route before they are repeated for their windows, over as many
+    tasks as their number calls for. A route has one count an hour, however busy it is.
     """
     target = Table(entries.sparkSession, table, ("month_key",))
     by_hour = Table(entries.sparkSession, f"{table}_by_hour", ("month_key",))
@@ -119,20 +122,24 @@ def top_routes(
     def store(changed: MicroBatch) -> None:
         by_hour.upsert(changed.rows, ["hour", *route], changed.partitions)
         last_hour = F.timestamp_add("HOUR", F.lit(window_hours - 1), "window_start")
-        touched, months = materialize_and_measure(
-            in_windows(changed.rows).select(*key),
-            "touched-windows",
-            starts=F.collect_set(month_key("window_start")),
-            ends=F.collect_set(month_key(last_hour)),
+        months = in_windows(changed.rows.select("hour").distinct()).agg(
+            F.collect_set(month_key("window_start")), F.collect_set(month_key(last_hour))
         )
-        contenders = (
-            in_windows(by_hour.read_partitions({*months["starts"], *months["ends"]}))
-            .join(touched, key, "left_semi")
+        starts, ends = months.first()
+        stored = by_hour.read_partitions({*starts, *ends}).select("hour", *route, "trip_count")
+        marks = changed.rows.select("hour", *route, F.lit(True).alias("is_changed"))
+        hours = stored.unionByName(marks, allowMissingColumns=True)
+        tasks = tasks_for(entries.sparkSession, hours.count() * window_hours)
+        risen = (
+            in_windows(hours.repartition(tasks, *route))
             .groupBy(*key)
-            .agg(F.sum("trip_count").alias("trip_count"))
+            .agg(F.sum("trip_count").alias("trip_count"), F.bool_or("is_changed").alias("rose"))
+            .where("rose")
         )
+        leading = top_ranked(risen, ["window_start"], "trip_count", n, "route_rank")
+        contenders = leading.select(*key, "trip_count")
         if target.exists():
-            board = target.read_partitions(months["starts"]).select(*contenders.columns)
+            board = target.read_partitions(starts).select(*contenders.columns)
             latest_count = F.max("trip_count").alias("trip_count")
             contenders = board.union(contenders).groupBy(*key).agg(latest_count)
         ranked = top_ranked(contenders, ["window_start"], "trip_count", n, "route_rank")
