substring_dedup: match hits in one shuffle by anchor

Symptom: Removing repeated passages shuffled 4,813 MB for 0.51 GB of documents.
Evidence: Two passes of aggregate and join made 2,232 MB of that; the second shuffled 19 million windows, although equal windows always share an anchor.
Fix: Shuffle the hits once by anchor and take both minimums in that task. Only crowded anchors still go through the joins, which Spark can split.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 928 -> 903 s, shuffle 5.45 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.71 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 340 -> 111 MB; at 6 GB of input CPU 6530 -> 6198 s, shuffle 58.18 -> 28.02 GB, spill 0.00 -> 0.00 GB, read 56.83 -> 38.66 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 306 -> 370 MB; with hot keys, at 0.6 GB of input CPU 625 -> 678 s, shuffle 2.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.43 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 239 -> 120 MB.

@@ -4,20 +4,23 @@ Every repeat that is long enough contains one of the non-overlapping blocks of i
 some rolling window of each later copy hits that block. A hit is extended word by word in both
 directions against the earliest equal block, and extensions along the same diagonal are chained
 into maximal repeats. What that block does not explain may still repeat a later one; those windows
-become anchors themselves for a second round. Each round is a minimum and a join, so the copies of
-a passage are never paired with each other or gathered in one task.
+become anchors themselves for a second pass. Each pass takes a minimum, so the copies of a passage
+are never paired with each other. Equal windows lie around equal blocks, so one shuffle by block
+serves both passes. Only crowded blocks go through joins instead, which Spark can split over tasks.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalhouse.llm.arrays import merge_spans
 from pedalhouse.llm.block_anchors import find_hits
 from pedalhouse.llm.corpus import DOC_KEY, KEY_OF_NULL_ID, doc_key, stored, utf8
 from pedalhouse.llm.tasks import Rows, map_to_rows
+from pedalhouse.session import shuffle_files_released, tasks_for
 from pedalhouse.storage import release
 
 _RESULT_SCHEMA = (
@@ -25,10 +28,16 @@ _RESULT_SCHEMA = (
     " repeats array<struct<start int, length int, source_id long, source_start int>>"
 )
 _MATCH = ("source_key", "source_tag", "lag", "start", "end")
+_WINDOW_KEY = ["window", "checksum"]
 
 # Hits with their contexts make the largest shuffle, so they are extended in this many shares.
 EXTENSION_WAVES = 2
 
+# An anchor is crowded if it has more than this share of all hits, or more than a whole task's load.
+CROWDED_SHARE = 0.001
+# Only so many of the most crowded are set apart, so that their list stays short at any size.
+MAX_CROWDED_ANCHORS = 10_000
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 20, bundle_bytes: int = 2**22
@@ -48,53 +57,111 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(*doc_key(), F.col("doc_id").cast("long"), utf8().alias("text"))
-    hits = find_hits(texts, min_words, bundle_bytes)
-    wave = F.pmod(F.xxhash64("anchor"), F.lit(EXTENSION_WAVES))
-    waves = [_extend(hits.where(wave == number), ["anchor"]) for number in range(EXTENSION_WAVES)]
-    release(hits)
-    extended = reduce(DataFrame.union, waves)
-    leftovers = stored(_unexplained_windows(extended, min_words), "leftovers")
-    settled = _extend(leftovers, ["anchor", "checksum"])
-    release(leftovers)
-
-    matches = _matches(extended.union(settled), min_words)
+    shares = _match_hits(find_hits(texts, min_words, bundle_bytes), min_words)
+    matches = reduce(DataFrame.union, shares)
     per_document = F.flatten(F.collect_list(F.array(*_MATCH))).alias("matches")
     matches = stored(matches.groupBy(*DOC_KEY).agg(per_document), "matches")
-    release(*waves, settled)
+    release(*shares)
     to_cut = texts.join(matches, DOC_KEY, "left").select("doc_id", "text", "matches")
     result = map_to_rows(to_cut, _cut, _RESULT_SCHEMA)
     return result.withColumn("text", F.col("text").cast("string"))
 
 
-def _extend(hits: DataFrame, key: list[str]) -> DataFrame:
-    """Each hit's ``source`` and the words that agree with it to the ``left`` and ``right``.
+def _match_hits(hits: DataFrame, min_words: int) -> list[DataFrame]:
+    """The matches of the stored ``hits``, which are released, in several stored shares."""
+    anchor = F.col("anchor")
+    sizes = hits.select(anchor, F.size("places.position").alias("hits"))
+    n_hits = sizes.agg(F.sum("hits")).first()[0] or 0
+    # A hit becomes its extension and up to one window for each word of the anchor.
+    tasks = tasks_for(hits.sparkSession, n_hits * (min_words + 3) // 2 // EXTENSION_WAVES)
+    crowded = _crowded_anchors(sizes, n_hits * min(CROWDED_SHARE, 1 / (tasks * EXTENSION_WAVES)))
+    is_apart = anchor.isNull() | anchor.isin(crowded)
+    wave = F.pmod(F.xxhash64(anchor), F.lit(EXTENSION_WAVES))
+    waves = [
+        _match_in_tasks(hits.where(~is_apart & (wave == number)), min_words, tasks)
+        for number in range(EXTENSION_WAVES)
+    ]
+    apart = stored(hits.where(is_apart), "crowded", "zstd")
+    release(hits)
+    return [*waves, _match_by_joins(apart, min_words)]
+
+
+def _crowded_anchors(sizes: DataFrame, most_hits: float) -> list[int]:
+    """The anchors whose ``hits`` add up to more than ``most_hits``, the most crowded first."""
+    crowded = (
+        sizes.dropna(subset=["anchor"])
+        .groupBy("anchor")
+        .agg(F.sum("hits").alias("hits"))
+        .where(F.col("hits") > most_hits)
+        .orderBy(F.desc("hits"))
+        .limit(MAX_CROWDED_ANCHORS)
+    )
+    with shuffle_files_released(sizes.sparkSession):
+        return [row.anchor for row in crowded.collect()]
+
+
+def _match_in_tasks(hits: DataFrame, min_words: int, tasks: int) -> DataFrame:
+    """The stored matches of ``hits``, with both passes in the task that holds their anchor."""
+    compared = _with_earliest(hits.repartition(tasks, "anchor"), ["anchor"], ["before", "after"])
+    spans = _unexplained_windows(_extend(compared), min_words)
+    return stored(_matches(_with_earliest(spans, [*_WINDOW_KEY, "anchor"], [])), "wave", "zstd")
+
+
+def _match_by_joins(hits: DataFrame, min_words: int) -> DataFrame:
+    """The stored matches of the stored ``hits``, however many of them share an anchor."""
+
+    def to_spans(compared: DataFrame) -> DataFrame:
+        return _unexplained_windows(_extend(compared), min_words)
 
-    The hit's ``context`` is kept only where they do not all agree.
+    spans = _join_earliest(hits, ["anchor"], ["before", "after"], then=to_spans)
+    return _join_earliest(spans, _WINDOW_KEY, [], then=_matches)
+
+
+def _with_earliest(rows: DataFrame, key: list[str], context: list[str]) -> DataFrame:
+    """Add the ``earliest`` reference of each key, with its ``context``; drop keys that have none.
+
+    A row whose key starts with a null is settled already, and keeps its own reference.
     """
+    own = F.when(F.col("reference").isNotNull(), F.struct("reference", *context))
+    least = F.min(own).over(Window.partitionBy(*key))
+    rows = rows.withColumn("earliest", F.when(F.col(key[0]).isNull(), own).otherwise(least))
+    return rows.where(F.col("earliest").isNotNull())
+
+
+def _join_earliest(
+    rows: DataFrame, key: list[str], context: list[str], then: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``_with_earliest`` as a join: stores what ``then`` makes of it, and releases ``rows``."""
+    own = F.struct("reference", *context)
     earliest = stored(
-        hits.dropna(subset=["anchor", "reference"])
-        .groupBy(*key)
-        .agg(F.min(F.struct("reference", "before", "after")).alias("earliest")),
+        rows.dropna(subset=[*key, "reference"]).groupBy(*key).agg(F.min(own).alias("earliest")),
         "earliest",
         "zstd",
     )
+    settled = rows.where(F.col(key[0]).isNull()).withColumn("earliest", own)
+    result = stored(then(rows.join(earliest, key).unionByName(settled)), "joined", "zstd")
+    release(rows, earliest)
+    return result
+
+
+def _extend(compared: DataFrame) -> DataFrame:
+    """Each hit's ``source`` and the words that agree with it to the ``left`` and ``right``.
+
+    The words ``before`` and ``after`` the hit, nearest first, are kept only if not all agree.
+    """
     before, after = F.col("before"), F.col("after")
     agrees = (before == F.col("earliest.before")) & (after == F.col("earliest.after"))
-    echoes = hits.where(F.col("anchor").isNull())
-    echoes = echoes.withColumn("earliest", F.struct("reference", "before", "after"))
-    compared = hits.join(earliest, key).unionByName(echoes)
-    extended = compared.select(
+    return compared.select(
+        "anchor",
         "length",
         "reference",
         "places",
         F.col("earliest.reference").alias("source"),
         _agreeing_words(before, F.col("earliest.before"), backwards=True).alias("left"),
         _agreeing_words(after, F.col("earliest.after"), backwards=False).alias("right"),
-        F.when(~agrees, F.struct(before, "anchor", after)).alias("context"),
+        F.when(~agrees, F.reverse(_words(before))).alias("before"),
+        F.when(~agrees, _words(after)).alias("after"),
     )
-    extended = stored(extended, "extended", "zstd")
-    release(earliest)
-    return extended
 
 
 def _words(joined: Column) -> Column:
@@ -112,42 +179,39 @@ def _agreeing_words(one: Column, other: Column, backwards: bool) -> Column:
 
 
 def _unexplained_windows(extended: DataFrame, min_words: int) -> DataFrame:
-    """Hits without context, one for each window that reaches beyond an extension.
+    """A span for each window that reaches beyond an extension, beside the long enough extensions.
 
-    A window has ``lead`` words before its anchor, and the rest of its words after it.
+    A window has ``lead`` words before its anchor, and the rest of its words after it. An extension
+    has its source as its reference already, and so gets no window key.
     """
-    lead = F.col("lead")
+    lead, left, right = F.col("lead"), F.col("left"), F.col("right")
     rest = min_words - F.col("length") - lead
-    is_explained = (lead <= F.col("left")) & (rest <= F.col("right"))
+    leads = F.when(F.col("before").isNotNull(), F.sequence(F.lit(-1), F.size("before")))
+    is_window = lead >= 0
+    is_unexplained = (rest <= F.size("after")) & ((lead > left) | (rest > right))
+    is_long_enough = left + F.col("length") + right >= min_words
     window = F.slice("before", 1, lead), F.col("anchor"), F.slice("after", 1, rest)
-
-    def moved(place: Column) -> Column:
-        return place.withField("position", place["position"] - lead)
-
     return (
-        extended.where(F.col("context").isNotNull())
-        .select("*", "context.*")
-        .withColumn("before", F.reverse(_words(F.col("before"))))
-        .withColumn("after", _words(F.col("after")))
-        .withColumn("lead", F.explode(F.sequence(F.lit(0), F.size("before"))))
-        .where((rest <= F.size("after")) & ~is_explained)
+        extended.withColumn("lead", F.explode(leads.otherwise(F.array(F.lit(-1)))))
+        .where(F.when(is_window, is_unexplained).otherwise(is_long_enough))
         .select(
-            F.xxhash64(*window).alias("anchor"),
-            F.hash(*window).alias("checksum"),
-            F.lit(min_words).alias("length"),
-            F.lit(b"").alias("before"),
-            F.lit(b"").alias("after"),
-            moved(F.col("reference")).alias("reference"),
-            F.transform("places", moved).alias("places"),
+            "anchor",
+            "length",
+            "places",
+            F.when(is_window, F.xxhash64(*window)).alias("window"),
+            F.when(is_window, F.hash(*window)).alias("checksum"),
+            F.when(is_window, F.col("reference")).otherwise(F.col("source")).alias("reference"),
+            F.when(is_window, lead).otherwise(left).alias("left"),
+            F.when(is_window, rest).otherwise(right).alias("right"),
         )
     )
 
 
-def _matches(extended: DataFrame, min_words: int) -> DataFrame:
-    """The word spans that are long enough and lie ``lag`` words after the same in their source."""
+def _matches(spans: DataFrame) -> DataFrame:
+    """The word spans that lie ``lag`` words after the same in their source."""
     position = F.col("place.position")
     return (
-        extended.where(F.col("left") + F.col("length") + F.col("right") >= min_words)
+        spans.withColumn("source", F.col("earliest.reference"))
         .withColumn("place", F.explode("places"))
         .where(F.col("source") < F.col("place"))
         .select(

@@ -1,11 +1,12 @@
 """Passage deduplication against remembering every window."""
 
 import random
+from collections import Counter
 from zlib import crc32
 
 import pytest
 
-from pedalhouse.llm import queries, sql
+from pedalhouse.llm import queries, sql, substring_dedup
 from pedalhouse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 from tests.support.comparing import assert_matches_sql, rows_of
@@ -66,5 +67,54 @@ def test_hits_are_extended_to_the_whole_repeat(spark):
     assert rows_of(result, "doc_id", "repeats") == [(1, []), (2, [repeat])]
 
 
+def test_both_passes_over_ordinary_hits_share_one_shuffle(spark, monkeypatch, capsys):
+    store, plans = substring_dedup.stored, []
+
+    def explaining(rows, *arguments):
+        rows.explain()
+        plan, copy = capsys.readouterr().out, store(rows, *arguments)
+        if not copy.isEmpty():
+            plans.append(plan)
+        return copy
+
+    monkeypatch.setattr(substring_dedup, "stored", explaining)
+    near_copies = [(n, edited(prose(n // 3, 200), n, 2)) for n in range(300)]
+    result = remove_repeated_passages(documents(spark, near_copies))
+    assert rows_of(result.drop("repeats")) == by_remembering_windows(near_copies, 20)
+    *waves, by_document = plans
+    assert [plan.count(" Exchange ") for plan in waves] == [1] * substring_dedup.EXTENSION_WAVES
+    assert "hashpartitioning(doc_key" in by_document and "Join" not in "".join(plans)
+
+
+def test_a_common_passage_is_not_gathered_in_single_tasks(spark, monkeypatch):
+    match_in_tasks, gathered = substring_dedup._match_in_tasks, Counter()
+
+    def counting(hits, *arguments):
+        for hit in hits.collect():
+            gathered[hit.anchor] += len(hit.places)
+        return match_in_tasks(hits, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_match_in_tasks", counting)
+    rows = [(n, f"{prose(n // 2, 200)} {prose(999, 20)} {prose(1000 + n, 9)}") for n in range(300)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert rows_of(result.drop("repeats")) == by_remembering_windows(rows, 20)
+    assert max(gathered.values()) < 30
+
+
+def test_crowded_or_not_anchors_give_the_same_repeats_on_odd_rows(spark, monkeypatch):
+    base = prose(2, 90)
+    rows = [
+        *ODD_ROWS,
+        *[(n % 25, edited(base, n, 3)) for n in range(30)],
+        *[(None, base)] * 2,
+        (200, "re mi fa " * 50),
+    ]
+    monkeypatch.setattr(substring_dedup, "CROWDED_SHARE", 0)
+    by_joins = rows_of(remove_repeated_passages(documents(spark, rows)))
+    monkeypatch.setattr(substring_dedup, "MAX_CROWDED_ANCHORS", 0)
+    assert rows_of(remove_repeated_passages(documents(spark, rows))) == by_joins
+    assert rows_of(row[:4] for row in by_joins) == by_remembering_windows(rows, 20)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
