publish_mart_tables: rank and write routes in one shuffle

Symptom: Building the marts shuffled 645 MB for 0.04 GB of trips.
Evidence: The route mart made 448 MB of that: it counted the routes twice, then shuffled whole rows for the daily rank, the hourly rank and the write.
Fix: Count the routes once and shuffle them once, by ranges of hours and without derived labels, for both the hourly rank and the write. The daily tally is stored first, so Spark broadcasts it only while it is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 692 -> 536 s, shuffle 4.21 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.02 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1974 -> 1566 s, shuffle 16.43 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 5.09 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 624 -> 600 s, shuffle 4.13 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.00 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -64,12 +64,14 @@ def route_flows(trips: DataFrame) -> DataFrame:
         F.count_if("is_electric").alias("electric_trips"),
     )
     station_a, station_b, hour, *measures = counts.columns
-    return counts.select(
-        station_a,
-        station_b,
-        route_key(station_a, station_b).alias("route_key"),
-        hour,
-        day_start(hour).alias("departed_date"),
-        *calendar_parts(hour),
-        *measures,
-    )
+    route, *calendar = route_hour_labels()
+    return counts.select(station_a, station_b, route, hour, *calendar, *measures)
+
+
+def route_hour_labels() -> list[Column]:
+    """The columns of ``route_flows`` that follow from its key."""
+    return [
+        route_key("station_a", "station_b").alias("route_key"),
+        day_start("departed_hour").alias("departed_date"),
+        *calendar_parts("departed_hour"),
+    ]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pedalhouse.functions.measures import percent, weighted_mean
 from pedalhouse.functions.times import calendar_parts, day_number, day_start
+from pedalhouse.models.intermediate import route_hour_labels
 from pedalhouse.operators.frames import Between, trailing_mean
 from pedalhouse.operators.ranking import with_rank
 
@@ -49,17 +50,26 @@ def hourly_patterns(station_hours: DataFrame, *, weighted: bool = False) -> Data
     )
 
 
-def popular_routes(route_flows: DataFrame, *, ordered: bool = True) -> DataFrame:
+def popular_routes(
+    route_flows: DataFrame, *, ordered: bool = True, store_ranks: bool = False
+) -> DataFrame:
     """Every route-hour, ranked in its hour and its day, if ``ordered`` by hour and hourly rank.
 
-    A task sorts single hours, each with at most a row per route. The daily ranks come from a tally
-    of each day's counts, so a busy day is spread like any other. ``route_flows`` is read twice.
+    A task sorts a range of hours, each with at most a row per route. The daily ranks come from a
+    tally of each day's counts, so a busy day is spread like any other; ``store_ranks`` computes it
+    at once. ``route_flows`` is read twice, and sampled for the ranges.
     """
-    ranked = with_rank(route_flows, ["departed_date"], "trip_count", "daily_rank")
-    if ordered:
-        # One shuffle into ranges of hours serves both the hourly ranks and the order.
-        ranked = ranked.repartitionByRange("departed_hour")
-    in_hour = F.rank().over(Window.partitionBy("departed_hour").orderBy(F.desc("trip_count")))
+    ranked = with_rank(
+        route_flows, ["departed_date"], "trip_count", "daily_rank", store_ranks=store_ranks
+    )
+    # One shuffle into ranges of hours serves the hourly ranks, the order and a write by month.
+    # The labels are cheaper to derive again than to carry through it.
+    labels = route_hour_labels()
+    unlabelled = ranked.drop(*ranked.select(*labels).columns)
+    ranked = unlabelled.repartitionByRange("departed_hour").select("*", *labels)
+    # The month changes no rank, but lets such a write share the sort as well.
+    hour = Window.partitionBy(*([] if ordered else ["year", "month_of_year"]), "departed_hour")
+    in_hour = F.rank().over(hour.orderBy(F.desc("trip_count")))
     ranked = ranked.select(*route_flows.columns, in_hour.alias("hourly_rank"), "daily_rank")
     return ranked.orderBy(*MART_ORDER["popular_routes"]) if ordered else ranked
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalhouse.storage import materialize
+
 
 def top_ranked(rows: DataFrame, group: Sequence[str], count: str, n: int, rank: str) -> DataFrame:
     """The rows of each group with a rank of at most ``n``, in the new column ``rank``.
@@ -15,12 +17,15 @@ def top_ranked(rows: DataFrame, group: Sequence[str], count: str, n: int, rank:
     return rows.withColumn(rank, F.rank().over(by_count)).where(F.col(rank) <= n)
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], count: str, rank: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: Sequence[str], count: str, rank: str, *, store_ranks: bool = False
+) -> DataFrame:
     """Rank every row within its non-null ``group``, in the new column ``rank``.
 
     A window would sort a whole group in one task. Here only the distinct counts are ranked, of
     which a group that sums to N has fewer than sqrt(2N), and the ranks are joined back. That
-    reads ``rows`` twice.
+    reads ``rows`` twice. ``store_ranks`` computes the ranks at once, so that the planner knows
+    their size and does not shuffle ``rows`` for the join as long as they are small.
     """
     greater = (
         Window.partitionBy(*group).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
@@ -31,4 +36,6 @@ def with_rank(rows: DataFrame, group: Sequence[str], count: str, rank: str) -> D
         .agg(F.count("*").alias("_rows"))
         .withColumn(rank, (rows_ahead + 1).cast("int"))
     )
+    if store_ranks:
+        ranks = materialize(ranks, "ranks")
     return rows.join(ranks, [*group, count]).select(*rows.columns, rank)

@@ -1,7 +1,7 @@
 """Publish the models: staging and intermediate as views, the marts as stored tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -136,14 +136,22 @@ def publish_marts(raw: DataFrame, database: str) -> dict[str, int]:
     def write(mart: str, rows: DataFrame) -> int:
         return _mart_table(spark, database, mart).replace(rows, sort_by=marts.MART_ORDER[mart])
 
+    def write_routes(mart: str, flows: DataFrame) -> int:
+        # A scope sees only the scratch folders of its own thread.
+        with scratch_scope(spark):
+            flows = materialize(flows, "route-flows")
+            routes = marts.popular_routes(flows, ordered=False, store_ranks=True)
+            # This is the order of the hourly ranks, in terms that Spark has already sorted by.
+            order = "departed_hour", F.desc("trip_count")
+            return _mart_table(spark, database, mart).replace(routes, order, as_dealt=True)
+
     with scratch_scope(spark), ThreadPoolExecutor() as pool:
         builds = {}
 
-        def start(mart: str, rows: DataFrame) -> None:
-            builds[mart] = pool.submit(inheritable_thread_target(spark)(write), mart, rows)
+        def start(mart: str, rows: DataFrame, build: Callable[..., int] = write) -> None:
+            builds[mart] = pool.submit(inheritable_thread_target(spark)(build), mart, rows)
 
-        flows = intermediate.route_flows(trips)
-        start("popular_routes", marts.popular_routes(flows, ordered=False))
+        start("popular_routes", intermediate.route_flows(trips), write_routes)
         station_hours = materialize(intermediate.station_hours(trips), "station-hours")
         start("station_activity", marts.station_activity(station_hours))
         start("hourly_patterns", marts.hourly_patterns(station_hours))

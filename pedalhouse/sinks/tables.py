@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,8 +115,10 @@ class Table:
         rows = self._arranged(rows if as_dealt else self._balanced(rows))
         return write_counted(rows, lambda new: new.write.insertInto(self.name))
 
-    def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> int:
-        """Rebuild the whole table from ``rows`` and return their number.
+    def replace(
+        self, rows: DataFrame, sort_by: Sequence[Column | str] = (), *, as_dealt: bool = False
+    ) -> int:
+        """Rebuild the table from ``rows`` and return their number; ``as_dealt``, without a shuffle.
 
         The new table is built beside the old one, which stays as it is if that fails. If the run
         stops between dropping one and renaming the other, the table's next use finishes the swap.
@@ -129,7 +131,7 @@ class Table:
             writer = new.write.option("partitionOverwriteMode", "dynamic")
             writer.saveAsTable(built, "parquet", partitionBy=list(self.partition_by) or None)
 
-        written = write_counted(self._balanced(rows), write)
+        written = write_counted(rows if as_dealt else self._balanced(rows), write)
         if built != self.name:
             self._swap_in(built)
         return written

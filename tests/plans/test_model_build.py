@@ -1,17 +1,24 @@
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pedalhouse.errors import ModelBuildError
 from pedalhouse.functions.times import wall_clock
 from pedalhouse.models import queries as models
+from pedalhouse.models import sql as models_sql
 from pedalhouse.models.marts import MART_ORDER
 from pedalhouse.plans import model_build
 from pedalhouse.plans.model_build import Sources
+from pedalhouse.session import setting
+from pedalhouse.sinks import tables
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable
+from pedalhouse.sources.datasets import read_dataset
+from pedalhouse.storage import shared_root
 from tests.support.builders import at, frame, stations_frame, trip
-from tests.support.comparing import rows_of
+from tests.support.comparing import assert_matches_sql, rows_of
 
 
 def test_a_layer_that_fails_twice_stops_the_build(spark, database, caplog):
@@ -72,6 +79,47 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_marts(spark, database):
     assert rows_of(summary, "mart", "year", "trips") == [(mart, 2024, 1) for mart in MART_ORDER]
 
 
+def test_routes_are_ranked_and_written_with_one_narrow_shuffle(
+    spark, database, awkward_dir, monkeypatch
+):
+    write_counted, plans = tables.write_counted, []
+
+    def explaining(rows, write):
+        if "hourly_rank" in rows.columns:
+            plans.append(spark.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0])
+        return write_counted(rows, write)
+
+    monkeypatch.setattr(tables, "write_counted", explaining)
+    model_build.publish_marts(read_dataset(spark, awkward_dir, "raw_bike_trips"), database)
+    (plan,) = plans
+    assert plan.count(" Exchange ") == 1
+    assert "route_key" not in plan.partition(" Exchange ")[2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_stored_routes_match_their_statement_in_ordered_files(
+    spark, database, awkward_dir, broadcast_bytes
+):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        model_build.publish_marts(read_dataset(spark, awkward_dir, "raw_bike_trips"), database)
+    stored = spark.table(f"{database}.popular_routes")
+    columns = models.popular_routes(spark, awkward_dir).columns
+    assert_matches_sql(stored.select(*columns), models_sql.POPULAR_ROUTES, awkward_dir)
+    order = list(MART_ORDER["popular_routes"])
+    for file in stored.inputFiles():
+        keys = pq.read_table(file, columns=order)
+        assert keys.equals(keys.sort_by([(key, "ascending") for key in order]))
+
+
+def test_a_build_without_valid_trips_leaves_empty_marts_and_no_scratch(spark, database):
+    shared = Path(shared_root(spark), "pedalhouse")
+    before = set(shared.iterdir())
+    written = model_build.publish_marts(frame(spark, [trip(None), trip(origin=None)]), database)
+    assert written == dict.fromkeys(MART_ORDER, 0)
+    assert model_build.reconcile_marts(spark, database).isEmpty()
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("mart", MART_ORDER)
 def test_marts_are_delivered_in_order(spark, sample_dir, mart):
     delivered = getattr(models, mart)(spark, sample_dir).toArrow().select(list(MART_ORDER[mart]))
