@@ -169,21 +169,23 @@ def append_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_trip_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see of an append and a rebuild, each stopped before its commit, then rerun."""
     table = CommittedTrips(spark, new_table_name(spark, "raw_bike_trips"))
-    table.append(read_dataset(spark, data_dir, "raw_bike_trips"), "history", as_dealt=True)
+    size = table.append(read_dataset(spark, data_dir, "raw_bike_trips"), "history", as_dealt=True)
     arrived = read_dataset(spark, data_dir, "trip_loads").select(*TRIP_COLUMNS)
 
-    def reading(operation: str, outcome: str) -> DataFrame:
+    def reading(operation: str, outcome: str, expected_rows: int) -> DataFrame:
         labels = F.lit(operation).alias("operation"), F.lit(outcome).alias("outcome")
-        return materialize(trip_upkeep.totals_by_file(table.read()).select(*labels, "*"), outcome)
+        totals = trip_upkeep.totals_by_file(table.read(), expected_rows)
+        return materialize(totals.select(*labels, "*"), outcome)
 
     table.stage(arrived, "arrivals", as_dealt=True)
-    readings = [reading("append", "stopped")]
-    table.append(arrived, "arrivals", as_dealt=True)
-    readings.append(reading("append", "finished"))
-    table.stage(table.counted().drop("copies"), "rebuild", as_dealt=True)
-    readings.append(reading("replace", "stopped"))
-    table.replace(table.counted().drop("copies"), "rebuild", as_dealt=True)
-    readings.append(reading("replace", "finished"))
+    readings = [reading("append", "stopped", size)]
+    size += table.append(arrived, "arrivals", as_dealt=True)
+    readings.append(reading("append", "finished", size))
+    distinct = table.counted().drop("copies")
+    table.stage(distinct, "rebuild", as_dealt=True)
+    readings.append(reading("replace", "stopped", size))
+    size = table.replace(distinct, "rebuild", as_dealt=True)
+    readings.append(reading("replace", "finished", size))
     return reduce(DataFrame.union, readings)
 
 

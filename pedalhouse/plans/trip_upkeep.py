@@ -131,8 +131,12 @@ def reissued_file_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_file(trips: DataFrame) -> DataFrame:
-    """Rows, distinct trips, distance and last departure per source file, to check a write by."""
+def totals_by_file(trips: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    """Rows, distinct trips, distance and last departure per source file, to check a write by.
+
+    ``expected_rows`` only sizes the tasks, and saves the scan that would count ``trips``.
+    """
+    tasks = tasks_for(trips.sparkSession, trips.count() if expected_rows is None else expected_rows)
     totals = trips.groupBy("source_file").agg(
         F.count("*").alias("n_rows"),
         F.sum("covered_distance_m").alias("total_distance_m"),
@@ -142,7 +146,7 @@ def totals_by_file(trips: DataFrame) -> DataFrame:
     alike = "source_file", "departure_station", "day"
     keys = (
         trips.select("source_file", F.to_date("departure").alias("day"), *TRIP_KEY)
-        .repartition(tasks_for(trips.sparkSession, trips.count()), *alike)
+        .repartition(tasks, *alike)
         .distinct()
         .groupBy("source_file")
         .agg(F.count("*").alias("n_keys"))

@@ -67,28 +67,30 @@ class CommittedTrips:
         copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         return copies.drop("month_key", "_task")
 
-    def append(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> None:
-        """Add ``trips``, unless a write of this name has been committed before.
+    def append(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> int:
+        """Add ``trips``, unless a write of this name is committed; return the rows written.
 
         ``as_dealt`` saves the shuffle by month: each task writes a file for every month it holds.
         That suits scans of stored trips and the rows of ``counted``.
         """
-        self._write(trips, write_name, supersedes=lambda month: False, as_dealt=as_dealt)
+        return self._write(trips, write_name, supersedes=lambda month: False, as_dealt=as_dealt)
 
-    def replace(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> None:
-        """Put ``trips``, which may come from this table, in place of all rows; once per name."""
-        self._write(trips, write_name, supersedes=lambda month: True, as_dealt=as_dealt)
+    def replace(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> int:
+        """Put ``trips``, which may come from this table, in place of all rows; once per name.
 
-    def stage(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> set[Part]:
-        """Write ``trips`` where no reader sees them: all that a write does before it commits."""
+        Returns the number of rows written.
+        """
+        return self._write(trips, write_name, supersedes=lambda month: True, as_dealt=as_dealt)
+
+    def stage(self, trips: DataFrame, write_name: str, *, as_dealt: bool = False) -> int:
+        """Write ``trips`` where no reader sees them, as before a commit; return their number."""
         if (valid_write_name(write_name), "") in self._committed():
             raise ValueError(f"{self.name} already has the write {write_name}")
         self.drop_leftovers()
         keys = {"write_name": F.lit(write_name), "month_key": month_key("departure")}
         open_files = "spark.sql.maxConcurrentOutputFileWriters"
         with setting(trips.sparkSession, open_files, OPEN_FILES_PER_TASK):
-            self._writes.append(trips.withColumns(keys), as_dealt=as_dealt)
-        return {part for part in self._writes.partitions() if part[0] == write_name}
+            return self._writes.append(trips.withColumns(keys), as_dealt=as_dealt)
 
     def drop_leftovers(self) -> None:
         """Drop the partitions of stopped writes and those that a later write has replaced."""
@@ -142,17 +144,20 @@ class CommittedTrips:
         write_name: str,
         supersedes: Callable[[int], bool],
         as_dealt: bool = False,
-    ) -> None:
-        committed = self._committed()
+    ) -> int:
+        committed, written = self._committed(), 0
         if (write_name, "") in committed:
             log.warning("%s already has the write %s; nothing is written", self.name, write_name)
         else:
             staying = {part for part in committed if not (part[1] and supersedes(int(part[1])))}
-            parts = staying | self.stage(trips, write_name, as_dealt=as_dealt) | {(write_name, "")}
+            written = self.stage(trips, write_name, as_dealt=as_dealt)
+            staged = {part for part in self._writes.partitions() if part[0] == write_name}
+            parts = staying | staged | {(write_name, "")}
             source = quoted(self._writes.name)
             query = f"SELECT * EXCEPT (write_name) FROM {source} WHERE {_selection(parts)}"
             define_view(self.spark, self.name, query)
         self.drop_leftovers()
+        return written
 
     def _committed(self) -> set[Part]:
         if not self.spark.catalog.tableExists(self.name):

@@ -4,12 +4,13 @@ from pyspark.sql import functions as F
 from pedalhouse import session
 from pedalhouse.errors import TableLayoutError
 from pedalhouse.plans.queries import commit_trip_writes
+from pedalhouse.plans.trip_upkeep import totals_by_file
 from pedalhouse.sinks import committed_trips
 from pedalhouse.sinks.committed_trips import CommittedTrips
 from pedalhouse.sinks.tables import Table
 from pedalhouse.sinks.trip_table import TripTable
 from pedalhouse.storage import exists
-from tests.support.builders import frame, trip
+from tests.support.builders import at, frame, trip
 from tests.support.comparing import rows_of
 
 
@@ -129,3 +130,43 @@ def test_a_task_with_more_months_than_open_files_writes_them_all(spark, table):
     table.append(scattered, "years", as_dealt=True)
     table.append(scattered.limit(0), "none", as_dealt=True)
     assert rows_of(table.read()) == rows_of(scattered)
+
+
+def test_writes_return_the_number_of_rows_that_they_wrote(spark, table):
+    assert [table.append(trips(spark, 0, 1, 2), "first") for _ in range(2)] == [3, 0]
+    assert table.replace(trips(spark, 0, 0), "second") == 2
+
+
+def test_the_table_is_scanned_only_once_to_size_tasks(spark, awkward_dir, monkeypatch):
+    frames, scanned = type(spark.range(0)), []
+
+    def noting(action):
+        def run(rows):
+            if rows.inputFiles():
+                scanned.append(rows.columns)
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+    commit_trip_writes(spark, awkward_dir)
+    assert scanned == [["month_key", "count"]]
+
+
+@pytest.mark.parametrize("expected_rows", [None, 0, 5_000_000])
+def test_totals_by_file_count_repeats_and_null_keys_whatever_is_expected(spark, expected_rows):
+    rows = [
+        *[trip("08:00", source_file="a", covered_distance_m=1.5)] * 2,
+        trip("08:00", source_file="a"),
+        trip("09:00", origin=None, source_file="a", covered_distance_m=4.0),
+        *[trip(None, origin=None, bike=None, source_file="b")] * 2,
+        trip("08:00", source_file=None),
+    ]
+    schema = frame(spark, []).schema.toNullable()
+    assert set(rows_of(totals_by_file(frame(spark, rows, schema), expected_rows))) == {
+        ("a", 4, 2, 7.0, at("09:00")),
+        ("b", 2, 1, None, None),
+        (None, 1, 1, None, at("08:00")),
+    }
+    assert totals_by_file(frame(spark, []), expected_rows).isEmpty()
