substring_dedup: shuffle the texts once, into buckets

Symptom: Removing repeated passages still shuffled 3,554 MB for 0.51 GB of documents.
Evidence: The whole corpus, 566 MB each time, was shuffled to hash it, again to describe the hits and again to cut the repeats.
Fix: Store the texts once in buckets by bundle, whose number grows with the corpus, and send only the answers and matches to them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 928 -> 903 s, shuffle 5.45 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.71 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 340 -> 111 MB; at 6 GB of input CPU 6530 -> 6198 s, shuffle 58.18 -> 28.02 GB, spill 0.00 -> 0.00 GB, read 56.83 -> 38.66 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 306 -> 370 MB; with hot keys, at 0.6 GB of input CPU 625 -> 678 s, shuffle 2.26 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.43 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 239 -> 120 MB.

@@ -14,7 +14,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,10 +27,12 @@ from pedalhouse.llm.arrays import (
     token_hashes,
 )
 from pedalhouse.llm.corpus import DOC_KEY, stored
-from pedalhouse.llm.tasks import Rows, map_to_rows
-from pedalhouse.storage import release
+from pedalhouse.llm.tasks import Rows, map_groups, map_to_rows
+from pedalhouse.session import shuffle_files_released
+from pedalhouse.storage import materialize_buckets, release
 
 BUNDLES_PER_SHARD = 4
+BUNDLES_PER_BUCKET = 2
 
 _PLACE = "struct<doc_key long, doc_tag long, position int>"
 _HIT_SCHEMA = (
@@ -50,8 +52,42 @@ class _Layout:
         return (self.min_words + 1) // 2
 
 
-def find_hits(texts: DataFrame, min_words: int, bundle_bytes: int) -> DataFrame:
-    """Every window in the keyed ``texts`` that equals a block somewhere else, and that block.
+@dataclass(frozen=True)
+class BundledTexts:
+    """Keyed texts, stored in buckets by ``bundle`` so that no later step has to move them."""
+
+    rows: DataFrame
+    n_shards: int
+    n_buckets: int
+
+    def beside(self, findings: DataFrame) -> DataFrame:
+        """The texts together with ``findings`` on bundles or documents; only those are shuffled."""
+        if "bundle" not in findings.columns:
+            findings = findings.withColumn("bundle", _bundle_number(self.n_shards))
+        findings = findings.repartition(self.n_buckets, "bundle")
+        # Spark sees that the union keeps the buckets only if the table is not its first part.
+        return findings.unionByName(self.rows, allowMissingColumns=True)
+
+
+def bundle_texts(texts: DataFrame, bundle_bytes: int) -> BundledTexts:
+    """Deal the keyed ``texts`` to bundles of about ``bundle_bytes`` and store them."""
+    spark = texts.sparkSession
+    (total_bytes,) = texts.agg(F.sum(F.length("text"))).first()
+    n_shards = math.ceil((total_bytes or 1) / (bundle_bytes * BUNDLES_PER_SHARD))
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(n_shards * BUNDLES_PER_SHARD // BUNDLES_PER_BUCKET, most_buckets)
+    texts = texts.withColumn("bundle", _bundle_number(n_shards))
+    with shuffle_files_released(spark):
+        rows = materialize_buckets(texts, "bundle", n_buckets, "bundles")
+    return BundledTexts(rows, n_shards, n_buckets)
+
+
+def _bundle_number(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_shards * BUNDLES_PER_SHARD))
+
+
+def find_hits(texts: BundledTexts, min_words: int) -> DataFrame:
+    """Every window in the ``texts`` that equals a block somewhere else, and that block.
 
     A row has the hash of the ``anchor``, ``length`` words long, with the words ``before`` and
     ``after`` it that a repeat of ``min_words`` could need. It stands for all the ``places`` in one
@@ -60,28 +96,25 @@ def find_hits(texts: DataFrame, min_words: int, bundle_bytes: int) -> DataFrame:
     A context that recurs within one document is settled on the spot, which keeps periodic texts
     small. Such a row has no anchor: the ``length`` words at its place repeat its reference.
     """
-    (total_bytes,) = texts.agg(F.sum(F.length("text"))).first()
-    n_shards = math.ceil((total_bytes or 1) / (bundle_bytes * BUNDLES_PER_SHARD))
-    layout = _Layout(min_words, n_shards)
-    bundle = F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_shards * BUNDLES_PER_SHARD))
-    texts = texts.select(bundle.alias("bundle"), *DOC_KEY, "text")
-
-    hashes = map_to_rows(
-        _gathered(texts, "bundle", *DOC_KEY),
+    layout = _Layout(min_words, texts.n_shards)
+    columns = "bundle", *DOC_KEY, "text"
+    hashes = map_groups(
+        texts.rows.select(*columns),
+        "bundle",
         partial(_hash_bundles, layout),
         "shard long, bundle long, blocks binary, probes binary",
     )
     answers = map_to_rows(_gathered(hashes, "shard"), _probe_shards, "bundle long, text binary")
     answers = stored(answers, "answers")
-    answered = _gathered(texts.unionByName(answers, allowMissingColumns=True), "bundle", *DOC_KEY)
-    hits = map_to_rows(answered, partial(_describe_hits, layout), _HIT_SCHEMA)
+    answered = texts.beside(answers).select(*columns)
+    hits = map_groups(answered, "bundle", partial(_describe_hits, layout), _HIT_SCHEMA)
     hits = stored(hits, "hits", "zstd")
     release(answers)
     return hits
 
 
-def _gathered(rows: DataFrame, group: str, *order: str) -> DataFrame:
-    return rows.repartition(group).sortWithinPartitions(group, *order)
+def _gathered(rows: DataFrame, group: str) -> DataFrame:
+    return rows.repartition(group).sortWithinPartitions(group)
 
 
 class _Bundle:
@@ -94,6 +127,7 @@ class _Bundle:
                 self.answers += content
             else:
                 self.texts[doc_key, doc_tag] = content
+        self.texts = dict(sorted(self.texts.items()))
 
         words = [token_hashes(text.split()) for text in self.texts.values()]
         n_words = np.array([len(own) for own in words])

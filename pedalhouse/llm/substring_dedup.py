@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalhouse.llm.arrays import merge_spans
-from pedalhouse.llm.block_anchors import find_hits
+from pedalhouse.llm.block_anchors import bundle_texts, find_hits
 from pedalhouse.llm.corpus import DOC_KEY, KEY_OF_NULL_ID, doc_key, stored, utf8
 from pedalhouse.llm.tasks import Rows, map_to_rows
 from pedalhouse.session import shuffle_files_released, tasks_for
@@ -52,17 +52,25 @@ def remove_repeated_passages(
     A null text has no words, and texts are read whole. Null ids come last, and a checksum of the
     text orders equal ids. Rows equal in id and text are one document and get the same result. An
     empty table gives an empty result. ``bundle_bytes``, the text that a task holds at a time,
-    changes no result.
+    changes no result. The texts are kept in the shared folder as a bucketed copy, for which the
+    session must be allowed to create and drop a table in its current database.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(*doc_key(), F.col("doc_id").cast("long"), utf8().alias("text"))
-    shares = _match_hits(find_hits(texts, min_words, bundle_bytes), min_words)
+    bundled = bundle_texts(texts, bundle_bytes)
+    shares = _match_hits(find_hits(bundled, min_words), min_words)
     matches = reduce(DataFrame.union, shares)
     per_document = F.flatten(F.collect_list(F.array(*_MATCH))).alias("matches")
     matches = stored(matches.groupBy(*DOC_KEY).agg(per_document), "matches")
     release(*shares)
-    to_cut = texts.join(matches, DOC_KEY, "left").select("doc_id", "text", "matches")
+    # A join would shuffle the texts again, by document; a window can use their buckets.
+    its_matches = F.first("matches", ignorenulls=True).over(Window.partitionBy(*DOC_KEY, "bundle"))
+    to_cut = (
+        bundled.beside(matches)
+        .select("doc_id", "text", its_matches.alias("matches"))
+        .where(F.col("text").isNotNull())
+    )
     result = map_to_rows(to_cut, _cut, _RESULT_SCHEMA)
     return result.withColumn("text", F.col("text").cast("string"))
 

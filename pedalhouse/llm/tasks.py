@@ -37,6 +37,18 @@ def map_to_rows(rows: DataFrame, task: Callable[[Rows], Rows], schema: str) -> D
     return map_to_columns(rows, in_columns, schema)
 
 
+def map_groups(rows: DataFrame, key: str, task: Callable[[Rows], Rows], schema: str) -> DataFrame:
+    """As ``map_to_rows``, once for each ``key``; rows already dealt by it are not shuffled."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = task(_tuples(batches))
+        while batch := list(islice(made, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*batch, strict=True)), schema=arrow_schema)
+
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
 def chunks(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
     """Consecutive ``items`` in lists, each closed by the item that brings it to ``limit``."""
     chunk, size = [], 0

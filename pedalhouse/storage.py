@@ -101,6 +101,19 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return copy
 
 
+def materialize_buckets(rows: DataFrame, key: str, n_buckets: int, purpose: str) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` once, into a copy that is then grouped by it without another."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    # Only a catalog table tells the planner of buckets. Dropping it leaves its files and its scan.
+    name = folder.rpartition("/")[2].replace("-", "_")
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+    copy = spark.table(name)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    return copy
+
+
 def release(*copies: DataFrame) -> None:
     """Remove the files of copies that ``materialize`` returned; other frames are passed over."""
     for copy in copies:

@@ -6,7 +6,7 @@ from zlib import crc32
 
 import pytest
 
-from pedalhouse.llm import queries, sql, substring_dedup
+from pedalhouse.llm import block_anchors, queries, sql, substring_dedup
 from pedalhouse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 from tests.support.comparing import assert_matches_sql, rows_of
@@ -116,5 +116,24 @@ def test_crowded_or_not_anchors_give_the_same_repeats_on_odd_rows(spark, monkeyp
     assert rows_of(row[:4] for row in by_joins) == by_remembering_windows(rows, 20)
 
 
+def test_bundled_texts_are_not_shuffled_again(spark, monkeypatch, capsys):
+    store, tables = block_anchors.stored, spark.catalog.listTables()
+
+    def explaining(rows, *arguments):
+        rows.explain()
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(block_anchors, "stored", explaining)
+    rows = [*ODD_ROWS, *[(n, edited(prose(1, 90), n, 2)) for n in range(30)]]
+    result = remove_repeated_passages(documents(spark, rows), bundle_bytes=2_000)
+    result.explain()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    # The hashes, the answers and the matches travel; the texts stay in their buckets.
+    assert [plan.count(" Exchange ") for plan in plans] == [1, 1, 1]
+    assert all("Bucketed: true" in plan for plan in plans)
+    assert rows_of(result.drop("repeats")) == by_remembering_windows(rows, 20)
+    assert spark.catalog.listTables() == tables
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
